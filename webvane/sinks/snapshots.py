@@ -1,0 +1,29 @@
+"""Tables that are loaded one crawl snapshot at a time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from webvane.files import Files
+
+
+def replace_snapshots(rows: DataFrame, folder: str, snapshots: Sequence[str]) -> DataFrame:
+    """Make `rows` the content of `snapshots` in a partitioned table, and return it as stored.
+
+    Other snapshots stay as they are. Spark replaces only partitions that it has rows for, so one
+    that now has none, such as the quarantine of a corrected delivery, is written empty.
+    """
+    spark = rows.sparkSession
+    files = Files(spark)
+    partitions = {f"table_suffix={snapshot}" for snapshot in snapshots}
+    earlier = {
+        name: files.names(f"{folder}/{name}") for name in files.names(folder) if name in partitions
+    }
+    writer = rows.hint("rebalance", "table_suffix").write.partitionBy("table_suffix")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+    for name, content in earlier.items():
+        if files.names(f"{folder}/{name}") == content:
+            rows.drop("table_suffix").limit(0).write.parquet(f"{folder}/{name}", mode="overwrite")
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.where(F.col("table_suffix").isin(*snapshots)).select(*rows.columns)
