@@ -10,7 +10,7 @@ from webvane.functions.snapshots import is_mobile_crawl
 from webvane.operators.lookup import Lookup
 from webvane.operators.pairs import count_together
 from webvane.pages import site_detections
-from webvane.runtime import checkpoint
+from webvane.runtime import checkpoint, checkpoint_with
 from webvane.sources.latest import latest_crawl_date
 from webvane.sources.tables import read_table
 
@@ -54,18 +54,19 @@ def technology_stacks(
     A stack is common if at least `min_sites` sites and `min_percent` of all sites have it. Rare
     technologies are dropped before a site's are listed, which bounds the lists that FP-growth gets.
     """
-    crawl = latest_crawl_date(read_table(spark, data_dir, "audit_reports"))
+    crawl = latest_crawl_date(spark, data_dir)
     detections = site_detections(spark, data_dir).where(is_mobile_crawl(crawl))
     uses = checkpoint(detections.select("site", "app").distinct())
     all_sites = uses.agg(F.count_distinct("site")).first()[0]
     needed = max(min_sites, math.ceil(all_sites * min_percent / 100))
 
     common = Lookup.of(uses.groupBy("app").count().where(F.col("count") >= needed).select("app"))
-    baskets = checkpoint(
-        common.join(uses, "app").groupBy("site").agg(F.collect_list("app").alias("items"))
+    baskets, basket_count = checkpoint_with(
+        common.join(uses, "app").groupBy("site").agg(F.collect_list("app").alias("items")),
+        F.count("*"),
     )
     # FP-growth takes a fraction and multiplies it back; half a site less makes that exact.
-    support = (needed - 0.5) / max(baskets.count(), needed)
+    support = (needed - 0.5) / max(basket_count, needed)
     miner = FPGrowth(minSupport=support, numPartitions=spark.sparkContext.defaultParallelism)
     return miner.fit(baskets).freqItemsets.select(
         F.array_join(F.sort_array("items"), "|").alias("stack"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webvane.operators.lookup import Lookup
-from webvane.runtime import checkpoint
+from webvane.runtime import checkpoint, checkpoint_with
 
 LINKS_PER_CHUNK = 1000
 
@@ -108,17 +108,17 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     degrees = Lookup.of(numbered.groupBy("source_id").agg(F.count("*").alias("degree")))
 
     node_count = max(ids.row_count, 1)
-    state = checkpoint(
-        ids.rows.join(degrees.named("id", "degree").rows, "id", "left").select(
-            "id", "degree", F.lit(1 / node_count).alias("score")
-        )
+    unlinked_score = F.coalesce(F.sum(F.when(F.col("degree").isNull(), F.col("score"))), F.lit(0.0))
+    start = ids.rows.join(degrees.named("id", "degree").rows, "id", "left").select(
+        "id", "degree", F.lit(1 / node_count).alias("score")
     )
+    state, unlinked = checkpoint_with(start, unlinked_score)
     outgoing = _outgoing_chunks(degrees.join(numbered, "source_id")).persist()
     try:
         for _ in range(iterations):
-            unlinked = state.where(F.col("degree").isNull()).agg(F.sum("score")).first()[0] or 0.0
             floor = (1 - damping + damping * unlinked) / node_count
-            state = checkpoint(_pass_scores(state, outgoing, floor, damping))
+            passed = _pass_scores(state, outgoing, floor, damping)
+            state, unlinked = checkpoint_with(passed, unlinked_score)
     finally:
         outgoing.unpersist()
 

@@ -8,15 +8,13 @@ join is chosen from their measured size:
   most rows without a partner, as long as there are few enough keys for it to tell them apart.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webvane.runtime import checkpoint
+from webvane.runtime import checkpoint_with
 
 BROADCAST_BYTES_SETTING = "spark.webvane.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -36,17 +34,12 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        return cls.of_stored(checkpoint(rows))
+        return cls(*checkpoint_with(rows, *_measures(rows)))
 
     @classmethod
     def of_stored(cls, rows: DataFrame) -> "Lookup":
         """For rows that come straight from a table or checkpoint and need no further copy."""
-        widths = (
-            F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + BYTES_PER_FIELD
-            for name in rows.columns
-        )
-        count, size = rows.agg(F.count("*"), F.sum(reduce(operator.add, widths))).first()
-        return cls(rows, count, size or 0)
+        return cls(rows, *rows.agg(*_measures(rows)).first())
 
     @property
     def fits_broadcast(self) -> bool:
@@ -83,6 +76,13 @@ class Lookup:
         return _salted_join(narrow(facts), self.rows, keys, how, hot_hashes)
 
 
+def _measures(rows: DataFrame) -> tuple[Column, Column]:
+    """The number of rows and their size in bytes, taking a field to be as long as its text."""
+    text = F.struct(*rows.columns).cast("string")
+    size = F.sum(F.octet_length(text) + BYTES_PER_FIELD * len(rows.columns))
+    return F.count("*"), F.coalesce(size, F.lit(0))
+
+
 def _possible_matches(facts: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """All facts that have a partner and a few that don't, found without shuffling them.
 

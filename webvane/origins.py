@@ -71,13 +71,13 @@ def origins_in_months(spark: SparkSession, data_dir: str, months: Mapping[str, s
 
 def origins_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """(country, origin): every country's local origins in its own newest month."""
-    months = latest_field_months(read_table(spark, data_dir, "country_histograms"))
+    months = latest_field_months(spark, data_dir)
     return origins_in_months(spark, data_dir, months).drop("month")
 
 
 def origins_of_country(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
     """(origin): one country's local origins in its newest month; none if it has no data."""
-    month = latest_field_month(read_table(spark, data_dir, "country_histograms"), country)
+    month = latest_field_month(spark, data_dir, country)
     return origins_in_months(spark, data_dir, {country: month} if month else {}).select("origin")
 
 
@@ -85,7 +85,7 @@ def origins_by_technology(
     spark: SparkSession, data_dir: str, country: str, technologies: Sequence[str]
 ) -> DataFrame:
     """(technology, origin): a country's local origins by what the newest audited crawl detected."""
-    crawl = latest_crawl_date(read_table(spark, data_dir, "audit_reports"))
+    crawl = latest_crawl_date(spark, data_dir)
     detections = read_table(spark, data_dir, "page_technologies").where(is_crawl(crawl))
     return find_technology_users(
         origins_of_country(spark, data_dir, country), detections, technologies

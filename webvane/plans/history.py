@@ -24,7 +24,7 @@ def merge_local_origins(
     `action` is `insert`, `delete` or `keep`, and `since` the month in which a remaining origin
     entered the table. A new table starts from each country's month before the newest.
     """
-    months = field_months(read_table(spark, data_dir, "country_histograms"))
+    months = field_months(spark, data_dir)
     folder = output_dir or new_folder(spark, "local-origins")
     table = MergeTable(spark, folder, "country string, origin string, since string")
 
@@ -63,7 +63,7 @@ def backfill_local_spans(
     With this table a report can use the origin set of any past month. A span `is_current` if it
     reaches its country's newest month.
     """
-    newest = latest_field_months(read_table(spark, data_dir, "country_histograms"))
+    newest = latest_field_months(spark, data_dir)
     # Month and row number rise in step along a span, so their difference identifies it.
     in_order = Window.partitionBy("country", "origin").orderBy("month")
     spans = (

@@ -66,7 +66,9 @@ def publish_monthly_reports(
         "page_weight_monthly": measures.page_weights(summaries, sets, year),
         "page_weight_med_monthly": measures.resource_weights(summaries, sets),
         "lighthouse_audits": measures.audit_passes(
-            latest_mobile_rows(audits), sets, text_rows(spark, "ending", all_endings)
+            latest_mobile_rows(spark, data_dir, "audit_reports"),
+            sets,
+            text_rows(spark, "ending", all_endings),
         ),
     }
     reports = [_as_files(name, rows, all_endings) for name, rows in contents.items()]

@@ -43,8 +43,8 @@ def build_origin_sets(
     the field month and the crawl to start from exist.
     """
     tables = technology_tables(origins.technology_list(spark, data_dir, technologies))
-    month = require_field_month(read_table(spark, data_dir, "country_histograms"), country)
-    crawl = require_crawl_date(read_table(spark, data_dir, "audit_reports"))
+    month = require_field_month(spark, data_dir, country)
+    crawl = require_crawl_date(spark, data_dir)
     warehouse = Warehouse(spark, warehouse_dir)
 
     appearances = warehouse.replace(
@@ -71,9 +71,13 @@ def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     histograms = read_table(spark, data_dir, "country_histograms")
     if histograms.isEmpty():
         raise NoSnapshotError("country_histograms has no snapshot.")
-    crawl = require_crawl_date(read_table(spark, data_dir, "audit_reports"))
-    months = histograms.groupBy("country").agg(F.max("yyyymm").alias("field_month"))
-    return months.withColumn("crawl_date", F.lit(crawl))
+    crawl = require_crawl_date(spark, data_dir)
+    return (
+        histograms.select("country", "yyyymm")
+        .distinct()
+        .groupBy("country")
+        .agg(F.max("yyyymm").alias("field_month"), F.lit(crawl).alias("crawl_date"))
+    )
 
 
 def origin_appearances(
@@ -86,7 +90,7 @@ def origin_appearances(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store every origin's number of country listings in the newest field month of `country`."""
-    month = require_field_month(read_table(spark, data_dir, "country_histograms"), country)
+    month = require_field_month(spark, data_dir, country)
     counts = _appearances(spark, data_dir, month)
     return Warehouse(spark, warehouse_dir).replace(common_namespace, appearances_table, counts)
 
@@ -99,7 +103,7 @@ def local_origins(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the origins that are visited from `country` and from no other."""
-    month = require_field_month(read_table(spark, data_dir, "country_histograms"), country)
+    month = require_field_month(spark, data_dir, country)
     local = _local(spark, data_dir, country, month, _appearances(spark, data_dir, month))
     return Warehouse(spark, warehouse_dir).replace(country, ORIGINS_TABLE, local)
 
@@ -115,8 +119,8 @@ def technology_origins(
     """Store, per technology, the local origins on which the newest audited crawl detected it."""
     names = origins.technology_list(spark, data_dir, technologies)
     tables = technology_tables(names)
-    month = require_field_month(read_table(spark, data_dir, "country_histograms"), country)
-    crawl = require_crawl_date(read_table(spark, data_dir, "audit_reports"))
+    month = require_field_month(spark, data_dir, country)
+    crawl = require_crawl_date(spark, data_dir)
     local = _local(spark, data_dir, country, month, _appearances(spark, data_dir, month))
     users = _users(spark, data_dir, local, crawl, names)
     _store_technologies(Warehouse(spark, warehouse_dir), country, users, tables)
@@ -152,7 +156,7 @@ def listed_field_months(
 ) -> dict[str, str]:
     """The newest field month of each listed country that has data, in the order of their codes."""
     codes = distinct_values(listed_countries(spark, data_dir, country_file), "code")
-    months = latest_field_months(read_table(spark, data_dir, "country_histograms"))
+    months = latest_field_months(spark, data_dir)
     if without_data := [code for code in codes if code not in months]:
         log.warning("Listed countries without field data: %s", ", ".join(without_data))
     return {code: months[code] for code in codes if code in months}

@@ -7,8 +7,8 @@ from webvane.functions.columns import kilobytes
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.pages import local_home_page_tests
-from webvane.runtime import checkpoint, distinct_values, new_folder
-from webvane.sinks.merge import MergeTable, accumulate
+from webvane.runtime import checkpoint_with, new_folder
+from webvane.sinks.merge import ReportTable, accumulate
 from webvane.sinks.warehouse import store_once
 from webvane.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def upsert_weight_report(
     The origin sets are those of the first call, so that all runs add up to one consistent report.
     """
     folder = output_dir or new_folder(spark, "weight-report")
-    report = MergeTable(spark, folder, _SCHEMA)
+    report = ReportTable(spark, folder, _SCHEMA)
     origins = store_once(spark, f"{folder}/origins", lambda: origins_by_country(spark, data_dir))
 
     run = F.format_string("%04d%02d", F.year("loaded_at"), F.month("loaded_at"))
@@ -44,11 +44,12 @@ def upsert_weight_report(
     if through is not None:
         arrivals = arrivals.where(F.col("run") <= through)
     # One pass serves all pending runs. A resent test keeps its `loaded_at`, and with it its run.
-    pending = checkpoint(
+    pending, runs = checkpoint_with(
         local_home_page_tests(arrivals, Lookup.of_stored(origins), "run")
         .groupBy("country", "table_suffix", F.col("run").alias("last_run"))
         .agg(F.count("*").alias("pages"), F.sum(kilobytes("bytes_total")).alias("total_kb"))
-        .withColumns({"first_run": F.col("last_run"), "runs": F.lit(1)})
+        .withColumns({"first_run": F.col("last_run"), "runs": F.lit(1)}),
+        F.collect_set("last_run"),
     )
 
     add_run = accumulate(
@@ -59,7 +60,7 @@ def upsert_weight_report(
         last_run=F.max,
         runs=F.sum,
     )
-    for name in distinct_values(pending, "last_run"):
+    for name in sorted(runs):
         report.merge(name, pending.where(F.col("last_run") == name), add_run)
 
     mean_kb = (F.col("total_kb") / F.col("pages")).alias("mean_kb")

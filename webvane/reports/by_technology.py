@@ -45,7 +45,7 @@ def audit_passes_by_technology(
 ) -> DataFrame:
     """Audit passes of each technology's local sites in the newest mobile crawl, zeros included."""
     names = technology_list(spark, data_dir, technologies)
-    reports = latest_mobile_rows(read_table(spark, data_dir, "audit_reports"))
+    reports = latest_mobile_rows(spark, data_dir, "audit_reports")
     users = _users(spark, data_dir, country, names)
     return measures.audit_passes(reports, users, text_rows(spark, "technology", names))
 

@@ -28,7 +28,7 @@ def audit_pass_counts(
     spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """How many local pages pass each standard audit in the newest mobile crawl."""
-    reports = latest_mobile_rows(read_table(spark, data_dir, "audit_reports"))
+    reports = latest_mobile_rows(spark, data_dir, "audit_reports")
     return measures.audit_passes(reports, _local(spark, data_dir, country))
 
 
@@ -66,12 +66,12 @@ def technologies_used(
     spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """How often the newest audited crawl detected each technology on local sites, on mobile."""
-    crawl = latest_crawl_date(read_table(spark, data_dir, "audit_reports"))
+    crawl = latest_crawl_date(spark, data_dir)
     detections = read_table(spark, data_dir, "page_technologies").where(is_mobile_crawl(crawl))
     return measures.technology_counts(detections, _local(spark, data_dir, country))
 
 
 def api_adoption(spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY) -> DataFrame:
     """How many of the local sites' newest mobile responses show each markup or API feature."""
-    responses = latest_mobile_rows(read_table(spark, data_dir, "response_bodies"))
+    responses = latest_mobile_rows(spark, data_dir, "response_bodies")
     return measures.api_counts(responses, _local(spark, data_dir, country))

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
@@ -15,7 +15,7 @@ from webvane.errors import WebvaneError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_COLLECTED_ROWS = 10_000
+MAX_COLLECTED_ROWS = 100_000
 MAX_PARALLEL_ACTIONS = 8
 
 
@@ -46,6 +46,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """`checkpoint(rows)`, followed by the values of `aggregates` over them, all from one pass.
+
+    They are gathered in the job's final stage, where Spark counts a task once however often it ran.
+    """
+    observation = Observation()
+    named = (aggregate.alias(f"_{place}") for place, aggregate in enumerate(aggregates))
+    return checkpoint(rows.observe(observation, *named)), *observation.get.values()
+
+
 def stage_by(rows: DataFrame, column: str) -> DataFrame:
     """Like `checkpoint`, but laid out so that a filter on `column` reads only its own files."""
     spark = rows.sparkSession

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webvane.files import Files
-from webvane.runtime import checkpoint, distinct_values
+from webvane.runtime import checkpoint_with
 
 # Takes the stored rows and the changes, and returns the rows to store instead.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -71,13 +71,9 @@ class MergeTable:
         if self._is_finished(run):
             return False
         if self._partition_by:
-            changes = checkpoint(changes)
-            touched = distinct_values(changes, self._partition_by)
+            changes, touched = checkpoint_with(changes, F.collect_set(self._partition_by))
             stored = stored.where(F.col(self._partition_by).isin(touched))
-        merged = rule(stored, changes).to(stored.schema)
-        if self._partition_by:
-            merged = merged.hint("rebalance", self._partition_by)
-        merged.write.parquet(self._staged, mode="overwrite")
+        self._stage(rule(stored, changes).to(self._schema))
         self._files.write(f"{self._staged}/{_STAGED_FOR}{run}")
         self._install(run)
         return True
@@ -89,9 +85,17 @@ class MergeTable:
                 self._install(run)
 
     def _install(self, run: str) -> None:
+        self._copy_staged()
+        self._files.write(f"{self._finished}/{run}")
+
+    def _stage(self, rows: DataFrame) -> None:
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.parquet(self._staged, mode="overwrite")
+
+    def _copy_staged(self) -> None:
         writer = self._read(self._staged).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._table, mode="overwrite", partitionBy=self._partition_by)
-        self._files.write(f"{self._finished}/{run}")
 
     def _is_finished(self, run: str) -> bool:
         return self._files.exists(f"{self._finished}/{run}")
@@ -99,3 +103,17 @@ class MergeTable:
     def _read(self, path: str) -> DataFrame:
         paths = [path] if self._files.exists(path) else []
         return self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
+
+
+class ReportTable(MergeTable):
+    """A `MergeTable` of one file, for an aggregate whose size does not follow the number of sites."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        super().__init__(spark, folder, schema)
+
+    def _stage(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(self._staged, "overwrite")
+
+    def _copy_staged(self) -> None:
+        (part,) = self._files.names(self._staged, prefix="part-")
+        self._files.copy(f"{self._staged}/{part}", f"{self._table}/report.parquet")

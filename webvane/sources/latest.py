@@ -5,54 +5,73 @@ built from them are literals, which prune partitions and row groups. None means
 filter on it selects nothing.
 """
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.errors import NoSnapshotError
-from webvane.functions.snapshots import crawl_date, is_mobile
+from webvane.functions.snapshots import is_mobile
 from webvane.runtime import collect_small
+from webvane.sources.tables import partition_values, read_table
 
 
-def field_months(histograms: DataFrame) -> dict[str, list[str]]:
+def field_months(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
     """Every country's field months, oldest first."""
-    months = histograms.select("country", "yyyymm").distinct()
-    by_country = months.groupBy("country").agg(F.sort_array(F.collect_list("yyyymm")))
-    return dict(collect_small(by_country, "countries"))
+    snapshots = read_table(spark, data_dir, "country_histograms").select("country", "yyyymm")
+    months = defaultdict(list)
+    for country, month in sorted(collect_small(snapshots.distinct(), "field snapshots")):
+        months[country].append(month)
+    return dict(months)
 
 
-def latest_field_months(histograms: DataFrame) -> dict[str, str]:
+def latest_field_months(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Every country's newest field month."""
-    return dict(collect_small(histograms.groupBy("country").agg(F.max("yyyymm")), "countries"))
-
-
-def latest_field_month(histograms: DataFrame, country: str) -> str | None:
-    return histograms.where(F.col("country") == country).agg(F.max("yyyymm")).first()[0]
+    return {country: months[-1] for country, months in field_months(spark, data_dir).items()}
 
 
-def latest_crawl_date(crawl_table: DataFrame) -> str | None:
-    """The date of the newest crawl on any device, as `YYYY_MM_DD`."""
-    return crawl_table.agg(crawl_date(F.max("table_suffix"))).first()[0]
+def latest_field_month(spark: SparkSession, data_dir: str, country: str) -> str | None:
+    return _newest(spark, data_dir, "country_histograms", "yyyymm", F.col("country") == country)
 
 
-def latest_mobile_snapshot(crawl_table: DataFrame) -> str | None:
-    return crawl_table.where(is_mobile()).agg(F.max("table_suffix")).first()[0]
+def latest_crawl_date(spark: SparkSession, data_dir: str) -> str | None:
+    """The date, `YYYY_MM_DD`, of the newest crawl with audits. Any later one is still under way."""
+    snapshot = _newest(spark, data_dir, "audit_reports", "table_suffix", F.lit(True))
+    return snapshot and snapshot[:10]
 
 
-def latest_mobile_rows(crawl_table: DataFrame) -> DataFrame:
-    """The rows of the table's own newest mobile snapshot."""
-    return crawl_table.where(F.col("table_suffix") == latest_mobile_snapshot(crawl_table))
+def latest_mobile_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The rows of a crawl table's own newest mobile snapshot."""
+    snapshot = _newest(spark, data_dir, table, "table_suffix", is_mobile())
+    return read_table(spark, data_dir, table).where(F.col("table_suffix") == snapshot)
 
 
-def require_field_month(histograms: DataFrame, country: str) -> str:
+def require_field_month(spark: SparkSession, data_dir: str, country: str) -> str:
     """For jobs that replace tables, which must not be emptied because a source is."""
-    month = latest_field_month(histograms, country)
+    month = latest_field_month(spark, data_dir, country)
     if month is None:
         raise NoSnapshotError(f"country_histograms has no snapshot for country {country!r}.")
     return month
 
 
-def require_crawl_date(audit_reports: DataFrame) -> str:
-    date = latest_crawl_date(audit_reports)
+def require_crawl_date(spark: SparkSession, data_dir: str) -> str:
+    date = latest_crawl_date(spark, data_dir)
     if date is None:
         raise NoSnapshotError("audit_reports has no snapshot.")
     return date
+
+
+def _newest(
+    spark: SparkSession, data_dir: str, table: str, column: str, wanted: Column
+) -> str | None:
+    """The greatest `column` among the `wanted` rows.
+
+    A table partitioned by that column is tried from its newest folder back, so the files of older
+    snapshots are never opened.
+    """
+    snapshots = read_table(spark, data_dir, table).where(wanted).select(column)
+    if names := partition_values(spark, data_dir, table, column):
+        filled = (name for name in names[::-1] if snapshots.where(F.col(column) == name).head())
+        return next(filled, None)
+    newest = snapshots.orderBy(F.desc(column)).head()
+    return newest and newest[column]

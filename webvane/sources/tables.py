@@ -12,7 +12,14 @@ from webvane.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+
+
+def partition_values(spark: SparkSession, data_dir: str, name: str, column: str) -> list[str]:
+    """The sorted values of a table's top-level partition folders, if they are by `column`."""
+    prefix = f"{column}="
+    folders = Files(spark).names(_path(data_dir, name), prefix)
+    return [folder.removeprefix(prefix) for folder in folders]
 
 
 def stream_table(
@@ -22,10 +29,10 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
+    path = _path(data_dir, name)
     if Files(spark).is_file(path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
-        path = f"{data_dir}/{{{name}}}.parquet"
+        path = _path(data_dir, "{" + name + "}")
     return reader.parquet(path)
 
 
@@ -36,3 +43,7 @@ def row_position(name: str) -> Column:
     """
     file = F.substring_index("_metadata.file_path", f"/{name}.parquet", -1)
     return F.struct(file.alias("file"), F.col("_metadata.row_index"))
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

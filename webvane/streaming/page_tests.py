@@ -7,7 +7,7 @@ from webvane.functions.audit_json import with_performance
 from webvane.functions.columns import kilobytes
 from webvane.functions.snapshots import device
 from webvane.runtime import new_folder
-from webvane.sinks.merge import MergeTable
+from webvane.sinks.merge import MergeTable, ReportTable
 from webvane.sources.tables import stream_table
 from webvane.streaming.runner import catch_up, merging_into, without_copies
 
@@ -63,7 +63,7 @@ def stream_crawl_progress(
     schema = (
         "table_suffix string, day date, tests bigint, failed bigint, late bigint, mean_kb double"
     )
-    table = MergeTable(spark, folder, schema)
+    table = ReportTable(spark, folder, schema)
     due = F.col("started_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
     tests = stream_table(spark, data_dir, "summary_pages", files_per_batch).select(
         "page_id",

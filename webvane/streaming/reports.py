@@ -14,7 +14,7 @@ from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country, origins_of_country
 from webvane.reports import measures
 from webvane.runtime import new_folder
-from webvane.sinks.merge import MergeTable, accumulate, upsert
+from webvane.sinks.merge import MergeTable, ReportTable, accumulate, upsert
 from webvane.sinks.warehouse import store_once
 from webvane.sources.tables import stream_table
 from webvane.streaming.runner import catch_up, merging_into
@@ -51,7 +51,7 @@ def stream_connection_counts(
 ) -> DataFrame:
     """Keep every country's connection type report current as histogram rows arrive."""
     folder = output_dir or new_folder(spark, "connection-counts")
-    table = MergeTable(spark, folder, "country string, month string, name string, counts bigint")
+    table = ReportTable(spark, folder, "country string, month string, name string, counts bigint")
     local = Lookup.of_stored(
         store_once(spark, f"{folder}/origins", lambda: origins_by_country(spark, data_dir))
     )
@@ -81,7 +81,7 @@ def stream_audit_pass_counts(
     """
     folder = output_dir or new_folder(spark, "audit-passes")
     schema = "table_suffix string, audit string, reports bigint, passed bigint"
-    table = MergeTable(spark, folder, schema)
+    table = ReportTable(spark, folder, schema)
     local = Lookup.of_stored(
         store_once(spark, f"{folder}/origins", lambda: origins_of_country(spark, data_dir, country))
     )
