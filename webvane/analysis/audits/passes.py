@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from webvane.functions import audit_json
 from webvane.functions.snapshots import crawl_date, device, is_monthly_mobile
 from webvane.functions.urls import site_of
+from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.runtime import use_all_cores
 from webvane.sources.tables import read_table
@@ -22,10 +23,10 @@ def audit_pass_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = use_all_cores(read_table(spark, data_dir, "audit_reports"))
     in_order = Window.partitionBy("audit", device()).orderBy("table_suffix")
     return (
-        audit_json.with_sections(reports, "audits")
-        .select("table_suffix", F.explode(audit_json.scores("audits")).alias("audit", "score"))
+        audit_json.member_rows(audit_json.with_sections(reports, "audits"), "audits", "audit")
         .groupBy("table_suffix", "audit")
-        .agg(F.count("*").alias("scored"), F.count_if(F.col("score") > 0).alias("passed"))
+        .agg(F.count("score").alias("scored"), F.count_if(F.col("score") > 0).alias("passed"))
+        .where(F.col("scored") > 0)
         .withColumn("pass_rate", F.col("passed") / F.col("scored"))
         .withColumn("previous_rate", F.lag("pass_rate").over(in_order))
     )
@@ -46,12 +47,12 @@ def audit_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         audit_json.with_sections(reports, "audits", "categories")
         .select("table_suffix", "audits", entries.alias("entries"))
         .withColumn("start", F.explode(starts))
-        .select("table_suffix", "audits", batch["key"].alias("keys"), batch["value"].alias("scores"))
+        .withColumns({"keys": batch["key"], "scores": batch["value"]})
     )
     totals = F.array(*(F.sum(F.get("scores", place)) for place in range(width)))
     sides = (
-        batches.select("*", F.explode(audit_json.scores("audits")).alias("audit", "audit_score"))
-        .groupBy("table_suffix", "audit", (F.col("audit_score") > 0).alias("passed"), "keys")
+        audit_json.member_rows(batches, "audits", "audit")
+        .groupBy("table_suffix", "audit", (F.col("score") > 0).alias("passed"), "keys")
         .agg(F.count("*").alias("reports"), totals.alias("totals"))
         .select("*", F.posexplode("keys").alias("place", "category"))
         .withColumn("total", F.get("totals", F.col("place")))
@@ -62,7 +63,11 @@ def audit_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         count, total = (F.sum(F.when(is_side, F.col(name))) for name in ("reports", "total"))
         counts.append(F.coalesce(count, F.lit(0)).alias(side))
         means.append((100 * total / count).alias(f"mean_{side}"))
-    return sides.groupBy("table_suffix", "audit", "category").agg(*counts, *means)
+    return (
+        sides.groupBy("table_suffix", "audit", "category")
+        .agg(*counts, *means)
+        .where(F.col("passing") + F.col("failing") > 0)
+    )
 
 
 def pwa_readiness_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +76,17 @@ def pwa_readiness_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Step 0 is being audited at all. A site is at a later step if one of its reports passes the
     audits of all steps up to it.
     """
-    reports = read_table(spark, data_dir, "audit_reports").where(is_monthly_mobile())
+    reports = use_all_cores(read_table(spark, data_dir, "audit_reports").where(is_monthly_mobile()))
+    local = Lookup.of(origins_by_country(spark, data_dir))
+    pages = local.prefilter(reports.withColumn("origin", site_of("url")), "origin")
     passes = (F.coalesce(audit_json.score("audits", key) > 0, F.lit(False)) for key in PWA_STEPS)
     reached = F.array_position(F.array(*passes, F.lit(False)), False) - 1
     steps = range(len(PWA_STEPS) + 1)
     return (
-        audit_json.with_sections(use_all_cores(reports), "audits")
-        .groupBy(site_of("url").alias("origin"), crawl_date().alias("month"))
+        audit_json.with_sections(pages, "audits")
+        .groupBy("origin", crawl_date().alias("month"))
         .agg(F.max(reached).alias("reached"))
-        .join(origins_by_country(spark, data_dir), "origin")
+        .join(local.rows, "origin")
         .groupBy("country", "month")
         .agg(F.array(*(F.count_if(F.col("reached") >= step) for step in steps)).alias("funnel"))
         .select("country", "month", F.posexplode("funnel").alias("step", "origins"))

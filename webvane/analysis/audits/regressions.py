@@ -2,12 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.functions import audit_json
 from webvane.functions.columns import with_costly_columns
 from webvane.functions.snapshots import device
+from webvane.operators.grouping import aggregate_by, window_by
 from webvane.operators.lookup import Lookup
 from webvane.runtime import checkpoint, use_all_cores
 from webvane.sources.tables import read_table
@@ -22,7 +23,7 @@ def score_regressions(spark: SparkSession, data_dir: str, *, min_drop: float = 0
     """
     reports = read_table(spark, data_dir, "audit_reports").where(F.col("url").isNotNull())
     audit = F.struct(F.col("table_suffix").alias("audited_in"), "score", "outcome")
-    in_order = Window.partitionBy("url", device()).orderBy("table_suffix")
+    in_order = window_by("url", device()).orderBy("table_suffix")
     drops = checkpoint(
         _best_audits(_outcomes(use_all_cores(reports)))
         .select("url", audit.alias("after"), F.lag(audit).over(in_order).alias("before"))
@@ -46,7 +47,7 @@ def _outcomes(reports: DataFrame) -> DataFrame:
         score=audit_json.score("categories", "performance", "decimal(37,24)"),
         audit_scores=audit_json.scores("audits"),
     )
-    passed = audit_json.passed_keys("audit_scores")
+    passed = F.map_keys(F.map_filter("audit_scores", lambda _, number: number > 0))
     failed = F.map_keys(F.map_filter("audit_scores", lambda _, number: number == 0))
     return parsed.where(F.col("score").isNotNull()).withColumn(
         "outcome", F.struct(passed.alias("passed"), failed.alias("failed"))
@@ -55,13 +56,11 @@ def _outcomes(reports: DataFrame) -> DataFrame:
 
 def _best_audits(outcomes: DataFrame) -> DataFrame:
     """Per url and snapshot the best score, with its outcome, or null if there are several."""
-    best_first = F.struct((-F.col("score")).alias("deficit"), "outcome")
+    first = F.min(F.struct((-F.col("score")).alias("deficit"), "outcome"))
+    last = F.max(F.struct("score", "outcome"))
     is_undisputed = F.col("first.outcome") == F.col("last.outcome")
-    return (
-        outcomes.groupBy("url", "table_suffix")
-        .agg(F.min(best_first).alias("first"), F.max(F.struct("score", "outcome")).alias("last"))
-        .withColumn("score", F.col("last.score"))
-        .withColumn("outcome", F.when(is_undisputed, F.col("last.outcome")))
+    return aggregate_by(outcomes, ["url", "table_suffix"], first=first, last=last).withColumns(
+        {"score": F.col("last.score"), "outcome": F.when(is_undisputed, F.col("last.outcome"))}
     )
 
 

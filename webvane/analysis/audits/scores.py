@@ -44,22 +44,22 @@ def sampled_category_scores(
     """Preview each snapshot's mean category scores from a uniform, repeatable sample of reports.
 
     Every row draws a ticket, a hash of the seed and its place in the table, and the lowest tickets
-    win. A first pass, which reads no report, finds each snapshot's last winning ticket; the second
-    parses the winners only.
+    win. A first pass, which reads no report, counts the rows. That tells how low a ticket must be
+    to stand a chance, so only about twice the sample is sorted, and only the sample is parsed.
     """
-    reports = read_table(spark, data_dir, "audit_reports").withColumn(
-        "ticket", F.xxhash64(F.lit(seed), row_position("audit_reports"))
-    )
-    # Spark applies a limit on the row number within each task, ahead of the shuffle.
+    ticket = F.xxhash64(F.lit(seed), row_position("audit_reports"))
+    reports = read_table(spark, data_dir, "audit_reports").withColumn("ticket", ticket)
+    sizes = Lookup.of(reports.groupBy("table_suffix").agg(F.count("*").alias("reports")))
+    # With this many candidates expected, the odds of fewer than the sample are below e^-50.
+    candidates = 2 * sample_size + 100
+    share_below = F.col("ticket") / 2.0**64 + 0.5
     place = F.row_number().over(Window.partitionBy("table_suffix").orderBy("ticket"))
-    draws = Lookup.of(
-        reports.withColumn("place", place)
+    sample = (
+        sizes.join(reports, "table_suffix")
+        .where(share_below * F.col("reports") <= candidates)
+        .withColumn("place", place)
         .where(F.col("place") <= sample_size)
-        .groupBy("table_suffix")
-        .agg(F.max("ticket").alias("last_ticket"))
-        .join(reports.groupBy("table_suffix").agg(F.count("*").alias("reports")), "table_suffix")
     )
-    sample = draws.join(reports, "table_suffix").where(F.col("ticket") <= F.col("last_ticket"))
     means = (100 * F.avg(audit_json.score("categories", key)) for key in audit_json.CATEGORIES)
     by_category = F.map_from_arrays(F.lit(list(audit_json.CATEGORIES)), F.array(*means))
     return (

@@ -1,7 +1,5 @@
 """Why a country's median scores moved from one month to the next."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from webvane.functions import audit_json
 from webvane.functions.columns import mapped
 from webvane.functions.snapshots import crawl_date, is_monthly_mobile
 from webvane.functions.urls import home_page_origin
+from webvane.operators.grouping import stacked, window_by
 from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import exact_medians
 from webvane.origins import origins_by_country
@@ -36,68 +35,63 @@ def explain_score_shifts(
     bridge it depends on the order of the steps and shows association, not cause. Each segment's own
     page counts and mean scores, which depend on no order, stand beside it.
     """
-    reports = read_table(spark, data_dir, "audit_reports").where(is_monthly_mobile())
-    months = distinct_values(reports.select(crawl_date().alias("month")), "month")
+    local = Lookup.of(origins_by_country(spark, data_dir))
+    reports, summaries, detections = (
+        read_table(spark, data_dir, name)
+        .where(is_monthly_mobile())
+        .withColumns({"origin": home_page_origin("url"), "month": crawl_date()})
+        for name in ("audit_reports", "summary_pages", "page_technologies")
+    )
+    months = distinct_values(reports, "month")
     next_month = mapped("month", dict(zip(months, months[1:])))
 
-    audits = checkpoint(_audits(use_all_cores(reports)))
-    local = origins_by_country(spark, data_dir)
-    steps = Lookup.of(
-        _site_steps(_site_months(spark, data_dir, audits), next_month, weight_change).join(
-            local, "origin"
-        )
+    audits = checkpoint(_audits(local.prefilter(use_all_cores(reports), "origin")))
+    site_months = _site_months(
+        audits, local.prefilter(summaries, "origin"), local.prefilter(detections, "origin")
     )
+    steps = Lookup.of(_site_steps(site_months, next_month, weight_change).join(local.rows, "origin"))
     tallies = checkpoint(_tally_scores(steps.join(audits, ["origin", "month"]), next_month))
     return _bridge(tallies)
 
 
-def _by_home_page(crawl_table: DataFrame) -> DataFrame:
-    return crawl_table.withColumns({"origin": home_page_origin("url"), "month": crawl_date()})
-
-
 def _audits(reports: DataFrame) -> DataFrame:
-    """(origin, month, scores, passes): each report's category scores and a hash of what it passes."""
-    scores = F.map_filter(
-        audit_json.scores("categories"), lambda key, _: key.isin(*audit_json.CATEGORIES)
-    )
-    passes = F.xxhash64(F.sort_array(audit_json.passed_keys(audit_json.scores("audits"))))
-    parsed = audit_json.with_sections(_by_home_page(reports), "categories", "audits")
+    """(origin, month, scores, passes): a report's scores by category and a hash of what it passes."""
+    scores = F.array(*(audit_json.score("categories", key) for key in audit_json.CATEGORIES))
+    passes = F.xxhash64(F.sort_array(audit_json.passed_audits()))
+    parsed = audit_json.with_sections(reports, "categories", "audits")
     return parsed.select("origin", "month", scores.alias("scores"), passes.alias("passes"))
 
 
-def _site_months(spark: SparkSession, data_dir: str, audits: DataFrame) -> DataFrame:
-    """Per origin and month: the scored `categories`, the `weight`, and hashes of passes and apps."""
-
-    def monthly(table: str) -> DataFrame:
-        return _by_home_page(read_table(spark, data_dir, table).where(is_monthly_mobile()))
-
+def _site_months(audits: DataFrame, summaries: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per origin and month: a bit for each `scored` category, `weight`, hashes of passes and apps."""
+    bits = (
+        F.get("scores", place).isNotNull().cast("int") * 2**place
+        for place in range(len(audit_json.CATEGORIES))
+    )
     sources = (
-        audits.select("origin", "month", "passes", F.map_keys("scores").alias("categories")),
-        monthly("summary_pages")
-        .where(F.col("bytes_total") > 0)
-        .select("origin", "month", "bytes_total"),
-        monthly("page_technologies")
-        .where(F.col("app").isNotNull())
+        audits.select("origin", "month", "passes", sum(bits).alias("scored")),
+        summaries.where(F.col("bytes_total") > 0).select("origin", "month", "bytes_total"),
+        detections.where(F.col("app").isNotNull())
         .select("origin", "month", F.xxhash64("app").alias("app"))
         .distinct(),
     )
     return (
-        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sources)
+        stacked(sources)
         .groupBy("origin", "month")
         .agg(
-            F.array_distinct(F.flatten(F.collect_set("categories"))).alias("categories"),
+            F.bit_or("scored").alias("scored"),
             F.max("bytes_total").alias("weight"),
             F.struct(F.min("passes"), F.max("passes")).alias("passes"),
             F.bit_xor("app").alias("apps"),
         )
-        .where(F.size("categories") > 0)
+        .where(F.col("scored") > 0)
     )
 
 
 def _site_steps(site_months: DataFrame, next_month: Column, weight_change: float) -> DataFrame:
     """Per origin and month, how the site differs from the crawl before it and the one after it.
 
-    `backward` and `forward` hold the kind of `change` and the other crawl's scored `categories`.
+    `backward` and `forward` hold the kind of `change` and what the other crawl has `scored`.
     They are null where the site has no scores in that crawl.
     """
     now, earlier, later = F.col("now"), F.col("earlier"), F.col("later")
@@ -110,11 +104,11 @@ def _site_steps(site_months: DataFrame, next_month: Column, weight_change: float
             .when(after["passes"] != before["passes"], "audits_changed")
             .otherwise("other")
         )
-        details = F.struct(change.alias("change"), other["categories"].alias("categories"))
+        details = F.struct(change.alias("change"), other["scored"].alias("scored"))
         return F.when(before["next_month"] == after["month"], details)
 
     state = F.struct(*site_months.drop("origin").columns, next_month.alias("next_month"))
-    in_order = Window.partitionBy("origin").orderBy("month")
+    in_order = window_by("origin").orderBy("month")
     return (
         site_months.withColumn("now", state)
         .withColumns({"earlier": F.lag(now).over(in_order), "later": F.lead(now).over(in_order)})
@@ -127,7 +121,7 @@ def _tally_scores(audits: DataFrame, next_month: Column) -> DataFrame:
     """Count pages by series, step and score: as new in their own month and as old in the next."""
 
     def role(direction: str, unmatched: str, month: Column, is_new: bool) -> Column:
-        in_both = F.array_contains(f"{direction}.categories", F.col("category"))
+        in_both = F.getbit(f"{direction}.scored", F.col("place")) == 1
         segment = F.when(in_both, F.col(f"{direction}.change")).otherwise(unmatched)
         step = F.array_position(F.lit(list(SEGMENTS)), segment).cast("int")
         return F.struct(month.alias("month"), step.alias("step"), F.lit(is_new).alias("is_new"))
@@ -136,10 +130,11 @@ def _tally_scores(audits: DataFrame, next_month: Column) -> DataFrame:
         role("backward", "joined", F.col("month"), is_new=True),
         role("forward", "left", next_month, is_new=False),
     )
+    category = F.get(F.lit(list(audit_json.CATEGORIES)), F.col("place")).alias("category")
     return (
-        audits.select("*", F.explode("scores").alias("category", "score"))
-        .select("country", "category", (100 * F.col("score")).alias("score"), F.inline(roles))
-        .where(F.col("month").isNotNull())
+        audits.select("*", F.posexplode("scores").alias("place", "score"))
+        .select("country", category, (100 * F.col("score")).alias("score"), F.inline(roles))
+        .dropna(subset=["month", "score"])
         .groupBy(*_SERIES, "step", "is_new", "score")
         .agg(F.count("*").alias("pages"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from webvane.functions.snapshots import crawl_day, device, is_mobile_crawl
 from webvane.functions.urls import home_page_origin, origin_of, site_of
+from webvane.operators.grouping import stacked
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.sources.latest import latest_crawl_date
@@ -27,13 +28,12 @@ _URL_KEYS = {"one_slash": home_page_origin, "trimmed": site_of, "loose": origin_
 
 def _crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """(source, table_suffix, page) for the rows of all crawl tables, none of whose text is read."""
-    tables = (
+    return stacked(
         read_table(spark, data_dir, source).select(
             F.lit(source).alias("source"), "table_suffix", F.col(column).alias("page")
         )
         for source, column in CRAWL_PAGE_COLUMNS.items()
     )
-    return reduce(DataFrame.unionByName, tables)
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webvane.functions.snapshots import month_number
+from webvane.operators.grouping import aggregate_by, window_by
 from webvane.operators.pairs import with_pairs
 from webvane.runtime import checkpoint
 from webvane.sources.tables import read_table
@@ -20,10 +21,9 @@ def country_origin_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     `exclusive` counts the `shared` origins that no third country visits. Origins are first counted
     by their set of countries, so pairs are formed per distinct set and not per origin.
     """
+    countries = F.sort_array(F.collect_set("country"))
     audiences = checkpoint(
-        _listings(spark, data_dir)
-        .groupBy("month", "origin")
-        .agg(F.sort_array(F.collect_set("country")).alias("countries"))
+        aggregate_by(_listings(spark, data_dir), ["month", "origin"], countries=countries)
         .groupBy("month", "countries")
         .agg(F.count("*").alias("origins"))
     )
@@ -52,11 +52,11 @@ def origin_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     age = month_number("month") - month_number("cohort")
     cohort_size = F.max("origins").over(Window.partitionBy("country", "cohort"))
+    listings = _listings(spark, data_dir)
     return (
-        _listings(spark, data_dir)
-        .groupBy("country", "origin")
-        .agg(F.collect_set("month").alias("months"))
-        .select("country", F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+        aggregate_by(listings, ["country", "origin"], months=F.collect_set("month"))
+        .withColumn("cohort", F.array_min("months"))
+        .withColumn("month", F.explode("months"))
         .groupBy("country", "cohort", age.alias("age"))
         .agg(F.count("*").alias("origins"))
         .withColumn("retention", F.col("origins") / cohort_size)
@@ -71,7 +71,7 @@ def https_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     origin, secure, was_secure = F.col("origin"), F.col("secure"), F.col("was_secure")
     host = F.substr(origin, F.instr(origin, "://") + 3)
-    in_order = Window.partitionBy("country", "host").orderBy("month")
+    in_order = window_by("country", "host").orderBy("month")
     return (
         _listings(spark, data_dir)
         .where(origin.startswith("http://") | origin.startswith("https://"))

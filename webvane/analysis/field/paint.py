@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webvane.functions.snapshots import month_number
+from webvane.operators.grouping import aggregate_by, stacked, window_by
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.sources.tables import read_table
@@ -13,27 +14,21 @@ SLOW_FROM_MS = 2500
 MASS_PER_DENSITY = 10_000
 
 
-def _mean_per_origin(spark: SparkSession, data_dir: str, share: str) -> DataFrame:
-    """(origin, month, share): one figure per origin and month, however often it was restated."""
-    return (
-        read_table(spark, data_dir, "metrics_summary")
-        .where(F.col(share).isNotNull())
-        .groupBy("origin", F.col("yyyymm").alias("month"))
-        .agg(F.avg(share).alias(share))
-    )
-
-
 def country_fcp_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the countries each month by their local sites' mean share of fast paints.
 
     Shares that agree to nine decimals tie. `moved` is the number of places gained since the
     calendar month before, and null if the country had no place then.
     """
+    metrics = read_table(spark, data_dir, "metrics_summary").where(F.col("fast_fcp").isNotNull())
+    local = Lookup.of(origins_by_country(spark, data_dir))
     fastest_first = Window.partitionBy("month").orderBy(F.round("fast", 9).desc())
     month_before = Window.partitionBy("country").orderBy(month_number("month")).rangeBetween(-1, -1)
     return (
-        _mean_per_origin(spark, data_dir, "fast_fcp")
-        .join(origins_by_country(spark, data_dir), "origin")
+        local.prefilter(metrics, "origin")
+        .groupBy("origin", F.col("yyyymm").alias("month"))
+        .agg(F.avg("fast_fcp").alias("fast_fcp"))
+        .join(local.rows, "origin")
         .groupBy("country", "month")
         .agg(F.count("*").alias("origins"), F.avg("fast_fcp").alias("fast"))
         .withColumn("position", F.rank().over(fastest_first))
@@ -47,17 +42,18 @@ def local_vs_shared_fcp(spark: SparkSession, data_dir: str) -> DataFrame:
     An origin's `reach` is `local` in a month with exactly one listing and `shared` with more.
     `slow` is the mean share of slow paints over the `measured` origins.
     """
-    reach = F.when(F.count("*") == 1, "local").otherwise("shared")
-    listed = (
-        read_table(spark, data_dir, "country_summary")
-        .where(F.col("country").isNotNull())
-        .groupBy("origin", F.col("yyyymm").alias("month"))
-        .agg(reach.alias("reach"), F.collect_set("country").alias("countries"))
+    listings = read_table(spark, data_dir, "country_summary").where(F.col("country").isNotNull())
+    metrics = read_table(spark, data_dir, "metrics_summary")
+    origins = aggregate_by(
+        stacked([listings, metrics]).withColumnRenamed("yyyymm", "month"),
+        ["origin", "month"],
+        reach=F.when(F.count("country") == 1, "local").otherwise("shared"),
+        countries=F.collect_set("country"),
+        slow_fcp=F.avg("slow_fcp"),
     )
     share = F.col("origins") / F.sum("origins").over(Window.partitionBy("country", "month"))
     return (
-        listed.join(_mean_per_origin(spark, data_dir, "slow_fcp"), ["origin", "month"], "left")
-        .withColumn("country", F.explode("countries"))
+        origins.withColumn("country", F.explode("countries"))
         .groupBy("country", "month", "reach")
         .agg(
             F.count("*").alias("origins"),
@@ -84,7 +80,7 @@ def origin_fcp_p75(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*keys, "start_ms")
         .agg(F.sum("bin_mass").alias("bin_mass"), F.max("end_ms").alias("end_ms"))
     )
-    histogram = Window.partitionBy(*keys).orderBy("start_ms")
+    histogram = window_by(*keys).orderBy("start_ms")
     whole = histogram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     mass, bin_mass = F.sum("bin_mass").over(whole), F.col("bin_mass")
     mass_before = F.sum("bin_mass").over(histogram) - bin_mass

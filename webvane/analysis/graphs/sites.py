@@ -7,6 +7,7 @@ from webvane.functions import audit_json
 from webvane.functions.columns import with_costly_columns
 from webvane.functions.urls import origin_of, site_of
 from webvane.operators.graphs import connected_components, follow_pointers, page_rank
+from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 from webvane.runtime import checkpoint
 from webvane.sources.tables import read_table
@@ -26,13 +27,9 @@ def resolve_site_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         node=origin_of("url"),
         target=origin_of(F.try_variant_get("finalUrl", "$", "string")),
     )
-    newest = (
-        redirects.dropna(subset=["node", "target"])
-        .groupBy("node", "table_suffix")
-        .agg(F.min("target").alias("target"))
-        .groupBy("node")
-        .agg(F.max_by("target", "table_suffix").alias("target"))
-    )
+    usable = redirects.dropna(subset=["node", "target"])
+    by_snapshot = aggregate_by(usable, ["node", "table_suffix"], target=F.min("target"))
+    newest = aggregate_by(by_snapshot, ["node"], target=F.max_by("target", "table_suffix"))
     return follow_pointers(newest).select(
         F.col("node").alias("origin"),
         F.col("end").alias("final_origin"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.functions.snapshots import is_mobile_crawl
+from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
-from webvane.operators.pairs import count_together
+from webvane.operators.pairs import common_pairs
 from webvane.pages import site_detections
 from webvane.runtime import checkpoint, checkpoint_with
 from webvane.sources.latest import latest_crawl_date
@@ -19,31 +20,12 @@ def technology_pairs(spark: SparkSession, data_dir: str, *, min_sites: int = 3)
     """The pairs of technologies that share at least `min_sites` sites, in every snapshot.
 
     `lift` is how many times more sites that is than if the two were chosen independently.
-    Technologies with too few sites of their own can't be in a pair and are dropped beforehand.
     """
-    uses = checkpoint(
-        site_detections(spark, data_dir).select("table_suffix", "site", "app").distinct()
-    )
-    snapshots = uses.groupBy("table_suffix").agg(F.count_distinct("site").alias("all_sites"))
-    common = Lookup.of(
-        uses.groupBy("table_suffix", "app").count().where(F.col("count") >= min_sites)
-    )
-    members = common.join(uses, ["table_suffix", "app"]).select(
-        "table_suffix", F.col("site").alias("basket"), F.struct("app", "count").alias("item")
-    )
-    pairs = count_together(members, ["table_suffix"]).where(F.col("baskets") >= min_sites)
-    by_chance = F.col("first.count") / F.col("all_sites") * F.col("second.count")
-    return (
-        Lookup.of(snapshots)
-        .join(pairs, "table_suffix", keys_from=uses)
-        .select(
-            "table_suffix",
-            F.col("first.app").alias("app_a"),
-            F.col("second.app").alias("app_b"),
-            F.col("baskets").alias("sites"),
-            (F.col("baskets") / by_chance).alias("lift"),
-        )
+    uses = site_detections(spark, data_dir).select(
+        "table_suffix", F.col("site").alias("basket"), F.col("app").alias("item")
     )
+    pairs = common_pairs(uses, ["table_suffix"], min_sites)
+    return pairs.withColumnsRenamed({"first": "app_a", "second": "app_b", "baskets": "sites"})
 
 
 def technology_stacks(
@@ -62,8 +44,7 @@ def technology_stacks(
 
     common = Lookup.of(uses.groupBy("app").count().where(F.col("count") >= needed).select("app"))
     baskets, basket_count = checkpoint_with(
-        common.join(uses, "app").groupBy("site").agg(F.collect_list("app").alias("items")),
-        F.count("*"),
+        aggregate_by(common.join(uses, "app"), ["site"], items=F.collect_list("app")), F.count("*")
     )
     # FP-growth takes a fraction and multiplies it back; half a site less makes that exact.
     support = (needed - 0.5) / max(basket_count, needed)

@@ -107,21 +107,33 @@ def has_score(section: str, key: str) -> Column:
     return F.coalesce(F.to_json(_score_value(section, key)) != "null", F.lit(False))
 
 
+def _members(section: str) -> Column:
+    return F.try_variant_get(section, "$", "map<string, struct<score: variant>>")
+
+
 def scores(section: str) -> Column:
     """A map from key to score of all members whose score is a JSON number; null without section."""
-    members = F.try_variant_get(section, "$", "map<string, struct<score: variant>>")
-    numbers = F.transform_values(members, lambda _, member: _number(member["score"]))
+    numbers = F.transform_values(_members(section), lambda _, member: _number(member["score"]))
     return F.map_filter(numbers, lambda _, number: number.isNotNull())
 
 
-def passed_keys(audit_scores: Column | str) -> Column:
-    """The keys of the audits in a `scores` map that pass, which is any score above 0."""
-    return F.map_keys(F.map_filter(audit_scores, lambda _, number: number > 0))
+def member_rows(parsed: DataFrame, section: str, key: str) -> DataFrame:
+    """A row per member of a section, which gives way to `key` and a `score` that may be null."""
+    members = parsed.select("*", F.explode(_members(section)).alias(key, "member"))
+    return members.withColumn("score", _number(F.col("member.score"))).drop(section, "member")
+
+
+def passed_audits() -> Column:
+    """The keys in the section `audits` that pass, which is any score above 0."""
+    passing = F.filter(
+        F.map_entries(_members("audits")), lambda entry: _number(entry["value"]["score"]) > 0
+    )
+    return passing["key"]
 
 
 def with_passed_audits(reports: DataFrame) -> DataFrame:
     """Add `passed`, the keys of the audits that each report passes."""
-    return with_sections(reports, "audits").withColumn("passed", passed_keys(scores("audits")))
+    return with_sections(reports, "audits").withColumn("passed", passed_audits())
 
 
 def with_performance(reports: DataFrame) -> DataFrame:
@@ -134,10 +146,6 @@ def with_performance(reports: DataFrame) -> DataFrame:
 
 
 def category_score_rows(reports: DataFrame) -> DataFrame:
-    """One row per report and scored standard category: `category` and `score` replace the text."""
-    return (
-        with_sections(reports, "categories")
-        .select("*", F.explode(scores("categories")).alias("category", "score"))
-        .where(F.col("category").isin(*CATEGORIES))
-        .drop("report", "well_formed", "categories")
-    )
+    """A row per report and standard category in it: `category` and `score` replace the text."""
+    parsed = with_sections(reports, "categories").drop("report", "well_formed")
+    return member_rows(parsed, "categories", "category").where(F.col("category").isin(*CATEGORIES))

@@ -9,12 +9,14 @@ from webvane.functions.columns import as_column
 def home_page_origin(url: Column | str) -> Column:
     """The origin of which `url` is exactly the home page, `<origin>/`; null without that slash."""
     url = as_column(url)
-    return F.when(url.endswith("/"), F.left(url, F.length(url) - 1))
+    return F.when(url.endswith("/"), _without_last_byte(url))
 
 
 def site_of(url: Column | str) -> Column:
     """`url` less all trailing slashes. Case, paths and white space stay."""
-    return F.rtrim(url, F.lit("/"))
+    url = as_column(url)
+    has_one_slash = url.endswith("/") & ~url.endswith("//")
+    return F.when(has_one_slash, _without_last_byte(url)).otherwise(F.rtrim(url, F.lit("/")))
 
 
 def origin_of(address: Column | str) -> Column:
@@ -25,3 +27,8 @@ def origin_of(address: Column | str) -> Column:
 def host_of(address: Column | str) -> Column:
     """Lower-cased host of a web address, without port; null for anything else."""
     return F.nullif(F.regexp_extract(F.lower(address), r"^https?://([^/?#: ]+)", 1), F.lit(""))
+
+
+def _without_last_byte(text: Column) -> Column:
+    """Several times faster than cutting or trimming text, which steps through its characters."""
+    return F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")

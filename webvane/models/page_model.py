@@ -8,26 +8,31 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
+from webvane.operators.grouping import KEY_HASH, with_key_hash
 from webvane.runtime import checkpoint
 from webvane.sources.schemas import SIZE_COLUMNS
 
 PAGE = ["url", "table_suffix"]
+PAGE_KEYS = [KEY_HASH, *PAGE]
 MEASURES = ("req_total", *SIZE_COLUMNS)
 MAX_TECHNOLOGIES = 500
 MIN_DETECTIONS = 20
 
 
+def per_page(crawl_table: DataFrame, **aggregates: Column) -> DataFrame:
+    """A row per page and snapshot. Such tables join on PAGE_KEYS without a further shuffle."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return with_key_hash(crawl_table, PAGE).groupBy(*PAGE_KEYS).agg(*named)
+
+
 def last_tests(summaries: DataFrame) -> DataFrame:
     """The measures of each page's last test in each snapshot, of those that loaded any script."""
-    return (
-        summaries.where(F.col("url").isNotNull() & (F.col("bytes_js") > 0))
-        .groupBy(*PAGE)
-        .agg(*(F.max_by(name, "page_id").alias(name) for name in MEASURES))
-    )
+    with_script = summaries.where(F.col("url").isNotNull() & (F.col("bytes_js") > 0))
+    return per_page(with_script, **{name: F.max_by(name, "page_id") for name in MEASURES})
 
 
 def train(learner: Estimator, examples: DataFrame, detections: DataFrame, model_dir: str) -> None:
@@ -58,14 +63,10 @@ def _common_technologies(detections: DataFrame) -> list[str]:
 
 def _with_inputs(examples: DataFrame, detections: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Add `apps`, and for each measure its logarithm and a flag for being unknown or zero."""
-    apps = (
-        detections.where(F.col("app").isin(*vocabulary))
-        .groupBy(*PAGE)
-        .agg(F.collect_set("app").alias("apps"))
-    )
+    apps = per_page(detections.where(F.col("app").isin(*vocabulary)), apps=F.collect_set("app"))
     inputs = {"apps": F.coalesce("apps", F.array())}
     for name in MEASURES:
         is_known = F.col(name) > 0
         inputs[f"log_{name}"] = F.when(is_known, F.ln(name)).otherwise(0.0)
         inputs[f"lacks_{name}"] = F.when(is_known, 0.0).otherwise(1.0)
-    return examples.join(apps, PAGE, "left").withColumns(inputs)
+    return examples.join(apps, PAGE_KEYS, "left").withColumns(inputs)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from webvane.functions.audit_json import with_performance
 from webvane.functions.snapshots import crawl_month, is_mobile, is_monthly_mobile
 from webvane.functions.urls import home_page_origin
-from webvane.models.page_model import PAGE, last_tests, predict, train
+from webvane.models.page_model import PAGE, PAGE_KEYS, last_tests, per_page, predict, train
 from webvane.runtime import new_folder
 from webvane.sources.tables import read_table
 
@@ -40,8 +40,9 @@ def performance_score_model(
             read_table(spark, data_dir, name).where(wanted)
             for name in ("audit_reports", "summary_pages", "page_technologies")
         )
-        labels = with_performance(reports).groupBy(*PAGE).agg(F.max("performance").alias("label"))
-        return last_tests(summaries).join(labels, PAGE, "left" if is_later else "inner"), detections
+        labels = per_page(with_performance(reports), label=F.max("performance"))
+        examples = last_tests(summaries).join(labels, PAGE_KEYS, "left" if is_later else "inner")
+        return examples, detections
 
     # Without standardisation the penalty falls hardest on rare technologies, where it is needed.
     ridge = LinearRegression(solver="normal", regParam=2e-4, standardization=False)

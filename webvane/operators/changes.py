@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 
 
 def presence_changes(
     sightings: DataFrame, observations: DataFrame, page: str, item: Sequence[str]
 ) -> DataFrame:
-    """(page, item, added, before, after): each time an item is in one of two successive observations.
+    """(page, item, added, before, after): items in just one of two successive observations.
 
     `observations` has the column `page`, `table_suffix` and any figures about the page at that
     time; `before` and `after` are structs of the last two. `sightings` tells which items were on a
@@ -19,22 +20,26 @@ def presence_changes(
     snapshots and not by the number of items on a page.
     """
     figures = observations.drop(page, "table_suffix").columns
-    timelines = observations.groupBy(page).agg(
-        F.sort_array(F.collect_set(F.struct("table_suffix", *figures))).alias("timeline")
+    timeline = F.sort_array(F.collect_set(F.struct("table_suffix", *figures)))
+    timelines = aggregate_by(observations, [page], timeline=timeline)
+    presence = aggregate_by(sightings, [page, *item], seen_in=F.collect_set("table_suffix"))
+
+    present = F.transform("timeline.table_suffix", lambda name: F.array_contains("seen_in", name))
+    turns = F.filter(
+        F.sequence(F.lit(1), F.size("present")),
+        lambda place: F.get("present", place) != F.get("present", place - 1),
     )
-    presence = sightings.groupBy(page, *item).agg(F.collect_set("table_suffix").alias("seen_in"))
-
-    def is_present(observation: Column) -> Column:
-        return F.array_contains("seen_in", observation["table_suffix"])
-
-    steps = F.transform(
-        F.slice("timeline", 2, F.size("timeline")),
-        lambda after, place: F.struct(F.get("timeline", place).alias("before"), after.alias("after")),
-    )
-    changes = F.filter(steps, lambda step: is_present(step["before"]) != is_present(step["after"]))
+    turn = F.col("turn")
     return (
         Lookup.of(timelines)
         .join(presence, page, keys_from=sightings)
-        .select(page, *item, "seen_in", F.inline(changes))
-        .select(page, *item, is_present(F.col("after")).alias("added"), "before", "after")
+        .withColumn("present", present)
+        .withColumn("turn", F.explode(turns))
+        .select(
+            page,
+            *item,
+            F.get("present", turn).alias("added"),
+            F.get("timeline", turn - 1).alias("before"),
+            F.get("timeline", turn).alias("after"),
+        )
     )

@@ -1,14 +1,15 @@
 """Graph algorithms as repeated joins.
 
-Every iteration ends in a checkpoint in the shared folder, so plans stay short and a lost executor
+Every iteration ends with a write to the shared folder, so plans stay short and a lost executor
 costs part of one iteration. Nodes with very many neighbours are salted or cut into chunks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
-from webvane.runtime import checkpoint, checkpoint_with
+from webvane.runtime import checkpoint, checkpoint_with, stage
 
 LINKS_PER_CHUNK = 1000
 
@@ -29,15 +30,16 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     unfinished, earlier = paths.row_count, None
     while unfinished not in (0, earlier):
         onward = paths.named("target", "next_target", "next_hops", "next_ended")
-        paths = Lookup.of(
-            onward.join(paths.rows, "target", "left").select(
-                "node",
-                F.coalesce("next_target", "target").alias("target"),
-                (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
-                F.coalesce("next_ended", F.lit(True)).alias("ended"),
-            )
+        jumped = onward.join(paths.rows, "target", "left").select(
+            "node",
+            F.coalesce("next_target", "target").alias("target"),
+            (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),
+            F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
-        unfinished, earlier = paths.rows.where(~F.col("ended")).count(), unfinished
+        progress = Observation()
+        jumped = jumped.observe(progress, F.count_if(~F.col("ended")).alias("unfinished"))
+        paths = Lookup.of(jumped, keep=stage)
+        unfinished, earlier = progress.get["unfinished"], unfinished
 
     staying = pointers.where(stays).withColumns({"hops": F.lit(0), "ended": F.lit(True)})
     return paths.rows.unionByName(staying).select(
@@ -56,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     while True:
-        edges = checkpoint(edges)
+        edges = stage(edges)
         leaders = _leaders(edges, seed=len(levels))
         if not leaders.row_count:
             break
@@ -77,11 +79,8 @@ def _leaders(edges: DataFrame, seed: int) -> Lookup:
     """(node, leader): the one with the lowest hash among each node and its neighbours."""
     ends = ("one", "other")
     drawn = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in ends)
-    return Lookup.of(
-        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*drawn).alias("lowest"))
-        .groupBy("node")
-        .agg(F.min("lowest")["leader"].alias("leader"))
-    )
+    offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*drawn).alias("lowest"))
+    return Lookup.of(aggregate_by(offers, ["node"], leader=F.min("lowest")["leader"]))
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:

@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webvane.runtime import checkpoint_with
+from webvane.operators.grouping import KEY_HASH, with_key_hash
+from webvane.runtime import Keep, checkpoint, checkpoint_with
 
 BROADCAST_BYTES_SETTING = "spark.webvane.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -33,8 +34,8 @@ class Lookup:
     size_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
-        return cls(*checkpoint_with(rows, *_measures(rows)))
+    def of(cls, rows: DataFrame, keep: Keep = checkpoint) -> "Lookup":
+        return cls(*checkpoint_with(rows, *_measures(rows), keep=keep))
 
     @classmethod
     def of_stored(cls, rows: DataFrame) -> "Lookup":
@@ -50,6 +51,15 @@ class Lookup:
         """The same rows under other column names."""
         return replace(self, rows=self.rows.toDF(*columns))
 
+    def prefilter(self, facts: DataFrame, on: str | Sequence[str]) -> DataFrame:
+        """`facts` less as many of those without a partner as can be told without a shuffle."""
+        keys = [on] if isinstance(on, str) else list(on)
+        if self.fits_broadcast:
+            return facts.join(F.broadcast(self.rows), keys, "left_semi")
+        if self.row_count < 64 * FILTER_WORDS:
+            return _possible_matches(facts, self.rows, keys)
+        return facts
+
     def join(
         self,
         facts: DataFrame,
@@ -70,8 +80,8 @@ class Lookup:
         keys = [on] if isinstance(on, str) else list(on)
         if self.fits_broadcast:
             return narrow(facts.join(F.broadcast(self.rows), keys, how))
-        if how == "inner" and self.row_count < 64 * FILTER_WORDS:
-            facts = _possible_matches(facts, self.rows, keys)
+        if how == "inner":
+            facts = self.prefilter(facts, keys)
         hot_hashes = _hot_key_hashes(facts if keys_from is None else keys_from, keys)
         return _salted_join(narrow(facts), self.rows, keys, how, hot_hashes)
 
@@ -110,8 +120,9 @@ def _salted_join(
     The lane comes from the input split. Unlike a hash of the row it separates exact copies, and
     unlike a random number it is the same when a lost task is run again.
     """
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    is_hot = F.col(KEY_HASH).isin(hot_hashes)
     lane = F.when(is_hot, F.spark_partition_id() % HOT_KEY_LANES).otherwise(0)
     every_lane = F.sequence(F.lit(0), F.when(is_hot, HOT_KEY_LANES - 1).otherwise(0))
-    repeated = rows.withColumn("_lane", F.explode(every_lane))
-    return facts.withColumn("_lane", lane).join(repeated, [*keys, "_lane"], how).drop("_lane")
+    spread = with_key_hash(facts, keys).withColumn("_lane", lane)
+    repeated = with_key_hash(rows, keys).withColumn("_lane", F.explode(every_lane))
+    return spread.join(repeated, [KEY_HASH, *keys, "_lane"], how).drop(KEY_HASH, "_lane")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
+from webvane.runtime import checkpoint
 
 BLOCK_SIZE = 128
 
@@ -17,33 +19,71 @@ def with_pairs(sets: DataFrame, items: str) -> DataFrame:
     return placed.withColumn("second", F.explode(later)).drop("_place")
 
 
-def count_together(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """(scope, first, second, baskets) from distinct rows of (scope, basket, item).
+def common_pairs(members: DataFrame, scope: Sequence[str], min_baskets: int) -> DataFrame:
+    """(scope, first, second, baskets, lift) from rows of (scope, basket, item), which may repeat.
 
-    Baskets are never joined to themselves. Equal ones are counted first and expanded once, and the
-    pairs are summed within the task that forms them. A basket of more than BLOCK_SIZE items is cut
-    into blocks of about that size, so that no task collects it or pairs more than two blocks.
+    Has the pairs that share `min_baskets` or more. Baskets are never joined to themselves. Equal
+    ones are counted first and expanded once, and pairs are summed within the task that forms them.
+    A basket of more than BLOCK_SIZE items is cut into blocks of about that size, so that no task
+    collects it or pairs more than two blocks, and its rare items are not paired across blocks.
     """
     basket = [*scope, "basket"]
     wide = Lookup.of(
         members.groupBy(*basket)
-        .agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+        .agg(F.ceil(F.approx_count_distinct("item", rsd=0.2) / BLOCK_SIZE).alias("blocks"))
         .where(F.col("blocks") > 1)
     )
+    blocks = checkpoint(_distinct_blocks(wide.join(members, basket, "left"), scope))
+    items = blocks.withColumn("item", F.explode("items")).drop("items")
+    common = _common_items(blocks, items, scope, min_baskets)
 
-    def blocks(how: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("item"), F.coalesce("blocks", F.lit(1)))
-        return (
-            wide.join(members, basket, how)
-            .groupBy(*basket, "blocks", block.alias("block"))
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    pairs = with_pairs(blocks, "items").select(*scope, "first", "second", "baskets")
+    if wide.row_count:
+        wide_blocks = aggregate_by(
+            common.join(items.dropna(subset="basket"), [*scope, "item"]),
+            [*basket, "blocks", "block"],
+            items=F.collect_list("item"),
         )
+        pairs = pairs.unionByName(_across_blocks(wide_blocks, basket).select(*pairs.columns))
+    pairs = (
+        pairs.groupBy(*scope, "first", "second")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.col("baskets") >= min_baskets)
+    )
+    for side in ("first", "second"):
+        own = common.named(*scope, side, f"{side}_baskets", f"{side}_share")
+        pairs = own.join(pairs, [*scope, side], keys_from=items.withColumnRenamed("item", side))
+    lift = F.col("baskets") / (F.col("first_share") * F.col("second_baskets"))
+    return pairs.select(*scope, "first", "second", "baskets", lift.alias("lift"))
 
-    distinct_blocks = blocks("left").groupBy(*scope, "items").agg(F.count("*").alias("baskets"))
-    pairs = with_pairs(distinct_blocks, "items").drop("items")
-    if wide.row_count:
-        pairs = pairs.unionByName(_across_blocks(blocks("inner"), basket).select(*pairs.columns))
-    return pairs.groupBy(*scope, "first", "second").agg(F.sum("baskets").alias("baskets"))
+
+def _distinct_blocks(members: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Sorted `items` and the number of `baskets` that hold just them.
+
+    `basket`, `blocks` and `block` are null, except in the blocks of a basket that was cut.
+    """
+    placed = members.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    keys = [*scope, "basket", "blocks", "block"]
+    return (
+        aggregate_by(placed, keys, items=F.sort_array(F.collect_set("item")))
+        .withColumn("basket", F.when(F.col("blocks").isNotNull(), F.col("basket")))
+        .groupBy(*keys, "items")
+        .agg(F.count("*").alias("baskets"))
+    )
+
+
+def _common_items(
+    blocks: DataFrame, items: DataFrame, scope: Sequence[str], min_baskets: int
+) -> Lookup:
+    """(scope, item, holders, share): the items in enough baskets to be part of a common pair."""
+    whole = F.sum(F.when(F.col("basket").isNull(), F.col("baskets")).otherwise(0))
+    totals = blocks.groupBy(*scope).agg((whole + F.count_distinct("basket")).alias("total"))
+    counts = items.groupBy(*scope, "item").agg(F.sum("baskets").alias("holders"))
+    return Lookup.of(
+        Lookup.of(totals)
+        .join(counts.where(F.col("holders") >= min_baskets), scope, keys_from=blocks)
+        .select(*scope, "item", "holders", (F.col("holders") / F.col("total")).alias("share"))
+    )
 
 
 def _across_blocks(blocks: DataFrame, basket: Sequence[str]) -> DataFrame:

@@ -1,11 +1,12 @@
 """How the sets of local origins change over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.defaults import COMMON_NAMESPACE
 from webvane.functions.columns import mapped
-from webvane.functions.snapshots import month_number
+from webvane.functions.snapshots import month_name, month_number
+from webvane.operators.grouping import window_by
 from webvane.origins import local_origin_history, origins_in_months
 from webvane.runtime import checkpoint, new_folder
 from webvane.sinks.merge import MergeTable
@@ -64,15 +65,15 @@ def backfill_local_spans(
     reaches its country's newest month.
     """
     newest = latest_field_months(spark, data_dir)
+    numbered = local_origin_history(spark, data_dir).withColumn("number", month_number("month"))
     # Month and row number rise in step along a span, so their difference identifies it.
-    in_order = Window.partitionBy("country", "origin").orderBy("month")
+    in_order = window_by("country", "origin").orderBy("number")
     spans = (
-        local_origin_history(spark, data_dir)
-        .withColumn("span", month_number("month") - F.row_number().over(in_order))
+        numbered.withColumn("span", F.col("number") - F.row_number().over(in_order))
         .groupBy("country", "origin", "span")
         .agg(
-            F.min("month").alias("first_month"),
-            F.max("month").alias("last_month"),
+            month_name(F.min("number")).alias("first_month"),
+            month_name(F.max("number")).alias("last_month"),
             F.count("*").cast("int").alias("months"),
         )
         .drop("span")

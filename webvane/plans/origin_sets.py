@@ -6,7 +6,6 @@ table `origins` and one table per technology; the listing counts lie in a common
 
 import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,8 @@ from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY
 from webvane.errors import NoSnapshotError, WebvaneError
 from webvane.functions.columns import mapped
 from webvane.functions.snapshots import is_crawl
-from webvane.runtime import distinct_values, stage_by
+from webvane.operators.grouping import stacked
+from webvane.runtime import distinct_values, stage
 from webvane.sinks.warehouse import Warehouse
 from webvane.sources.csv_files import listed_countries
 from webvane.sources.latest import latest_field_months, require_crawl_date, require_field_month
@@ -56,13 +56,10 @@ def build_origin_sets(
     users = _users(spark, data_dir, local, crawl, list(tables.values()))
     sets = {ORIGINS_TABLE: local, **_store_technologies(warehouse, country, users, tables)}
 
-    written = {f"{common_namespace}.{appearances_table}": appearances} | {
-        f"{country}.{table}": rows.withColumn("appearances", F.lit(None))
-        for table, rows in sets.items()
-    }
-    return reduce(
-        DataFrame.unionByName,
-        (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in written.items()),
+    written = {f"{common_namespace}.{appearances_table}": appearances}
+    written |= {f"{country}.{table}": rows for table, rows in sets.items()}
+    return stacked(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in written.items()
     )
 
 
@@ -141,7 +138,7 @@ def build_listed_origin_sets(
     without data are logged as a warning and keep whatever table they had.
     """
     months = listed_field_months(spark, data_dir, country_file)
-    local = stage_by(origins.origins_in_months(spark, data_dir, months), "country")
+    local = stage(origins.origins_in_months(spark, data_dir, months), partition_by="country")
     Warehouse(spark, warehouse_dir).replace_all(
         {
             (country, ORIGINS_TABLE): local.where(F.col("country") == country).select("origin")
@@ -191,7 +188,8 @@ def _users(
     spark: SparkSession, data_dir: str, local: DataFrame, crawl: str, technologies: Sequence[str]
 ) -> DataFrame:
     detections = read_table(spark, data_dir, "page_technologies").where(is_crawl(crawl))
-    return stage_by(origins.find_technology_users(local, detections, technologies), "technology")
+    users = origins.find_technology_users(local, detections, technologies)
+    return stage(users, partition_by="technology")
 
 
 def _store_technologies(

@@ -8,6 +8,8 @@ from webvane.functions.audit_json import with_performance
 from webvane.functions.columns import kilobytes
 from webvane.functions.snapshots import is_mobile
 from webvane.functions.urls import site_of
+from webvane.operators.grouping import aggregate_by, stacked
+from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.sinks.warehouse import Warehouse
 from webvane.sources.tables import read_table
@@ -25,15 +27,16 @@ def origin_scorecard(
     """Store each local site's newest share of fast paints, lab score, weight and technologies.
 
     Every figure comes from the site's own newest month or mobile crawl that has one, and is null
-    if none does. Each source shrinks to a row per origin first, so the joins share one partitioning.
+    if none does. The sources meet in one aggregation, which leaves a row per origin to join.
     """
+    local = Lookup.of(origins_by_country(spark, data_dir))
 
     def mobile(table: str) -> DataFrame:
         rows = read_table(spark, data_dir, table).where(is_mobile())
-        return rows.withColumn("origin", site_of("url"))
+        return local.prefilter(rows.withColumn("origin", site_of("url")), "origin")
 
     paint = (
-        read_table(spark, data_dir, "metrics_summary")
+        local.prefilter(read_table(spark, data_dir, "metrics_summary"), "origin")
         .where(F.col("fast_fcp").isNotNull())
         .groupBy("origin", "yyyymm")
         .agg(F.avg("fast_fcp").alias("fast_fcp"))
@@ -43,23 +46,24 @@ def origin_scorecard(
         .where(F.col("bytes_total") > 0)
         .withColumn("weight_kb", kilobytes("bytes_total"))
     )
-    # The apps of a site's newest snapshot are those that were last seen in it.
-    apps = (
-        mobile("page_technologies")
-        .where(F.col("app").isNotNull())
-        .groupBy("origin", "app")
-        .agg(F.max("table_suffix").alias("last_seen"))
-        .groupBy("origin", "last_seen")
-        .agg(F.array_join(F.sort_array(F.collect_list("app")), "|").alias("apps"))
+    sources = {
+        "fast_fcp": (paint, "yyyymm"),
+        "performance": (with_performance(mobile("audit_reports")), "table_suffix"),
+        "weight_kb": (weights, "table_suffix"),
+        "apps": (_apps_by_last_sighting(mobile("page_technologies")), "last_seen"),
+    }
+    dated = stacked(
+        rows.select("origin", F.struct(time, figure).alias(figure))
+        for figure, (rows, time) in sources.items()
     )
-
-    scorecard = origins_by_country(spark, data_dir)
-    for rows, time, figure in (
-        (paint, "yyyymm", "fast_fcp"),
-        (with_performance(mobile("audit_reports")), "table_suffix", "performance"),
-        (weights, "table_suffix", "weight_kb"),
-        (apps, "last_seen", "apps"),
-    ):
-        newest = rows.groupBy("origin").agg(F.max(F.struct(time, figure))[figure].alias(figure))
-        scorecard = scorecard.join(newest, "origin", "left").select(*scorecard.columns, figure)
+    newest = aggregate_by(dated, ["origin"], **{figure: F.max(figure)[figure] for figure in sources})
+    scorecard = local.rows.join(newest, "origin", "left").select("country", "origin", *sources)
     return Warehouse(spark, warehouse_dir).replace(common_namespace, SCORECARD_TABLE, scorecard)
+
+
+def _apps_by_last_sighting(detections: DataFrame) -> DataFrame:
+    """(origin, last_seen, apps). A site's newest snapshot has just the apps last seen in it."""
+    named = detections.where(F.col("app").isNotNull())
+    sightings = aggregate_by(named, ["origin", "app"], last_seen=F.max("table_suffix"))
+    apps = F.array_join(F.sort_array(F.collect_list("app")), "|")
+    return aggregate_by(sightings, ["origin", "last_seen"], apps=apps)

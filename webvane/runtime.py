@@ -15,6 +15,9 @@ from webvane.errors import WebvaneError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A way to keep rows in the shared folder: `checkpoint` or `stage`.
+Keep = Callable[[DataFrame], DataFrame]
+
 MAX_COLLECTED_ROWS = 100_000
 MAX_PARALLEL_ACTIONS = 8
 
@@ -46,24 +49,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_with(rows: DataFrame, *aggregates: Column) -> tuple:
-    """`checkpoint(rows)`, followed by the values of `aggregates` over them, all from one pass.
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose size Spark measures afresh.
 
-    They are gathered in the job's final stage, where Spark counts a task once however often it ran.
+    A checkpoint inherits its plan's estimated size, which is a product over the joined tables. In a
+    loop that joins a result to itself, the digits of that number multiply until planning stalls.
     """
-    observation = Observation()
-    named = (aggregate.alias(f"_{place}") for place, aggregate in enumerate(aggregates))
-    return checkpoint(rows.observe(observation, *named)), *observation.get.values()
-
-
-def stage_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like `checkpoint`, but laid out so that a filter on `column` reads only its own files."""
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
-    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+    laid_out = rows.hint("rebalance", partition_by) if partition_by else rows
+    laid_out.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint_with(rows: DataFrame, *aggregates: Column, keep: Keep = checkpoint) -> tuple:
+    """`keep(rows)`, followed by the values of `aggregates` over the rows, all from one pass.
+
+    They are gathered in the job's final stage, where Spark counts a task once however often it ran.
+    """
+    observation = Observation()
+    named = (aggregate.alias(f"_{place}") for place, aggregate in enumerate(aggregates))
+    return keep(rows.observe(observation, *named)), *observation.get.values()
+
+
 def collect_small(rows: DataFrame, what: str) -> list[Row]:
     """Fetch a list that steers a job, such as countries or months; refuse one that is not small."""
     fetched = rows.limit(MAX_COLLECTED_ROWS + 1).collect()

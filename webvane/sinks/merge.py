@@ -15,15 +15,6 @@ MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
 _STAGED_FOR = "_staged_for_"
 
 
-def upsert(*keys: str) -> MergeRule:
-    """Changed rows take the place of stored rows with the same never-null keys."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
-
-    return merge
-
-
 def accumulate(keys: Sequence[str], **aggregates: Callable[[str], Column]) -> MergeRule:
     """Rows with the same keys become one, each other column by the aggregate named for it."""
 
@@ -65,18 +56,17 @@ class MergeTable:
         self._finish_staged_run()
         return self._files.names(self._finished)
 
-    def merge(self, run: str, changes: DataFrame, rule: MergeRule) -> bool:
-        """Apply `rule`, unless the run has been applied before. Returns whether it was now."""
+    def merge(self, run: str, changes: DataFrame, rule: MergeRule) -> None:
+        """Apply `rule`, unless the run has been applied before."""
         stored = self.read()
         if self._is_finished(run):
-            return False
+            return
         if self._partition_by:
             changes, touched = checkpoint_with(changes, F.collect_set(self._partition_by))
             stored = stored.where(F.col(self._partition_by).isin(touched))
         self._stage(rule(stored, changes).to(self._schema))
         self._files.write(f"{self._staged}/{_STAGED_FOR}{run}")
         self._install(run)
-        return True
 
     def _finish_staged_run(self) -> None:
         for name in self._files.names(self._staged, prefix=_STAGED_FOR):
@@ -106,7 +96,7 @@ class MergeTable:
 
 
 class ReportTable(MergeTable):
-    """A `MergeTable` of one file, for an aggregate whose size does not follow the number of sites."""
+    """A `MergeTable` of one file, for an aggregate that does not grow with the number of sites."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         super().__init__(spark, folder, schema)

@@ -2,5 +2,9 @@
 
 A call works through the files that have arrived since the last call with the same `output_dir`,
 `files_per_batch` at a time, and returns the stored table. Stopping it at any point loses and
-doubles nothing. There are no watermarks: rows arrive months late and still have to count.
+doubles nothing.
+
+Rows arrive months late and still have to count, so no watermark could ever clear a state store.
+What a stream has to remember lies in Parquet tables beside its output instead. Each batch meets
+them in an ordinary query, which combines copies before it shuffles and spreads hot keys.
 """

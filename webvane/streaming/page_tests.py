@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webvane.functions.audit_json import with_performance
 from webvane.functions.columns import kilobytes
 from webvane.functions.snapshots import device
+from webvane.operators.grouping import aggregate_by, stacked
+from webvane.operators.lookup import Lookup
 from webvane.runtime import new_folder
-from webvane.sinks.merge import MergeTable, ReportTable
+from webvane.sinks.ledger import Ledger
+from webvane.sinks.merge import MergeTable, ReportTable, accumulate
 from webvane.sources.tables import stream_table
-from webvane.streaming.runner import catch_up, merging_into, without_copies
+from webvane.streaming.runner import catch_up, merging_into
 
 LATE_AFTER_HOURS = 48
 
-# Saved state depends on this number, so another one needs a new output folder.
-JOIN_LANES = 8
-
 
 def stream_latest_page_weight(
     spark: SparkSession,
@@ -26,8 +27,7 @@ def stream_latest_page_weight(
 ) -> DataFrame:
     """Keep each page's newest successful test per device, whatever order the tests arrive in.
 
-    Newest goes by snapshot, then start time, then test id. The stored table holds all that is
-    needed to judge a newcomer, so the stream keeps no state of its own.
+    Newest goes by snapshot, then start time, then test id.
     """
     folder = output_dir or new_folder(spark, "latest-tests")
     schema = (
@@ -37,8 +37,8 @@ def stream_latest_page_weight(
     table = MergeTable(spark, folder, schema, partition_by="device")
     test = ["table_suffix", "started_at", "page_id", "bytes_total"]
 
-    def newest(tests: DataFrame) -> DataFrame:
-        kept = tests.groupBy("url", "device").agg(F.max(F.struct(*test)).alias("test"))
+    def newest(*tests: DataFrame) -> DataFrame:
+        kept = aggregate_by(stacked(tests), ["url", "device"], test=F.max(F.struct(*test)))
         return kept.select("url", "device", "test.*")
 
     arrivals = (
@@ -46,8 +46,7 @@ def stream_latest_page_weight(
         .where(F.col("url").isNotNull() & (F.col("bytes_total") > 0))
         .select("url", device().alias("device"), *test)
     )
-    sink = merging_into(table, lambda stored, new: newest(stored.unionByName(new)), newest)
-    catch_up(spark, arrivals.writeStream.foreachBatch(sink), folder)
+    catch_up(arrivals, merging_into(table, rule=newest, changes=newest), folder)
     return table.read().select("url", "device", "page_id", "table_suffix", "bytes_total")
 
 
@@ -58,10 +57,13 @@ def stream_crawl_progress(
     files_per_batch: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Watch each crawl by day of testing: tests done, failed and delivered late, and mean weight."""
+    """Watch each crawl by day of testing: tests done, failed and delivered late, and mean weight.
+
+    The tests counted so far are kept in a ledger, so that one counts once however late it is resent.
+    """
     folder = output_dir or new_folder(spark, "crawl-progress")
     schema = (
-        "table_suffix string, day date, tests bigint, failed bigint, late bigint, mean_kb double"
+        "table_suffix string, day date, tests bigint, failed bigint, late bigint, total_kb double"
     )
     table = ReportTable(spark, folder, schema)
     due = F.col("started_at") + F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
@@ -72,19 +74,22 @@ def stream_crawl_progress(
         (F.col("loaded_at") > due).alias("is_late"),
         F.when(F.col("bytes_total") > 0, kilobytes("bytes_total")).alias("weight"),
     )
-    progress = (
-        without_copies(tests, "page_id")
-        .groupBy("table_suffix", "day")
-        .agg(
+    counted = Ledger(spark, f"{folder}/counted", tests.schema)
+    add = accumulate(["table_suffix", "day"], tests=F.sum, failed=F.sum, late=F.sum, total_kb=F.sum)
+
+    def count_batch(batch: DataFrame, number: int) -> None:
+        unseen, _ = counted.append_unseen(number, batch, ["page_id"])
+        progress = unseen.groupBy("table_suffix", "day").agg(
             F.count("*").alias("tests"),
             F.count_if(F.col("weight").isNull()).alias("failed"),
             F.count_if("is_late").alias("late"),
-            F.avg("weight").alias("mean_kb"),
+            F.sum("weight").alias("total_kb"),
         )
-    )
-    sink = merging_into(table, lambda _, all_days: all_days)
-    catch_up(spark, progress.writeStream.outputMode("complete").foreachBatch(sink), folder)
-    return table.read()
+        table.merge(f"batch-{number}", progress, add)
+
+    catch_up(tests, count_batch, folder)
+    mean_kb = F.try_divide("total_kb", F.col("tests") - F.col("failed"))
+    return table.read().withColumn("mean_kb", mean_kb).drop("total_kb")
 
 
 def stream_score_weight_join(
@@ -96,24 +101,29 @@ def stream_score_weight_join(
 ) -> DataFrame:
     """Pair each page test with the page's performance scores, whichever of them arrives first.
 
-    A page such as the calibration page is tested very often but has few distinct scores. So tests
-    are spread over JOIN_LANES by their id, and each score waits in all of them.
+    Tests and scores wait in a ledger. A pair is appended by the batch that brings its second half.
     """
     folder = output_dir or new_folder(spark, "scored-tests")
     page = ["url", "table_suffix"]
+    schema = "page_id bigint, performance double, url string, table_suffix string, bytes_total bigint"
+    pairs = Ledger(spark, f"{folder}/table", StructType.fromDDL(schema))
 
-    def arrivals(table: str) -> DataFrame:
-        return stream_table(spark, data_dir, table, files_per_batch).where(F.col("url").isNotNull())
-
-    tests = without_copies(
-        arrivals("summary_pages").select("page_id", *page, "bytes_total"), "page_id"
-    ).withColumn("lane", F.pmod(F.hash("page_id"), F.lit(JOIN_LANES)))
-    scores = without_copies(
-        with_performance(arrivals("audit_reports")), *page, "performance"
-    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(JOIN_LANES - 1))))
-    pairs = tests.join(scores, [*page, "lane"]).select(
-        "page_id", "performance", *page, "bytes_total"
+    summaries, reports = (
+        stream_table(spark, data_dir, name, files_per_batch).where(F.col("url").isNotNull())
+        for name in ("summary_pages", "audit_reports")
     )
-    path = f"{folder}/table"
-    catch_up(spark, pairs.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(pairs.schema).parquet(path)
+    arrivals = stacked([summaries.select(*page, "page_id", "bytes_total"), with_performance(reports)])
+    waiting = Ledger(spark, f"{folder}/waiting", arrivals.schema)
+
+    def pair_batch(batch: DataFrame, number: int) -> None:
+        unseen, earlier = waiting.append_unseen(number, batch, page)
+        halves = stacked([unseen.withColumn("is_new", F.lit(True)), earlier])
+        tests = halves.dropna(subset="page_id").drop("performance")
+        scores = halves.dropna(subset="performance").select(
+            *page, "performance", F.col("is_new").alias("is_new_score")
+        )
+        joined = Lookup.of_stored(scores).join(tests, page)
+        pairs.append(number, joined.where(F.col("is_new") | F.col("is_new_score")))
+
+    catch_up(arrivals, pair_batch, folder)
+    return pairs.read()

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from webvane.defaults import HOME_COUNTRY
 from webvane.functions import audit_json
 from webvane.functions.urls import site_of
+from webvane.operators.grouping import aggregate_by, stacked
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country, origins_of_country
 from webvane.reports import measures
 from webvane.runtime import new_folder
-from webvane.sinks.merge import MergeTable, ReportTable, accumulate, upsert
+from webvane.sinks.merge import MergeTable, ReportTable, accumulate
 from webvane.sinks.warehouse import store_once
 from webvane.sources.tables import stream_table
 from webvane.streaming.runner import catch_up, merging_into
@@ -31,14 +32,22 @@ def stream_origin_appearances(
     folder = output_dir or new_folder(spark, "appearances")
     schema = "month string, origin string, appearances bigint, only_country string"
     table = MergeTable(spark, folder, schema, partition_by="month")
-    only_country = F.when(F.count("country") == 1, F.max("country"))
-    counts = (
-        stream_table(spark, data_dir, "country_summary", files_per_batch)
-        .groupBy(F.col("yyyymm").alias("month"), "origin")
-        .agg(F.count("country").alias("appearances"), only_country.alias("only_country"))
+
+    def added_up(*counts: DataFrame) -> DataFrame:
+        return aggregate_by(
+            stacked(counts),
+            ["month", "origin"],
+            appearances=F.sum("appearances"),
+            only_country=F.when(F.sum("appearances") == 1, F.max("only_country")),
+        )
+
+    listings = stream_table(spark, data_dir, "country_summary", files_per_batch).select(
+        F.col("yyyymm").alias("month"),
+        "origin",
+        F.col("country").isNotNull().cast("long").alias("appearances"),
+        F.col("country").alias("only_country"),
     )
-    sink = merging_into(table, upsert("month", "origin"))
-    catch_up(spark, counts.writeStream.outputMode("update").foreachBatch(sink), folder)
+    catch_up(listings, merging_into(table, rule=added_up, changes=added_up), folder)
     return table.read()
 
 
@@ -63,7 +72,7 @@ def stream_connection_counts(
     visits = stream_table(spark, data_dir, "country_histograms", files_per_batch).select(
         "origin", "country", "yyyymm", "effective_connection_type"
     )
-    catch_up(spark, visits.writeStream.foreachBatch(sink), folder)
+    catch_up(visits, sink, folder)
     return table.read()
 
 
@@ -100,5 +109,5 @@ def stream_audit_pass_counts(
 
     add = accumulate(["table_suffix", "audit"], reports=F.sum, passed=F.sum)
     reports = stream_table(spark, data_dir, "audit_reports", files_per_batch)
-    catch_up(spark, reports.writeStream.foreachBatch(merging_into(table, add, count_passes)), folder)
+    catch_up(reports, merging_into(table, add, count_passes), folder)
     return table.read()

@@ -1,22 +1,23 @@
 """Running a stream over the files that are there, with its progress saved beside its output."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from webvane.sinks.merge import MergeRule, MergeTable
 
-COPY_LANES = 256
+# Takes the rows of a batch and its number. It is called again for a batch that was cut short.
+BatchSink = Callable[[DataFrame, int], None]
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that is new since the progress saved in `<folder>/progress`."""
-    writer = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    with _state_defaults(spark):
-        query = writer.start()
+def catch_up(stream: DataFrame, sink: BatchSink, folder: str) -> None:
+    """Hand `sink` everything that is new since the progress saved in `<folder>/progress`."""
+    query = (
+        stream.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{folder}/progress")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
@@ -24,49 +25,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None
 
 
 def merging_into(
-    table: MergeTable,
-    rule: MergeRule,
-    changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` sink that merges the `changes` of each batch into `table` exactly once."""
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.merge(f"batch-{batch_id}", changes(batch), rule):
-            # A stateful query saves its state only when the replayed batch is read to the end.
-            batch.write.format("noop").mode("overwrite").save()
-
-    return merge_batch
-
-
-def without_copies(stream: DataFrame, *keys: str) -> DataFrame:
-    """The first row of each key, however late its copies come.
-
-    Streaming deduplication has no map-side step, so all copies of a row would meet in one task.
-    They are thinned out per lane of input splits first, which leaves at most COPY_LANES of them.
-    """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % COPY_LANES)
-    return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Where the session has no opinion, keep state on disk, in one store per core.
-
-    A query copies the settings when it starts, so they are taken back right after.
-    """
-    store = "spark.sql.streaming.stateStore"
-    defaults = {
-        f"{store}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    table: MergeTable, rule: MergeRule, changes: Callable[[DataFrame], DataFrame]
+) -> BatchSink:
+    """A sink that merges the `changes` of each batch into `table` exactly once."""
+    return lambda batch, number: table.merge(f"batch-{number}", changes(batch), rule)
