@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from webvane.functions.columns import mapped
 from webvane.functions.snapshots import month_number
 from webvane.operators.grouping import aggregate_by, stacked, window_by
 from webvane.operators.lookup import Lookup
-from webvane.origins import origins_by_country
+from webvane.origins import local_origin_history, origins_by_country
+from webvane.sources.latest import latest_field_months
 from webvane.sources.tables import read_table
 
 FAST_BELOW_MS = 1000
@@ -14,20 +16,27 @@ SLOW_FROM_MS = 2500
 MASS_PER_DENSITY = 10_000
 
 
+def _fast_per_origin(metrics: DataFrame) -> DataFrame:
+    """(origin, month, fast_fcp): one figure per origin and month, however often it was restated."""
+    return (
+        metrics.where(F.col("fast_fcp").isNotNull())
+        .groupBy("origin", F.col("yyyymm").alias("month"))
+        .agg(F.avg("fast_fcp").alias("fast_fcp"))
+    )
+
+
 def country_fcp_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the countries each month by their local sites' mean share of fast paints.
 
     Shares that agree to nine decimals tie. `moved` is the number of places gained since the
     calendar month before, and null if the country had no place then.
     """
-    metrics = read_table(spark, data_dir, "metrics_summary").where(F.col("fast_fcp").isNotNull())
+    metrics = read_table(spark, data_dir, "metrics_summary")
     local = Lookup.of(origins_by_country(spark, data_dir))
     fastest_first = Window.partitionBy("month").orderBy(F.round("fast", 9).desc())
     month_before = Window.partitionBy("country").orderBy(month_number("month")).rangeBetween(-1, -1)
     return (
-        local.prefilter(metrics, "origin")
-        .groupBy("origin", F.col("yyyymm").alias("month"))
-        .agg(F.avg("fast_fcp").alias("fast_fcp"))
+        _fast_per_origin(local.prefilter(metrics, "origin"))
         .join(local.rows, "origin")
         .groupBy("country", "month")
         .agg(F.count("*").alias("origins"), F.avg("fast_fcp").alias("fast"))
@@ -64,6 +73,31 @@ def local_vs_shared_fcp(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fcp_survivor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a country's paint trend is bent by looking back with today's set of local sites.
+
+    `fast_now` is a month's mean share of fast paints over the origins that are local now, as the
+    trends have it, and `fast_then` over those that were local in that month. `bias` is their gap.
+    """
+    means = _fast_per_origin(read_table(spark, data_dir, "metrics_summary"))
+    history = local_origin_history(spark, data_dir)
+    is_newest = F.col("month") == mapped("country", latest_field_months(spark, data_dir))
+    spells = aggregate_by(
+        history, ["country", "origin"], months=F.collect_set("month"), now=F.bool_or(is_newest)
+    )
+    figures = []
+    for time, is_local in ("now", F.col("now")), ("then", F.array_contains("months", F.col("month"))):
+        fast = F.when(is_local, F.col("fast_fcp"))
+        figures += [F.count(fast).alias(f"origins_{time}"), F.avg(fast).alias(f"fast_{time}")]
+    return (
+        means.join(spells, "origin")
+        .groupBy("country", "month")
+        .agg(*figures)
+        .where(F.col("origins_now") + F.col("origins_then") > 0)
+        .withColumn("bias", F.col("fast_now") - F.col("fast_then"))
+    )
+
+
 def origin_fcp_p75(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each origin's 75th percentile paint time per country and month, from the raw histograms.
 

@@ -24,6 +24,7 @@ _HELP = {
     "output_dir": "folder for the job's files and progress",
     "model_dir": "folder of the stored model",
     "files_per_batch": "most files to take in one batch",
+    "as_of": "month, YYYYMM, after which snapshots are ignored",
     "year": "year of the page weight report",
 }
 

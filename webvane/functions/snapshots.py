@@ -25,6 +25,11 @@ def crawl_month() -> Column:
     return F.concat(F.substring("table_suffix", 1, 4), F.substring("table_suffix", 6, 2))
 
 
+def month_of(snapshot_column: str) -> Column:
+    """The `YYYYMM` of either kind of snapshot."""
+    return crawl_month() if snapshot_column == "table_suffix" else F.col(snapshot_column)
+
+
 def is_mobile() -> Column:
     return F.col("table_suffix").endswith("_mobile")
 

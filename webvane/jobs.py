@@ -1,7 +1,7 @@
 """The jobs that can be run by name. Each takes a session and a folder, and returns a DataFrame."""
 
 from webvane.analysis.audits import passes, regressions, scores, shifts
-from webvane.analysis.coverage import crawls, distinct_origins
+from webvane.analysis.coverage import crawls, distinct_origins, quality
 from webvane.analysis.field import listings, paint
 from webvane.analysis.graphs import sites
 from webvane.analysis.responses import usage
@@ -11,6 +11,7 @@ from webvane.models import profiles, speed
 from webvane.plans import (
     country_reports,
     history,
+    layout,
     loads,
     monthly,
     origin_sets,
@@ -34,11 +35,13 @@ JOBS_BY_AREA = {
     "Publishing and loading": (
         monthly.refresh_and_publish,
         monthly.publish_monthly_reports,
+        monthly.publish_listed_countries,
         country_reports.publish_country_reports,
         weight_report.upsert_weight_report,
         scorecard.origin_scorecard,
         loads.load_audit_reports,
         loads.load_page_summaries,
+        layout.partition_sources,
     ),
     "Standard reports": (
         country.category_scores_monthly,
@@ -60,11 +63,14 @@ JOBS_BY_AREA = {
         crawls.snapshot_inventory,
         crawls.url_key_matches,
         crawls.crawl_coverage,
+        quality.source_faults,
+        quality.origin_locality_reasons,
         distinct_origins.approx_distinct_origins,
     ),
     "Field data": (
         paint.country_fcp_ranking,
         paint.local_vs_shared_fcp,
+        paint.fcp_survivor_bias,
         paint.origin_fcp_p75,
         paint.fcp_by_connection_type,
         listings.country_origin_overlap,

@@ -52,8 +52,10 @@ def local_origin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_local_origins(read_table(spark, data_dir, "country_histograms"), appearances)
 
 
-def origins_in_months(spark: SparkSession, data_dir: str, months: Mapping[str, str]) -> DataFrame:
-    """(country, month, origin) for the countries in `months`, each in the month given for it."""
+def field_rows_in_months(
+    spark: SparkSession, data_dir: str, months: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The histogram rows of each country in the month given for it, and those months' listings."""
     countries = defaultdict(list)
     for country, month in months.items():
         countries[month].append(country)
@@ -63,12 +65,18 @@ def origins_in_months(spark: SparkSession, data_dir: str, months: Mapping[str, s
     )
     histograms = read_table(spark, data_dir, "country_histograms")
     listings = read_table(spark, data_dir, "country_summary")
-    return find_local_origins(
+    return (
         histograms.where(reduce(operator.or_, wanted, F.lit(False))),
-        count_appearances(listings.where(F.col("yyyymm").isin(*countries))),
+        listings.where(F.col("yyyymm").isin(*countries)),
     )
 
 
+def origins_in_months(spark: SparkSession, data_dir: str, months: Mapping[str, str]) -> DataFrame:
+    """(country, month, origin) for the countries in `months`, each in the month given for it."""
+    histograms, listings = field_rows_in_months(spark, data_dir, months)
+    return find_local_origins(histograms, count_appearances(listings))
+
+
 def origins_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """(country, origin): every country's local origins in its own newest month."""
     months = latest_field_months(spark, data_dir)

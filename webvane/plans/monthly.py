@@ -1,20 +1,26 @@
 """The monthly job: publish six reports for a country's local origins and for each technology's.
 
 All origin sets are joined to each source at once, so the job reads the sources six times however
-many technologies there are, and one Spark action renders every file.
+many technologies or countries there are, and one Spark action renders every file.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webvane.defaults import COMMON_NAMESPACE, HOME_COUNTRY, REPORT_YEAR
+from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY, REPORT_YEAR
 from webvane.files import safe_name
+from webvane.functions.columns import mapped
+from webvane.operators.grouping import stacked
 from webvane.operators.lookup import Lookup
-from webvane.origins import technology_list
-from webvane.plans.origin_sets import ORIGINS_TABLE, build_origin_sets, technology_tables
+from webvane.origins import origins_in_months, technology_list
+from webvane.plans.origin_sets import (
+    ORIGINS_TABLE,
+    build_origin_sets,
+    listed_field_months,
+    technology_tables,
+)
 from webvane.reports import measures
 from webvane.runtime import new_folder, text_rows
 from webvane.sinks.publish import Publisher, Report
@@ -22,6 +28,8 @@ from webvane.sinks.warehouse import Warehouse
 from webvane.sources.latest import latest_mobile_rows
 from webvane.sources.tables import read_table
 
+PAINT_FILE = "fcp_monthly"
+
 
 def publish_monthly_reports(
     spark: SparkSession,
@@ -30,6 +38,7 @@ def publish_monthly_reports(
     country: str = HOME_COUNTRY,
     technologies: Sequence[str] | None = None,
     year: int = REPORT_YEAR,
+    as_of: str | None = None,
     paint_by_technology: bool = False,
     warehouse_dir: str | None = None,
     output_dir: str | None = None,
@@ -44,37 +53,14 @@ def publish_monthly_reports(
     endings = {ORIGINS_TABLE: ""} | {table: f"_{safe_name(table)}" for table in tables}
     warehouse = Warehouse(spark, warehouse_dir)
     stored = {table: warehouse.read(country, table, "origin string") for table in endings}
-    marked = (rows.withColumn("ending", F.lit(endings[table])) for table, rows in stored.items())
-    sets = Lookup.of(reduce(DataFrame.unionByName, marked))
-    all_endings = list(endings.values())
-
-    audits = read_table(spark, data_dir, "audit_reports")
-    metrics = read_table(spark, data_dir, "metrics_summary")
-    summaries = read_table(spark, data_dir, "summary_pages")
-    visits = read_table(spark, data_dir, "country_histograms").where(F.col("country") == country)
-    if paint_by_technology:
-        paint = measures.paint_shares(metrics, sets)
-    else:
+    sets = stacked(rows.withColumn("origin_set", F.lit(table)) for table, rows in stored.items())
+    all_sets = text_rows(spark, "origin_set", endings)
+    contents = _contents(spark, data_dir, Lookup.of(sets), all_sets, [country], year, as_of)
+    if not paint_by_technology:
+        metrics = read_table(spark, data_dir, "metrics_summary", as_of)
         overall = measures.paint_shares(metrics, Lookup.of_stored(stored[ORIGINS_TABLE]))
-        paint = overall.withColumn("ending", F.explode(F.lit(all_endings)))
-
-    # The reports under the file names that dashboards know them by.
-    contents = {
-        "lighthouse_monthly": measures.category_scores(audits, sets),
-        "efconn_monthly": measures.connection_types(visits, sets),
-        "fcp_monthly": paint,
-        "page_weight_monthly": measures.page_weights(summaries, sets, year),
-        "page_weight_med_monthly": measures.resource_weights(summaries, sets),
-        "lighthouse_audits": measures.audit_passes(
-            latest_mobile_rows(spark, data_dir, "audit_reports"),
-            sets,
-            text_rows(spark, "ending", all_endings),
-        ),
-    }
-    reports = [_as_files(name, rows, all_endings) for name, rows in contents.items()]
-    publisher = Publisher(spark, output_dir)
-    publisher.publish(*reports)
-    return reduce(DataFrame.unionByName, (_published_rows(publisher, each) for each in reports))
+        contents[PAINT_FILE] = overall.withColumn("origin_set", F.explode(F.lit(list(endings))))
+    return _publish(Publisher(spark, output_dir), contents, "origin_set", endings)
 
 
 def refresh_and_publish(
@@ -83,8 +69,11 @@ def refresh_and_publish(
     *,
     country: str = HOME_COUNTRY,
     common_namespace: str = COMMON_NAMESPACE,
+    appearances_table: str = APPEARANCES_TABLE,
     technologies: Sequence[str] | None = None,
     year: int = REPORT_YEAR,
+    as_of: str | None = None,
+    paint_by_technology: bool = False,
     warehouse_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -92,20 +81,76 @@ def refresh_and_publish(
     shared = {
         "country": country,
         "technologies": technology_list(spark, data_dir, technologies),
+        "as_of": as_of,
         "warehouse_dir": warehouse_dir or new_folder(spark, "tables"),
     }
-    build_origin_sets(spark, data_dir, common_namespace=common_namespace, **shared)
-    return publish_monthly_reports(spark, data_dir, year=year, output_dir=output_dir, **shared)
+    for_building = {"common_namespace": common_namespace, "appearances_table": appearances_table}
+    for_publishing = {"year": year, "paint_by_technology": paint_by_technology}
+    build_origin_sets(spark, data_dir, **shared, **for_building)
+    return publish_monthly_reports(spark, data_dir, **shared, **for_publishing, output_dir=output_dir)
 
 
-def _as_files(name: str, rows: DataFrame, endings: Sequence[str]) -> Report:
-    """One file per origin set, holding each label's series in month order."""
-    *month, label, _ = rows.drop("ending").columns
-    return Report(
-        rows.withColumn("file", F.concat(F.lit(name), "ending")).drop("ending"),
-        names=[name + ending for ending in endings],
-        order=[label, *month],
+def publish_listed_countries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country_file: str | None = None,
+    year: int = REPORT_YEAR,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the six monthly reports of every listed country, for the price of one country's scans.
+
+    A country's files end in `_<code>`. Returns the published rows as (file, month, label, value).
+    """
+    months = listed_field_months(spark, data_dir, country_file)
+    endings = {country: f"_{safe_name(country)}" for country in months}
+    sets = Lookup.of(origins_in_months(spark, data_dir, months).drop("month"))
+    all_sets = text_rows(spark, "country", months)
+    contents = _contents(spark, data_dir, sets, all_sets, list(months), year, as_of=None)
+    return _publish(Publisher(spark, output_dir), contents, "country", endings)
+
+
+def _contents(
+    spark: SparkSession,
+    data_dir: str,
+    sets: Lookup,
+    all_sets: DataFrame,
+    countries: Sequence[str],
+    year: int,
+    as_of: str | None,
+) -> dict[str, DataFrame]:
+    """The reports on all `sets`, under the file names that dashboards know them by."""
+    audits, visits, metrics, summaries = (
+        read_table(spark, data_dir, name, as_of)
+        for name in ("audit_reports", "country_histograms", "metrics_summary", "summary_pages")
     )
+    visits = visits.where(F.col("country").isin(*countries))
+    newest_audits = latest_mobile_rows(spark, data_dir, "audit_reports", as_of)
+    return {
+        "lighthouse_monthly": measures.category_scores(audits, sets),
+        "efconn_monthly": measures.connection_types(visits, sets),
+        PAINT_FILE: measures.paint_shares(metrics, sets),
+        "page_weight_monthly": measures.page_weights(summaries, sets, year),
+        "page_weight_med_monthly": measures.resource_weights(summaries, sets),
+        "lighthouse_audits": measures.audit_passes(newest_audits, sets, all_sets),
+    }
+
+
+def _publish(
+    publisher: Publisher, contents: Mapping[str, DataFrame], segment: str, endings: Mapping[str, str]
+) -> DataFrame:
+    """Publish each report once per value of the column `segment`, with that value's ending."""
+    reports = [_as_files(name, rows, segment, endings) for name, rows in contents.items()]
+    publisher.publish(*reports)
+    return stacked(_published_rows(publisher, report) for report in reports)
+
+
+def _as_files(name: str, rows: DataFrame, segment: str, endings: Mapping[str, str]) -> Report:
+    """One file per origin set, holding each label's series in month order."""
+    *month, label, _ = rows.drop(segment).columns
+    names = {value: name + ending for value, ending in endings.items()}
+    files = rows.withColumn("file", mapped(segment, names)).drop(segment)
+    return Report(files, list(names.values()), order=[label, *month])
 
 
 def _published_rows(publisher: Publisher, report: Report) -> DataFrame:

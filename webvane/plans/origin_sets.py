@@ -35,16 +35,18 @@ def build_origin_sets(
     common_namespace: str = COMMON_NAMESPACE,
     appearances_table: str = APPEARANCES_TABLE,
     technologies: Sequence[str] | None = None,
+    as_of: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store the listing counts, a country's local origins and those that use each technology.
 
     Returns every written row as (table_name, origin, appearances). Nothing is replaced unless both
-    the field month and the crawl to start from exist.
+    the field month and the crawl to start from exist. These are the newest, or the newest up to
+    the month `as_of`.
     """
     tables = technology_tables(origins.technology_list(spark, data_dir, technologies))
-    month = require_field_month(spark, data_dir, country)
-    crawl = require_crawl_date(spark, data_dir)
+    month = require_field_month(spark, data_dir, country, as_of)
+    crawl = require_crawl_date(spark, data_dir, as_of)
     warehouse = Warehouse(spark, warehouse_dir)
 
     appearances = warehouse.replace(

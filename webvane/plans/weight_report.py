@@ -10,7 +10,7 @@ from webvane.pages import local_home_page_tests
 from webvane.runtime import checkpoint_with, new_folder
 from webvane.sinks.merge import ReportTable, accumulate
 from webvane.sinks.warehouse import store_once
-from webvane.sources.tables import read_table
+from webvane.sources.tables import checked_month, read_table
 
 _SCHEMA = (
     "country string, table_suffix string, pages bigint, total_kb double, "
@@ -42,7 +42,7 @@ def upsert_weight_report(
         .where(F.col("bytes_total").isNotNull() & ~F.col("run").isin(report.finished_runs()))
     )
     if through is not None:
-        arrivals = arrivals.where(F.col("run") <= through)
+        arrivals = arrivals.where(F.col("run") <= checked_month(through))
     # One pass serves all pending runs. A resent test keeps its `loaded_at`, and with it its run.
     pending, runs = checkpoint_with(
         local_home_page_tests(arrivals, Lookup.of_stored(origins), "run")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from webvane.errors import NoSnapshotError
 from webvane.functions.snapshots import is_mobile
 from webvane.runtime import collect_small
+from webvane.sources.schemas import SNAPSHOT_COLUMNS
 from webvane.sources.tables import partition_values, read_table
 
 
@@ -30,46 +31,53 @@ def latest_field_months(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return {country: months[-1] for country, months in field_months(spark, data_dir).items()}
 
 
-def latest_field_month(spark: SparkSession, data_dir: str, country: str) -> str | None:
-    return _newest(spark, data_dir, "country_histograms", "yyyymm", F.col("country") == country)
+def latest_field_month(
+    spark: SparkSession, data_dir: str, country: str, as_of: str | None = None
+) -> str | None:
+    return _newest(spark, data_dir, "country_histograms", F.col("country") == country, as_of)
 
 
-def latest_crawl_date(spark: SparkSession, data_dir: str) -> str | None:
+def latest_crawl_date(spark: SparkSession, data_dir: str, as_of: str | None = None) -> str | None:
     """The date, `YYYY_MM_DD`, of the newest crawl with audits. Any later one is still under way."""
-    snapshot = _newest(spark, data_dir, "audit_reports", "table_suffix", F.lit(True))
+    snapshot = _newest(spark, data_dir, "audit_reports", F.lit(True), as_of)
     return snapshot and snapshot[:10]
 
 
-def latest_mobile_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def latest_mobile_rows(
+    spark: SparkSession, data_dir: str, table: str, as_of: str | None = None
+) -> DataFrame:
     """The rows of a crawl table's own newest mobile snapshot."""
-    snapshot = _newest(spark, data_dir, table, "table_suffix", is_mobile())
+    snapshot = _newest(spark, data_dir, table, is_mobile(), as_of)
     return read_table(spark, data_dir, table).where(F.col("table_suffix") == snapshot)
 
 
-def require_field_month(spark: SparkSession, data_dir: str, country: str) -> str:
+def require_field_month(
+    spark: SparkSession, data_dir: str, country: str, as_of: str | None = None
+) -> str:
     """For jobs that replace tables, which must not be emptied because a source is."""
-    month = latest_field_month(spark, data_dir, country)
+    month = latest_field_month(spark, data_dir, country, as_of)
     if month is None:
         raise NoSnapshotError(f"country_histograms has no snapshot for country {country!r}.")
     return month
 
 
-def require_crawl_date(spark: SparkSession, data_dir: str) -> str:
-    date = latest_crawl_date(spark, data_dir)
+def require_crawl_date(spark: SparkSession, data_dir: str, as_of: str | None = None) -> str:
+    date = latest_crawl_date(spark, data_dir, as_of)
     if date is None:
         raise NoSnapshotError("audit_reports has no snapshot.")
     return date
 
 
 def _newest(
-    spark: SparkSession, data_dir: str, table: str, column: str, wanted: Column
+    spark: SparkSession, data_dir: str, table: str, wanted: Column, as_of: str | None
 ) -> str | None:
-    """The greatest `column` among the `wanted` rows.
+    """The greatest snapshot among the `wanted` rows.
 
-    A table partitioned by that column is tried from its newest folder back, so the files of older
+    A table partitioned by snapshot is tried from its newest folder back, so the files of older
     snapshots are never opened.
     """
-    snapshots = read_table(spark, data_dir, table).where(wanted).select(column)
+    column = SNAPSHOT_COLUMNS[table]
+    snapshots = read_table(spark, data_dir, table, as_of).where(wanted).select(column)
     if names := partition_values(spark, data_dir, table, column):
         filled = (name for name in names[::-1] if snapshots.where(F.col(column) == name).head())
         return next(filled, None)

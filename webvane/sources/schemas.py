@@ -49,3 +49,9 @@ CRAWL_PAGE_COLUMNS = {
     "page_technologies": "url",
     "response_bodies": "page",
 }
+
+# The tables that grow, each with the column that names its snapshots.
+SNAPSHOT_COLUMNS = {
+    **dict.fromkeys(("country_summary", "country_histograms", "metrics_summary"), "yyyymm"),
+    **dict.fromkeys(CRAWL_PAGE_COLUMNS, "table_suffix"),
+}

@@ -4,21 +4,34 @@ Table `name` lies at `<data_dir>/<name>.parquet`: one file, a folder of files, o
 partitioned by snapshot. In the last layout the jobs' snapshot filters skip whole folders.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webvane.errors import WebvaneError
 from webvane.files import Files
-from webvane.sources.schemas import SCHEMAS
+from webvane.functions.snapshots import month_of
+from webvane.sources.schemas import SCHEMAS, SNAPSHOT_COLUMNS
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, as_of: str | None = None) -> DataFrame:
+    """A whole table or, with `as_of` (`YYYYMM`), its snapshots up to the end of that month."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return rows.where(month_of(SNAPSHOT_COLUMNS[name]) <= checked_month(as_of)) if as_of else rows
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+def checked_month(month: str) -> str:
+    """Months compare as text, so one in another form would select the wrong snapshots unnoticed."""
+    if not isinstance(month, str) or not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", month):
+        raise WebvaneError(f"A month must be text of the form YYYYMM, not {month!r}.")
+    return month
 
 
 def partition_values(spark: SparkSession, data_dir: str, name: str, column: str) -> list[str]:
     """The sorted values of a table's top-level partition folders, if they are by `column`."""
     prefix = f"{column}="
-    folders = Files(spark).names(_path(data_dir, name), prefix)
+    folders = Files(spark).names(table_path(data_dir, name), prefix)
     return [folder.removeprefix(prefix) for folder in folders]
 
 
@@ -29,10 +42,10 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = _path(data_dir, name)
+    path = table_path(data_dir, name)
     if Files(spark).is_file(path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
-        path = _path(data_dir, "{" + name + "}")
+        path = table_path(data_dir, "{" + name + "}")
     return reader.parquet(path)
 
 
@@ -45,5 +58,5 @@ def row_position(name: str) -> Column:
     return F.struct(file.alias("file"), F.col("_metadata.row_index"))
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
