@@ -1,7 +1,9 @@
 """Comparing results with each other and with the jobs' plain SQL."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,6 +61,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def _agree(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-12)

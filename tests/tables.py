@@ -8,11 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from webvane.functions.audit_json import CATEGORIES
-from webvane.sources.schemas import SCHEMAS, SIZE_COLUMNS
+from webvane.sources.schemas import SCHEMAS, SIZE_COLUMNS, SNAPSHOT_COLUMNS
 
 MONTH = "201912"
 SNAPSHOT = "2019_12_01_mobile"
@@ -27,18 +28,26 @@ def write_tables(folder: Path, partitioned: bool = False, **tables: Sequence) ->
 
 def add_file(folder: Path | str, name: str, rows: Sequence, partitioned: bool = False) -> None:
     """Deliver more rows, as dicts or as tuples of the leading columns; the rest is null."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-    table = pa.Table.from_pylist(records, schema)
+    table = _arrow_table(rows, SCHEMAS[name])
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    snapshot = [column for column in ("yyyymm", "table_suffix") if column in schema.names]
-    if partitioned and snapshot and records:
-        pq.write_to_dataset(table, target, partition_cols=snapshot)
+    if partitioned and rows and name in SNAPSHOT_COLUMNS:
+        pq.write_to_dataset(table, target, partition_cols=[SNAPSHOT_COLUMNS[name]])
     else:
         pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
 
 
+def frame(spark: SparkSession, rows: Sequence, schema: str) -> DataFrame:
+    """Rows as a DataFrame, by way of Arrow, which needs no Python workers."""
+    return spark.createDataFrame(_arrow_table(rows, schema))
+
+
+def _arrow_table(rows: Sequence, schema: str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
+
+
 def local_to(countries: Mapping[str, Sequence[str]], month: str = MONTH) -> dict[str, list]:
     """The field tables that make the given origins local to each country."""
     pairs = [(origin, country) for country, origins in countries.items() for origin in origins]

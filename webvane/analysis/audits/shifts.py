@@ -57,7 +57,7 @@ def explain_score_shifts(
 def _audits(reports: DataFrame) -> DataFrame:
     """(origin, month, scores, passes): a report's scores by category and a hash of what it passes."""
     scores = F.array(*(audit_json.score("categories", key) for key in audit_json.CATEGORIES))
-    passes = F.xxhash64(F.sort_array(audit_json.passed_audits()))
+    passes = F.when(F.isnotnull("audits"), F.xxhash64(F.sort_array(audit_json.passed_audits())))
     parsed = audit_json.with_sections(reports, "categories", "audits")
     return parsed.select("origin", "month", scores.alias("scores"), passes.alias("passes"))
 
@@ -81,7 +81,7 @@ def _site_months(audits: DataFrame, summaries: DataFrame, detections: DataFrame)
         .agg(
             F.bit_or("scored").alias("scored"),
             F.max("bytes_total").alias("weight"),
-            F.struct(F.min("passes"), F.max("passes")).alias("passes"),
+            F.when(F.count("passes") > 0, F.array(F.min("passes"), F.max("passes"))).alias("passes"),
             F.bit_xor("app").alias("apps"),
         )
         .where(F.col("scored") > 0)

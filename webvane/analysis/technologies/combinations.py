@@ -13,7 +13,6 @@ from webvane.operators.pairs import common_pairs
 from webvane.pages import site_detections
 from webvane.runtime import checkpoint, checkpoint_with
 from webvane.sources.latest import latest_crawl_date
-from webvane.sources.tables import read_table
 
 
 def technology_pairs(spark: SparkSession, data_dir: str, *, min_sites: int = 3) -> DataFrame:

@@ -141,7 +141,8 @@ def _outgoing_chunks(links: DataFrame) -> DataFrame:
             F.collect_list("target_id").alias("targets")
         )
     )
-    partitions = max(chunks.rdd.getNumPartitions(), 1)
+    # Spark does not take a single partition for a hash partitioning.
+    partitions = max(chunks.rdd.getNumPartitions(), 2)
     return chunks.repartition(partitions, "id", "chunk").sortWithinPartitions("id", "chunk")
 
 

@@ -12,7 +12,6 @@ from webvane.runtime import checkpoint, new_folder
 from webvane.sinks.merge import MergeTable
 from webvane.sinks.warehouse import Warehouse
 from webvane.sources.latest import field_months, latest_field_months
-from webvane.sources.tables import read_table
 
 SPANS_TABLE = "local_spans"
 
