@@ -20,9 +20,10 @@ TABLES = {
 }
 
 
-@pytest.mark.parametrize("stop_before", ["_staged_for_second", "finished/second"])
+@pytest.mark.parametrize("stop_before", ["finished/first", "_staged_for_second", "finished/second"])
 @pytest.mark.parametrize("kind", TABLES)
 def test_a_stopped_run_counts_once(spark, tmp_path, monkeypatch, kind, stop_before):
+    runs = {"first": [("01", 1), ("02", 2)], "second": [("02", 10), ("03", 20)]}
     write = Files.write
 
     def write_or_stop(files: Files, path: str) -> None:
@@ -30,18 +31,19 @@ def test_a_stopped_run_counts_once(spark, tmp_path, monkeypatch, kind, stop_befo
             raise InterruptedError
         write(files, path)
 
-    table = TABLES[kind](spark, str(tmp_path))
-    table.merge("first", frame(spark, [("01", 1), ("02", 2)], SCHEMA), ADD)
-    changes = frame(spark, [("02", 10), ("03", 20)], SCHEMA)
+    def merge_all() -> MergeTable:
+        table = TABLES[kind](spark, str(tmp_path))
+        for run, changes in runs.items():
+            table.merge(run, frame(spark, changes, SCHEMA), ADD)
+        return table
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Files, "write", write_or_stop)
-        table.merge("second", changes, ADD)
-
-    restarted = TABLES[kind](spark, str(tmp_path))
-    for run in ("second", "second", "first"):
-        restarted.merge(run, changes, ADD)
-    assert_same_rows(restarted.read(), [("01", 1), ("02", 12), ("03", 20)])
-    assert restarted.finished_runs() == ["first", "second"]
+        merge_all()
+    merge_all()
+    replayed = merge_all()
+    assert_same_rows(replayed.read(), [("01", 1), ("02", 12), ("03", 20)])
+    assert replayed.finished_runs() == ["first", "second"]
 
 
 def test_partitions_without_changes_keep_their_files(spark, tmp_path):

@@ -1,5 +1,7 @@
 """First contentful paint (FCP) across countries, connection types and origins."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -140,21 +142,40 @@ def fcp_by_connection_type(spark: SparkSession, data_dir: str) -> DataFrame:
         "fcp_bins",
     )
 
-    def share_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("density")).otherwise(0)) / F.sum("density")
-
-    traffic = F.col("density") / F.sum("density").over(Window.partitionBy("country", "month"))
+    totals = (F.sum(name).alias(name) for name in ("density", "fast", "slow"))
+    density = F.col("density")
+    traffic = density / F.sum(density).over(Window.partitionBy("country", "month"))
     return (
         Lookup.of(origins_by_country(spark, data_dir))
-        .join(visits, ["country", "origin"])
-        .select("country", "month", "name", F.inline("fcp_bins"))
-        .where(F.col("start_ms").isNotNull() & (F.col("density") > 0))
+        .join(visits, ["country", "origin"], narrow=_with_densities)
         .groupBy("country", "month", "name")
-        .agg(
-            F.sum("density").alias("density"),
-            share_where(F.col("start_ms") < FAST_BELOW_MS).alias("fast_share"),
-            share_where(F.col("start_ms") >= SLOW_FROM_MS).alias("slow_share"),
+        .agg(*totals)
+        .where(density > 0)
+        .select(
+            "country",
+            "month",
+            "name",
+            traffic.alias("traffic_share"),
+            (F.col("fast") / density).alias("fast_share"),
+            (F.col("slow") / density).alias("slow_share"),
         )
-        .withColumn("density", traffic)
-        .withColumnRenamed("density", "traffic_share")
+    )
+
+
+def _with_densities(visits: DataFrame) -> DataFrame:
+    """Add the summed `density` of a row's usable bins, and its `fast` and `slow` parts."""
+
+    def density_where(starts_right: Callable[[Column], Column]) -> Column:
+        def add(total: Column, each: Column) -> Column:
+            counts = starts_right(each["start_ms"]) & (each["density"] > 0)
+            return total + F.when(counts, each["density"]).otherwise(0.0)
+
+        return F.aggregate("fcp_bins", F.lit(0.0), add)
+
+    return visits.withColumns(
+        {
+            "density": density_where(F.isnotnull),
+            "fast": density_where(lambda start: start < FAST_BELOW_MS),
+            "slow": density_where(lambda start: start >= SLOW_FROM_MS),
+        }
     )

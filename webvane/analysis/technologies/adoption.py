@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webvane.functions.snapshots import device
+from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import with_position
 from webvane.pages import site_detections
@@ -59,11 +60,9 @@ def technology_version_lag(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by(on_version, version).alias("on_newest"),
         ]
 
+    versioned = site_detections(spark, data_dir).where(F.col("info").rlike(_VERSION))
     return (
-        site_detections(spark, data_dir)
-        .where(F.col("info").rlike(_VERSION))
-        .groupBy(*keys, "site")
-        .agg(F.max(F.slice(numbers, 1, 3)).alias("version"))
+        aggregate_by(versioned, [*keys, "site"], version=F.max(F.slice(numbers, 1, 3)))
         .groupBy(*keys, "version")
         .count()
         .groupBy(*keys, F.get("version", 0))

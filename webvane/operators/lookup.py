@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webvane.defaults import SEED
 from webvane.operators.grouping import KEY_HASH, with_key_hash
 from webvane.runtime import Keep, checkpoint, checkpoint_with
 
@@ -21,8 +22,12 @@ BROADCAST_BYTES_SETTING = "spark.webvane.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 FILTER_WORDS = 2**21
-HOT_KEY_SHARE = 0.005
+
+# A key is worth spreading once it has more rows than there are lanes to repeat its partners in.
 HOT_KEY_LANES = 1024
+HOT_KEY_ROWS = HOT_KEY_LANES
+MAX_HOT_KEYS = 500
+PROBE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -107,9 +112,14 @@ def _possible_matches(facts: DataFrame, rows: DataFrame, keys: list[str]) -> Dat
 
 
 def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
-    """At most 1 / HOT_KEY_SHARE hashes, among them all hot keys', from a pass over the keys."""
-    hashes = facts.select(F.xxhash64(*keys).alias("key"))
-    return hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    """The hashes of the most frequent keys, estimated in a pass that reads the key columns only.
+
+    The estimate decides how rows are spread, never whether they are joined. A key that misses the
+    list has at most about 1 / MAX_HOT_KEYS of the rows, and is left to Spark's own skew handling.
+    """
+    counts = with_key_hash(facts.select(*keys).sample(PROBE_SHARE, SEED), keys).groupBy(KEY_HASH)
+    hot = counts.count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
+    return [key_hash for key_hash, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def _salted_join(

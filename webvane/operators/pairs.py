@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webvane.operators.grouping import aggregate_by
+from webvane.operators.grouping import aggregate_by, stacked
 from webvane.operators.lookup import Lookup
 from webvane.runtime import checkpoint
 
@@ -25,7 +25,7 @@ def common_pairs(members: DataFrame, scope: Sequence[str], min_baskets: int) ->
     Has the pairs that share `min_baskets` or more. Baskets are never joined to themselves. Equal
     ones are counted first and expanded once, and pairs are summed within the task that forms them.
     A basket of more than BLOCK_SIZE items is cut into blocks of about that size, so that no task
-    collects it or pairs more than two blocks, and its rare items are not paired across blocks.
+    collects it or pairs more than two blocks. Its items that are too rare for a pair are left out.
     """
     basket = [*scope, "basket"]
     wide = Lookup.of(
@@ -37,16 +37,18 @@ def common_pairs(members: DataFrame, scope: Sequence[str], min_baskets: int) ->
     items = blocks.withColumn("item", F.explode("items")).drop("items")
     common = _common_items(blocks, items, scope, min_baskets)
 
-    pairs = with_pairs(blocks, "items").select(*scope, "first", "second", "baskets")
+    paired = [with_pairs(blocks.where(F.col("basket").isNull()), "items")]
     if wide.row_count:
-        wide_blocks = aggregate_by(
+        pruned = aggregate_by(
             common.join(items.dropna(subset="basket"), [*scope, "item"]),
-            [*basket, "blocks", "block"],
-            items=F.collect_list("item"),
+            [*basket, "blocks", "block", "baskets"],
+            items=F.sort_array(F.collect_list("item")),
         )
-        pairs = pairs.unionByName(_across_blocks(wide_blocks, basket).select(*pairs.columns))
+        pruned = checkpoint(pruned)
+        paired += [with_pairs(pruned, "items"), _across_blocks(pruned, basket)]
     pairs = (
-        pairs.groupBy(*scope, "first", "second")
+        stacked(paired)
+        .groupBy(*scope, "first", "second")
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
     )

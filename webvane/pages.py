@@ -21,7 +21,7 @@ def local_home_page_tests(summaries: DataFrame, origins: Lookup, *columns: str)
     tests = summaries.select(
         home_page_origin("url").alias("origin"), "page_id", "table_suffix", "bytes_total", *columns
     )
-    return origins.join(tests, "origin").distinct()
+    return origins.join(origins.prefilter(tests, "origin").distinct(), "origin", keys_from=tests)
 
 
 def site_detections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def merge_local_origins(
         }
         return origins_in_months(spark, data_dir, chosen)
 
-    table.merge("start", local_origins(1), lambda _, old: old.withColumnRenamed("month", "since"))
+    table.start("start", local_origins(1).withColumnRenamed("month", "since"))
 
     is_stored, is_local = F.col("since").isNotNull(), F.col("month").isNotNull()
     action = F.when(~is_local, "delete").when(is_stored, "keep").otherwise("insert")

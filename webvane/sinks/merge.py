@@ -49,49 +49,58 @@ class MergeTable:
         self._finished = f"{folder}/finished"
 
     def read(self) -> DataFrame:
-        self._finish_staged_run()
-        return self._read(self._table)
+        return self._read(self._table) if self.finished_runs() else self._read()
 
     def finished_runs(self) -> list[str]:
         self._finish_staged_run()
         return self._files.names(self._finished)
 
+    def start(self, run: str, rows: DataFrame) -> None:
+        """Create the table from `rows`, unless any run has finished. This needs no staging."""
+        if not self.finished_runs():
+            self._create(rows.to(self._schema))
+            self._files.write(f"{self._finished}/{run}")
+
     def merge(self, run: str, changes: DataFrame, rule: MergeRule) -> None:
-        """Apply `rule`, unless the run has been applied before."""
-        stored = self.read()
-        if self._is_finished(run):
-            return
+        """Apply `rule`, unless the run has been applied before. A first run stores its changes."""
+        self.start(run, changes)
+        if not self._files.exists(f"{self._finished}/{run}"):
+            self._stage(self._merged(changes, rule).to(self._schema))
+            self._files.write(f"{self._staged}/{_STAGED_FOR}{run}")
+            self._finish_staged_run()
+
+    def _merged(self, changes: DataFrame, rule: MergeRule) -> DataFrame:
+        stored = self._read(self._table)
         if self._partition_by:
             changes, touched = checkpoint_with(changes, F.collect_set(self._partition_by))
             stored = stored.where(F.col(self._partition_by).isin(touched))
-        self._stage(rule(stored, changes).to(self._schema))
-        self._files.write(f"{self._staged}/{_STAGED_FOR}{run}")
-        self._install(run)
+        return rule(stored, changes)
 
     def _finish_staged_run(self) -> None:
         for name in self._files.names(self._staged, prefix=_STAGED_FOR):
-            run = name.removeprefix(_STAGED_FOR)
-            if not self._is_finished(run):
-                self._install(run)
+            record = f"{self._finished}/{name.removeprefix(_STAGED_FOR)}"
+            if not self._files.exists(record):
+                self._copy_staged()
+                self._files.write(record)
 
-    def _install(self, run: str) -> None:
-        self._copy_staged()
-        self._files.write(f"{self._finished}/{run}")
+    def _create(self, rows: DataFrame) -> None:
+        self._overwrite(self._by_partition(rows), "static")
 
     def _stage(self, rows: DataFrame) -> None:
-        if self._partition_by:
-            rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(self._staged, mode="overwrite")
+        self._by_partition(rows).write.parquet(self._staged, mode="overwrite")
 
     def _copy_staged(self) -> None:
-        writer = self._read(self._staged).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._table, mode="overwrite", partitionBy=self._partition_by)
+        self._overwrite(self._read(self._staged), "dynamic")
 
-    def _is_finished(self, run: str) -> bool:
-        return self._files.exists(f"{self._finished}/{run}")
+    def _by_partition(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition, while a large partition is still written by many tasks."""
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
 
-    def _read(self, path: str) -> DataFrame:
-        paths = [path] if self._files.exists(path) else []
+    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", partition_mode)
+        writer.parquet(self._table, mode="overwrite", partitionBy=self._partition_by)
+
+    def _read(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
 
 
@@ -101,6 +110,11 @@ class ReportTable(MergeTable):
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         super().__init__(spark, folder, schema)
 
+    def _create(self, rows: DataFrame) -> None:
+        # The shuffle keeps the aggregation behind `rows` out of the one task that writes them.
+        self._stage(rows.repartition(1))
+        self._copy_staged()
+
     def _stage(self, rows: DataFrame) -> None:
         rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(self._staged, "overwrite")
 
