@@ -26,10 +26,10 @@ SCORES = ["0", "0", "1", "1", "0.5", "0.35", "0.2", "0.9", "0.89", "5e-2", "1.0"
 NON_SCORES = ["null", "true", "false", '"0.5"', "[1]", '{"score":1}']
 AUDITS = [*PWA_STEPS, "uses-webp-images", "font-display", "Viewport", "😀", "ｚ"]
 FRAGMENTS = [
-    "<script async>", "<script\rdefer>", "<script\nasync>", "<SCRIPT async>", "<script async>",
+    "<script async>", "<script\rdefer>", "<script\nasync>", "<SCRIPT async>", "<script\u2028async>",
     "<link rel=dns-prefetch>", "<link rel=preload>", "preconnect<link>", "<picture>", "srcset=",
     "IntersectionObserver", "NetworkInformation😀effectiveType", "navigator.serviceWorker\nregister",
-    "navigator-serviceWorker.register", "﻿", " ", "\n", "日本語", 'href=""', 'href="/about"',
+    "navigator-serviceWorker.register", "\ufeff", " ", "\n", "日本語", 'href=""', 'href="/about"',
 ]
 
 
@@ -56,8 +56,8 @@ def _field_tables(draw: random.Random) -> dict[str, list]:
     for origin in ORIGINS:
         home = draw.choice(COUNTRIES)
         for month in draw.sample(MONTHS, 5):
-            for country in [home, *draw.choices([*COUNTRIES, None], k=draw.choice([0, 0, 0, 1, 4]))]:
-                listings.append((origin, month, country))
+            others = draw.choices([*COUNTRIES, None], k=draw.choice([0, 0, 0, 1, 4]))
+            listings += [(origin, month, country) for country in [home, *others]]
             for country in (home, home, draw.choice(COUNTRIES)):
                 if (country, month) != ("xb", MONTHS[-1]):
                     visits.append((origin, country, month, None, _connection(draw), _bins(draw)))

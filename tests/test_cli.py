@@ -24,7 +24,7 @@ def test_help_lists_the_jobs_and_their_options(capsys):
 
 def test_options_take_precedence_over_the_config_file(spark, odd_dir, tmp_path):
     config = tmp_path / "config.json"
-    config.write_text(json.dumps({"country": "xb", "technologies": ["Beta"], "model_dir": "unused"}))
+    config.write_text(json.dumps({"country": "xb", "technologies": ["Beta"], "top": 3}))
     job, saved = "page_weight_by_technology", str(tmp_path / "saved")
     options = ["--config", str(config), "--country", "xa", "--year", "2018", "--save", saved]
     assert main([job, odd_dir, *options]) == 0
@@ -43,7 +43,7 @@ def test_a_job_that_cannot_run_says_why(empty_dir, capsys):
     assert "no snapshot for country 'zz'" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("text, complaint", [('{"contry": "xa"}', "contry"), ("[1]", "JSON object")])
+@pytest.mark.parametrize("text, complaint", [('{"contry": "xa"}', "contry"), ("[1]", "JSON")])
 def test_a_faulty_config_file_is_refused(empty_dir, tmp_path, capsys, text, complaint):
     (tmp_path / "config.json").write_text(text)
     assert main(["fcp_monthly", empty_dir, "--config", str(tmp_path / "config.json")]) == 1

@@ -105,7 +105,7 @@ def test_distinct_origins_from_stored_sketches(spark, tmp_path):
 
     data_dir = in_several_files(tmp_path, "country_histograms", visits)
     rows = approx_distinct_origins(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, len(own)) for key, own in covered.items())
+    assert_same_rows([row[:3] for row in rows], [(*key, len(own)) for key, own in covered.items()])
     for country, month, _, origins in rows:
         assert origins == pytest.approx(len(set(covered[country, month])), rel=0.05, abs=2)
     assert origin_totals(spark.table("general.origin_sketches")).count() == len(rows)
@@ -114,7 +114,8 @@ def test_distinct_origins_from_stored_sketches(spark, tmp_path):
 def test_frequent_resources_among_a_long_tail(spark, tmp_path):
     draw = random.Random(6)
     resources = [f"https://cdn.example/{number}.js" for number in range(40_000)]
-    resources += [f"https://cdn.example/S{count}" for count in range(20, 200, 9) for _ in range(count)]
+    for count in range(20, 200, 9):
+        resources += [f"https://cdn.example/S{count}"] * count
     resources += ["https://poll.example/"] * 20_000 + [""] * 300
     draw.shuffle(resources)
     rows = [("p", SNAPSHOT, each + draw.choice(["", "?a#b", "#a?b"])) for each in resources]
@@ -141,7 +142,8 @@ def test_a_sample_is_uniform_and_repeatable_even_among_copies(spark, tmp_path):
 
     with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
         assert_same_rows(sampled_category_scores(spark, data_dir), sample)
-    assert sampled_category_scores(spark, data_dir, seed=1).first().mean_score != sample[0].mean_score
+    another = sampled_category_scores(spark, data_dir, seed=1)
+    assert another.first().mean_score != sample[0].mean_score
 
 
 def test_a_sample_of_all_rows_is_exact(spark, odd_dir):

@@ -44,7 +44,7 @@ def test_months_count_across_years(spark):
 @pytest.mark.parametrize("anchor", ["", "^"])
 def test_patterns_match_as_in_an_engine_whose_dot_is_all_but_a_line_feed(spark, anchor):
     draw = random.Random(3)
-    parts = [*FRAGMENTS, "<script", "<link", "async", "\r", " ", "\x85"]
+    parts = [*FRAGMENTS, "<script", "<link", "async", "\r", "\u2028", "\x85"]
     bodies = ["".join(draw.choices(parts, k=draw.randrange(6))) for _ in range(1500)]
     patterns = [pattern.removeprefix(anchor) for pattern in API_PATTERNS.values()] + ["(a|e).s"]
     found = evaluate(spark, bodies, F.array(*(matches(F.col("text"), each) for each in patterns)))
@@ -81,7 +81,7 @@ def test_only_json_numbers_are_scores(spark):
         audit_json.passed_audits(),
     )
     for (score, is_rated), row in zip(cases.values(), found.collect(), strict=True):
-        by_key = {} if score is None else {"a-b": score}
+        by_key = {"odd": None, "a-b": score}
         assert tuple(row) == (score, is_rated, by_key, ["a-b"] if score else [])
 
 

@@ -32,7 +32,7 @@ def stored(spark, folder: Path, table: str, *columns: str):
 
 
 def test_every_line_is_accounted_for_and_values_survive(spark, tmp_path):
-    urls = {1: " padded ", 2: '"a, ""b""\nc"', 3: '""', 4: "NULL", 5: "back\\slash"}
+    urls = {1: " padded ", 2: '"a, ""b""\r\nc"', 3: '""', 4: "NULL", 5: "back\\slash"}
     good = [line(page_id, url) for page_id, url in urls.items()]
     bad = [line(6, ""), line(7, "u", total=""), line(8, "u", other=-1), line("", "u"), "9,cut"]
     delivery = deliver(tmp_path / "in", NEW, *good, *bad, good[0], good[0], bad[0])
@@ -41,7 +41,7 @@ def test_every_line_is_accounted_for_and_values_survive(spark, tmp_path):
     assert_same_rows(account, [(NEW, 13, 3, 5, 5, 5, 5 * 2048)])
     assert_same_rows(
         stored(spark, tmp_path, "loaded", "page_id", "url"),
-        [(1, " padded "), (2, 'a, "b"\nc'), (3, ""), (4, "NULL"), (5, "back\\slash")],
+        [(1, " padded "), (2, 'a, "b"\r\nc'), (3, ""), (4, "NULL"), (5, "back\\slash")],
     )
     assert_same_rows(
         stored(spark, tmp_path, "quarantine", "reason"),

@@ -46,7 +46,7 @@ def test_long_values_count_towards_the_size(spark):
 def test_no_task_gets_all_rows_of_a_hot_key(spark, facts, partners, without_broadcasts):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         hot = partners.join(facts, "key").select("tag", F.spark_partition_id().alias("task"))
-        per_task = [row["count"] for row in hot.where("tag = 'a'").groupBy("task").count().collect()]
+        per_task = [rows for _, rows in hot.where("tag = 'a'").groupBy("task").count().collect()]
     assert sum(per_task) == 2000
     assert max(per_task) < 2000 / 3
 

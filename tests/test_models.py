@@ -74,7 +74,8 @@ def test_the_score_model_beats_a_line_on_script_weight(spark, tmp_path, pages):
     assert error < 0.5 * np.linalg.norm(line(np.log(held_out.bytes_js)) - held_out.actual)
 
     tests = last_tests(read_table(spark, data_dir, "summary_pages"))
-    again = predict(tests, read_table(spark, data_dir, "page_technologies"), model_dir)
+    detections = read_table(spark, data_dir, "page_technologies")
+    again = predict(tests, detections, f"{model_dir}/version=1")
     again = found.merge(again.select("url", "prediction").toPandas())
     assert np.allclose(again.prediction.clip(0, 1), again.predicted)
 
@@ -92,11 +93,12 @@ def test_later_labels_do_not_reach_the_model(spark, tmp_path, pages, job):
     misleading = pages.copy()
     misleading.loc[pages.snapshot == LATER, ["score", "slow_fcp"]] = 1.0
     results = (
-        job(spark, write_pages(tmp_path / name, rows)).collect()
+        job(spark, write_pages(tmp_path / name, rows), model_dir=str(tmp_path)).collect()
         for name, rows in {"true": pages, "misleading": misleading}.items()
     )
     true, misled = ({row[0]: row[-1] for row in rows} for rows in results)
     assert misled == pytest.approx(true, abs=1e-6)
+    assert {path.name for path in tmp_path.glob("version=*")} == {"version=1", "version=2"}
 
 
 def test_every_odd_page_gets_a_score(spark, odd_dir):

@@ -60,7 +60,8 @@ def test_a_report_is_parsed_once(spark, odd_dir, name):
 
 
 def test_the_heaviest_pages_are_picked_within_each_task_first(spark, odd_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS["heaviest_local_pages"](spark, odd_dir)))
+    plan = plan_of(JOBS["heaviest_local_pages"](spark, odd_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_finding_the_newest_snapshot_opens_no_older_one(spark, tmp_path):

@@ -53,9 +53,11 @@ def test_a_second_listing_withdraws_local_status(spark, tmp_path):
     counts = stream_origin_appearances(spark, data_dir, output_dir=str(tmp_path))
     assert_same_rows(counts, [(MONTH, "a", 1, "xa"), ("201911", "a", 1, "xa")])
 
-    add_file(data_dir, "country_summary", [("a", MONTH, "xb"), ("b", MONTH, None)], partitioned=True)
+    late = [("a", MONTH, "xb"), ("b", MONTH, None)]
+    add_file(data_dir, "country_summary", late, partitioned=True)
     counts = stream_origin_appearances(spark, data_dir, output_dir=str(tmp_path))
-    assert_same_rows(counts, [(MONTH, "a", 2, None), (MONTH, "b", 0, None), ("201911", "a", 1, "xa")])
+    revised = [(MONTH, "a", 2, None), (MONTH, "b", 0, None)]
+    assert_same_rows(counts, [*revised, ("201911", "a", 1, "xa")])
 
 
 def test_origin_sets_stay_as_they_were_on_the_first_call(spark, tmp_path):

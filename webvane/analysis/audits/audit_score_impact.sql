@@ -4,7 +4,8 @@ WITH audits AS (
     FROM parsed_reports
 ),
 pairs AS (
-    SELECT table_suffix, audit, try_cast((audit_member -> 'score')::VARCHAR AS DOUBLE) > 0 AS passed,
+    SELECT table_suffix, audit,
+           try_cast((audit_member -> 'score')::VARCHAR AS DOUBLE) > 0 AS passed,
            unnest(json_keys(categories)) AS category,
            try_cast((unnest(categories -> '$.*') -> 'score')::VARCHAR AS DOUBLE) AS score
     FROM audits

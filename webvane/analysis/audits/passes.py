@@ -40,7 +40,8 @@ def audit_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     width = len(audit_json.CATEGORIES)
     reports = use_all_cores(read_table(spark, data_dir, "audit_reports"))
-    entries = F.sort_array(F.map_entries(audit_json.scores("categories")))
+    scored = F.map_filter(audit_json.scores("categories"), lambda _, score: score.isNotNull())
+    entries = F.sort_array(F.map_entries(scored))
     starts = F.when(F.size("entries") > 0, F.sequence(F.lit(1), F.size("entries"), F.lit(width)))
     batch = F.slice("entries", F.col("start"), width)
     batches = (

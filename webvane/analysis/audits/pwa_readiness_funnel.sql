@@ -1,7 +1,8 @@
 WITH passes AS (
     SELECT country, origin, left(table_suffix, 10) AS month,
            [try_cast(found::VARCHAR AS DOUBLE) > 0 FOR found IN json_extract(doc, [
-               '/audits/is-on-https/score', '/audits/viewport/score', '/audits/service-worker/score',
+               '/audits/is-on-https/score', '/audits/viewport/score',
+               '/audits/service-worker/score',
                '/audits/works-offline/score', '/audits/webapp-install-banner/score'
            ])] AS passed
     FROM parsed_reports JOIN country_origins ON origin = rtrim(url, '/')

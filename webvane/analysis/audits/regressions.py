@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.functions import audit_json
@@ -29,29 +29,34 @@ def score_regressions(spark: SparkSession, data_dir: str, *, min_drop: float = 0
         .select("url", audit.alias("after"), F.lag(audit).over(in_order).alias("before"))
         .where(F.col("before.score") - F.col("after.score") >= Decimal(str(min_drop)))
     )
-    lost = F.array_intersect("before.outcome.passed", "after.outcome.failed")
+    passed, failed = _audits_with_sign("before.outcome", 1), _audits_with_sign("after.outcome", 0)
     return _settle_ties(drops, reports).select(
         "url",
         F.col("after.audited_in").alias("table_suffix"),
         F.col("before.audited_in").alias("previous_suffix"),
         F.col("before.score").cast("decimal(38,9)").alias("previous_score"),
         F.col("after.score").cast("decimal(38,9)").alias("score"),
-        F.concat_ws(",", F.sort_array(lost)).alias("lost_audits"),
+        F.concat_ws(",", F.sort_array(F.array_intersect(passed, failed))).alias("lost_audits"),
     )
 
 
 def _outcomes(reports: DataFrame) -> DataFrame:
-    """The reports with a performance `score`, and their `outcome`: the passed and failed audits."""
+    """The reports with a performance `score`, and their `outcome`: audit keys and signs of scores.
+
+    Reports nearly all have the same list of keys, so it compresses to next to nothing in a shuffle.
+    """
     parsed = with_costly_columns(
         audit_json.with_sections(reports, "categories", "audits"),
         score=audit_json.score("categories", "performance", "decimal(37,24)"),
         audit_scores=audit_json.scores("audits"),
     )
-    passed = F.map_keys(F.map_filter("audit_scores", lambda _, number: number > 0))
-    failed = F.map_keys(F.map_filter("audit_scores", lambda _, number: number == 0))
-    return parsed.where(F.col("score").isNotNull()).withColumn(
-        "outcome", F.struct(passed.alias("passed"), failed.alias("failed"))
-    )
+    signs = F.transform(F.map_values("audit_scores"), lambda score: F.signum(score).cast("tinyint"))
+    outcome = F.struct(F.map_keys("audit_scores").alias("keys"), signs.alias("signs"))
+    return parsed.where(F.col("score").isNotNull()).withColumn("outcome", outcome)
+
+
+def _audits_with_sign(outcome: str, sign: int) -> Column:
+    return F.filter(f"{outcome}.keys", lambda _, place: F.get(f"{outcome}.signs", place) == sign)
 
 
 def _best_audits(outcomes: DataFrame) -> DataFrame:

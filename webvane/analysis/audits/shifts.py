@@ -49,13 +49,13 @@ def explain_score_shifts(
     site_months = _site_months(
         audits, local.prefilter(summaries, "origin"), local.prefilter(detections, "origin")
     )
-    steps = Lookup.of(_site_steps(site_months, next_month, weight_change).join(local.rows, "origin"))
-    tallies = checkpoint(_tally_scores(steps.join(audits, ["origin", "month"]), next_month))
-    return _bridge(tallies)
+    steps = _site_steps(site_months, next_month, weight_change).join(local.rows, "origin")
+    audits_with_steps = Lookup.of(steps).join(audits, ["origin", "month"])
+    return _bridge(checkpoint(_tally_scores(audits_with_steps, next_month)))
 
 
 def _audits(reports: DataFrame) -> DataFrame:
-    """(origin, month, scores, passes): a report's scores by category and a hash of what it passes."""
+    """(origin, month, scores, passes): a report's category scores and a hash of its passes."""
     scores = F.array(*(audit_json.score("categories", key) for key in audit_json.CATEGORIES))
     passes = F.when(F.isnotnull("audits"), F.xxhash64(F.sort_array(audit_json.passed_audits())))
     parsed = audit_json.with_sections(reports, "categories", "audits")
@@ -63,7 +63,7 @@ def _audits(reports: DataFrame) -> DataFrame:
 
 
 def _site_months(audits: DataFrame, summaries: DataFrame, detections: DataFrame) -> DataFrame:
-    """Per origin and month: a bit for each `scored` category, `weight`, hashes of passes and apps."""
+    """Per origin and month: a bit per `scored` category, `weight`, hashes of passes and apps."""
     bits = (
         F.get("scores", place).isNotNull().cast("int") * 2**place
         for place in range(len(audit_json.CATEGORIES))
@@ -75,13 +75,14 @@ def _site_months(audits: DataFrame, summaries: DataFrame, detections: DataFrame)
         .select("origin", "month", F.xxhash64("app").alias("app"))
         .distinct(),
     )
+    passes = F.when(F.count("passes") > 0, F.array(F.min("passes"), F.max("passes")))
     return (
         stacked(sources)
         .groupBy("origin", "month")
         .agg(
             F.bit_or("scored").alias("scored"),
             F.max("bytes_total").alias("weight"),
-            F.when(F.count("passes") > 0, F.array(F.min("passes"), F.max("passes"))).alias("passes"),
+            passes.alias("passes"),
             F.bit_xor("app").alias("apps"),
         )
         .where(F.col("scored") > 0)
@@ -145,9 +146,8 @@ def _bridge(tallies: DataFrame) -> DataFrame:
     is_new, step = F.col("is_new"), F.col("step")
     from_its_step_on = F.sequence(step, F.lit(len(SEGMENTS)))
     counts_at = F.when(is_new, from_its_step_on).otherwise(F.sequence(F.lit(0), step - 1))
-    medians = exact_medians(
-        tallies.withColumn("step", F.explode(counts_at)), [*_SERIES, "step"], "score", F.col("pages")
-    )
+    mixes = tallies.withColumn("step", F.explode(counts_at))
+    medians = exact_medians(mixes, [*_SERIES, "step"], "score", weight=F.col("pages"))
 
     def median_at(number: int) -> Column:
         return F.max(F.when(step == number, F.col("median"))).over(Window.partitionBy(*_SERIES))

@@ -97,7 +97,7 @@ def url_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each country's local origins the newest audited mobile crawl reached, by table."""
+    """How many local origins the newest audited mobile crawl reached, by country and table."""
     crawl = latest_crawl_date(spark, data_dir)
     in_source = (
         F.bool_or(F.col("source") == source).alias(name)

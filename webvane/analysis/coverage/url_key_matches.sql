@@ -7,4 +7,5 @@ WITH kinds AS (
                 ELSE 'none' END AS kind
     FROM summary_pages
 )
-SELECT table_suffix, kind, count(*) AS row_count, count(DISTINCT url) AS urls FROM kinds GROUP BY ALL
+SELECT table_suffix, kind, count(*) AS row_count, count(DISTINCT url) AS urls
+FROM kinds GROUP BY ALL

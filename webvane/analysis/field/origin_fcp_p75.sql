@@ -11,6 +11,7 @@ running AS (
     FROM bins
 )
 SELECT origin, country, month, total::BIGINT AS mass,
-       start_ms + coalesce((end_ms - start_ms) * (0.75 * total - (reached - own)) / own, 0) AS p75_ms
+       start_ms + coalesce((end_ms - start_ms) * (0.75 * total - (reached - own)) / own, 0)
+           AS p75_ms
 FROM running WHERE reached >= 0.75 * total
 QUALIFY row_number() OVER (PARTITION BY origin, country, month ORDER BY start_ms) = 1

@@ -87,8 +87,9 @@ def fcp_survivor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     spells = aggregate_by(
         history, ["country", "origin"], months=F.collect_set("month"), now=F.bool_or(is_newest)
     )
+    memberships = {"now": F.col("now"), "then": F.array_contains("months", F.col("month"))}
     figures = []
-    for time, is_local in ("now", F.col("now")), ("then", F.array_contains("months", F.col("month"))):
+    for time, is_local in memberships.items():
         fast = F.when(is_local, F.col("fast_fcp"))
         figures += [F.count(fast).alias(f"origins_{time}"), F.avg(fast).alias(f"fast_{time}")]
     return (

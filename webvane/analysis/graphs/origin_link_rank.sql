@@ -4,7 +4,9 @@ WITH RECURSIVE bodies AS (
 ),
 edges AS (
     SELECT DISTINCT origin AS source, regexp_extract(lower(address), '^https?://[^/?# ]+') AS target
-    FROM (SELECT origin, unnest(regexp_extract_all(body, 'href="([^"]*)"', 1)) AS address FROM bodies)
+    FROM (
+        SELECT origin, unnest(regexp_extract_all(body, 'href="([^"]*)"', 1)) AS address FROM bodies
+    )
     WHERE source <> target AND target IN (SELECT origin FROM bodies)
 ),
 nodes AS (

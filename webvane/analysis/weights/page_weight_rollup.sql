@@ -3,6 +3,7 @@ WITH tests AS (
            page_id, origin, bytes_total / 1024 AS kb
     FROM local_tests WHERE bytes_total > 0
 )
-SELECT coalesce(c, 'all') AS country, coalesce(t, 'all') AS crawl_date, coalesce(d, 'all') AS device,
+SELECT coalesce(c, 'all') AS country, coalesce(t, 'all') AS crawl_date,
+       coalesce(d, 'all') AS device,
        count(*) AS pages, count(DISTINCT origin) AS origins, avg(kb) AS mean_kb, max(kb) AS max_kb
 FROM tests GROUP BY CUBE (c, t, d) HAVING count(*) > 0

@@ -1,4 +1,4 @@
-"""The command line: `webvane JOB FOLDER [options]`, with an option for each parameter of the job."""
+"""The command line: `webvane JOB FOLDER [options]`, with an option per parameter of the job."""
 
 import argparse
 import inspect

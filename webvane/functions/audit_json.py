@@ -112,9 +112,8 @@ def _members(section: str) -> Column:
 
 
 def scores(section: str) -> Column:
-    """A map from key to score of all members whose score is a JSON number; null without section."""
-    numbers = F.transform_values(_members(section), lambda _, member: _number(member["score"]))
-    return F.map_filter(numbers, lambda _, number: number.isNotNull())
+    """A map from the key of every member of a section to its `score`; null without the section."""
+    return F.transform_values(_members(section), lambda _, member: _number(member["score"]))
 
 
 def member_rows(parsed: DataFrame, section: str, key: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Learning from what a crawl knows about a page: its sizes and its technologies.
 
-The stored model is an MLlib pipeline that carries its own list of technologies, so `predict` needs
-nothing but its folder.
+A stored model carries its own list of technologies, so `predict` needs nothing but its path.
 """
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
+from webvane.files import Files
 from webvane.operators.grouping import KEY_HASH, with_key_hash
 from webvane.runtime import checkpoint
 from webvane.sources.schemas import SIZE_COLUMNS
@@ -22,6 +22,10 @@ MEASURES = ("req_total", *SIZE_COLUMNS)
 MAX_TECHNOLOGIES = 500
 MIN_DETECTIONS = 20
 
+_VERSION = "version="
+
+log = logging.getLogger(__name__)
+
 
 def per_page(crawl_table: DataFrame, **aggregates: Column) -> DataFrame:
     """A row per page and snapshot. Such tables join on PAGE_KEYS without a further shuffle."""
@@ -35,8 +39,11 @@ def last_tests(summaries: DataFrame) -> DataFrame:
     return per_page(with_script, **{name: F.max_by(name, "page_id") for name in MEASURES})
 
 
-def train(learner: Estimator, examples: DataFrame, detections: DataFrame, model_dir: str) -> None:
-    """Fit `learner` to `last_tests` rows that have a `label`, and store the model."""
+def train(learner: Estimator, examples: DataFrame, detections: DataFrame, model_dir: str) -> str:
+    """Fit `learner` to `last_tests` rows that have a `label`, and return the stored model's path.
+
+    Each training adds a numbered version to `model_dir`, so a model that is in use stays as it is.
+    """
     vocabulary = _common_technologies(detections)
     inputs = checkpoint(_with_inputs(examples, detections, vocabulary))
     if inputs.isEmpty():
@@ -45,12 +52,17 @@ def train(learner: Estimator, examples: DataFrame, detections: DataFrame, model_
     columns = [f"{kind}_{name}" for name in MEASURES for kind in ("log", "lacks")]
     assembler = VectorAssembler(inputCols=[*columns, "technologies"], outputCol="features")
     model = Pipeline(stages=[technologies, assembler, learner]).fit(inputs)
-    model.write().overwrite().save(f"{model_dir}/pipeline")
+    earlier = Files(examples.sparkSession).names(model_dir, prefix=_VERSION)
+    newest = max((int(name.removeprefix(_VERSION)) for name in earlier), default=0)
+    path = f"{model_dir}/{_VERSION}{newest + 1}"
+    model.save(path)
+    log.info("Stored the model at %s", path)
+    return path
 
 
-def predict(examples: DataFrame, detections: DataFrame, model_dir: str) -> DataFrame:
+def predict(examples: DataFrame, detections: DataFrame, model_path: str) -> DataFrame:
     """`last_tests` rows with the output columns of the stored model."""
-    model = PipelineModel.load(f"{model_dir}/pipeline")
+    model = PipelineModel.load(model_path)
     return model.transform(_with_inputs(examples, detections, model.stages[0].vocabulary))
 
 
@@ -61,7 +73,7 @@ def _common_technologies(detections: DataFrame) -> list[str]:
     return [row.app for row in common.take(MAX_TECHNOLOGIES)] or [""]
 
 
-def _with_inputs(examples: DataFrame, detections: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def _with_inputs(examples: DataFrame, detections: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Add `apps`, and for each measure its logarithm and a flag for being unknown or zero."""
     apps = per_page(detections.where(F.col("app").isin(*vocabulary)), apps=F.collect_set("app"))
     inputs = {"apps": F.coalesce("apps", F.array())}

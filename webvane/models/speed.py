@@ -46,9 +46,9 @@ def performance_score_model(
 
     # Without standardisation the penalty falls hardest on rare technologies, where it is needed.
     ridge = LinearRegression(solver="normal", regParam=2e-4, standardization=False)
-    train(ridge, *period(is_later=False), model_dir)
+    stored = train(ridge, *period(is_later=False), model_dir)
     within_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-    return predict(*period(is_later=True), model_dir).select(
+    return predict(*period(is_later=True), stored).select(
         *PAGE, F.col("label").alias("actual"), within_range.alias("predicted")
     )
 
@@ -88,8 +88,8 @@ def slow_origin_classifier(
         return tests.join(labels, ["origin", "month"]), detections
 
     logistic = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
-    train(logistic, *period(is_later=False), model_dir)
-    return predict(*period(is_later=True), model_dir).select(
+    stored = train(logistic, *period(is_later=False), model_dir)
+    return predict(*period(is_later=True), stored).select(
         "origin",
         "month",
         (F.col("label") == 1).alias("is_slow"),

@@ -16,7 +16,7 @@ KEY_HASH = "_key_hash"
 
 def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add KEY_HASH, to lead the keys of several steps that share one partitioning."""
-    return rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+    return rows.withColumn(KEY_HASH, F.hash(*keys))
 
 
 def aggregate_by(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -27,7 +27,7 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], **aggregates: Column) ->
 
 def window_by(*keys: Column | str) -> WindowSpec:
     """`Window.partitionBy(keys)`, for rows that have been reduced to a bounded number per key."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return Window.partitionBy(F.hash(*keys), *keys)
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:

@@ -15,6 +15,8 @@ from webvane.reports import measures
 from webvane.sinks.publish import FORMATS, Publisher, Report
 from webvane.sources.tables import read_table
 
+_FILE_SCHEMA = "month string, name string, counts bigint"
+
 log = logging.getLogger(__name__)
 
 
@@ -59,7 +61,7 @@ def publish_country_reports(
     progress = _Progress(spark, publisher.output_dir)
 
     finished = progress.finished()
-    pending = {country: month for country, month in months.items() if names[country] not in finished}
+    pending = {country: months[country] for country in months if names[country] not in finished}
     if pending:
         attempt = progress.begin_attempt()
         rows = _connection_counts(spark, data_dir, pending)
@@ -74,7 +76,7 @@ def publish_country_reports(
             progress.finish(name, attempt)
             log.info("Attempt %d finished %s", attempt, name)
 
-    published = publisher.read_back(list(names.values()), "month string, name string, counts bigint")
+    published = publisher.read_back(list(names.values()), _FILE_SCHEMA)
     return published.select(
         mapped("file", {name: country for country, name in names.items()}).alias("country"),
         "month",

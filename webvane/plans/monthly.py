@@ -84,10 +84,21 @@ def refresh_and_publish(
         "as_of": as_of,
         "warehouse_dir": warehouse_dir or new_folder(spark, "tables"),
     }
-    for_building = {"common_namespace": common_namespace, "appearances_table": appearances_table}
-    for_publishing = {"year": year, "paint_by_technology": paint_by_technology}
-    build_origin_sets(spark, data_dir, **shared, **for_building)
-    return publish_monthly_reports(spark, data_dir, **shared, **for_publishing, output_dir=output_dir)
+    build_origin_sets(
+        spark,
+        data_dir,
+        common_namespace=common_namespace,
+        appearances_table=appearances_table,
+        **shared,
+    )
+    return publish_monthly_reports(
+        spark,
+        data_dir,
+        year=year,
+        paint_by_technology=paint_by_technology,
+        output_dir=output_dir,
+        **shared,
+    )
 
 
 def publish_listed_countries(
@@ -98,7 +109,7 @@ def publish_listed_countries(
     year: int = REPORT_YEAR,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the six monthly reports of every listed country, for the price of one country's scans.
+    """Publish the six monthly reports of every listed country, all from the same six scans.
 
     A country's files end in `_<code>`. Returns the published rows as (file, month, label, value).
     """
@@ -137,7 +148,10 @@ def _contents(
 
 
 def _publish(
-    publisher: Publisher, contents: Mapping[str, DataFrame], segment: str, endings: Mapping[str, str]
+    publisher: Publisher,
+    contents: Mapping[str, DataFrame],
+    segment: str,
+    endings: Mapping[str, str],
 ) -> DataFrame:
     """Publish each report once per value of the column `segment`, with that value's ending."""
     reports = [_as_files(name, rows, segment, endings) for name, rows in contents.items()]

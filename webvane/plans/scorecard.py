@@ -56,7 +56,7 @@ def origin_scorecard(
         rows.select("origin", F.struct(time, figure).alias(figure))
         for figure, (rows, time) in sources.items()
     )
-    newest = aggregate_by(dated, ["origin"], **{figure: F.max(figure)[figure] for figure in sources})
+    newest = aggregate_by(dated, ["origin"], **{name: F.max(name)[name] for name in sources})
     scorecard = local.rows.join(newest, "origin", "left").select("country", "origin", *sources)
     return Warehouse(spark, warehouse_dir).replace(common_namespace, SCORECARD_TABLE, scorecard)
 

@@ -15,7 +15,9 @@ from webvane.functions.snapshots import month_of
 from webvane.sources.schemas import SCHEMAS, SNAPSHOT_COLUMNS
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, as_of: str | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, as_of: str | None = None
+) -> DataFrame:
     """A whole table or, with `as_of` (`YYYYMM`), its snapshots up to the end of that month."""
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return rows.where(month_of(SNAPSHOT_COLUMNS[name]) <= checked_month(as_of)) if as_of else rows

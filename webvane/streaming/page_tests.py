@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from webvane.functions.audit_json import with_performance
 from webvane.functions.columns import kilobytes
@@ -59,7 +58,7 @@ def stream_crawl_progress(
 ) -> DataFrame:
     """Watch each crawl by day of testing: tests done, failed and delivered late, and mean weight.
 
-    The tests counted so far are kept in a ledger, so that one counts once however late it is resent.
+    The tests counted so far are kept in a ledger, so each counts once however late it is resent.
     """
     folder = output_dir or new_folder(spark, "crawl-progress")
     schema = (
@@ -105,15 +104,15 @@ def stream_score_weight_join(
     """
     folder = output_dir or new_folder(spark, "scored-tests")
     page = ["url", "table_suffix"]
-    schema = "page_id bigint, performance double, url string, table_suffix string, bytes_total bigint"
-    pairs = Ledger(spark, f"{folder}/table", StructType.fromDDL(schema))
-
     summaries, reports = (
         stream_table(spark, data_dir, name, files_per_batch).where(F.col("url").isNotNull())
         for name in ("summary_pages", "audit_reports")
     )
-    arrivals = stacked([summaries.select(*page, "page_id", "bytes_total"), with_performance(reports)])
+    arrivals = stacked([summaries, with_performance(reports)]).select(
+        "page_id", "performance", *page, "bytes_total"
+    )
     waiting = Ledger(spark, f"{folder}/waiting", arrivals.schema)
+    pairs = Ledger(spark, f"{folder}/table", arrivals.schema)
 
     def pair_batch(batch: DataFrame, number: int) -> None:
         unseen, earlier = waiting.append_unseen(number, batch, page)

@@ -39,7 +39,7 @@ parsed_reports AS (
 report_categories AS (
     SELECT url, table_suffix, key, label,
            try_cast((doc -> ('/categories/' || key || '/score'))::VARCHAR AS DOUBLE) AS score,
-           list_bool_and([coalesce(found::VARCHAR, 'null') <> 'null' FOR found IN json_extract(doc, [
+           list_bool_and([coalesce(one::VARCHAR, 'null') <> 'null' FOR one IN json_extract(doc, [
                '/categories/performance/score', '/categories/accessibility/score',
                '/categories/best-practices/score', '/categories/seo/score', '/categories/pwa/score'
            ])]) AS all_rated
