@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "30",
             # Far from UTC, so that a date that depends on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }

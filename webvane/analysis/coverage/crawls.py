@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from webvane.functions.snapshots import crawl_day, device, is_mobile_crawl
+from webvane.functions.snapshots import crawl_day, device, is_snapshot
 from webvane.functions.urls import home_page_origin, origin_of, site_of
 from webvane.operators.grouping import stacked
 from webvane.operators.lookup import Lookup
@@ -105,7 +105,7 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reached = (
         _crawled_pages(spark, data_dir)
-        .where(is_mobile_crawl(crawl))
+        .where(is_snapshot(crawl, "mobile"))
         .groupBy(site_of("page").alias("origin"))
         .agg(*in_source)
     )

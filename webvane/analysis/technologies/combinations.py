@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webvane.functions.snapshots import is_mobile_crawl
+from webvane.functions.snapshots import is_snapshot
 from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 from webvane.operators.pairs import common_pairs
@@ -36,7 +36,7 @@ def technology_stacks(
     technologies are dropped before a site's are listed, which bounds the lists that FP-growth gets.
     """
     crawl = latest_crawl_date(spark, data_dir)
-    detections = site_detections(spark, data_dir).where(is_mobile_crawl(crawl))
+    detections = site_detections(spark, data_dir).where(is_snapshot(crawl, "mobile"))
     uses = checkpoint(detections.select("site", "app").distinct())
     all_sites = uses.agg(F.count_distinct("site")).first()[0]
     needed = max(min_sites, math.ceil(all_sites * min_percent / 100))

@@ -35,6 +35,10 @@ class Files:
         system, resolved = self._resolve(path)
         return system.isFile(resolved)
 
+    def has_content(self, folder: str) -> bool:
+        system, resolved = self._resolve(folder)
+        return system.exists(resolved) and len(system.listStatus(resolved)) > 0
+
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with `prefix`; none if there is no folder."""
         system, resolved = self._resolve(folder)

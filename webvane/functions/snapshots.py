@@ -44,8 +44,8 @@ def is_crawl(date: str | None) -> Column:
     return F.col("table_suffix").startswith(date) if date else F.lit(False)
 
 
-def is_mobile_crawl(date: str | None) -> Column:
-    return F.col("table_suffix") == f"{date}_mobile" if date else F.lit(False)
+def is_snapshot(date: str | None, device_name: str) -> Column:
+    return F.col("table_suffix") == f"{date}_{device_name}" if date else F.lit(False)
 
 
 def month_number(month: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """A page weight report that follows each month's arrivals instead of being rebuilt."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.functions.columns import kilobytes
@@ -35,14 +35,15 @@ def upsert_weight_report(
     report = ReportTable(spark, folder, _SCHEMA)
     origins = store_once(spark, f"{folder}/origins", lambda: origins_by_country(spark, data_dir))
 
-    run = F.format_string("%04d%02d", F.year("loaded_at"), F.month("loaded_at"))
     arrivals = (
         read_table(spark, data_dir, "summary_pages")
-        .withColumn("run", run)
-        .where(F.col("bytes_total").isNotNull() & ~F.col("run").isin(report.finished_runs()))
+        .where(F.col("bytes_total").isNotNull())
+        .withColumn("run", (F.year("loaded_at") * 100 + F.month("loaded_at")).cast("string"))
     )
+    if finished := report.finished_runs():
+        arrivals = arrivals.where(F.col("loaded_at") >= _end_of(finished[-1]))
     if through is not None:
-        arrivals = arrivals.where(F.col("run") <= checked_month(through))
+        arrivals = arrivals.where(F.col("loaded_at") < _end_of(checked_month(through)))
     # One pass serves all pending runs. A resent test keeps its `loaded_at`, and with it its run.
     pending, runs = checkpoint_with(
         local_home_page_tests(arrivals, Lookup.of_stored(origins), "run")
@@ -67,3 +68,7 @@ def upsert_weight_report(
     return report.read().select(
         "country", "table_suffix", "pages", mean_kb, "first_run", "last_run", "runs"
     )
+
+
+def _end_of(month: str) -> Column:
+    return F.to_timestamp_ntz(F.lit(month), F.lit("yyyyMM")) + F.make_ym_interval(months=F.lit(1))

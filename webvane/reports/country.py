@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.defaults import HOME_COUNTRY, REPORT_YEAR
-from webvane.functions.snapshots import is_mobile_crawl
+from webvane.functions.snapshots import is_snapshot
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_of_country
 from webvane.reports import measures
@@ -63,11 +63,11 @@ def resource_weight_monthly(
 
 
 def technologies_used(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY
+    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY, device: str = "mobile"
 ) -> DataFrame:
-    """How often the newest audited crawl detected each technology on local sites, on mobile."""
+    """How often the newest audited crawl detected each technology on local sites, on a device."""
     crawl = latest_crawl_date(spark, data_dir)
-    detections = read_table(spark, data_dir, "page_technologies").where(is_mobile_crawl(crawl))
+    detections = read_table(spark, data_dir, "page_technologies").where(is_snapshot(crawl, device))
     return measures.technology_counts(detections, _local(spark, data_dir, country))
 
 

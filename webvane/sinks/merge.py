@@ -49,7 +49,8 @@ class MergeTable:
         self._finished = f"{folder}/finished"
 
     def read(self) -> DataFrame:
-        return self._read(self._table) if self.finished_runs() else self._read()
+        self._finish_staged_run()
+        return self._read(self._table) if self._files.has_content(self._finished) else self._read()
 
     def finished_runs(self) -> list[str]:
         self._finish_staged_run()
@@ -57,12 +58,13 @@ class MergeTable:
 
     def start(self, run: str, rows: DataFrame) -> None:
         """Create the table from `rows`, unless any run has finished. This needs no staging."""
-        if not self.finished_runs():
+        if not self._files.has_content(self._finished):
             self._create(rows.to(self._schema))
             self._files.write(f"{self._finished}/{run}")
 
     def merge(self, run: str, changes: DataFrame, rule: MergeRule) -> None:
         """Apply `rule`, unless the run has been applied before. A first run stores its changes."""
+        self._finish_staged_run()
         self.start(run, changes)
         if not self._files.exists(f"{self._finished}/{run}"):
             self._stage(self._merged(changes, rule).to(self._schema))

@@ -4,15 +4,16 @@ CSV files have a header; JSON files hold one object per line, with nulls spelled
 writes each file, so this is for aggregates, whose size does not follow the number of sites.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webvane.files import Files
+from webvane.operators.grouping import stacked
 from webvane.runtime import in_parallel, new_folder, text_rows
 
 FORMATS = ("csv", "json")
@@ -23,6 +24,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Report:
@@ -71,12 +74,13 @@ class Publisher:
         rendered = self.render(*reports)
         wanted = [(name, each) for report in reports for name in report.names for each in FORMATS]
         in_parallel(lambda file: self.release(rendered, *file), wanted)
+        log.info("Published %d files in %s", len(wanted), self.output_dir)
 
     def render(self, *reports: Report) -> str:
         """Write the reports' files out of sight, and return the folder to `release` them from."""
         folder = new_folder(self._spark, "rendered")
         (
-            reduce(DataFrame.unionByName, (report.lines() for report in reports))
+            stacked(report.lines() for report in reports)
             .repartition(self._spark.sparkContext.defaultParallelism, "file", "format")
             .sortWithinPartitions("file", "format", F.asc_nulls_first("place"))
             .drop("place")

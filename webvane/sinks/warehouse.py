@@ -1,5 +1,6 @@
 """Named tables that a job replaces as a whole."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from webvane.runtime import in_parallel, new_folder
 # Written after a table's data, because not every cluster lets Spark write its own success file.
 _COMPLETE = "_COMPLETE"
 
+log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Parquet tables at `<folder>/<namespace>/<table>`, also registered in the session's catalog.
@@ -34,6 +37,7 @@ class Warehouse:
         path = self._path(namespace, table)
         rows.write.saveAsTable(_identifier(namespace, table), "parquet", "overwrite", path=path)
         self._files.write(f"{path}/{_COMPLETE}")
+        log.info("Stored table %s.%s at %s", namespace, table, path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def replace_all(self, tables: Mapping[tuple[str, str], DataFrame]) -> list[DataFrame]:

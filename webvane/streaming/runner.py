@@ -1,5 +1,6 @@
 """Running a stream over the files that are there, with its progress saved beside its output."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from webvane.sinks.merge import MergeRule, MergeTable
 # Takes the rows of a batch and its number. It is called again for a batch that was cut short.
 BatchSink = Callable[[DataFrame, int], None]
 
+log = logging.getLogger(__name__)
+
 
 def catch_up(stream: DataFrame, sink: BatchSink, folder: str) -> None:
     """Hand `sink` everything that is new since the progress saved in `<folder>/progress`."""
@@ -22,6 +25,7 @@ def catch_up(stream: DataFrame, sink: BatchSink, folder: str) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    log.info("The tables in %s are up to date", folder)
 
 
 def merging_into(
