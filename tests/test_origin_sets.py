@@ -94,7 +94,7 @@ def test_a_folder_is_enough_to_find_tables_again_unless_their_write_broke_off(sp
 
 
 def test_names_from_the_data_stay_inside_their_folder():
-    names = ["xa", "XA", "../xa", "c++", "c#", "_hidden", "é"]
+    names = ["xa", "XA", "../xa", "c++", "c#", "_hidden", "é", ""]
     safe = [safe_name(name) for name in names]
     assert safe[0] == "xa" and len(set(safe)) == len(names)
     assert all(name.isidentifier() and name.isascii() and name[0] != "_" for name in safe)

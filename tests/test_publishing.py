@@ -104,6 +104,16 @@ def test_own_paint_figures_for_a_technology_up_to_a_past_month(spark, odd_dir, f
     assert published.where(F.col("month").startswith("2019_02")).isEmpty()
 
 
+def test_any_technology_name_gives_files_inside_the_folder(spark, odd_dir, tmp_path):
+    published = monthly.refresh_and_publish(
+        spark, odd_dir, technologies=["Sea-Side C++", "../TCP/IP [*]"], output_dir=str(tmp_path)
+    )
+    files = {row.file for row in published.where(F.col("label") == "fast").collect()}
+    assert files == {"fcp_monthly", "fcp_monthly_sea-side_c++", "fcp_monthly___/tcp/ip_[*]"}
+    assert len(visible_files(tmp_path)) == 3 * len(COLUMNS) * 2
+    assert (tmp_path / "fcp_monthly_sea-side_c++.csv").is_file()
+
+
 def test_all_countries_at_once_equal_one_country_at_a_time(spark, odd_dir, tmp_path):
     together = monthly.publish_listed_countries(spark, odd_dir, output_dir=str(tmp_path)).collect()
     assert len(visible_files(tmp_path)) == 4 * len(COLUMNS) * 2

@@ -5,9 +5,10 @@ import re
 from pyspark.sql import SparkSession
 
 
-def safe_name(name: str) -> str:
-    """`name` as a table, folder or file name: all but a-z, 0-9 and `_` is spelled out in hex."""
-    return re.sub(r"[^a-z0-9_]|^_", lambda found: f"x{ord(found[0]):x}_", name)
+def safe_name(name: str, allowed: str = "") -> str:
+    """`name` fit for a table or file: all but a-z, 0-9, `_` and `allowed` is spelled out in hex."""
+    unfit = rf"[^a-z0-9_{re.escape(allowed)}]|^_"
+    return re.sub(unfit, lambda found: f"x{ord(found[0]):x}_", name) or "x_"
 
 
 class Files:
@@ -41,11 +42,8 @@ class Files:
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with `prefix`; none if there is no folder."""
-        system, resolved = self._resolve(folder)
-        if not system.exists(resolved):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(resolved))
-        return sorted(name for name in names if name.startswith(prefix))
+        system, pattern = self._resolve(f"{folder}/{prefix}*")
+        return sorted(status.getPath().getName() for status in system.globStatus(pattern) or [])
 
     def write(self, path: str, text: str = "") -> None:
         """Create or replace a small file, with any missing folders above it."""

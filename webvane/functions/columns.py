@@ -1,5 +1,6 @@
 """Small expressions that belong to no one table."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,7 @@ def kilobytes(size: Column | str) -> Column:
 
 def mapped(text: Column | str, mapping: Mapping[str, str]) -> Column:
     """What `mapping` has for `text`, or null."""
-    pairs = F.create_map(*(F.lit(part) for pair in mapping.items() for part in pair))
-    return pairs.cast("map<string, string>")[as_column(text)]
+    return F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>")[as_column(text)]
 
 
 def subtotal_label(name: str) -> Column:

@@ -1,7 +1,7 @@
 """Publishing the connection report of every listed country, in a run that can be resumed."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,11 @@ from webvane.reports import measures
 from webvane.sinks.publish import FORMATS, Publisher, Report
 from webvane.sources.tables import read_table
 
-_FILE_SCHEMA = "month string, name string, counts bigint"
-
 log = logging.getLogger(__name__)
 
 
 class _Progress:
-    """A run's attempts and finished files, as names of empty files, which can't be half written."""
+    """A run's attempts and finished countries, as empty files, which can't be half written."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._files = Files(spark)
@@ -32,12 +30,13 @@ class _Progress:
         self._files.write(f"{self._folder}/attempts/{attempt}")
         return attempt
 
-    def finish(self, name: str, attempt: int) -> None:
-        self._files.write(f"{self._folder}/finished/{name}.{attempt}")
+    def finish(self, country: str, attempt: int) -> None:
+        self._files.write(f"{self._folder}/finished/{safe_name(country)}.{attempt}")
 
-    def finished(self) -> dict[str, str]:
-        """The attempt that finished each name."""
-        return dict(mark.split(".") for mark in self._files.names(f"{self._folder}/finished"))
+    def finished(self, countries: Iterable[str]) -> dict[str, str]:
+        """Those of `countries` that are finished, each with the attempt that did it."""
+        marks = dict(mark.split(".") for mark in self._files.names(f"{self._folder}/finished"))
+        return {code: marks[safe_name(code)] for code in countries if safe_name(code) in marks}
 
 
 def publish_country_reports(
@@ -56,33 +55,31 @@ def publish_country_reports(
     path of each new file. Returns the published rows, with the `attempt` that finished them.
     """
     months = listed_field_months(spark, data_dir, country_file)
-    names = {country: f"efconn_monthly_{safe_name(country)}" for country in months}
+    names = {country: f"efconn_monthly_{country}" for country in months}
     publisher = Publisher(spark, output_dir)
     progress = _Progress(spark, publisher.output_dir)
 
-    finished = progress.finished()
-    pending = {country: months[country] for country in months if names[country] not in finished}
+    finished = progress.finished(months)
+    pending = {country: month for country, month in months.items() if country not in finished}
     if pending:
         attempt = progress.begin_attempt()
         rows = _connection_counts(spark, data_dir, pending)
         rows = rows.withColumn("file", mapped("country", names)).drop("country")
         report = Report(rows, [names[country] for country in pending], order=["name", "month"])
         rendered = publisher.render(report)
-        for name in report.names:
+        for country in pending:
             for file_format in FORMATS:
-                path = publisher.release(rendered, name, file_format)
+                path = publisher.release(rendered, names[country], file_format)
                 if on_published:
                     on_published(path)
-            progress.finish(name, attempt)
-            log.info("Attempt %d finished %s", attempt, name)
-
-    published = publisher.read_back(list(names.values()), _FILE_SCHEMA)
-    return published.select(
-        mapped("file", {name: country for country, name in names.items()}).alias("country"),
-        "month",
-        "name",
-        "counts",
-        mapped("file", progress.finished()).cast("int").alias("attempt"),
+            progress.finish(country, attempt)
+            log.info("Attempt %d finished %s in %s", attempt, country, publisher.output_dir)
+
+    country_of_file = mapped("file", {name: country for country, name in names.items()})
+    return (
+        publisher.read_back(list(names.values()), "month string, name string, counts bigint")
+        .select(country_of_file.alias("country"), "month", "name", "counts")
+        .withColumn("attempt", mapped("country", progress.finished(months)).cast("int"))
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY, REPORT_YEAR
-from webvane.files import safe_name
 from webvane.functions.columns import mapped
 from webvane.operators.grouping import stacked
 from webvane.operators.lookup import Lookup
@@ -50,7 +49,7 @@ def publish_monthly_reports(
     as (file, month, label, value).
     """
     tables = technology_tables(technology_list(spark, data_dir, technologies))
-    endings = {ORIGINS_TABLE: ""} | {table: f"_{safe_name(table)}" for table in tables}
+    endings = {ORIGINS_TABLE: ""} | {table: f"_{table}" for table in tables}
     warehouse = Warehouse(spark, warehouse_dir)
     stored = {table: warehouse.read(country, table, "origin string") for table in endings}
     sets = stacked(rows.withColumn("origin_set", F.lit(table)) for table, rows in stored.items())
@@ -114,7 +113,7 @@ def publish_listed_countries(
     A country's files end in `_<code>`. Returns the published rows as (file, month, label, value).
     """
     months = listed_field_months(spark, data_dir, country_file)
-    endings = {country: f"_{safe_name(country)}" for country in months}
+    endings = {country: f"_{country}" for country in months}
     sets = Lookup.of(origins_in_months(spark, data_dir, months).drop("month"))
     all_sets = text_rows(spark, "country", months)
     contents = _contents(spark, data_dir, sets, all_sets, list(months), year, as_of=None)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from webvane.files import Files
+from webvane.files import Files, safe_name
+from webvane.functions.columns import mapped
 from webvane.operators.grouping import stacked
 from webvane.runtime import in_parallel, new_folder, text_rows
 
@@ -44,7 +45,7 @@ class Report:
         return self.rows.drop("file").schema
 
     def lines(self) -> DataFrame:
-        """(file, format, place, line): the text of all files."""
+        """(file, format, place, line): the text of all files, under their names on disk."""
         record = F.struct(*self.schema.names)
         as_text = F.create_map(
             F.lit("csv"),
@@ -58,7 +59,8 @@ class Report:
         headers = text_rows(self.rows.sparkSession, "file", self.names).withColumns(
             {"format": F.lit("csv"), "line": F.lit(",".join(self.schema.names))}
         )
-        return body.unionByName(headers, allowMissingColumns=True)
+        on_disk = mapped("file", {name: _on_disk(name) for name in self.names})
+        return stacked([body, headers]).withColumn("file", on_disk)
 
 
 class Publisher:
@@ -92,8 +94,8 @@ class Publisher:
 
     def release(self, rendered: str, name: str, file_format: str) -> str:
         """Replace one published file by its rendered copy, and return its path."""
-        folder = f"{rendered}/file={name}/format={file_format}"
-        target = f"{self.output_dir}/{name}.{file_format}"
+        folder = f"{rendered}/file={_on_disk(name)}/format={file_format}"
+        target = f"{self.output_dir}/{_on_disk(name)}.{file_format}"
         parts = self._files.names(folder, prefix="part-")
         if parts:
             (part,) = parts
@@ -104,6 +106,12 @@ class Publisher:
 
     def read_back(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
         """The published rows of the named files, each with the name of its `file`."""
-        paths = [f"{self.output_dir}/{name}.json" for name in names]
-        name = F.regexp_replace("_metadata.file_name", r"\.json$", "")
-        return self._spark.read.json(paths, schema, mode="FAILFAST").select(name.alias("file"), "*")
+        files = {f"{_on_disk(name)}.json": name for name in names}
+        paths = [f"{self.output_dir}/{file}" for file in files]
+        rows = self._spark.read.json(paths, schema, mode="FAILFAST")
+        return rows.select(mapped("_metadata.file_name", files).alias("file"), "*")
+
+
+def _on_disk(name: str) -> str:
+    """Names hold technologies and country codes, which must not lead out of the folder."""
+    return safe_name(name, allowed="+-")
