@@ -87,7 +87,7 @@ def pwa_readiness_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         audit_json.with_sections(pages, "audits")
         .groupBy("origin", crawl_date().alias("month"))
         .agg(F.max(reached).alias("reached"))
-        .join(local.rows, "origin")
+        .join(local.hinted, "origin")
         .groupBy("country", "month")
         .agg(F.array(*(F.count_if(F.col("reached") >= step) for step in steps)).alias("funnel"))
         .select("country", "month", F.posexplode("funnel").alias("step", "origins"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from webvane.defaults import SEED
 from webvane.functions import audit_json
+from webvane.functions.columns import text_array
 from webvane.functions.snapshots import crawl_date, is_monthly_mobile
 from webvane.functions.urls import home_page_origin
 from webvane.operators.lookup import Lookup
@@ -61,7 +62,7 @@ def sampled_category_scores(
         .where(F.col("place") <= sample_size)
     )
     means = (100 * F.avg(audit_json.score("categories", key)) for key in audit_json.CATEGORIES)
-    by_category = F.map_from_arrays(F.lit(list(audit_json.CATEGORIES)), F.array(*means))
+    by_category = F.map_from_arrays(text_array(audit_json.CATEGORIES), F.array(*means))
     return (
         audit_json.with_sections(sample, "categories")
         .groupBy("table_suffix", "reports")

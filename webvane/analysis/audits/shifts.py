@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from webvane.functions import audit_json
-from webvane.functions.columns import mapped
+from webvane.functions.columns import mapped, text_array
 from webvane.functions.snapshots import crawl_date, is_monthly_mobile
 from webvane.functions.urls import home_page_origin
 from webvane.operators.grouping import stacked, window_by
@@ -49,7 +49,7 @@ def explain_score_shifts(
     site_months = _site_months(
         audits, local.prefilter(summaries, "origin"), local.prefilter(detections, "origin")
     )
-    steps = _site_steps(site_months, next_month, weight_change).join(local.rows, "origin")
+    steps = _site_steps(site_months, next_month, weight_change).join(local.hinted, "origin")
     audits_with_steps = Lookup.of(steps).join(audits, ["origin", "month"])
     return _bridge(checkpoint(_tally_scores(audits_with_steps, next_month)))
 
@@ -124,14 +124,14 @@ def _tally_scores(audits: DataFrame, next_month: Column) -> DataFrame:
     def role(direction: str, unmatched: str, month: Column, is_new: bool) -> Column:
         in_both = F.getbit(f"{direction}.scored", F.col("place")) == 1
         segment = F.when(in_both, F.col(f"{direction}.change")).otherwise(unmatched)
-        step = F.array_position(F.lit(list(SEGMENTS)), segment).cast("int")
+        step = F.array_position(text_array(SEGMENTS), segment).cast("int")
         return F.struct(month.alias("month"), step.alias("step"), F.lit(is_new).alias("is_new"))
 
     roles = F.array(
         role("backward", "joined", F.col("month"), is_new=True),
         role("forward", "left", next_month, is_new=False),
     )
-    category = F.get(F.lit(list(audit_json.CATEGORIES)), F.col("place")).alias("category")
+    category = F.get(text_array(audit_json.CATEGORIES), F.col("place")).alias("category")
     return (
         audits.select("*", F.posexplode("scores").alias("place", "score"))
         .select("country", category, (100 * F.col("score")).alias("score"), F.inline(roles))
@@ -174,7 +174,7 @@ def _bridge(tallies: DataFrame) -> DataFrame:
         .select(
             *_SERIES,
             "step",
-            F.element_at(F.lit(list(SEGMENTS)), step).alias("segment"),
+            F.element_at(text_array(SEGMENTS), step).alias("segment"),
             *figures,
             # If every site left, there is no median until the newcomers bring the whole shift.
             F.coalesce(F.col("moves")[step], F.lit(0.0)).alias("contribution"),

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from webvane.functions.columns import text_array
 from webvane.functions.snapshots import crawl_day, device, is_snapshot
 from webvane.functions.urls import home_page_origin, origin_of, site_of
 from webvane.operators.grouping import stacked
@@ -46,7 +47,7 @@ def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         "pages": F.count_distinct("page"),
         "null_pages": F.count_if(F.col("page").isNull()),
     }
-    every_source = F.explode(F.lit(list(CRAWL_PAGE_COLUMNS)))
+    every_source = F.explode(text_array(CRAWL_PAGE_COLUMNS))
     own_sizes = F.col("by_source")[F.col("source")]
     newest = F.max(F.when(F.col("row_count") > 0, F.col("table_suffix"))).over(
         Window.partitionBy("source", "device")
@@ -85,7 +86,7 @@ def url_key_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     urls = tests.groupBy("table_suffix", "url").agg(F.count("*").alias("row_count"))
     strictest = F.min(F.when(F.col("known"), F.array_position("keys", F.col("origin"))))
-    kind = F.coalesce(F.get(F.lit(list(_URL_KEYS)), strictest.cast("int") - 1), F.lit("none"))
+    kind = F.coalesce(F.get(text_array(_URL_KEYS), strictest.cast("int") - 1), F.lit("none"))
     return (
         Lookup.of(known.withColumn("known", F.lit(True)))
         .join(candidates(urls), "origin", "left", keys_from=candidates(tests))

@@ -39,7 +39,7 @@ def country_fcp_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     month_before = Window.partitionBy("country").orderBy(month_number("month")).rangeBetween(-1, -1)
     return (
         _fast_per_origin(local.prefilter(metrics, "origin"))
-        .join(local.rows, "origin")
+        .join(local.hinted, "origin")
         .groupBy("country", "month")
         .agg(F.count("*").alias("origins"), F.avg("fast_fcp").alias("fast"))
         .withColumn("position", F.rank().over(fastest_first))

@@ -71,12 +71,14 @@ def heaviest_local_pages(spark: SparkSession, data_dir: str, *, top: int = 10) -
     heaviest_first = Window.partitionBy("country", "table_suffix").orderBy(
         F.desc("bytes_total"), "origin"
     )
+    tests = weighed_tests(spark, data_dir).withColumn("origin", home_page_origin("url"))
+    local = Lookup.of(origins_by_country(spark, data_dir))
     # Spark applies the limit on the row number within each task, ahead of the shuffle.
     return (
-        weighed_tests(spark, data_dir)
-        .groupBy(home_page_origin("url").alias("origin"), "table_suffix")
+        local.prefilter(tests, "origin")
+        .groupBy("origin", "table_suffix")
         .agg(F.max("bytes_total").alias("bytes_total"))
-        .join(origins_by_country(spark, data_dir), "origin")
+        .join(local.hinted, "origin")
         .withColumn("position", F.row_number().over(heaviest_first))
         .where(F.col("position") <= top)
         .select("country", "table_suffix", "position", "origin", "bytes_total")

@@ -1,7 +1,7 @@
 """Small expressions that belong to no one table."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def kilobytes(size: Column | str) -> Column:
     return as_column(size) / 1024
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array, built in one call to the JVM however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def mapped(text: Column | str, mapping: Mapping[str, str]) -> Column:
     """What `mapping` has for `text`, or null."""
     return F.from_json(F.lit(json.dumps(dict(mapping))), "map<string, string>")[as_column(text)]

@@ -52,6 +52,11 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None)
         return self.size_bytes <= int(limit or DEFAULT_BROADCAST_BYTES)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The rows for a plain join, to a table that an aggregation has rid of its hot keys."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def named(self, *columns: str) -> "Lookup":
         """The same rows under other column names."""
         return replace(self, rows=self.rows.toDF(*columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY, REPORT_YEAR
-from webvane.functions.columns import mapped
+from webvane.functions.columns import mapped, text_array
 from webvane.operators.grouping import stacked
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_in_months, technology_list
@@ -58,7 +58,7 @@ def publish_monthly_reports(
     if not paint_by_technology:
         metrics = read_table(spark, data_dir, "metrics_summary", as_of)
         overall = measures.paint_shares(metrics, Lookup.of_stored(stored[ORIGINS_TABLE]))
-        contents[PAINT_FILE] = overall.withColumn("origin_set", F.explode(F.lit(list(endings))))
+        contents[PAINT_FILE] = overall.withColumn("origin_set", F.explode(text_array(endings)))
     return _publish(Publisher(spark, output_dir), contents, "origin_set", endings)
 
 

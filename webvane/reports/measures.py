@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from webvane.functions import audit_json
 from webvane.functions.audit_json import AUDIT_LABELS, CATEGORY_LABELS
-from webvane.functions.columns import kilobytes, mapped
+from webvane.functions.columns import kilobytes, mapped, text_array
 from webvane.functions.patterns import API_PATTERNS, matches
 from webvane.functions.snapshots import crawl_date, is_monthly_mobile
 from webvane.functions.urls import home_page_origin, site_of
@@ -95,7 +95,7 @@ def audit_passes(
         *segments, F.explode("passed").alias("key"), F.lit(1).alias("passes")
     )
     zeros = all_segments.select(
-        *segments, F.explode(F.lit(list(audits))).alias("key"), F.lit(0).alias("passes")
+        *segments, F.explode(text_array(audits)).alias("key"), F.lit(0).alias("passes")
     )
     return (
         passes.unionByName(zeros)

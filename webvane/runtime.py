@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
+from webvane.functions.columns import text_array
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -88,8 +89,7 @@ def distinct_values(rows: DataFrame, column: str) -> list:
 
 def text_rows(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """A parameter list as a DataFrame, without the Python workers that `createDataFrame` starts."""
-    texts = F.lit(list(values)).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(texts).alias(column))
+    return spark.range(1, numPartitions=1).select(F.explode(text_array(values)).alias(column))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from webvane.defaults import HOME_COUNTRY
 from webvane.functions import audit_json
+from webvane.functions.columns import text_array
 from webvane.functions.urls import site_of
 from webvane.operators.grouping import aggregate_by, stacked
 from webvane.operators.lookup import Lookup
@@ -99,7 +100,7 @@ def stream_audit_pass_counts(
         pages = batch.withColumn("origin", site_of("url"))
         audits = audit_json.STANDARD_AUDITS
         passes = F.array(*(F.count_if(F.array_contains("passed", key)) for key in audits))
-        by_audit = F.map_from_arrays(F.lit(list(audits)), "passes")
+        by_audit = F.map_from_arrays(text_array(audits), "passes")
         return (
             local.join(pages, "origin", narrow=audit_json.with_passed_audits)
             .groupBy("table_suffix")
