@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import product
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -111,6 +112,32 @@ def test_distinct_origins_from_stored_sketches(spark, tmp_path):
     assert origin_totals(spark.table("general.origin_sketches")).count() == len(rows)
 
 
+@pytest.mark.parametrize(
+    "job, summarised, total",
+    [
+        (approx_distinct_origins, "country_histograms.parquet/yyyymm=201911", ("all", "all", 4, 3)),
+        (
+            distribution.mergeable_weight_percentiles,
+            "summary_pages.parquet/table_suffix=2019_11_01_mobile",
+            ("xa", "2019Q4", 2, 1.0, 4.0, 4.0),
+        ),
+    ],
+)
+def test_a_refresh_reads_no_summarised_snapshot_again(spark, tmp_path, job, summarised, total):
+    def delivery(name: str, month: str, snapshot: str, size: int) -> str:
+        tests = [page_test(1, f"{HOME}/", size, table_suffix=snapshot)]
+        field = local_to({"xa": [HOME, f"https://{name}.example"]}, month)
+        return write_tables(tmp_path / name, partitioned=True, summary_pages=tests, **field)
+
+    tables = str(tmp_path / "tables")
+    job(spark, delivery("first", "201911", "2019_11_01_mobile", 1024), warehouse_dir=tables)
+    second = delivery("second", "201912", SNAPSHOT, 4096)
+    Path(second, summarised).mkdir()
+    Path(second, summarised, "archived.parquet").write_text("made up, not Parquet")
+    for _ in range(2):
+        assert total in job(spark, second, since="201912", warehouse_dir=tables).collect()
+
+
 def test_frequent_resources_among_a_long_tail(spark, tmp_path):
     draw = random.Random(6)
     resources = [f"https://cdn.example/{number}.js" for number in range(40_000)]

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.tables import SNAPSHOT, local_to, report, write_tables
 from webvane.errors import MissingTableError, NoSnapshotError, WebvaneError
 from webvane.files import safe_name
+from webvane.plans.history import backfill_local_spans, origins_as_of
 from webvane.plans.origin_sets import build_listed_origin_sets, build_origin_sets
 from webvane.sinks.warehouse import Warehouse
 
@@ -53,6 +54,13 @@ def test_the_sets_of_an_earlier_month(spark, data_dir):
         build_origin_sets(spark, data_dir, technologies=TECHNOLOGIES, as_of="2019-11")
 
 
+def test_stored_spans_give_back_the_sets_of_any_month(spark, odd_dir):
+    spans = backfill_local_spans(spark, odd_dir)
+    for month in ("201812", "201901", "201906"):
+        local = f"SELECT country, origin FROM local_history WHERE month = '{month}'"
+        assert_same_rows(origins_as_of(spans, month), sql_rows(odd_dir, local))
+
+
 def test_the_last_of_two_names_for_one_table_wins(spark, data_dir):
     build_origin_sets(spark, data_dir, technologies=["Vane.js", "vane js"])
     assert origins_in(spark, "xa.vane_js") == [B]

@@ -19,13 +19,16 @@ _HELP = {
     "country": "code of the country to report on",
     "country_file": "headerless CSV file of country codes, in place of the table country_list",
     "technologies": "names as detected, in place of the table tracked_technologies",
+    "year": "year of the page weight report",
+    "as_of": "month, YYYYMM, after which snapshots are ignored",
+    "since": "month, YYYYMM, from which on snapshots are read again",
+    "paint_by_technology": "give each technology's paint file its own figures",
     "common_namespace": "namespace of the tables that all countries share",
+    "appearances_table": "name of the table of listing counts",
     "warehouse_dir": "folder of the stored tables",
     "output_dir": "folder for the job's files and progress",
-    "model_dir": "folder of the stored model",
+    "model_dir": "folder of the stored model's versions",
     "files_per_batch": "most files to take in one batch",
-    "as_of": "month, YYYYMM, after which snapshots are ignored",
-    "year": "year of the page weight report",
 }
 
 

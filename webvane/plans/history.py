@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webvane.defaults import COMMON_NAMESPACE
 from webvane.functions.columns import mapped
-from webvane.functions.snapshots import month_name, month_number
+from webvane.functions.snapshots import checked_month, month_name, month_number
 from webvane.operators.grouping import window_by
 from webvane.origins import local_origin_history, origins_in_months
 from webvane.runtime import checkpoint, new_folder
@@ -60,8 +60,8 @@ def backfill_local_spans(
 ) -> DataFrame:
     """Store each unbroken run of months in which an origin was local to a country.
 
-    With this table a report can use the origin set of any past month. A span `is_current` if it
-    reaches its country's newest month.
+    From this table, `origins_as_of` gives a report the origin sets of any past month. A span
+    `is_current` if it reaches its country's newest month.
     """
     newest = latest_field_months(spark, data_dir)
     numbered = local_origin_history(spark, data_dir).withColumn("number", month_number("month"))
@@ -79,3 +79,9 @@ def backfill_local_spans(
         .withColumn("is_current", F.col("last_month") == mapped("country", newest))
     )
     return Warehouse(spark, warehouse_dir).replace(common_namespace, SPANS_TABLE, spans)
+
+
+def origins_as_of(spans: DataFrame, month: str) -> DataFrame:
+    """(country, origin): the origin sets of a past month, from the stored spans."""
+    covers = F.lit(checked_month(month)).between(F.col("first_month"), F.col("last_month"))
+    return spans.where(covers).select("country", "origin")

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
 from webvane.files import Files
-from webvane.functions.snapshots import month_of
+from webvane.functions.snapshots import checked_month, month_of
 from webvane.operators.grouping import stacked
 from webvane.runtime import in_parallel, new_folder
 from webvane.sources.schemas import SCHEMAS, SNAPSHOT_COLUMNS
-from webvane.sources.tables import checked_month, read_table, table_path
+from webvane.sources.tables import read_table, table_path
 
 
 def partition_sources(

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.functions.columns import kilobytes
+from webvane.functions.snapshots import checked_month
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.pages import local_home_page_tests
 from webvane.runtime import checkpoint_with, new_folder
 from webvane.sinks.merge import ReportTable, accumulate
 from webvane.sinks.warehouse import store_once
-from webvane.sources.tables import checked_month, read_table
+from webvane.sources.tables import read_table
 
 _SCHEMA = (
     "country string, table_suffix string, pages bigint, total_kb double, "

@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from webvane.errors import MissingTableError
 from webvane.files import Files, safe_name
-from webvane.runtime import in_parallel, new_folder
+from webvane.functions.snapshots import checked_month
+from webvane.runtime import checkpoint, in_parallel, new_folder
 
 # Written after a table's data, because not every cluster lets Spark write its own success file.
 _COMPLETE = "_COMPLETE"
@@ -44,7 +46,20 @@ class Warehouse:
         """`replace` several tables, given by namespace and name, at the same time."""
         return in_parallel(lambda name: self.replace(*name, tables[name]), tables)
 
-    def read(self, namespace: str, table: str, schema: str) -> DataFrame:
+    def refresh(
+        self, namespace: str, table: str, rows: DataFrame, month: Column, since: str | None
+    ) -> DataFrame:
+        """`replace` a small table of summaries, but keep its rows of each `month` before `since`.
+
+        The filter reaches the scan behind `rows`, so the snapshots of those months aren't read.
+        """
+        if since is not None:
+            is_recent = month >= checked_month(since)
+            older = self.read(namespace, table, rows.schema).where(~is_recent)
+            rows = checkpoint(older.unionByName(rows.where(is_recent)))
+        return self.replace(namespace, table, rows)
+
+    def read(self, namespace: str, table: str, schema: StructType | str) -> DataFrame:
         path = self._path(namespace, table)
         if self._files.exists(f"{path}/{_COMPLETE}"):
             return self._spark.read.schema(schema).parquet(path)

@@ -4,14 +4,11 @@ Table `name` lies at `<data_dir>/<name>.parquet`: one file, a folder of files, o
 partitioned by snapshot. In the last layout the jobs' snapshot filters skip whole folders.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webvane.errors import WebvaneError
 from webvane.files import Files
-from webvane.functions.snapshots import month_of
+from webvane.functions.snapshots import checked_month, month_of
 from webvane.sources.schemas import SCHEMAS, SNAPSHOT_COLUMNS
 
 
@@ -23,13 +20,6 @@ def read_table(
     return rows.where(month_of(SNAPSHOT_COLUMNS[name]) <= checked_month(as_of)) if as_of else rows
 
 
-def checked_month(month: str) -> str:
-    """Months compare as text, so one in another form would select the wrong snapshots unnoticed."""
-    if not isinstance(month, str) or not re.fullmatch(r"[0-9]{4}(0[1-9]|1[0-2])", month):
-        raise WebvaneError(f"A month must be text of the form YYYYMM, not {month!r}.")
-    return month
-
-
 def partition_values(spark: SparkSession, data_dir: str, name: str, column: str) -> list[str]:
     """The sorted values of a table's top-level partition folders, if they are by `column`."""
     prefix = f"{column}="

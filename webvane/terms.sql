@@ -61,6 +61,7 @@ report_audits AS (
     )
     WHERE score IS NOT NULL
 ),
+-- The keys of the audits that the published reports cover, with their labels.
 standard_audits AS (
     SELECT key, CASE key WHEN 'works-offline' THEN 'work_offline'
                          WHEN 'redirects-http' THEN 'redirect_http'
@@ -78,6 +79,7 @@ standard_audits AS (
         'uses-responsive-images', 'uses-webp-images', 'offscreen-images', 'image-aspect-ratio'
     ]) AS audits(key)
 ),
+-- The features of the adoption report, by label.
 api_patterns(apis, pattern) AS (VALUES
     ('script_async', '^<script.*async'),
     ('script_defer', '^<script.*defer'),
@@ -91,6 +93,7 @@ api_patterns(apis, pattern) AS (VALUES
     ('image_picture', '<picture>'),
     ('image_srcset', 'srcset=')
 ),
+-- The published page weight percentiles, with the quantile that each stands for.
 weight_levels(percentile, q) AS (VALUES
     ('Pct25th', 0.24::DOUBLE), ('Median', 0.49), ('Pct75th', 0.74), ('Pct85th', 0.84),
     ('Pct95th', 0.94)
