@@ -8,6 +8,7 @@ import pytest
 from tests.compare import plan_of
 from tests.tables import SNAPSHOT, write_tables
 from webvane.jobs import JOBS, JOBS_BY_AREA
+from webvane.origins import local_origin_history
 from webvane.sources.latest import latest_crawl_date
 
 # Per job: the large table, the text of its partition filter, and a column that it must not read.
@@ -38,7 +39,7 @@ def test_one_scan_of_the_needed_snapshots_and_columns(spark, odd_dir, name):
 @pytest.mark.parametrize("job", JOBS_BY_AREA["Standard reports"], ids=lambda job: job.__name__)
 def test_reports_on_a_small_origin_set_shuffle_only_aggregates(spark, odd_dir, job):
     plan = plan_of(job(spark, odd_dir))
-    assert re.findall(r"\w+Join|CartesianProduct|\w*Python\w*", plan) == ["BroadcastHashJoin"]
+    assert set(re.findall(r"\w+Join|CartesianProduct|\w*Python\w*", plan)) == {"BroadcastHashJoin"}
     below_shuffles = re.findall(r" Exchange .*\n\W*(\w+)", plan)
     assert below_shuffles and all(step.endswith("Aggregate") for step in below_shuffles)
 
@@ -59,6 +60,17 @@ def test_a_report_is_parsed_once(spark, odd_dir, name):
     assert plan_of(JOBS[name](spark, odd_dir)).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("name", ["category_scores_by_technology", "audit_passes_by_technology"])
+def test_reports_are_parsed_after_the_filter_and_before_segments_repeat_them(spark, odd_dir, name):
+    top_down = re.findall(r"Inner|LeftSemi|from_json", plan_of(JOBS[name](spark, odd_dir)))
+    assert top_down == ["Inner", "from_json", "LeftSemi"]
+
+
+def test_visits_are_reduced_to_origins_before_they_are_joined(spark, odd_dir):
+    plan = plan_of(local_origin_history(spark, odd_dir))
+    assert plan.index("Join") < plan.index("Aggregate")
+
+
 def test_the_heaviest_pages_are_picked_within_each_task_first(spark, odd_dir):
     plan = plan_of(JOBS["heaviest_local_pages"](spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -75,25 +75,27 @@ class Lookup:
         facts: DataFrame,
         on: str | Sequence[str],
         how: str = "inner",
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
         keys_from: DataFrame | None = None,
     ) -> DataFrame:
         """`narrow(facts).join(self.rows, on, how)`, for an inner or left join.
 
-        `narrow` turns the bulky text of each row into the few values needed, and keeps columns it
-        doesn't know. It runs after a broadcast join, so on matching rows only, and ahead of a
-        shuffle, so that the text never crosses the network.
+        `narrow` turns the bulky text of each row into the few values needed. It runs behind the
+        `prefilter` and ahead of the join, so it is spared most rows without a partner, sees a row
+        once however many partners it has, and the text never crosses the network.
 
         Finding the hot keys takes a pass over the key columns. Where `facts` is an aggregate, give
         the scan behind it as `keys_from`, so that this pass does not repeat the shuffle.
         """
         keys = [on] if isinstance(on, str) else list(on)
-        if self.fits_broadcast:
-            return narrow(facts.join(F.broadcast(self.rows), keys, how))
-        if how == "inner":
+        shuffles = not self.fits_broadcast
+        if how == "inner" and (narrow or shuffles):
             facts = self.prefilter(facts, keys)
+        narrowed = narrow(facts) if narrow else facts
+        if not shuffles:
+            return narrowed.join(F.broadcast(self.rows), keys, how)
         hot_hashes = _hot_key_hashes(facts if keys_from is None else keys_from, keys)
-        return _salted_join(narrow(facts), self.rows, keys, how, hot_hashes)
+        return _salted_join(narrowed, self.rows, keys, how, hot_hashes)
 
 
 def _measures(rows: DataFrame) -> tuple[Column, Column]:

@@ -29,7 +29,8 @@ def find_local_origins(histograms: DataFrame, appearances: DataFrame) -> DataFra
     """(country, month, origin) for every month that both inputs cover."""
     visited = histograms.select("country", "yyyymm", "origin").distinct()
     listed_once = appearances.where(F.col("appearances") == 1)
-    return visited.join(listed_once, ["yyyymm", "origin"], "left_semi").select(
+    # Catalyst may move a semi join below the `distinct`, where it would get all of a hot origin.
+    return visited.join(listed_once, ["yyyymm", "origin"]).select(
         "country", F.col("yyyymm").alias("month"), "origin"
     )
 
