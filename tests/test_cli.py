@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,11 @@ def test_help_lists_the_jobs_and_their_options(capsys):
     assert "--technologies" in options and "--no-paint-by-technology" in options
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name}`: " not in readme] == []
+
+
 def test_options_take_precedence_over_the_config_file(spark, odd_dir, tmp_path):
     config = tmp_path / "config.json"
     config.write_text(json.dumps({"country": "xb", "technologies": ["Beta"], "top": 3}))

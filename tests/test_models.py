@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, sql_rows
 from tests.tables import page_test, report, write_tables
 from webvane.errors import WebvaneError
-from webvane.models.page_model import last_tests, predict
+from webvane.models.page_model import PAGE, last_tests, predict
 from webvane.models.profiles import KINDS, page_weight_profiles
 from webvane.models.speed import performance_score_model, slow_origin_classifier
 from webvane.sources.tables import read_table
@@ -101,6 +101,26 @@ def test_later_labels_do_not_reach_the_model(spark, tmp_path, pages, job):
     assert {path.name for path in tmp_path.glob("version=*")} == {"version=1", "version=2"}
 
 
+def test_both_models_beat_script_weight_on_the_sample_tables(spark, sample_dir):
+    examples = """
+        SELECT url, table_suffix, ln(arg_max(bytes_js, page_id)), max(performance)
+        FROM summary_pages LEFT JOIN performance_scores USING (url, table_suffix)
+        WHERE url IS NOT NULL AND bytes_js > 0 AND table_suffix LIKE '%mobile' GROUP BY ALL
+    """
+    tests = pd.DataFrame(sql_rows(sample_dir, examples), columns=[*PAGE, "script", "score"])
+    earlier = tests[tests.table_suffix < LATER].dropna()
+    line = np.poly1d(np.polyfit(earlier.script, earlier.score, 1))
+    scored = performance_score_model(spark, sample_dir).toPandas().dropna().merge(tests)
+    error = np.linalg.norm(scored.predicted - scored.score)
+    assert error <= 0.92 * np.linalg.norm(line(scored.script) - scored.score)
+
+    judged = slow_origin_classifier(spark, sample_dir).toPandas()
+    snapshot = judged.month.str[:4] + "_" + judged.month.str[4:] + "_01_mobile"
+    judged = judged.assign(url=judged.origin + "/", table_suffix=snapshot).merge(tests)
+    by_script = area_under_curve(judged.is_slow, judged.script)
+    assert area_under_curve(judged.is_slow, judged.probability) >= by_script + 0.01
+
+
 def test_every_odd_page_gets_a_score(spark, odd_dir):
     found = performance_score_model(spark, odd_dir).collect()
     examples = """

@@ -135,7 +135,8 @@ def _salted_join(
     """Spread the facts of hot keys over lanes, and repeat only those keys' rows in every lane.
 
     The lane comes from the input split. Unlike a hash of the row it separates exact copies, and
-    unlike a random number it is the same when a lost task is run again.
+    unlike a random number it is the same when a lost task is run again. So a lane holds one split's
+    rows of a hot key, or their share of all lanes where there are more splits than lanes.
     """
     is_hot = F.col(KEY_HASH).isin(hot_hashes)
     lane = F.when(is_hot, F.spark_partition_id() % HOT_KEY_LANES).otherwise(0)

@@ -179,9 +179,7 @@ def _appearances(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
 def _local(
     spark: SparkSession, data_dir: str, country: str, month: str, appearances: DataFrame
 ) -> DataFrame:
-    visits = read_table(spark, data_dir, "country_histograms").where(
-        (F.col("country") == country) & (F.col("yyyymm") == month)
-    )
+    visits, _ = origins.field_rows_in_months(spark, data_dir, {country: month})
     in_month = appearances.withColumn("yyyymm", F.lit(month))
     return origins.find_local_origins(visits, in_month).select("origin")
 

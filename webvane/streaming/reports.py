@@ -1,7 +1,7 @@
 """The listing counts and two standard reports, kept current while their data arrives.
 
-The reports are sums, so each batch goes through the same code as the batch report and is added to
-the stored figures. Their origin sets are fixed on the first call, so that all batches count alike.
+All three are sums, so each batch is counted by itself and added to the stored figures. The reports'
+origin sets are fixed on the first call, so that all batches count alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
