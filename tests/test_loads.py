@@ -1,5 +1,6 @@
 """Loading deliveries. The broken reports and lines are made up for these tests."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ HEADER = ",".join(["page_id", "url", "started_at", "loaded_at", "req_total", *SI
 
 
 def line(page_id, url: str, total=2048, other=1) -> str:
-    return f"{page_id},{url},,2019-12-02T12:00:00,5,{total}" + ",1" * 8 + f",{other}"
+    return f"{page_id},{url},,2019-12-02 12:00:00.000001,5,{total}" + ",1" * 8 + f",{other}"
 
 
 def deliver(folder: Path, snapshot: str, *lines: str, header: str = HEADER) -> str:
@@ -43,6 +44,8 @@ def test_every_line_is_accounted_for_and_values_survive(spark, tmp_path):
         stored(spark, tmp_path, "loaded", "page_id", "url"),
         [(1, " padded "), (2, 'a, "b"\r\nc'), (3, ""), (4, "NULL"), (5, "back\\slash")],
     )
+    times = stored(spark, tmp_path, "loaded", "started_at", "loaded_at").distinct()
+    assert_same_rows(times, [(None, datetime(2019, 12, 2, 12, microsecond=1))])
     assert_same_rows(
         stored(spark, tmp_path, "quarantine", "reason"),
         [("no_url",), ("no_total",), ("negative_size",), ("no_page_id",), ("unreadable",)],

@@ -91,6 +91,7 @@ def test_a_hand_kept_country_list(spark, data_dir, tmp_path, caplog):
 
 def test_a_folder_is_enough_to_find_tables_again_unless_their_write_broke_off(spark, tmp_path):
     Warehouse(spark, str(tmp_path)).replace("kept", "numbers", spark.range(3))
+    assert Warehouse(spark).read("kept", "numbers", "id bigint").count() == 3
     spark.sql("DROP TABLE kept.numbers")
     later = Warehouse(spark, str(tmp_path))
     assert later.read("kept", "numbers", "id bigint").count() == 3

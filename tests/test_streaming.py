@@ -1,5 +1,7 @@
 """Streams come to the batch result however their files arrive and wherever they are stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -60,6 +62,19 @@ def test_a_second_listing_withdraws_local_status(spark, tmp_path):
     assert_same_rows(counts, [*revised, ("201911", "a", 1, "xa")])
 
 
+def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", country_summary=[("a", MONTH, "xa")])
+    stream_origin_appearances(spark, data_dir, output_dir=str(tmp_path))
+    table = tmp_path / "data" / "country_summary.parquet"
+    earlier = set(table.iterdir())
+    add_file(data_dir, "country_summary", [("a", MONTH, "xb")])
+    (late,) = set(table.iterdir()) - earlier
+    a_year_ago = late.stat().st_mtime - 365 * 24 * 3600
+    os.utime(late, (a_year_ago, a_year_ago))
+    counts = stream_origin_appearances(spark, data_dir, output_dir=str(tmp_path))
+    assert_same_rows(counts, [(MONTH, "a", 2, None)])
+
+
 def test_origin_sets_stay_as_they_were_on_the_first_call(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **local_to({"xa": ["a"]}))
     stream_connection_counts(spark, data_dir, output_dir=str(tmp_path))

@@ -81,9 +81,11 @@ class Publisher:
     def render(self, *reports: Report) -> str:
         """Write the reports' files out of sight, and return the folder to `release` them from."""
         folder = new_folder(self._spark, "rendered")
+        files = len(FORMATS) * sum(len(report.names) for report in reports)
+        tasks = max(1, min(files, self._spark.sparkContext.defaultParallelism))
         (
             stacked(report.lines() for report in reports)
-            .repartition(self._spark.sparkContext.defaultParallelism, "file", "format")
+            .repartition(tasks, "file", "format")
             .sortWithinPartitions("file", "format", F.asc_nulls_first("place"))
             .drop("place")
             .write.partitionBy("file", "format")

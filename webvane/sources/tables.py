@@ -31,7 +31,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table as a stream of its files, in their order of arrival."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark passes over files that were written a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
