@@ -9,7 +9,7 @@ from webvane.functions.urls import origin_of, site_of
 from webvane.operators.graphs import connected_components, follow_pointers, page_rank
 from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
-from webvane.runtime import checkpoint
+from webvane.runtime import checkpoint, use_all_cores
 from webvane.sources.tables import read_table
 
 ACCOUNT_PATTERN = r'data-account="(pub-[0-9]+)"'
@@ -22,8 +22,9 @@ def resolve_site_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     This lets trends survive moves and https upgrades. An origin whose redirects run into a loop
     has neither a `final_origin` nor `hops`.
     """
+    reports = use_all_cores(read_table(spark, data_dir, "audit_reports"))
     redirects = with_costly_columns(
-        audit_json.with_sections(read_table(spark, data_dir, "audit_reports"), "finalUrl"),
+        audit_json.with_sections(reports, "finalUrl"),
         node=origin_of("url"),
         target=origin_of(F.try_variant_get("finalUrl", "$", "string")),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.functions import audit_json
-from webvane.runtime import checkpoint, distinct_values, in_parallel, new_folder
+from webvane.runtime import checkpoint, distinct_values, in_parallel, new_folder, use_all_cores
 from webvane.sinks.snapshots import replace_snapshots
 from webvane.sources.csv_files import read_page_summaries
 from webvane.sources.schemas import SIZE_COLUMNS
@@ -41,7 +41,7 @@ def load_audit_reports(
         .when(~F.col("well_formed"), "malformed")
     )
     checked = checkpoint(
-        audit_json.with_sections(reports, "categories").select(
+        audit_json.with_sections(use_all_cores(reports), "categories").select(
             "url",
             "table_suffix",
             reason.alias("reason"),
