@@ -1,8 +1,13 @@
-WITH observations AS (
-    SELECT url, table_suffix, list(DISTINCT app) AS apps, max(bytes_js) AS js
-    FROM page_technologies JOIN summary_pages USING (url, table_suffix)
-    WHERE app IS NOT NULL AND bytes_js > 0 AND ends_with(table_suffix, '01_mobile')
-    GROUP BY ALL
+WITH detected AS (
+    SELECT url, table_suffix, list(DISTINCT app) AS apps
+    FROM page_technologies WHERE app IS NOT NULL GROUP BY ALL
+),
+weighed AS (
+    SELECT url, table_suffix, max(bytes_js) AS js FROM summary_pages WHERE bytes_js > 0 GROUP BY ALL
+),
+observations AS (
+    SELECT * FROM detected JOIN weighed USING (url, table_suffix)
+    WHERE ends_with(table_suffix, '01_mobile')
 ),
 steps AS (
     SELECT *, lag(apps) OVER history AS old_apps, lag(js) OVER history AS old_js
