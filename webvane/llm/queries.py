@@ -4,9 +4,20 @@ Texts, spans and token ids are reported as SHA-256 digests, which is enough to a
 compare two. Call the operators themselves for the full output.
 """
 
+import hashlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from webvane.llm import arrays, bpe
+from webvane.llm.decontamination import find_contamination
+from webvane.llm.language import fit_language_model, identify_language
+from webvane.llm.license_scan import scan_licenses
+from webvane.llm.license_templates import PLAIN_MENTIONS
+from webvane.llm.quality import fit_line_labeller, judge_quality
+from webvane.llm.secret_scan import PATTERNS, scan_secrets
 from webvane.llm.simhash import near_duplicate_groups
 from webvane.llm.substring_dedup import remove_repeated_passages
 from webvane.llm.suffix_dedup import remove_repeated_bytes
@@ -39,5 +50,96 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and whether it is kept, by a line labeller learned from `labels`."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labeller = fit_line_labeller(docs, read_corpus_table(spark, data_dir, "labels"))
+    return judge_quality(docs, labeller).drop("text", "content")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the patterns' own."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = ("kind", "start", "end")
+        each = F.transform(spans, lambda span: F.concat_ws(":", *(span[part] for part in parts)))
+        return F.array_join(each, ",")
+
+    kinds = [pattern.kind for pattern in PATTERNS]
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and best score, and the places of the PLAIN_MENTIONS among them."""
+
+    def listed(notices: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
+
+    plain = F.filter("licenses", lambda notice: notice["template"] < len(PLAIN_MENTIONS))
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        _count(plain).alias("n_base"),
+        F.array_min(plain["word"]).cast("long").alias("first_word"),
+        F.array_max(plain["word"]).cast("long").alias("last_word"),
+        listed(plain).alias("base_labels"),
+        listed(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, *, rank_file: str | None = None
+) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the bytes that they decode to."""
+    vocabulary = bpe.read_vocabulary(rank_file)
+    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    digest = arrays.per_slice(_id_digests, "sha256 string", F.col("token_ids"))["sha256"]
+    return encoded.select(
+        "doc_id",
+        _count(F.col("token_ids")).alias("n_tokens"),
+        digest.alias("ids_sha256"),
+        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of how many benchmark items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count(F.col("item_ids")).alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter marked `held_out`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    return identify_language(docs, fit_language_model(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
+def _id_digests(id_lists: pa.Array) -> dict:
+    """Of the ids as little-endian unsigned 32-bit integers, the form of a token file."""
+    ids = id_lists.flatten().to_numpy().astype("<u4")
+    extents = pairwise(arrays.bounds_of(arrays.lengths(id_lists)))
+    return {"sha256": [hashlib.sha256(ids[start:end]).hexdigest() for start, end in extents]}
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")
