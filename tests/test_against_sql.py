@@ -5,11 +5,11 @@ import pytest
 from tests.compare import assert_matches_sql
 from webvane.errors import NoSnapshotError
 from webvane.jobs import JOBS
-from webvane.operators import lookup
+from webvane.operators import salting
 from webvane.plain_sql import has_sql, sql_for
 
 STATED = [name for name, job in JOBS.items() if has_sql(job)]
-HOT_ON_FEW_ROWS = {"PROBE_SHARE": 1.0, "HOT_KEY_ROWS": 2, "MAX_HOT_KEYS": 3, "HOT_KEY_LANES": 4}
+HOT_ON_FEW_ROWS = {"PROBE_SHARE": 1.0, "HOT_KEY_ROWS": 2, "MAX_HOT_KEYS": 3, "MAX_LANES": 4}
 NEED_A_SNAPSHOT = [
     "build_origin_sets",
     "latest_snapshots",
@@ -32,7 +32,7 @@ def test_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_odd_rows_through_salted_joins(spark, odd_dir, without_broadcasts, monkeypatch, name):
     for setting, value in HOT_ON_FEW_ROWS.items():
-        monkeypatch.setattr(lookup, setting, value)
+        monkeypatch.setattr(salting, setting, value)
     check(spark, name, odd_dir)
 
 

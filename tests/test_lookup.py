@@ -13,10 +13,10 @@ PARTNERS = [("hot", "a"), ("hot", "b"), ("4", "c"), ("absent", "d"), (None, "e")
 
 @pytest.fixture
 def facts(spark):
-    """A third of the rows are copies with the key `hot`, and a tenth have no key."""
+    """A third of the rows are copies with the key `hot`, and a tenth have no key. All in one split."""
     is_hot = F.col("id") % 3 == 0
     key = F.when(is_hot, "hot").when(F.col("id") % 10 != 1, F.col("id").cast("string"))
-    return spark.range(6000, numPartitions=24).select(key.alias("key"), F.lit("bulk").alias("text"))
+    return spark.range(6000, numPartitions=1).select(key.alias("key"), F.lit("bulk").alias("text"))
 
 
 @pytest.fixture
@@ -43,7 +43,10 @@ def test_long_values_count_towards_the_size(spark):
     assert Lookup.of(rows).size_bytes == Lookup.of_stored(rows).size_bytes > 100_000
 
 
-def test_no_task_gets_all_rows_of_a_hot_key(spark, facts, partners, without_broadcasts):
+@pytest.mark.parametrize("hot_side", ["facts", "lookup"])
+def test_no_task_gets_all_rows_of_a_hot_key(spark, facts, partners, without_broadcasts, hot_side):
+    if hot_side == "lookup":
+        facts, partners = partners.rows, Lookup.of(facts)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         hot = partners.join(facts, "key").select("tag", F.spark_partition_id().alias("task"))
         per_task = [rows for _, rows in hot.where("tag = 'a'").groupBy("task").count().collect()]
@@ -51,6 +54,12 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, facts, partners, without_broa
     assert max(per_task) < 2000 / 3
 
 
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, without_broadcasts):
+    ones, others = (spark.range(2000).select(F.lit(1).alias("key"), F.col("id").alias(n)) for n in "ab")
+    pairs = Lookup.of(ones).join(others, "key")
+    assert tuple(pairs.agg(F.count("*"), F.count_distinct("a", "b")).first()) == (2000**2,) * 2
+
+
 def test_bulky_text_is_narrowed_ahead_of_the_shuffle(facts, partners, without_broadcasts):
     bulky = facts.withColumn("text", F.repeat("key", 100)).checkpoint()
     joined = partners.join(bulky, "key", narrow=lambda rows: rows.withColumn("n", F.length("text")))
@@ -59,14 +68,6 @@ def test_bulky_text_is_narrowed_ahead_of_the_shuffle(facts, partners, without_br
     assert shuffles and not any("text#" in step for step in shuffles)
 
 
-def test_the_bit_filter_keeps_every_match_and_drops_nearly_all_else(
-    facts, partners, without_broadcasts
-):
-    kept = partners.prefilter(facts.dropna(), "key")
-    assert kept.where(F.col("key").isin("hot", "4")).count() == 2001
-    assert kept.count() < 2010
-
-
 def test_empty_sides(facts, partners, without_broadcasts):
     nobody = Lookup.of(partners.rows.limit(0))
     assert (nobody.row_count, nobody.size_bytes) == (0, 0)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 from statistics import median_low
 
 import pytest
@@ -71,6 +71,23 @@ def test_common_pairs_whether_or_not_baskets_are_cut(spark, monkeypatch, block_s
     assert_same_rows(pairs.common_pairs(members, ["scope"], 2), expected)
 
 
+@pytest.mark.parametrize("block_size", [3, pairs.BLOCK_SIZE])
+def test_crossed_pairs_whether_or_not_baskets_are_cut(spark, monkeypatch, block_size):
+    monkeypatch.setattr(pairs, "BLOCK_SIZE", block_size)
+    draw = random.Random(3)
+    baskets = [[draw.sample(range(25), draw.choice([0, 1, 2, 20])) for _ in "ab"] for _ in range(30)]
+    rows = [
+        ("s", number, item, bool(side))
+        for number, sides in enumerate(baskets * 2)
+        for side, items in enumerate(sides)
+        for item in items
+    ]
+    together = Counter(pair for sides in baskets * 2 for pair in product(*sides))
+    members = frame(spark, rows, "scope string, basket int, item int, is_second boolean")
+    expected = [("s", *pair, count) for pair, count in together.items()]
+    assert_same_rows(pairs.crossed_pairs(members, ["scope"]), expected)
+
+
 def test_changes_skip_the_snapshots_in_which_a_page_was_not_observed(spark):
     draw = random.Random(3)
     observed = {page: sorted(draw.sample("12345678", draw.randint(0, 6))) for page in "pqrstuv"}

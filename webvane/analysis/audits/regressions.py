@@ -10,7 +10,7 @@ from webvane.functions.columns import with_costly_columns
 from webvane.functions.snapshots import device
 from webvane.operators.grouping import aggregate_by, window_by
 from webvane.operators.lookup import Lookup
-from webvane.runtime import checkpoint, use_all_cores
+from webvane.runtime import checkpoint
 from webvane.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def score_regressions(spark: SparkSession, data_dir: str, *, min_drop: float = 0
     audit = F.struct(F.col("table_suffix").alias("audited_in"), "score", "outcome")
     in_order = window_by("url", device()).orderBy("table_suffix")
     drops = checkpoint(
-        _best_audits(_outcomes(use_all_cores(reports)))
+        _best_audits(_outcomes(reports))
         .select("url", audit.alias("after"), F.lag(audit).over(in_order).alias("before"))
         .where(F.col("before.score") - F.col("after.score") >= Decimal(str(min_drop)))
     )

@@ -11,7 +11,7 @@ from webvane.operators.grouping import stacked, window_by
 from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import exact_medians
 from webvane.origins import origins_by_country
-from webvane.runtime import checkpoint, distinct_values, use_all_cores
+from webvane.runtime import checkpoint, distinct_values
 from webvane.sources.tables import read_table
 
 # A site belongs to the first of these segments that applies to it.
@@ -45,7 +45,7 @@ def explain_score_shifts(
     months = distinct_values(reports, "month")
     next_month = mapped("month", dict(zip(months, months[1:])))
 
-    audits = checkpoint(_audits(local.prefilter(use_all_cores(reports), "origin")))
+    audits = checkpoint(_audits(local.prefilter(reports, "origin")))
     site_months = _site_months(
         audits, local.prefilter(summaries, "origin"), local.prefilter(detections, "origin")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from webvane.functions.columns import kilobytes
 from webvane.functions.snapshots import is_monthly_mobile
 from webvane.operators.changes import presence_changes
-from webvane.operators.lookup import Lookup
+from webvane.operators.pairs import crossed_pairs
 from webvane.pages import site_detections
 from webvane.runtime import checkpoint
 from webvane.sources.tables import read_table
@@ -20,20 +20,12 @@ def technology_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     detections = site_detections(spark, data_dir).where(
         is_monthly_mobile() & F.col("category").isNotNull()
     )
-    changes = checkpoint(
-        presence_changes(
-            detections, detections.select("site", "table_suffix"), "site", ["category", "app"]
-        ).select("site", "after.table_suffix", "category", "app", "added")
-    )
-    occasion = ["site", "table_suffix", "category"]
-    vanished = changes.where(~F.col("added")).select(*occasion, F.col("app").alias("from_app"))
-    appeared = changes.where(F.col("added")).select(*occasion, F.col("app").alias("to_app"))
-    return (
-        Lookup.of_stored(appeared)
-        .join(vanished, occasion)
-        .groupBy("table_suffix", "category", "from_app", "to_app")
-        .agg(F.count("*").alias("sites"))
-    )
+    changes = presence_changes(
+        detections, detections.select("site", "table_suffix"), "site", ["category", "app"]
+    ).select("after.table_suffix", "category", "site", "app", "added")
+    scope = ["table_suffix", "category"]
+    pairs = crossed_pairs(checkpoint(changes.toDF(*scope, "basket", "item", "is_second")), scope)
+    return pairs.toDF(*scope, "from_app", "to_app", "sites")
 
 
 def technology_adoption_effect(spark: SparkSession, data_dir: str) -> DataFrame:

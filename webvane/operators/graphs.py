@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
-from webvane.runtime import checkpoint, checkpoint_with, stage
+from webvane.runtime import alternating_stage, checkpoint, checkpoint_with
 
 LINKS_PER_CHUNK = 1000
 
@@ -28,6 +28,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
     # The unfinished path nearest to its end always ends next. When none does, the rest are loops.
     unfinished, earlier = paths.row_count, None
+    stage = alternating_stage(pointers.sparkSession)
     while unfinished not in (0, earlier):
         onward = paths.named("target", "next_target", "next_hops", "next_ended")
         jumped = onward.join(paths.rows, "target", "left").select(
@@ -57,6 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     per iteration whatever its diameter, and the names are then handed back down.
     """
     levels = []
+    stage = alternating_stage(edges.sparkSession)
     while True:
         edges = stage(edges)
         leaders = _leaders(edges, seed=len(levels))

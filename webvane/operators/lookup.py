@@ -1,11 +1,10 @@
-"""Joining a large table, in which some keys may be hot, to a table with few rows per key.
+"""Joining a large table, in which some keys may be hot, to a smaller one.
 
 Origin sets are the typical case. They are small next to a crawl, but grow with it, so the way to
 join is chosen from their measured size:
 
 * up to `spark.webvane.broadcastBytes` they are broadcast, and the large table is not shuffled;
-* beyond that the join shuffles, with the hot keys salted. A bit filter of fixed size first discards
-  most rows without a partner, as long as there are few enough keys for it to tell them apart.
+* beyond that the join shuffles, with the hot keys of either side salted.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,20 +13,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webvane.defaults import SEED
-from webvane.operators.grouping import KEY_HASH, with_key_hash
+from webvane.operators.salting import salted_join
 from webvane.runtime import Keep, checkpoint, checkpoint_with
 
 BROADCAST_BYTES_SETTING = "spark.webvane.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
-FILTER_WORDS = 2**21
-
-# A key is worth spreading once it has more rows than there are lanes to repeat its partners in.
-HOT_KEY_LANES = 1024
-HOT_KEY_ROWS = HOT_KEY_LANES
-MAX_HOT_KEYS = 500
-PROBE_SHARE = 0.02
 
 
 @dataclass(frozen=True)
@@ -62,13 +53,9 @@ class Lookup:
         return replace(self, rows=self.rows.toDF(*columns))
 
     def prefilter(self, facts: DataFrame, on: str | Sequence[str]) -> DataFrame:
-        """`facts` less as many of those without a partner as can be told without a shuffle."""
+        """`facts` less those without a partner, if these can be told without a shuffle."""
         keys = [on] if isinstance(on, str) else list(on)
-        if self.fits_broadcast:
-            return facts.join(F.broadcast(self.rows), keys, "left_semi")
-        if self.row_count < 64 * FILTER_WORDS:
-            return _possible_matches(facts, self.rows, keys)
-        return facts
+        return facts.join(self.hinted, keys, "left_semi") if self.fits_broadcast else facts
 
     def join(
         self,
@@ -81,21 +68,20 @@ class Lookup:
         """`narrow(facts).join(self.rows, on, how)`, for an inner or left join.
 
         `narrow` turns the bulky text of each row into the few values needed. It runs behind the
-        `prefilter` and ahead of the join, so it is spared most rows without a partner, sees a row
-        once however many partners it has, and the text never crosses the network.
+        `prefilter` and ahead of the join, so it sees a row once however many partners it has, and
+        the text never crosses the network.
 
         Finding the hot keys takes a pass over the key columns. Where `facts` is an aggregate, give
         the scan behind it as `keys_from`, so that this pass does not repeat the shuffle.
         """
         keys = [on] if isinstance(on, str) else list(on)
-        shuffles = not self.fits_broadcast
-        if how == "inner" and (narrow or shuffles):
+        if how == "inner" and narrow:
             facts = self.prefilter(facts, keys)
         narrowed = narrow(facts) if narrow else facts
-        if not shuffles:
-            return narrowed.join(F.broadcast(self.rows), keys, how)
-        hot_hashes = _hot_key_hashes(facts if keys_from is None else keys_from, keys)
-        return _salted_join(narrowed, self.rows, keys, how, hot_hashes)
+        if self.fits_broadcast:
+            return narrowed.join(self.hinted, keys, how)
+        probed = facts if keys_from is None else keys_from
+        return salted_join(narrowed, self.rows, keys, how, probed)
 
 
 def _measures(rows: DataFrame) -> tuple[Column, Column]:
@@ -103,44 +89,3 @@ def _measures(rows: DataFrame) -> tuple[Column, Column]:
     text = F.struct(*rows.columns).cast("string")
     size = F.sum(F.octet_length(text) + BYTES_PER_FIELD * len(rows.columns))
     return F.count("*"), F.coalesce(size, F.lit(0))
-
-
-def _possible_matches(facts: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """All facts that have a partner and a few that don't, found without shuffling them.
-
-    This is a Bloom filter with one hash. It has at most FILTER_WORDS rows of two numbers.
-    """
-    key_hash = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key_hash.bitwiseAND(63).cast("int"))
-    words = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return facts.join(F.broadcast(words), is_set, "left_semi")
-
-
-def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
-    """The hashes of the most frequent keys, estimated in a pass that reads the key columns only.
-
-    The estimate decides how rows are spread, never whether they are joined. A key that misses the
-    list has at most about 1 / MAX_HOT_KEYS of the rows, and is left to Spark's own skew handling.
-    """
-    counts = with_key_hash(facts.select(*keys).sample(PROBE_SHARE, SEED), keys).groupBy(KEY_HASH)
-    hot = counts.count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
-    return [key_hash for key_hash, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
-def _salted_join(
-    facts: DataFrame, rows: DataFrame, keys: list[str], how: str, hot_hashes: list[int]
-) -> DataFrame:
-    """Spread the facts of hot keys over lanes, and repeat only those keys' rows in every lane.
-
-    The lane comes from the input split. Unlike a hash of the row it separates exact copies, and
-    unlike a random number it is the same when a lost task is run again. So a lane holds one split's
-    rows of a hot key, or their share of all lanes where there are more splits than lanes.
-    """
-    is_hot = F.col(KEY_HASH).isin(hot_hashes)
-    lane = F.when(is_hot, F.spark_partition_id() % HOT_KEY_LANES).otherwise(0)
-    every_lane = F.sequence(F.lit(0), F.when(is_hot, HOT_KEY_LANES - 1).otherwise(0))
-    spread = with_key_hash(facts, keys).withColumn("_lane", lane)
-    repeated = with_key_hash(rows, keys).withColumn("_lane", F.explode(every_lane))
-    return spread.join(repeated, [KEY_HASH, *keys, "_lane"], how).drop(KEY_HASH, "_lane")

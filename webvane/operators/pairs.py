@@ -59,6 +59,35 @@ def common_pairs(members: DataFrame, scope: Sequence[str], min_baskets: int) ->
     return pairs.select(*scope, "first", "second", "baskets", lift.alias("lift"))
 
 
+def crossed_pairs(members: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """(scope, first, second, baskets) from distinct, stored (scope, basket, item, is_second) rows.
+
+    Each first item of a basket is paired with each second one. Both lists are cut into blocks of
+    about BLOCK_SIZE, and every two blocks make a tile. Equal tiles are counted and expanded once.
+    """
+    basket, is_second = [*scope, "basket"], F.col("is_second")
+    sides = {"first": ~is_second, "second": is_second}
+    sizes = {f"{side}_blocks": F.ceil(F.count_if(on) / BLOCK_SIZE) for side, on in sides.items()}
+    two_sided = Lookup.of(aggregate_by(members, basket, **sizes).where(F.least(*sizes) > 0))
+    placed = two_sided.join(members, basket)
+    for (side, on_side), blocks in zip(sides.items(), map(F.col, sizes)):
+        own = F.array(F.pmod(F.xxhash64("item"), blocks))
+        own_or_all = F.when(on_side, own).otherwise(F.sequence(F.lit(0), blocks - 1))
+        placed = placed.withColumn(f"{side}_block", F.explode(own_or_all))
+    lists = {side: F.sort_array(F.collect_list(F.when(on, F.col("item")))) for side, on in sides.items()}
+    tiles = aggregate_by(placed, [*basket, "first_block", "second_block"], **lists)
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    return (
+        tiles.groupBy(*scope, *sides)
+        .count()
+        .repartition(tasks, F.xxhash64(*sides))
+        .withColumn("first", F.explode("first"))
+        .withColumn("second", F.explode("second"))
+        .groupBy(*scope, *sides)
+        .agg(F.sum("count").alias("baskets"))
+    )
+
+
 def _distinct_blocks(members: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Sorted `items` and the number of `baskets` that hold just them.
 

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import cycle
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -65,6 +66,17 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def alternating_stage(spark: SparkSession) -> Keep:
+    """`stage` for a loop that needs only its last result: each replaces the one before the last."""
+    folders = cycle([new_folder(spark, "staged"), new_folder(spark, "staged")])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        rows.write.parquet(folder := next(folders), mode="overwrite")
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    return keep
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write as it ends, not at some later collection."""
@@ -105,16 +117,6 @@ def text_rows(spark: SparkSession, column: str, values: Iterable[str]) -> DataFr
     return spark.range(1, numPartitions=1).select(F.explode(text_array(values)).alias(column))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan with fewer splits than cores ahead of costly work on each row.
-
-    Reports and bodies compress so well that one split can hold minutes of parsing. A scan that
-    already fills half of the cluster is returned as it is, so large tables are never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 def in_parallel(action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions side by side, in the caller's job group and pool."""
     inherit = inheritable_thread_target(SparkSession.active())

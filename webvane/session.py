@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Reports and bodies run to hundreds of kilobytes, so a batch of the usual 4096 may not fit.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # They also compress so well that a split of the usual 4 MB at least can hold much parsing.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
