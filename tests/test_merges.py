@@ -15,7 +15,6 @@ SCHEMA = "part string, n bigint"
 ADD = accumulate(["part"], n=F.sum)
 TABLES = {
     "plain": lambda spark, folder: MergeTable(spark, folder, SCHEMA),
-    "partitioned": lambda spark, folder: MergeTable(spark, folder, SCHEMA, partition_by="part"),
     "one file": lambda spark, folder: ReportTable(spark, folder, SCHEMA),
 }
 
@@ -46,16 +45,6 @@ def test_a_stopped_run_counts_once(spark, tmp_path, monkeypatch, kind, stop_befo
     assert replayed.finished_runs() == ["first", "second"]
 
 
-def test_partitions_without_changes_keep_their_files(spark, tmp_path):
-    table = TABLES["partitioned"](spark, str(tmp_path))
-    table.merge("first", frame(spark, [("01", 1), ("02", 2)], SCHEMA), ADD)
-    untouched = sorted((tmp_path / "table" / "part=01").iterdir())
-    table.merge("second", frame(spark, [("02", 1)], SCHEMA), ADD)
-    table.merge("nothing", frame(spark, [], SCHEMA), ADD)
-    assert sorted((tmp_path / "table" / "part=01").iterdir()) == untouched
-    assert_same_rows(table.read(), [("01", 1), ("02", 3)])
-
-
 def test_a_weight_report_built_in_steps_and_replayed_equals_a_rebuild(spark, odd_dir, tmp_path):
     early = upsert_weight_report(spark, odd_dir, through="201901", output_dir=str(tmp_path))
     assert early.agg(F.max("last_run")).first()[0] == "201901"

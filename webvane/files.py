@@ -45,6 +45,12 @@ class Files:
         system, pattern = self._resolve(f"{folder}/{prefix}*")
         return sorted(status.getPath().getName() for status in system.globStatus(pattern) or [])
 
+    def nested_names(self, folder: str, outer: str, inner: str) -> list[tuple[str, str]]:
+        """Like `names`, for the names that start with `inner` in folders that start with `outer`."""
+        system, pattern = self._resolve(f"{folder}/{outer}*/{inner}*")
+        paths = (status.getPath() for status in system.globStatus(pattern) or [])
+        return sorted(tuple(path.toString().split("/")[-2:]) for path in paths)
+
     def write(self, path: str, text: str = "") -> None:
         """Create or replace a small file, with any missing folders above it."""
         system, resolved = self._resolve(path)

@@ -1,53 +1,48 @@
-"""A Parquet table that the batches of a stream append to, exactly once each."""
+"""What a stream has seen, laid out so that a batch reads little more than the keys it brings."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from webvane.files import Files
 from webvane.operators.lookup import Lookup
 from webvane.runtime import checkpoint, checkpoint_with
+from webvane.sinks.segments import SegmentedTable
+
+KEY_BUCKETS = 256
 
 
 class Ledger:
-    """Crawl rows under `<folder>/batch=<number>`.
+    """Distinct crawl rows, in a folder per snapshot and sorted by a hash bucket of their `keys`.
 
     A stream that was stopped repeats its last batch with the same files. That batch consults only
-    the folders of earlier ones and replaces its own, so it comes to the same rows again.
+    the earlier ones, so it comes to the same rows again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those `before` a given one."""
-        paths = [self._folder] if Files(self._spark).exists(self._folder) else []
-        rows = self._spark.read.schema(f"{self._schema.toDDL()}, batch bigint").parquet(*paths)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
-
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Make `rows` the content of a batch, and return them as stored."""
-        path = f"{self._folder}/batch={batch}"
-        rows.select(*self._schema.names).write.parquet(path, mode="overwrite")
-        return self._spark.read.schema(self._schema).parquet(path)
-
-    def append_unseen(
-        self, batch: int, rows: DataFrame, keys: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
+        stored = StructType([*schema, StructField("bucket", IntegerType())])
+        self._keys = keys
+        self._table = SegmentedTable(
+            spark, folder, stored, partition_by="table_suffix", sort_by="bucket"
+        )
+
+    def append_unseen(self, batch: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Append, once each, the rows that no earlier batch holds.
 
-        Returns them, and the earlier rows that share the never-null `keys` with any of `rows`. Only
-        those are shuffled, and Parquet skips the files of snapshots that the batch doesn't touch.
+        Returns them, and the earlier rows that share their never-null keys with any of `rows`. Only
+        those are shuffled, and the snapshots and buckets that the batch doesn't touch are skipped.
         """
-        earlier = self.read(before=batch)
-        if batch == 0:
-            return self.append(batch, rows.distinct()), earlier
-        arrived, snapshots = checkpoint_with(rows.distinct(), F.collect_set("table_suffix"))
-        touched = Lookup.of(arrived.select(*keys).distinct())
-        related = touched.join(earlier.where(F.col("table_suffix").isin(snapshots)), keys)
-        related = checkpoint(related.select(*arrived.columns))
-        return self.append(batch, arrived.subtract(related)), related
+        bucket = F.pmod(F.hash(*self._keys), F.lit(KEY_BUCKETS))
+        unseen = rows.distinct().withColumn("bucket", bucket)
+        self._table.compact(batch)
+        related = self._table.read(before=batch)
+        if batch > 0:
+            arrived, snapshots, buckets = checkpoint_with(
+                unseen, F.collect_set("table_suffix"), F.collect_set("bucket")
+            )
+            near = F.col("table_suffix").isin(snapshots) & F.col("bucket").isin(buckets)
+            touched = Lookup.of(arrived.select(*self._keys).distinct())
+            related = checkpoint(touched.join(related.where(near), self._keys).to(related.schema))
+            unseen = arrived.subtract(related)
+        return self._table.append(batch, unseen).drop("bucket"), related.drop("bucket")

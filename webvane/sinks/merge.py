@@ -3,11 +3,9 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webvane.files import Files
-from webvane.runtime import checkpoint_with
 
 # Takes the stored rows and the changes, and returns the rows to store instead.
 MergeRule = Callable[[DataFrame, DataFrame], DataFrame]
@@ -33,17 +31,14 @@ class MergeTable:
     A stop before the mark has not touched the table. After the mark, the next merge or read
     repeats the copy. A finished run is skipped when it is replayed.
 
-    With `partition_by`, a run reads and rewrites only the partitions that it has changes for. Its
-    rule must then leave rows in each of them.
+    Every run rewrites the whole table. For a large one that changes a little at a time, see
+    `SegmentedTable`.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partition_by: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._files = Files(spark)
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
         self._table = f"{folder}/table"
         self._staged = f"{folder}/staged"
         self._finished = f"{folder}/finished"
@@ -67,17 +62,10 @@ class MergeTable:
         self._finish_staged_run()
         self.start(run, changes)
         if not self._files.exists(f"{self._finished}/{run}"):
-            self._stage(self._merged(changes, rule).to(self._schema))
+            self._stage(rule(self._read(self._table), changes).to(self._schema))
             self._files.write(f"{self._staged}/{_STAGED_FOR}{run}")
             self._finish_staged_run()
 
-    def _merged(self, changes: DataFrame, rule: MergeRule) -> DataFrame:
-        stored = self._read(self._table)
-        if self._partition_by:
-            changes, touched = checkpoint_with(changes, F.collect_set(self._partition_by))
-            stored = stored.where(F.col(self._partition_by).isin(touched))
-        return rule(stored, changes)
-
     def _finish_staged_run(self) -> None:
         for name in self._files.names(self._staged, prefix=_STAGED_FOR):
             record = f"{self._finished}/{name.removeprefix(_STAGED_FOR)}"
@@ -86,21 +74,13 @@ class MergeTable:
                 self._files.write(record)
 
     def _create(self, rows: DataFrame) -> None:
-        self._overwrite(self._by_partition(rows), "static")
+        rows.write.parquet(self._table, mode="overwrite")
 
     def _stage(self, rows: DataFrame) -> None:
-        self._by_partition(rows).write.parquet(self._staged, mode="overwrite")
+        rows.write.parquet(self._staged, mode="overwrite")
 
     def _copy_staged(self) -> None:
-        self._overwrite(self._read(self._staged), "dynamic")
-
-    def _by_partition(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition, while a large partition is still written by many tasks."""
-        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
-
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", partition_mode)
-        writer.parquet(self._table, mode="overwrite", partitionBy=self._partition_by)
+        self._read(self._staged).write.parquet(self._table, mode="overwrite")
 
     def _read(self, *paths: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*paths).select(*self._schema.names)
@@ -109,9 +89,6 @@ class MergeTable:
 class ReportTable(MergeTable):
     """A `MergeTable` of one file, for an aggregate that does not grow with the number of sites."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        super().__init__(spark, folder, schema)
-
     def _create(self, rows: DataFrame) -> None:
         # The shuffle keeps the aggregation behind `rows` out of the one task that writes them.
         self._stage(rows.repartition(1))

@@ -10,9 +10,10 @@ from webvane.operators.grouping import aggregate_by, stacked
 from webvane.operators.lookup import Lookup
 from webvane.runtime import new_folder
 from webvane.sinks.ledger import Ledger
-from webvane.sinks.merge import MergeTable, ReportTable, accumulate
+from webvane.sinks.merge import ReportTable, accumulate
+from webvane.sinks.segments import SegmentedTable
 from webvane.sources.tables import stream_table
-from webvane.streaming.runner import catch_up, merging_into
+from webvane.streaming.runner import appending_to, catch_up
 
 LATE_AFTER_HOURS = 48
 
@@ -29,15 +30,10 @@ def stream_latest_page_weight(
     Newest goes by snapshot, then start time, then test id.
     """
     folder = output_dir or new_folder(spark, "latest-tests")
-    schema = (
-        "url string, device string, table_suffix string, started_at timestamp_ntz, "
-        "page_id bigint, bytes_total bigint"
-    )
-    table = MergeTable(spark, folder, schema, partition_by="device")
     test = ["table_suffix", "started_at", "page_id", "bytes_total"]
 
-    def newest(*tests: DataFrame) -> DataFrame:
-        kept = aggregate_by(stacked(tests), ["url", "device"], test=F.max(F.struct(*test)))
+    def newest(tests: DataFrame) -> DataFrame:
+        kept = aggregate_by(tests, ["url", "device"], test=F.max(F.struct(*test)))
         return kept.select("url", "device", "test.*")
 
     arrivals = (
@@ -45,7 +41,8 @@ def stream_latest_page_weight(
         .where(F.col("url").isNotNull() & (F.col("bytes_total") > 0))
         .select("url", device().alias("device"), *test)
     )
-    catch_up(arrivals, merging_into(table, rule=newest, changes=newest), folder)
+    table = SegmentedTable(spark, f"{folder}/table", arrivals.schema, newest, partition_by="device")
+    catch_up(arrivals, appending_to(table), folder)
     return table.read().select("url", "device", "page_id", "table_suffix", "bytes_total")
 
 
@@ -73,11 +70,11 @@ def stream_crawl_progress(
         (F.col("loaded_at") > due).alias("is_late"),
         F.when(F.col("bytes_total") > 0, kilobytes("bytes_total")).alias("weight"),
     )
-    counted = Ledger(spark, f"{folder}/counted", tests.schema)
+    counted = Ledger(spark, f"{folder}/counted", tests.schema, ["page_id"])
     add = accumulate(["table_suffix", "day"], tests=F.sum, failed=F.sum, late=F.sum, total_kb=F.sum)
 
     def count_batch(batch: DataFrame, number: int) -> None:
-        unseen, _ = counted.append_unseen(number, batch, ["page_id"])
+        unseen, _ = counted.append_unseen(number, batch)
         progress = unseen.groupBy("table_suffix", "day").agg(
             F.count("*").alias("tests"),
             F.count_if(F.col("weight").isNull()).alias("failed"),
@@ -111,11 +108,11 @@ def stream_score_weight_join(
     arrivals = stacked([summaries, with_performance(reports)]).select(
         "page_id", "performance", *page, "bytes_total"
     )
-    waiting = Ledger(spark, f"{folder}/waiting", arrivals.schema)
-    pairs = Ledger(spark, f"{folder}/table", arrivals.schema)
+    waiting = Ledger(spark, f"{folder}/waiting", arrivals.schema, page)
+    pairs = SegmentedTable(spark, f"{folder}/table", arrivals.schema)
 
     def pair_batch(batch: DataFrame, number: int) -> None:
-        unseen, earlier = waiting.append_unseen(number, batch, page)
+        unseen, earlier = waiting.append_unseen(number, batch)
         halves = stacked([unseen.withColumn("is_new", F.lit(True)), earlier])
         tests = halves.dropna(subset="page_id").drop("performance")
         scores = halves.dropna(subset="performance").select(

@@ -11,15 +11,16 @@ from webvane.defaults import HOME_COUNTRY
 from webvane.functions import audit_json
 from webvane.functions.columns import text_array
 from webvane.functions.urls import site_of
-from webvane.operators.grouping import aggregate_by, stacked
+from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country, origins_of_country
 from webvane.reports import measures
 from webvane.runtime import new_folder
-from webvane.sinks.merge import MergeTable, ReportTable, accumulate
+from webvane.sinks.merge import ReportTable, accumulate
+from webvane.sinks.segments import SegmentedTable
 from webvane.sinks.warehouse import store_once
 from webvane.sources.tables import stream_table
-from webvane.streaming.runner import catch_up, merging_into
+from webvane.streaming.runner import appending_to, catch_up, merging_into
 
 
 def stream_origin_appearances(
@@ -31,12 +32,10 @@ def stream_origin_appearances(
 ) -> DataFrame:
     """Keep each origin's monthly listing count, and its `only_country` until a second one lands."""
     folder = output_dir or new_folder(spark, "appearances")
-    schema = "month string, origin string, appearances bigint, only_country string"
-    table = MergeTable(spark, folder, schema, partition_by="month")
 
-    def added_up(*counts: DataFrame) -> DataFrame:
+    def added_up(counts: DataFrame) -> DataFrame:
         return aggregate_by(
-            stacked(counts),
+            counts,
             ["month", "origin"],
             appearances=F.sum("appearances"),
             only_country=F.when(F.sum("appearances") == 1, F.max("only_country")),
@@ -48,7 +47,8 @@ def stream_origin_appearances(
         F.col("country").isNotNull().cast("long").alias("appearances"),
         F.col("country").alias("only_country"),
     )
-    catch_up(listings, merging_into(table, rule=added_up, changes=added_up), folder)
+    table = SegmentedTable(spark, f"{folder}/table", listings.schema, added_up, "month")
+    catch_up(listings, appending_to(table), folder)
     return table.read()
 
 

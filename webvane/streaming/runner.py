@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from webvane.sinks.merge import MergeRule, MergeTable
+from webvane.sinks.segments import SegmentedTable
 
 # Takes the rows of a batch and its number. It is called again for a batch that was cut short.
 BatchSink = Callable[[DataFrame, int], None]
@@ -33,3 +34,7 @@ def merging_into(
 ) -> BatchSink:
     """A sink that merges the `changes` of each batch into `table` exactly once."""
     return lambda batch, number: table.merge(f"batch-{number}", changes(batch), rule)
+
+
+def appending_to(table: SegmentedTable) -> BatchSink:
+    return lambda batch, number: table.append(number, batch)
