@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from tests.compare import assert_same_rows, sql_rows
-from tests.tables import page_test, report, write_tables
-from webvane.errors import WebvaneError
+from tests.settings import session_settings
+from tests.tables import add_file, page_test, report, write_tables
 from webvane.models.page_model import PAGE, last_tests, predict
 from webvane.models.profiles import KINDS, page_weight_profiles
 from webvane.models.speed import performance_score_model, slow_origin_classifier
@@ -147,9 +147,38 @@ def test_every_odd_origin_gets_a_probability(spark, odd_dir):
     assert all(0 <= row.probability <= 1 for row in found)
 
 
-def test_a_model_needs_examples(spark, empty_dir):
-    with pytest.raises(WebvaneError, match="no labelled examples"):
-        performance_score_model(spark, empty_dir)
+@pytest.mark.parametrize("job", [performance_score_model, slow_origin_classifier])
+def test_without_examples_every_page_gets_one_half(spark, tmp_path, pages, job):
+    found = job(spark, write_pages(tmp_path, pages[pages.snapshot == LATER].head(5))).collect()
+    assert [row[-1] for row in found] == pytest.approx([0.5] * 5)
+
+
+@pytest.mark.parametrize("job, slower", [(performance_score_model, -1), (slow_origin_classifier, 1)])
+def test_a_rare_technology_among_hundreds_is_learned(spark, tmp_path, pages, job, slower):
+    rare = pages.assign(app="Plain", score=0.8, slow_fcp=0.1)
+    rare.loc[:19, ["app", "score", "slow_fcp"]] = "Rare", 0.2, 0.9
+    data_dir = write_pages(tmp_path, rare)
+    common = [
+        (f"{page.origin}/", page.snapshot, None, f"Common{app}")
+        for page in rare.itertuples()
+        for app in random.Random(page.Index).sample(range(600), 25)
+    ]
+    add_file(data_dir, "page_technologies", common)
+    found = {row[0].rstrip("/"): slower * row[-1] for row in job(spark, data_dir).collect()}
+    slowness = rare.origin.map(found).groupby(rare.app)
+    assert slowness.min()["Rare"] > slowness.max()["Plain"]
+
+
+def test_profiles_do_not_depend_on_the_number_of_partitions(spark, sample_dir):
+    def profiles(partitions: int) -> list:
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with session_settings(spark, settings):
+            return page_weight_profiles(spark, sample_dir).collect()
+
+    assert_same_rows(profiles(4), profiles(7))
 
 
 def test_profiles_recover_five_mixes_in_the_order_of_their_script_weight(spark, tmp_path):

@@ -1,16 +1,15 @@
 """Learning from what a crawl knows about a page: its sizes and its technologies.
 
-A stored model carries its own list of technologies, so `predict` needs nothing but its path.
+Every technology, however rare, is hashed to a feature, so there is no list of them to keep or cap.
 """
 
 import logging
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webvane.errors import WebvaneError
 from webvane.files import Files
 from webvane.operators.grouping import KEY_HASH, with_key_hash
 from webvane.runtime import checkpoint
@@ -19,8 +18,7 @@ from webvane.sources.schemas import SIZE_COLUMNS
 PAGE = ["url", "table_suffix"]
 PAGE_KEYS = [KEY_HASH, *PAGE]
 MEASURES = ("req_total", *SIZE_COLUMNS)
-MAX_TECHNOLOGIES = 500
-MIN_DETECTIONS = 20
+TECHNOLOGY_FEATURES = 2**15
 
 _VERSION = "version="
 
@@ -39,16 +37,27 @@ def last_tests(summaries: DataFrame) -> DataFrame:
     return per_page(with_script, **{name: F.max_by(name, "page_id") for name in MEASURES})
 
 
-def train(learner: Estimator, examples: DataFrame, detections: DataFrame, model_dir: str) -> str:
+def train(
+    learner: Estimator,
+    examples: DataFrame,
+    detections: DataFrame,
+    technology_features: int,
+    model_dir: str,
+) -> str:
     """Fit `learner` to `last_tests` rows that have a `label`, and return the stored model's path.
 
     Each training adds a numbered version to `model_dir`, so a model that is in use stays as it is.
+    Without any example a warning is logged, and the model predicts one half for every page.
     """
-    vocabulary = _common_technologies(detections)
-    inputs = checkpoint(_with_inputs(examples, detections, vocabulary))
+    inputs = checkpoint(_with_inputs(examples, detections))
     if inputs.isEmpty():
-        raise WebvaneError("There are no labelled examples to learn from.")
-    technologies = CountVectorizerModel.from_vocabulary(vocabulary, "apps", "technologies")
+        log.warning("There are no labelled examples to learn from.")
+        either = examples.sparkSession.range(2).select(F.col("id").cast("double").alias("label"))
+        blank = inputs.unionByName(either, allowMissingColumns=True).select(*examples.columns)
+        inputs = _with_inputs(blank, detections.limit(0))
+    technologies = HashingTF(
+        inputCol="apps", outputCol="technologies", numFeatures=technology_features, binary=True
+    )
     columns = [f"{kind}_{name}" for name in MEASURES for kind in ("log", "lacks")]
     assembler = VectorAssembler(inputCols=[*columns, "technologies"], outputCol="features")
     model = Pipeline(stages=[technologies, assembler, learner]).fit(inputs)
@@ -62,20 +71,12 @@ def train(learner: Estimator, examples: DataFrame, detections: DataFrame, model_
 
 def predict(examples: DataFrame, detections: DataFrame, model_path: str) -> DataFrame:
     """`last_tests` rows with the output columns of the stored model."""
-    model = PipelineModel.load(model_path)
-    return model.transform(_with_inputs(examples, detections, model.stages[0].vocabulary))
+    return PipelineModel.load(model_path).transform(_with_inputs(examples, detections))
 
 
-def _common_technologies(detections: DataFrame) -> list[str]:
-    """The technologies that get a feature each. MLlib refuses an empty list."""
-    counts = detections.where(F.col("app").isNotNull()).groupBy("app").count()
-    common = counts.where(F.col("count") >= MIN_DETECTIONS).orderBy(F.desc("count"), "app")
-    return [row.app for row in common.take(MAX_TECHNOLOGIES)] or [""]
-
-
-def _with_inputs(examples: DataFrame, detections: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _with_inputs(examples: DataFrame, detections: DataFrame) -> DataFrame:
     """Add `apps`, and for each measure its logarithm and a flag for being unknown or zero."""
-    apps = per_page(detections.where(F.col("app").isin(*vocabulary)), apps=F.collect_set("app"))
+    apps = per_page(detections.where(F.col("app").isNotNull()), apps=F.collect_set("app"))
     inputs = {"apps": F.coalesce("apps", F.array())}
     for name in MEASURES:
         is_known = F.col(name) > 0

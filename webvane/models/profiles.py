@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.defaults import SEED
-from webvane.runtime import checkpoint
+from webvane.errors import WebvaneError
+from webvane.runtime import checkpoint, checkpoint_with
 from webvane.sources.tables import read_table
 
 KINDS = ("bytes_html", "bytes_css", "bytes_js", "bytes_img")
 MAX_STARTS = 5
+TESTS_PER_TASK = 200_000
+MIN_TASKS = 4
 
 
 def page_weight_profiles(
@@ -26,9 +29,11 @@ def page_weight_profiles(
         .select("page_id", *KINDS)
         .distinct()
     )
-    tests = checkpoint(points)
-    # The random start depends on the order of the rows, which a shuffle leaves open.
-    mixes = checkpoint(tests.groupBy(*KINDS).count().sortWithinPartitions(*KINDS))
+    tests, count = checkpoint_with(points, F.count("*"))
+    # The random start depends on how the rows lie, so that must follow from the data alone.
+    tasks = MIN_TASKS + count // TESTS_PER_TASK
+    mixes = tests.groupBy(*KINDS).count().repartition(tasks, F.xxhash64(*KINDS))
+    mixes = checkpoint(mixes.sortWithinPartitions(*KINDS))
     wanted = min(profiles, mixes.count())
     if wanted < 2:
         return tests.select("page_id", F.lit(0).alias("profile"))
@@ -43,6 +48,8 @@ def page_weight_profiles(
         # k-means may end with an empty cluster, which another start cures.
         if len(clusters) == wanted:
             break
+    else:
+        raise WebvaneError(f"{MAX_STARTS} starts gave fewer than {wanted} profiles; try another seed.")
 
     profile = F.array_position(F.lit(clusters), F.col("prediction")).cast("int") - 1
     assigned = model.transform(tests.withColumn("features", features))

@@ -1,7 +1,8 @@
 """Estimating how fast a page is from its weights and technologies.
 
 Both models learn from the time before `predict_from` and predict from then on, as they would in
-use. They are linear in the logarithms of the sizes, so their weights can be read as effects.
+use. They are linear in the logarithms of the sizes, so their weights can be read as effects. The
+features are not standardised, so the penalty falls hardest on rare technologies, where it is needed.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +14,15 @@ from pyspark.sql import functions as F
 from webvane.functions.audit_json import with_performance
 from webvane.functions.snapshots import crawl_month, is_mobile, is_monthly_mobile
 from webvane.functions.urls import home_page_origin
-from webvane.models.page_model import PAGE, PAGE_KEYS, last_tests, per_page, predict, train
+from webvane.models.page_model import (
+    PAGE,
+    PAGE_KEYS,
+    TECHNOLOGY_FEATURES,
+    last_tests,
+    per_page,
+    predict,
+    train,
+)
 from webvane.runtime import new_folder
 from webvane.sources.tables import read_table
 
@@ -25,6 +34,7 @@ def performance_score_model(
     data_dir: str,
     *,
     predict_from: str = "2019_11_01",
+    technology_features: int = TECHNOLOGY_FEATURES,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Learn and store a model of the mobile lab performance score, and predict it for later pages.
@@ -44,9 +54,8 @@ def performance_score_model(
         examples = last_tests(summaries).join(labels, PAGE_KEYS, "left" if is_later else "inner")
         return examples, detections
 
-    # Without standardisation the penalty falls hardest on rare technologies, where it is needed.
-    ridge = LinearRegression(solver="normal", regParam=2e-4, standardization=False)
-    stored = train(ridge, *period(is_later=False), model_dir)
+    ridge = LinearRegression(solver="l-bfgs", regParam=2e-4, standardization=False, tol=1e-5)
+    stored = train(ridge, *period(is_later=False), technology_features, model_dir)
     within_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
     return predict(*period(is_later=True), stored).select(
         *PAGE, F.col("label").alias("actual"), within_range.alias("predicted")
@@ -58,6 +67,7 @@ def slow_origin_classifier(
     data_dir: str,
     *,
     predict_from: str = "201910",
+    technology_features: int = TECHNOLOGY_FEATURES,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Learn and store a model that tells from a crawl which origins real visitors find slow.
@@ -87,8 +97,8 @@ def slow_origin_classifier(
         )
         return tests.join(labels, ["origin", "month"]), detections
 
-    logistic = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
-    stored = train(logistic, *period(is_later=False), model_dir)
+    logistic = LogisticRegression(family="binomial", regParam=1e-3, standardization=False, tol=1e-5)
+    stored = train(logistic, *period(is_later=False), technology_features, model_dir)
     return predict(*period(is_later=True), stored).select(
         "origin",
         "month",
