@@ -1,10 +1,12 @@
 """Stored tables that are changed run by run."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import add_file, frame, local_to, write_tables
+from tests.tables import add_file, frame, local_to, page_test, write_tables
 from webvane.files import Files
 from webvane.plain_sql import sql_for
 from webvane.plans.history import merge_local_origins
@@ -53,6 +55,19 @@ def test_a_weight_report_built_in_steps_and_replayed_equals_a_rebuild(spark, odd
         assert_matches_sql(report, odd_dir, sql_for(upsert_weight_report))
 
 
+def test_tests_that_arrive_later_in_a_merged_month_still_count(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **local_to({"xa": ["a"]}))
+
+    def report_after(page_id: int, size: int, loaded_at: datetime) -> tuple:
+        add_file(data_dir, "summary_pages", [page_test(page_id, "a/", size, loaded_at=loaded_at)])
+        return upsert_weight_report(spark, data_dir, output_dir=str(tmp_path)).first()[2:]
+
+    assert report_after(1, 1024, datetime(2019, 12, 2)) == (1, 1.0, "201912", "201912", 1)
+    assert report_after(2, 3072, datetime(2019, 12, 20)) == (2, 2.0, "201912", "201912", 1)
+    assert report_after(2, 3072, datetime(2019, 12, 20)) == (2, 2.0, "201912", "201912", 1)
+    assert report_after(3, 5120, datetime(2020, 1, 3)) == (3, 3.0, "201912", "202001", 2)
+
+
 def test_local_origins_follow_the_months(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", **local_to({"xa": ["left", "kept"]}, "201910"))
 
@@ -61,18 +76,17 @@ def test_local_origins_follow_the_months(spark, tmp_path):
             add_file(data_dir, name, rows)
         return merge_local_origins(spark, data_dir, output_dir=str(tmp_path)).drop("country")
 
-    assert_same_rows(
-        merge_after("201911", {"xa": ["kept", "new"], "xb": ["first"]}),
-        [
-            ("left", "delete", None),
-            ("kept", "keep", "201910"),
-            ("new", "insert", "201911"),
-            ("first", "insert", "201911"),
-        ],
-    )
+    changes = [
+        ("left", "delete", None),
+        ("kept", "keep", "201910"),
+        ("new", "insert", "201911"),
+        ("first", "insert", "201911"),
+    ]
+    assert_same_rows(merge_after("201911", {"xa": ["kept", "new"], "xb": ["first"]}), changes)
     table = [("xa", "kept", "201910"), ("xa", "new", "201911"), ("xb", "first", "201911")]
     assert_same_rows(spark.read.parquet(str(tmp_path / "table")), table)
-    assert {row.action for row in merge_after("201911", {}).collect()} == {"keep"}
-    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), table)
+    files = set((tmp_path / "table").iterdir())
+    assert_same_rows(merge_after("201911", {}), changes)
+    assert set((tmp_path / "table").iterdir()) == files
     merge_after("201912", {"xa": ["kept"]})
     assert_same_rows(spark.read.parquet(str(tmp_path / "table")), table[::2])

@@ -8,9 +8,9 @@ from webvane.functions.columns import mapped
 from webvane.functions.snapshots import checked_month, month_name, month_number
 from webvane.operators.grouping import window_by
 from webvane.origins import local_origin_history, origins_in_months
-from webvane.runtime import checkpoint, new_folder
+from webvane.runtime import checkpoint_with, new_folder
 from webvane.sinks.merge import MergeTable
-from webvane.sinks.warehouse import Warehouse
+from webvane.sinks.warehouse import Warehouse, store_once
 from webvane.sources.latest import field_months, latest_field_months
 
 SPANS_TABLE = "local_spans"
@@ -22,7 +22,9 @@ def merge_local_origins(
     """Bring every country's stored local origins up to its newest month, and list the changes.
 
     `action` is `insert`, `delete` or `keep`, and `since` the month in which a remaining origin
-    entered the table. A new table starts from each country's month before the newest.
+    entered the table. A new table starts from each country's month before the newest. A merge
+    is named by the origins that it brings. If they are those of the last one, nothing is written and
+    that merge's changes are returned again.
     """
     months = field_months(spark, data_dir)
     folder = output_dir or new_folder(spark, "local-origins")
@@ -36,19 +38,24 @@ def merge_local_origins(
         }
         return origins_in_months(spark, data_dir, chosen)
 
-    table.start("start", local_origins(1).withColumnRenamed("month", "since"))
+    table.start(f"{0:06d}-start", local_origins(1).withColumnRenamed("month", "since"))
 
+    content = F.coalesce(F.bit_xor(F.xxhash64("country", "month", "origin")), F.lit(0))
+    newest, digest = checkpoint_with(local_origins(0), F.hex(content))
+    runs = table.finished_runs()
+    run = runs[-1] if runs[-1].endswith(f"-{digest}") else f"{len(runs):06d}-{digest}"
+    changes = store_once(spark, f"{folder}/changes/{run}", lambda: _changes(table.read(), newest))
+    table.merge(run, changes, lambda _, rows: rows.where(F.col("action") != "delete"))
+    return changes
+
+
+def _changes(stored: DataFrame, newest: DataFrame) -> DataFrame:
     is_stored, is_local = F.col("since").isNotNull(), F.col("month").isNotNull()
     action = F.when(~is_local, "delete").when(is_stored, "keep").otherwise("insert")
     since = F.when(is_local, F.coalesce("since", "month"))
-    changes = checkpoint(
-        table.read()
-        .join(local_origins(0), ["country", "origin"], "full")
-        .select("country", "origin", action.alias("action"), since.alias("since"))
+    return stored.join(newest, ["country", "origin"], "full").select(
+        "country", "origin", action.alias("action"), since.alias("since")
     )
-    run = f"merge-{len(table.finished_runs())}"
-    table.merge(run, changes, lambda _, rows: rows.where(F.col("action") != "delete"))
-    return changes
 
 
 def backfill_local_spans(

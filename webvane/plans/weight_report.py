@@ -1,5 +1,7 @@
 """A page weight report that follows each month's arrivals instead of being rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,15 @@ from webvane.functions.snapshots import checked_month
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.pages import local_home_page_tests
-from webvane.runtime import checkpoint_with, new_folder
-from webvane.sinks.merge import ReportTable, accumulate
+from webvane.runtime import checkpoint, collect_small, new_folder
+from webvane.sinks.merge import ReportTable
 from webvane.sinks.warehouse import store_once
 from webvane.sources.tables import read_table
 
+_KEYS = ["country", "table_suffix"]
 _SCHEMA = (
-    "country string, table_suffix string, pages bigint, total_kb double, "
-    "first_run string, last_run string, runs bigint"
+    "country string, table_suffix string, pages bigint, mean_kb double, first_run string, "
+    "last_run string, runs bigint, shares array<struct<run: string, pages: bigint, kb: double>>"
 )
 
 
@@ -28,9 +31,11 @@ def upsert_weight_report(
 ) -> DataFrame:
     """Merge each month's arrivals into a stored report of local page weight by country and crawl.
 
-    A run is a calendar month of `loaded_at`, so late tests revise old snapshots. Runs are merged in
-    order and once only; while a month is still open, pass the one before as `through` (`YYYYMM`).
-    The origin sets are those of the first call, so that all runs add up to one consistent report.
+    A run is a calendar month of `loaded_at`, so late tests revise old snapshots. The report keeps
+    each run's share of its figures. The newest run may have been under way when it was merged, so
+    every call counts it again and replaces its share if it has grown. `through` (`YYYYMM`) leaves
+    later runs for another call. The origin sets are those of the first call, so that all runs add
+    up to one consistent report.
     """
     folder = output_dir or new_folder(spark, "weight-report")
     report = ReportTable(spark, folder, _SCHEMA)
@@ -42,34 +47,37 @@ def upsert_weight_report(
         .withColumn("run", (F.year("loaded_at") * 100 + F.month("loaded_at")).cast("string"))
     )
     if finished := report.finished_runs():
-        arrivals = arrivals.where(F.col("loaded_at") >= _end_of(finished[-1]))
+        arrivals = arrivals.where(F.col("loaded_at") >= _start_of(finished[-1].partition("-")[0]))
     if through is not None:
-        arrivals = arrivals.where(F.col("loaded_at") < _end_of(checked_month(through)))
+        end = _start_of(checked_month(through)) + F.make_ym_interval(months=F.lit(1))
+        arrivals = arrivals.where(F.col("loaded_at") < end)
     # One pass serves all pending runs. A resent test keeps its `loaded_at`, and with it its run.
-    pending, runs = checkpoint_with(
+    shares = checkpoint(
         local_home_page_tests(arrivals, Lookup.of_stored(origins), "run")
-        .groupBy("country", "table_suffix", F.col("run").alias("last_run"))
-        .agg(F.count("*").alias("pages"), F.sum(kilobytes("bytes_total")).alias("total_kb"))
-        .withColumns({"first_run": F.col("last_run"), "runs": F.lit(1)}),
-        F.collect_set("last_run"),
+        .groupBy(*_KEYS, "run")
+        .agg(F.count("*").alias("pages"), F.sum(kilobytes("bytes_total")).alias("kb"))
     )
+    for run, pages in sorted(collect_small(shares.groupBy("run").sum("pages"), "runs")):
+        changes = _added_up(shares.where(F.col("run") == run))
+        report.merge(f"{run}-{pages}", changes, partial(_with_share_replaced, run))
+    return report.read().drop("shares")
+
+
+def _with_share_replaced(run: str, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    old, new = (rows.select(*_KEYS, F.inline("shares")) for rows in (stored, changes))
+    return _added_up(old.where(F.col("run") != run).unionByName(new))
 
-    add_run = accumulate(
-        ["country", "table_suffix"],
-        pages=F.sum,
-        total_kb=F.sum,
-        first_run=F.min,
-        last_run=F.max,
-        runs=F.sum,
-    )
-    for name in sorted(runs):
-        report.merge(name, pending.where(F.col("last_run") == name), add_run)
 
-    mean_kb = (F.col("total_kb") / F.col("pages")).alias("mean_kb")
-    return report.read().select(
-        "country", "table_suffix", "pages", mean_kb, "first_run", "last_run", "runs"
+def _added_up(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(*_KEYS).agg(
+        F.sum("pages").alias("pages"),
+        (F.sum("kb") / F.sum("pages")).alias("mean_kb"),
+        F.min("run").alias("first_run"),
+        F.max("run").alias("last_run"),
+        F.count("*").alias("runs"),
+        F.sort_array(F.collect_list(F.struct("run", "pages", "kb"))).alias("shares"),
     )
 
 
-def _end_of(month: str) -> Column:
-    return F.to_timestamp_ntz(F.lit(month), F.lit("yyyyMM")) + F.make_ym_interval(months=F.lit(1))
+def _start_of(month: str) -> Column:
+    return F.to_timestamp_ntz(F.lit(month), F.lit("yyyyMM"))
