@@ -7,13 +7,14 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from webvane.functions.audit_json import CATEGORIES
-from webvane.sources.schemas import SCHEMAS, SIZE_COLUMNS, SNAPSHOT_COLUMNS
+from webvane.sources.schemas import PARTITION_COLUMNS, SCHEMAS, SIZE_COLUMNS
 
 MONTH = "201912"
 SNAPSHOT = "2019_12_01_mobile"
@@ -31,12 +32,22 @@ def add_file(folder: Path | str, name: str, rows: Sequence, partitioned: bool =
     table = _arrow_table(rows, SCHEMAS[name])
     target = Path(folder, f"{name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
-    if partitioned and rows and name in SNAPSHOT_COLUMNS:
-        pq.write_to_dataset(table, target, partition_cols=[SNAPSHOT_COLUMNS[name]])
+    if partitioned and rows and name in PARTITION_COLUMNS:
+        _write_partitions(table, target, list(PARTITION_COLUMNS[name]))
     else:
         pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
 
 
+def _write_partitions(table: pa.Table, target: Path, columns: list[str]) -> None:
+    """With folder names as Spark writes them. Arrow's own writer would escape more characters."""
+    for values in table.group_by(columns).aggregate([]).to_pylist():
+        folder, rows = target, table
+        for column, value in values.items():
+            folder, rows = folder / f"{column}={value}", rows.filter(pc.field(column) == value)
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(rows.drop_columns(columns), folder / f"{uuid.uuid4().hex}.parquet")
+
+
 def frame(spark: SparkSession, rows: Sequence, schema: str) -> DataFrame:
     """Rows as a DataFrame, by way of Arrow, which needs no Python workers."""
     return spark.createDataFrame(_arrow_table(rows, schema))

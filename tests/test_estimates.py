@@ -1,6 +1,7 @@
 """Sketches and samples against brute force, on groups too large for them to be exact."""
 
 import math
+import os
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_rows
 from tests.settings import session_settings
-from tests.tables import SNAPSHOT, add_file, local_to, page_test, report, visit, write_tables
+from tests.tables import SNAPSHOT, add_file, add_file, local_to, page_test, report, visit, write_tables
 from webvane.analysis.audits.scores import sampled_category_scores
 from webvane.analysis.coverage.distinct_origins import approx_distinct_origins, origin_totals
 from webvane.analysis.responses.usage import frequent_response_urls
@@ -115,27 +116,34 @@ def test_distinct_origins_from_stored_sketches(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, summarised, total",
     [
-        (approx_distinct_origins, "country_histograms.parquet/yyyymm=201911", ("all", "all", 4, 3)),
+        (approx_distinct_origins, "country_histograms.parquet/yyyymm=201911", ("all", "all", 4, 2)),
         (
             distribution.mergeable_weight_percentiles,
             "summary_pages.parquet/table_suffix=2019_11_01_mobile",
-            ("xa", "2019Q4", 2, 1.0, 4.0, 4.0),
+            ("xa", "2019Q4", 4, 1.0, 4.0, 4.0),
         ),
     ],
 )
-def test_a_refresh_reads_no_summarised_snapshot_again(spark, tmp_path, job, summarised, total):
-    def delivery(name: str, month: str, snapshot: str, size: int) -> str:
-        tests = [page_test(1, f"{HOME}/", size, table_suffix=snapshot)]
-        field = local_to({"xa": [HOME, f"https://{name}.example"]}, month)
-        return write_tables(tmp_path / name, partitioned=True, summary_pages=tests, **field)
-
-    tables = str(tmp_path / "tables")
-    job(spark, delivery("first", "201911", "2019_11_01_mobile", 1024), warehouse_dir=tables)
-    second = delivery("second", "201912", SNAPSHOT, 4096)
-    Path(second, summarised).mkdir()
-    Path(second, summarised, "archived.parquet").write_text("made up, not Parquet")
+def test_a_refresh_reads_just_the_snapshots_with_new_files(spark, tmp_path, job, summarised, total):
+    data_dir, tables = str(tmp_path / "data"), str(tmp_path / "tables")
+
+    def deliver(month: str, snapshot: str, size: int, origins: list[str]) -> None:
+        tests = [page_test(size, f"{HOME}/", size, table_suffix=snapshot)]
+        for name, rows in {"summary_pages": tests, **local_to({"xa": origins}, month)}.items():
+            add_file(data_dir, name, rows, partitioned=True)
+
+    deliver("201910", "2019_10_01_mobile", 1024, [HOME])
+    deliver("201911", "2019_11_01_mobile", 1024, [HOME])
+    deliver("201912", SNAPSHOT, 4096, [HOME])
+    job(spark, data_dir, warehouse_dir=tables).collect()
+    # The same length and time hide the change, so reading this made-up content would fail.
+    (unchanged,) = Path(data_dir, summarised).rglob("*.parquet")
+    known = unchanged.stat()
+    unchanged.write_bytes(b"x" * known.st_size)
+    os.utime(unchanged, ns=(known.st_atime_ns, known.st_mtime_ns))
+    deliver("201910", "2019_10_01_mobile", 4096, ["https://late.example"])
     for _ in range(2):
-        assert total in job(spark, second, since="201912", warehouse_dir=tables).collect()
+        assert total in job(spark, data_dir, incremental=True, warehouse_dir=tables).collect()
 
 
 def test_frequent_resources_among_a_long_tail(spark, tmp_path):

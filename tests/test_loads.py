@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import report, write_tables
+from tests.tables import add_file, report, write_tables
 from webvane.errors import WebvaneError
 from webvane.plans.layout import partition_sources
 from webvane.plans.loads import load_audit_reports, load_page_summaries
@@ -95,15 +95,24 @@ def test_partitioned_sources_hold_the_same_rows(spark, odd_dir, tmp_path):
     partition_sources(spark, odd_dir, output_dir=str(tmp_path))
     assert (tmp_path / "audit_reports.parquet" / f"table_suffix={NEW}").is_dir()
     for name in SCHEMAS:
-        assert_same_rows(read_table(spark, str(tmp_path), name), read_table(spark, odd_dir, name))
+        source = read_table(spark, odd_dir, name)
+        assert_same_rows(read_table(spark, str(tmp_path), name).select(*source.columns), source)
     with pytest.raises(WebvaneError, match="another folder"):
         partition_sources(spark, str(tmp_path), output_dir=f"{tmp_path}/")
 
 
-def test_partitioning_only_the_recent_snapshots(spark, tmp_path):
-    target = str(tmp_path / "target")
-    for url, since in ("first", None), ("second", "201912"):
-        source = write_tables(tmp_path / url, audit_reports=[(url, OLD), (url, NEW)])
-        partition_sources(spark, source, since=since, output_dir=target)
-    reports = read_table(spark, target, "audit_reports").select("url", "table_suffix")
-    assert_same_rows(reports, [("first", OLD), ("second", NEW)])
+def test_a_late_row_renews_its_old_snapshot_and_no_other(spark, tmp_path):
+    source, target = write_tables(tmp_path / "source"), tmp_path / "target"
+    for _ in range(8):
+        add_file(source, "audit_reports", [("first", OLD), ("first", NEW)])
+
+    def files_after_a_run() -> list:
+        partition_sources(spark, source, incremental=True, output_dir=str(target))
+        return sorted(target.glob("audit_reports.parquet/*/*.parquet"))
+
+    old, new = files_after_a_run()
+    assert files_after_a_run() == [old, new]
+    add_file(source, "audit_reports", [("late", OLD)])
+    assert files_after_a_run()[1:] == [new]
+    reports = read_table(spark, str(target), "audit_reports").select("url", "table_suffix")
+    assert_same_rows(reports, [("first", OLD), ("first", NEW)] * 8 + [("late", OLD)])

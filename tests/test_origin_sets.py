@@ -102,6 +102,14 @@ def test_a_folder_is_enough_to_find_tables_again_unless_their_write_broke_off(sp
         later.read("kept", "numbers", "id bigint")
 
 
+def test_a_table_has_its_own_name_wherever_the_catalog_takes_it(spark, tmp_path):
+    detections = [(A, SNAPSHOT, None, ".NET"), (B, SNAPSHOT, None, "Vue-x")]
+    tables = {"audit_reports": [(A, SNAPSHOT)], "page_technologies": detections}
+    data_dir = write_tables(tmp_path, **tables, **local_to({"xa": [A, B]}))
+    build_origin_sets(spark, data_dir, technologies=[".NET", "Vue-x"])
+    assert (origins_in(spark, "xa._net"), origins_in(spark, "xa.vuex2d_x")) == ([A], [B])
+
+
 def test_names_from_the_data_stay_inside_their_folder():
     names = ["xa", "XA", "../xa", "c++", "c#", "_hidden", "é", ""]
     safe = [safe_name(name) for name in names]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import plan_of
-from tests.tables import SNAPSHOT, write_tables
+from tests.tables import MONTH, SNAPSHOT, local_to, write_tables
 from webvane.jobs import JOBS, JOBS_BY_AREA
 from webvane.origins import local_origin_history
 from webvane.sources.latest import latest_crawl_date
@@ -17,7 +17,7 @@ SCANS = {
     "audit_pass_counts": ("audit_reports", "= 2019_12_01_mobile", None),
     "page_weight_monthly": ("summary_pages", "2019_", "bytes_js"),
     "resource_weight_by_technology": ("summary_pages", "01_mobile", "loaded_at"),
-    "connection_types_monthly": ("country_histograms", "", "fcp_bins"),
+    "connection_types_monthly": ("country_histograms", "= xa", "fcp_bins"),
     "technologies_used": ("page_technologies", "= 2019_12_01_mobile", "info"),
     "api_adoption": ("response_bodies", "= 2019_12_01_mobile", "url"),
     "crawl_coverage": ("response_bodies", "= 2019_12_01_mobile", "body"),
@@ -83,3 +83,14 @@ def test_finding_the_newest_snapshot_opens_no_older_one(spark, tmp_path):
     (table / "table_suffix=2019_01_01_mobile").mkdir()
     (table / "table_suffix=2019_01_01_mobile" / "old.parquet").write_text("made up, not Parquet")
     assert latest_crawl_date(spark, data_dir) == "2019_12_01"
+
+
+def test_every_country_s_newest_month_is_told_by_the_folders(spark, tmp_path):
+    tables = {"audit_reports": [("u", SNAPSHOT)], **local_to({"xa": ["a"]})}
+    data_dir = write_tables(tmp_path, partitioned=True, **tables)
+    table = Path(data_dir, "country_histograms.parquet")
+    (table / "yyyymm=202001" / "country=xa").mkdir(parents=True)
+    (table / "yyyymm=201901" / "country=xb").mkdir(parents=True)
+    (table / "yyyymm=201901" / "country=xb" / "old.parquet").write_text("made up, not Parquet")
+    found = JOBS["latest_snapshots"](spark, data_dir).collect()
+    assert found == [("xa", MONTH, "2019_12_01"), ("xb", "201901", "2019_12_01")]

@@ -18,14 +18,14 @@ def approx_distinct_origins(
     spark: SparkSession,
     data_dir: str,
     *,
-    since: str | None = None,
+    incremental: bool = False,
     common_namespace: str = COMMON_NAMESPACE,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Estimate the distinct origins of the field data by country and month, with all totals.
 
     Distinct counts don't add up, but HyperLogLog sketches do. One is stored per country and month,
-    and every figure comes from those. With `since`, the stored sketches of earlier months are kept.
+    and every figure comes from those. An `incremental` run redoes only months with new files.
     """
     sketches = (
         read_table(spark, data_dir, "country_histograms")
@@ -35,8 +35,14 @@ def approx_distinct_origins(
             F.hll_sketch_agg("origin", LOG2_REGISTERS).alias("sketch"),
         )
     )
-    warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.refresh(common_namespace, SKETCHES_TABLE, sketches, F.col("month"), since)
+    stored = Warehouse(spark, warehouse_dir).refresh(
+        common_namespace,
+        SKETCHES_TABLE,
+        sketches,
+        snapshot_column="month",
+        source=(data_dir, "country_histograms"),
+        incremental=incremental,
+    )
     return origin_totals(stored)
 
 

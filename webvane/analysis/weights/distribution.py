@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from webvane.defaults import COMMON_NAMESPACE
 from webvane.functions.columns import kilobytes, subtotal_label
-from webvane.functions.snapshots import crawl_date, crawl_day, crawl_month, device, is_mobile
+from webvane.functions.snapshots import crawl_date, crawl_day, device, is_mobile
 from webvane.functions.urls import home_page_origin
 from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import approximate_quantile, exact_medians
@@ -113,14 +113,14 @@ def mergeable_weight_percentiles(
     spark: SparkSession,
     data_dir: str,
     *,
-    since: str | None = None,
+    incremental: bool = False,
     common_namespace: str = COMMON_NAMESPACE,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Quarterly percentiles of the mobile weight of each country's local home pages.
 
-    One KLL sketch is stored per country and snapshot, and the quarters are merged from those. With
-    `since`, the stored sketches of earlier months are kept, with the origin sets of their time.
+    One KLL sketch is stored per country and snapshot, and the quarters are merged from those. An
+    `incremental` run redoes only snapshots with new files; the rest keep their earlier origin sets.
     """
     tests = (
         weighed_tests(spark, data_dir)
@@ -133,8 +133,14 @@ def mergeable_weight_percentiles(
         .groupBy("country", "table_suffix")
         .agg(F.kll_sketch_agg_bigint("bytes_total", SKETCH_K).alias("sketch"))
     )
-    warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.refresh(common_namespace, SKETCHES_TABLE, sketches, crawl_month(), since)
+    stored = Warehouse(spark, warehouse_dir).refresh(
+        common_namespace,
+        SKETCHES_TABLE,
+        sketches,
+        snapshot_column="table_suffix",
+        source=(data_dir, "summary_pages"),
+        incremental=incremental,
+    )
     return quarterly_percentiles(stored)
 
 

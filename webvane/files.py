@@ -5,12 +5,17 @@ import re
 from pyspark.sql import SparkSession
 
 
-def safe_name(name: str, allowed: str = "") -> str:
-    """`name` fit for a table or file: all but a-z, 0-9, `_` and `allowed` is spelled out in hex."""
-    unfit = rf"[^a-z0-9_{re.escape(allowed)}]|^_"
+def catalog_name(name: str, allowed: str = "") -> str:
+    """`name` fit for a table: all but a-z, 0-9, `_` and `allowed` is spelled out, `-` as `x2d_`."""
+    unfit = rf"[^a-z0-9_{re.escape(allowed)}]"
     return re.sub(unfit, lambda found: f"x{ord(found[0]):x}_", name) or "x_"
 
 
+def safe_name(name: str, allowed: str = "") -> str:
+    """`name` fit for a file or folder, which Spark would not read if it began with `_`."""
+    return re.sub("^_", "x5f_", catalog_name(name, allowed))
+
+
 class Files:
     """Paths as the session's Hadoop configuration resolves them."""
 

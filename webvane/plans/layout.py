@@ -5,21 +5,21 @@ from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
 from webvane.files import Files
-from webvane.functions.snapshots import checked_month, month_of
 from webvane.operators.grouping import stacked
 from webvane.runtime import in_parallel, new_folder
-from webvane.sources.schemas import SCHEMAS, SNAPSHOT_COLUMNS
+from webvane.sources.arrivals import changed_snapshots
+from webvane.sources.schemas import PARTITION_COLUMNS, SCHEMAS, SNAPSHOT_COLUMNS
 from webvane.sources.tables import read_table, table_path
 
 
 def partition_sources(
-    spark: SparkSession, data_dir: str, *, since: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, incremental: bool = False, output_dir: str | None = None
 ) -> DataFrame:
     """Copy the source tables into one folder per snapshot, and count the rows of each.
 
     `output_dir` can then be the input folder of any job. Rows arrive months late, so in a table in
-    arrival order nearly every file has a few rows of the snapshot that a report asks for. `since`
-    (`YYYYMM`) replaces only the snapshots from that month on. Nothing is shuffled.
+    arrival order nearly every file has a few rows of the snapshot that a report asks for. The
+    histograms are also split by country. A folder gets as many files as its size calls for.
     """
     folder = output_dir or new_folder(spark, "partitioned")
     files = Files(spark)
@@ -27,11 +27,16 @@ def partition_sources(
         raise WebvaneError("The partitioned tables need another folder than their sources.")
 
     def copy(name: str) -> None:
-        rows, column = read_table(spark, data_dir, name), SNAPSHOT_COLUMNS.get(name)
-        if column and since:
-            rows = rows.where(month_of(column) >= checked_month(since))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(table_path(folder, name), mode="overwrite", partitionBy=column)
+        rows, target = read_table(spark, data_dir, name), table_path(folder, name)
+        if name not in SNAPSHOT_COLUMNS:
+            rows.write.parquet(target, mode="overwrite")
+            return
+        record, columns = f"{folder}/arrivals/{name}", PARTITION_COLUMNS[name]
+        with changed_snapshots(spark, data_dir, name, record, incremental) as changed:
+            if changed is not None:
+                rows = rows.where(F.col(SNAPSHOT_COLUMNS[name]).isin(changed))
+            writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(target, mode="overwrite")
 
     in_parallel(copy, SCHEMAS)
     stored = (

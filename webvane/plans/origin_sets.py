@@ -16,7 +16,7 @@ from webvane.errors import NoSnapshotError, WebvaneError
 from webvane.functions.columns import mapped
 from webvane.functions.snapshots import is_crawl
 from webvane.operators.grouping import stacked
-from webvane.runtime import distinct_values, stage
+from webvane.runtime import distinct_values, stage, text_rows
 from webvane.sinks.warehouse import Warehouse
 from webvane.sources.csv_files import listed_countries
 from webvane.sources.latest import latest_field_months, require_crawl_date, require_field_month
@@ -67,15 +67,12 @@ def build_origin_sets(
 
 def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's newest field month and the newest audit crawl, which other jobs start from."""
-    histograms = read_table(spark, data_dir, "country_histograms")
-    if histograms.isEmpty():
+    months = latest_field_months(spark, data_dir)
+    if not months:
         raise NoSnapshotError("country_histograms has no snapshot.")
     crawl = require_crawl_date(spark, data_dir)
-    return (
-        histograms.select("country", "yyyymm")
-        .distinct()
-        .groupBy("country")
-        .agg(F.max("yyyymm").alias("field_month"), F.lit(crawl).alias("crawl_date"))
+    return text_rows(spark, "country", months).withColumns(
+        {"field_month": mapped("country", months), "crawl_date": F.lit(crawl)}
     )
 
 
@@ -151,11 +148,11 @@ def build_listed_origin_sets(
 
 
 def listed_field_months(
-    spark: SparkSession, data_dir: str, country_file: str | None
+    spark: SparkSession, data_dir: str, country_file: str | None, as_of: str | None = None
 ) -> dict[str, str]:
     """The newest field month of each listed country that has data, in the order of their codes."""
     codes = distinct_values(listed_countries(spark, data_dir, country_file), "code")
-    months = latest_field_months(spark, data_dir)
+    months = latest_field_months(spark, data_dir, as_of)
     if without_data := [code for code in codes if code not in months]:
         log.warning("Listed countries without field data: %s", ", ".join(without_data))
     return {code: months[code] for code in codes if code in months}

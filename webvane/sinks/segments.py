@@ -92,7 +92,7 @@ class SegmentedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int, live: list[_Segment]) -> _Segment:
         slot = next(slot for slot in count() if all(each.slot != slot for each in live))
-        rows = self._combine(rows).to(self._schema).hint("rebalance", *self._order[:1])
+        rows = self._combine(rows).select(*self._schema.names).hint("rebalance", *self._order[:1])
         if self._order:
             rows = rows.sortWithinPartitions(*self._order)
         written = Observation()

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from webvane.errors import MissingTableError
-from webvane.files import Files, safe_name
-from webvane.functions.snapshots import checked_month
+from webvane.files import Files, catalog_name, safe_name
 from webvane.runtime import checkpoint, in_parallel, new_folder
+from webvane.sources.arrivals import changed_snapshots
 
 # Written after a table's data, because not every cluster lets Spark write its own success file.
 _COMPLETE = "_COMPLETE"
@@ -33,13 +34,13 @@ class Warehouse:
     def replace(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, creating its namespace if need be, and return what is now stored."""
         self._spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS `{safe_name(namespace)}` LOCATION :folder",
+            f"CREATE NAMESPACE IF NOT EXISTS `{catalog_name(namespace)}` LOCATION :folder",
             args={"folder": self._path(namespace)},
         )
         path = self._path(namespace, table)
         rows.write.saveAsTable(_identifier(namespace, table), "parquet", "overwrite", path=path)
         self._files.write(f"{path}/{_COMPLETE}")
-        log.info("Stored table %s.%s at %s", namespace, table, path)
+        log.info("Stored table %s at %s", _identifier(namespace, table), path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def replace_all(self, tables: Mapping[tuple[str, str], DataFrame]) -> list[DataFrame]:
@@ -47,17 +48,27 @@ class Warehouse:
         return in_parallel(lambda name: self.replace(*name, tables[name]), tables)
 
     def refresh(
-        self, namespace: str, table: str, rows: DataFrame, month: Column, since: str | None
+        self,
+        namespace: str,
+        table: str,
+        rows: DataFrame,
+        snapshot_column: str,
+        source: tuple[str, str],
+        incremental: bool,
     ) -> DataFrame:
-        """`replace` a small table of summaries, but keep its rows of each `month` before `since`.
+        """`replace` a small table that summarises the snapshots of `source`, a folder and a table.
 
-        The filter reaches the scan behind `rows`, so the snapshots of those months aren't read.
+        If `incremental`, the stored rows are kept but for the snapshots that have got new files.
+        That filter reaches the scan behind `rows`, so the other snapshots aren't read.
         """
-        if since is not None:
-            is_recent = month >= checked_month(since)
-            older = self.read(namespace, table, rows.schema).where(~is_recent)
-            rows = checkpoint(older.unionByName(rows.where(is_recent)))
-        return self.replace(namespace, table, rows)
+        path = self._path(namespace, table)
+        can_resume = incremental and self._files.exists(f"{path}/{_COMPLETE}")
+        with changed_snapshots(self._spark, *source, f"{path}.arrivals", can_resume) as changed:
+            if changed is not None:
+                is_changed = F.col(snapshot_column).isin(changed)
+                kept = self.read(namespace, table, rows.schema).where(~is_changed)
+                rows = checkpoint(kept.unionByName(rows.where(is_changed)))
+            return self.replace(namespace, table, rows)
 
     def read(self, namespace: str, table: str, schema: StructType | str) -> DataFrame:
         path = self._path(namespace, table)
@@ -76,7 +87,7 @@ class Warehouse:
 
 
 def _identifier(namespace: str, table: str) -> str:
-    return f"`{safe_name(namespace)}`.`{safe_name(table)}`"
+    return f"`{catalog_name(namespace)}`.`{catalog_name(table)}`"
 
 
 def store_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -6,29 +6,39 @@ filter on it selects nothing.
 """
 
 from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.errors import NoSnapshotError
-from webvane.functions.snapshots import is_mobile
+from webvane.files import Files
+from webvane.functions.snapshots import checked_month, is_mobile
 from webvane.runtime import collect_small
 from webvane.sources.schemas import SNAPSHOT_COLUMNS
-from webvane.sources.tables import partition_values, read_table
+from webvane.sources.tables import partition_values, read_table, table_path
 
 
-def field_months(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    """Every country's field months, oldest first."""
-    snapshots = read_table(spark, data_dir, "country_histograms").select("country", "yyyymm")
+def field_months(
+    spark: SparkSession, data_dir: str, as_of: str | None = None
+) -> dict[str, list[str]]:
+    """Every country's field months, oldest first. Folders by month and country tell them unread."""
+    snapshots = _field_folders(Files(spark), table_path(data_dir, "country_histograms"))
+    if not snapshots:
+        histograms = read_table(spark, data_dir, "country_histograms")
+        snapshots = collect_small(histograms.select("yyyymm", "country").distinct(), "snapshots")
     months = defaultdict(list)
-    for country, month in sorted(collect_small(snapshots.distinct(), "field snapshots")):
-        months[country].append(month)
-    return dict(months)
+    for month, country in sorted(snapshots):
+        if as_of is None or month <= checked_month(as_of):
+            months[country].append(month)
+    return dict(sorted(months.items()))
 
 
-def latest_field_months(spark: SparkSession, data_dir: str) -> dict[str, str]:
+def latest_field_months(
+    spark: SparkSession, data_dir: str, as_of: str | None = None
+) -> dict[str, str]:
     """Every country's newest field month."""
-    return {country: months[-1] for country, months in field_months(spark, data_dir).items()}
+    return {country: months[-1] for country, months in field_months(spark, data_dir, as_of).items()}
 
 
 def latest_field_month(
@@ -68,6 +78,14 @@ def require_crawl_date(spark: SparkSession, data_dir: str, as_of: str | None = N
     return date
 
 
+def _field_folders(files: Files, table: str) -> list[tuple[str, str]]:
+    return [
+        (month.removeprefix("yyyymm="), unquote(country.removeprefix("country="), "latin-1"))
+        for month, country in files.nested_names(table, "yyyymm=", "country=")
+        if files.has_content(f"{table}/{month}/{country}")
+    ]
+
+
 def _newest(
     spark: SparkSession, data_dir: str, table: str, wanted: Column, as_of: str | None
 ) -> str | None:

@@ -55,3 +55,8 @@ SNAPSHOT_COLUMNS = {
     **dict.fromkeys(("country_summary", "country_histograms", "metrics_summary"), "yyyymm"),
     **dict.fromkeys(CRAWL_PAGE_COLUMNS, "table_suffix"),
 }
+
+# The columns by which those tables are best split into folders, outermost first.
+PARTITION_COLUMNS = {name: (column,) for name, column in SNAPSHOT_COLUMNS.items()} | {
+    "country_histograms": ("yyyymm", "country")
+}
