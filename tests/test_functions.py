@@ -90,6 +90,8 @@ def test_a_report_counts_only_if_its_whole_text_is_one_object(spark):
     sound = [text, f"\n {text}\t", text.replace("[1,2]", '"' + "x" * 300_000 + '"')]
     broken = [None, "", "null", "1", text[:-4], f"[{text}]", f"{text}x", f"{text},{text}", text * 2]
     broken += [text.replace('"', "'"), text.replace("2]", "NaN]"), text.replace("2]", "2,]")]
+    broken += [f'{text}],"x":[1', f'{text}],"closed":true}} junk', f"{text},{{}}]}} junk"]
+    broken += [f'1],"found":[{{}},{text}', f'{text},{{}}],"x":[1', f'{text},"']
     reports = frame(spark, [(each,) for each in sound + broken], "report string")
     found = audit_json.with_sections(reports, "categories").select(
         "well_formed", audit_json.score("categories", "seo")

@@ -8,24 +8,25 @@ from webvane.functions.snapshots import crawl_date, device, is_monthly_mobile
 from webvane.functions.urls import site_of
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
+from webvane.sources.audits import read_audits
 from webvane.sources.tables import read_table
 
 # The audits on the way to an installable web app, in the order in which sites take them.
 PWA_STEPS = ("is-on-https", "viewport", "service-worker", "works-offline", "webapp-install-banner")
 
 
-def audit_pass_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_pass_trends(
+    spark: SparkSession, data_dir: str, *, audits_dir: str | None = None
+) -> DataFrame:
     """The pass rate of every audit in every snapshot, including added and retired audits.
 
     `previous_rate` is from the last snapshot of the same device in which the audit was scored.
     """
-    reports = read_table(spark, data_dir, "audit_reports")
     in_order = Window.partitionBy("audit", device()).orderBy("table_suffix")
     return (
-        audit_json.member_rows(audit_json.with_sections(reports, "audits"), "audits", "audit")
+        audit_json.outcome_rows(read_audits(spark, data_dir, audits_dir))
         .groupBy("table_suffix", "audit")
-        .agg(F.count("score").alias("scored"), F.count_if(F.col("score") > 0).alias("passed"))
-        .where(F.col("scored") > 0)
+        .agg(F.count("*").alias("scored"), F.count_if("passes").alias("passed"))
         .withColumn("pass_rate", F.col("passed") / F.col("scored"))
         .withColumn("previous_rate", F.lag("pass_rate").over(in_order))
     )

@@ -2,9 +2,17 @@
 
 A report counts only if its whole text is one well-formed JSON object, and a score only if it is a
 JSON number: `"0.5"` and `true` are not. Sections are read as variants because these keep the JSON
-type of each value, and because one odd member does not spoil its neighbours.
+type of each value, and because one odd member does not spoil its neighbours. The parser
+refuses a report that nests 1,000 levels deep or has a number of over 1,000 digits.
+
+The functions that add figures take the typed rows of a load as well, which have them already.
 """
 
+import operator
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +27,7 @@ CATEGORY_LABELS = {
     "pwa": "PWA",
 }
 CATEGORIES = tuple(CATEGORY_LABELS)
+SCORE_COLUMNS = {key: key.replace("-", "_") for key in CATEGORIES}
 
 # Keys of the audits that the published reports cover.
 STANDARD_AUDITS = (
@@ -64,6 +73,7 @@ AUDIT_LABELS = {key: key.replace("-", "_") for key in STANDARD_AUDITS} | {
     "uses-webp-images": "uses_webp",
 }
 
+_SEAL = uuid.uuid4().hex
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -77,13 +87,16 @@ def with_sections(reports: DataFrame, *sections: str) -> DataFrame:
     The other members are checked for syntax but not built. The sections of a report that is not
     well-formed are null, even where the text broke off after them.
     """
-    # Spark's parser stops after the first value. Inside an envelope, text after it is an error.
-    envelope = F.concat(F.lit('{"found":['), "report", F.lit('],"closed":true}'))
+    # Spark's parser stops after the first value. Within an array, text after it is an error, unless
+    # that text closes the array. Then the array lacks one of two seals, which no text can guess.
+    seal = f'{{"{_SEAL}":true}}'
+    envelope = F.concat(F.lit(f'{{"found":[{seal},'), "report", F.lit(f",{seal}]}}"))
     members = ", ".join(f"`{section}`: variant" for section in sections)
-    schema = f"found array<struct<{members}>>, closed boolean, unreadable string"
+    schema = f"found array<struct<`{_SEAL}`: boolean, {members}>>, unreadable string"
     parsed = with_costly_columns(reports, parsed=F.from_json(envelope, schema, _STRICT_JSON))
-    alone = F.col("parsed.closed") & (F.size("parsed.found") == 1)
-    document = F.when(alone & F.col("parsed.unreadable").isNull(), F.get("parsed.found", 0))
+    first, middle, last = (F.get("parsed.found", place) for place in range(3))
+    alone = first[_SEAL] & last[_SEAL] & F.col("parsed.unreadable").isNull()
+    document = F.when(alone, middle)
     columns = {section: document[section] for section in sections}
     return parsed.withColumns({"well_formed": document.isNotNull(), **columns}).drop("parsed")
 
@@ -122,26 +135,63 @@ def member_rows(parsed: DataFrame, section: str, key: str) -> DataFrame:
     return members.withColumn("score", _number(F.col("member.score"))).drop(section, "member")
 
 
+def _audit_keys(wanted: Callable[[Column], Column]) -> Column:
+    entries = F.map_entries(_members("audits"))
+    return F.filter(entries, lambda entry: wanted(_number(entry["value"]["score"])))["key"]
+
+
 def passed_audits() -> Column:
     """The keys in the section `audits` that pass, which is any score above 0."""
-    passing = F.filter(
-        F.map_entries(_members("audits")), lambda entry: _number(entry["value"]["score"]) > 0
-    )
-    return passing["key"]
+    return _audit_keys(lambda score: score > 0)
+
+
+def failed_audits() -> Column:
+    return _audit_keys(lambda score: score <= 0)
+
+
+def category_figures() -> dict[str, Column]:
+    """The SCORE_COLUMNS, and `all_rated`: whether each category has a score, number or not."""
+    rated = reduce(operator.and_, (has_score("categories", key) for key in CATEGORIES))
+    scored = {name: score("categories", key) for key, name in SCORE_COLUMNS.items()}
+    return {**scored, "all_rated": rated}
+
+
+def _is_loaded(reports: DataFrame) -> bool:
+    return "report" not in reports.columns
+
+
+def with_category_scores(reports: DataFrame) -> DataFrame:
+    """The `category_figures` in place of the text."""
+    if _is_loaded(reports):
+        return reports
+    parsed = with_sections(reports, "categories").withColumns(category_figures())
+    return parsed.drop("report", "well_formed", "categories")
 
 
 def with_passed_audits(reports: DataFrame) -> DataFrame:
-    """Add `passed`, the keys of the audits that each report passes."""
-    return with_sections(reports, "audits").withColumn("passed", passed_audits())
+    """`passed`, the keys of the audits that each report passes, in place of its text."""
+    if _is_loaded(reports):
+        return reports
+    parsed = with_sections(reports, "audits").withColumn("passed", passed_audits())
+    return parsed.drop("report", "well_formed", "audits")
 
 
 def with_performance(reports: DataFrame) -> DataFrame:
     """The reports that have a performance score, with `performance` in place of their text."""
-    parsed = with_sections(reports, "categories")
-    scored = with_costly_columns(parsed, performance=score("categories", "performance"))
-    return scored.where(F.col("performance").isNotNull()).drop(
-        "report", "well_formed", "categories"
-    )
+    if not _is_loaded(reports):
+        parsed = with_sections(reports, "categories")
+        scored = with_costly_columns(parsed, performance=score("categories", "performance"))
+        reports = scored.drop("report", "well_formed", "categories")
+    return reports.where(F.col("performance").isNotNull())
+
+
+def outcome_rows(reports: DataFrame) -> DataFrame:
+    """A row per report and `audit` with a score, which tells whether it `passes`."""
+    if _is_loaded(reports):
+        rows = reports.select("*", F.posexplode(F.concat("passed", "failed")).alias("place", "audit"))
+        return rows.withColumn("passes", F.col("place") < F.size("passed")).drop("place")
+    members = member_rows(with_sections(reports, "audits"), "audits", "audit")
+    return with_costly_columns(members, passes=F.col("score") > 0).dropna(subset="passes")
 
 
 def category_score_rows(reports: DataFrame) -> DataFrame:

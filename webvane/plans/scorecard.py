@@ -12,6 +12,7 @@ from webvane.operators.grouping import aggregate_by, stacked
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.sinks.warehouse import Warehouse
+from webvane.sources.audits import read_audits
 from webvane.sources.tables import read_table
 
 SCORECARD_TABLE = "origin_scorecard"
@@ -22,6 +23,7 @@ def origin_scorecard(
     data_dir: str,
     *,
     common_namespace: str = COMMON_NAMESPACE,
+    audits_dir: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Store each local site's newest share of fast paints, lab score, weight and technologies.
@@ -30,27 +32,27 @@ def origin_scorecard(
     if none does. The sources meet in one aggregation, which leaves a row per origin to join.
     """
     local = Lookup.of(origins_by_country(spark, data_dir))
-
-    def mobile(table: str) -> DataFrame:
-        rows = read_table(spark, data_dir, table).where(is_mobile())
-        return local.prefilter(rows.withColumn("origin", site_of("url")), "origin")
-
+    reports, summaries, detections = (
+        local.prefilter(rows.where(is_mobile()).withColumn("origin", site_of("url")), "origin")
+        for rows in (
+            read_audits(spark, data_dir, audits_dir),
+            read_table(spark, data_dir, "summary_pages"),
+            read_table(spark, data_dir, "page_technologies"),
+        )
+    )
     paint = (
         local.prefilter(read_table(spark, data_dir, "metrics_summary"), "origin")
         .where(F.col("fast_fcp").isNotNull())
         .groupBy("origin", "yyyymm")
         .agg(F.avg("fast_fcp").alias("fast_fcp"))
     )
-    weights = (
-        mobile("summary_pages")
-        .where(F.col("bytes_total") > 0)
-        .withColumn("weight_kb", kilobytes("bytes_total"))
-    )
+    weighed = summaries.where(F.col("bytes_total") > 0)
+    weights = weighed.withColumn("weight_kb", kilobytes("bytes_total"))
     sources = {
         "fast_fcp": (paint, "yyyymm"),
-        "performance": (with_performance(mobile("audit_reports")), "table_suffix"),
+        "performance": (with_performance(reports), "table_suffix"),
         "weight_kb": (weights, "table_suffix"),
-        "apps": (_apps_by_last_sighting(mobile("page_technologies")), "last_seen"),
+        "apps": (_apps_by_last_sighting(detections), "last_seen"),
     }
     dated = stacked(
         rows.select("origin", F.struct(time, figure).alias(figure))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webvane.functions import audit_json
-from webvane.functions.audit_json import AUDIT_LABELS, CATEGORY_LABELS
+from webvane.functions.audit_json import AUDIT_LABELS, CATEGORY_LABELS, SCORE_COLUMNS
 from webvane.functions.columns import kilobytes, mapped, text_array
 from webvane.functions.patterns import API_PATTERNS, matches
 from webvane.functions.snapshots import crawl_date, is_monthly_mobile
@@ -57,16 +57,13 @@ def category_scores(reports: DataFrame, origins: Lookup, level: float = MEDIAN_L
     """(month, category, score): median scores, 0 to 100, of reports that rate all categories."""
 
     def rated_reports(rows: DataFrame) -> DataFrame:
-        rated = (audit_json.has_score("categories", key) for key in CATEGORY_LABELS)
-        by_label = {
-            label: audit_json.score("categories", key) for key, label in CATEGORY_LABELS.items()
-        }
-        parsed = audit_json.with_sections(rows, "categories")
-        return parsed.where(reduce(operator.and_, rated)).withColumns(by_label)
+        scores = (F.col(SCORE_COLUMNS[key]).alias(label) for key, label in CATEGORY_LABELS.items())
+        rated = audit_json.with_category_scores(rows).where(F.col("all_rated"))
+        return rated.select("origin", "month", *scores)
 
     keys = [*_segments(origins), "month"]
     labels = list(CATEGORY_LABELS.values())
-    pages = _monthly_home_pages(reports, crawl_date(), "report")
+    pages = _monthly_home_pages(reports, crawl_date(), "*")
     return (
         origins.join(pages, "origin", narrow=rated_reports)
         .groupBy(*keys)
@@ -90,8 +87,12 @@ def audit_passes(
     segments = _segments(origins)
     if all_segments is None:
         all_segments = reports.sparkSession.range(1)
-    pages = reports.select(site_of("url").alias("origin"), "report")
-    passes = origins.join(pages, "origin", narrow=audit_json.with_passed_audits).select(
+
+    def passed_only(rows: DataFrame) -> DataFrame:
+        return audit_json.with_passed_audits(rows).select("origin", "passed")
+
+    pages = reports.withColumn("origin", site_of("url"))
+    passes = origins.join(pages, "origin", narrow=passed_only).select(
         *segments, F.explode("passed").alias("key"), F.lit(1).alias("passes")
     )
     zeros = all_segments.select(
@@ -190,7 +191,7 @@ def api_counts(
     segments = _segments(origins)
     bodies = responses.select(site_of("page").alias("origin"), "body")
     return (
-        origins.join(bodies, "origin", narrow=lambda rows: rows.withColumns(found))
+        origins.join(bodies, "origin", narrow=lambda rows: rows.withColumns(found).drop("body"))
         .groupBy(*segments)
         .agg(*(F.count_if(label).alias(label) for label in patterns))
         .unpivot(segments, list(patterns), "apis", "websites")

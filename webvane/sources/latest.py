@@ -6,6 +6,7 @@ filter on it selects nothing.
 """
 
 from collections import defaultdict
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,6 +79,12 @@ def require_crawl_date(spark: SparkSession, data_dir: str, as_of: str | None = N
     return date
 
 
+def newest_filled(rows: DataFrame, column: str, partitions: Iterable[str]) -> str | None:
+    """The greatest of the `partitions` that has any of `rows`. No lesser one is opened."""
+    values, newest_first = rows.select(column), sorted(partitions, reverse=True)
+    return next((name for name in newest_first if values.where(values[0] == name).head()), None)
+
+
 def _field_folders(files: Files, table: str) -> list[tuple[str, str]]:
     return [
         (month.removeprefix("yyyymm="), unquote(country.removeprefix("country="), "latin-1"))
@@ -97,7 +104,6 @@ def _newest(
     column = SNAPSHOT_COLUMNS[table]
     snapshots = read_table(spark, data_dir, table, as_of).where(wanted).select(column)
     if names := partition_values(spark, data_dir, table, column):
-        filled = (name for name in names[::-1] if snapshots.where(F.col(column) == name).head())
-        return next(filled, None)
+        return newest_filled(snapshots, column, names)
     newest = snapshots.orderBy(F.desc(column)).head()
     return newest and newest[column]
