@@ -8,7 +8,7 @@ from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import with_position
 from webvane.pages import site_detections
-from webvane.runtime import checkpoint
+from webvane.runtime import checkpoint, stage
 
 _VERSION = r"\A[0-9]{1,9}(\.[0-9]{1,9}){0,2}\z"
 
@@ -19,18 +19,16 @@ def technology_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     `previous_share` is from the same device's snapshot before: 0 if the technology was absent from
     it, and null if there was none.
     """
-    detections = site_detections(spark, data_dir)
+    uses = stage(site_detections(spark, data_dir).select("table_suffix", "site", "app").distinct())
     snapshot_before = F.lag("table_suffix").over(
         Window.partitionBy(device()).orderBy("table_suffix")
     )
     snapshots = Lookup.of(
-        detections.groupBy("table_suffix")
+        uses.groupBy("table_suffix")
         .agg(F.count_distinct("site").alias("all_sites"))
         .withColumn("snapshot_before", snapshot_before)
     )
-    apps = checkpoint(
-        detections.groupBy("table_suffix", "app").agg(F.count_distinct("site").alias("sites"))
-    )
+    apps = checkpoint(uses.groupBy("table_suffix", "app").agg(F.count("*").alias("sites")))
     in_order = Window.partitionBy("app", device()).orderBy("table_suffix")
     previous_share = F.when(
         F.lag("table_suffix").over(in_order) == F.col("snapshot_before"),

@@ -89,17 +89,19 @@ def page_weight_rollup(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish local page weight by country, crawl and device, with every subtotal under `all`."""
-    keys = ["country", "crawl_date", "device"]
+    keys, size = ["country", "crawl_date", "device"], kilobytes("bytes_total")
     local = Lookup.of(origins_by_country(spark, data_dir))
     rollup = (
         local_home_page_tests(weighed_tests(spark, data_dir), local)
         .withColumns({"crawl_date": crawl_date(), "device": device()})
+        .groupBy(*keys, "origin")
+        .agg(F.count("*").alias("n"), F.sum(size).alias("total"), F.max(size).alias("most"))
         .cube(*keys)
         .agg(
-            F.count("*").alias("pages"),
+            F.sum("n").alias("pages"),
             F.count_distinct("origin").alias("origins"),
-            kilobytes(F.avg("bytes_total")).alias("mean_kb"),
-            kilobytes(F.max("bytes_total")).alias("max_kb"),
+            (F.sum("total") / F.sum("n")).alias("mean_kb"),
+            F.max("most").alias("max_kb"),
         )
         .withColumns({"file": F.lit(ROLLUP_FILE), **{key: subtotal_label(key) for key in keys}})
     )
