@@ -15,6 +15,7 @@ NEED_A_SNAPSHOT = [
     "latest_snapshots",
     "origin_appearances",
     "local_origins",
+    "shared_origins",
     "technology_origins",
     "refresh_and_publish",
 ]

@@ -44,6 +44,18 @@ def test_rows_are_printed_unless_they_are_saved(odd_dir, capsys):
     assert "2019_12_01" in capsys.readouterr().out
 
 
+def test_a_second_run_finds_the_output_of_the_first(spark, odd_dir):
+    root = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"), "webvane")
+
+    def files_after_a_run() -> set[Path]:
+        assert main(["stream_origin_appearances", odd_dir]) == 0
+        assert main(["page_weight_rollup", odd_dir]) == 0
+        return {*root.glob("*/appearances/**/*.parquet"), *root.glob("*/published/*")}
+
+    first = files_after_a_run()
+    assert {path.suffix for path in first} >= {".parquet", ".csv"} and files_after_a_run() == first
+
+
 def test_a_job_that_cannot_run_says_why(empty_dir, capsys):
     assert main(["local_origins", empty_dir, "--country", "zz"]) == 1
     assert "no snapshot for country 'zz'" in capsys.readouterr().err

@@ -5,13 +5,18 @@ import inspect
 import json
 import logging
 import sys
+import zlib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from webvane.errors import WebvaneError
+from webvane.files import Files, safe_name
 from webvane.jobs import JOBS, JOBS_BY_AREA
+from webvane.runtime import OUTPUT_DIR_SETTING, session_settings
 from webvane.session import open_session
 
 # Parameters mean the same in every job that has them. A job's docstring explains the rest.
@@ -25,6 +30,7 @@ _HELP = {
     "paint_by_technology": "give each technology's paint file its own figures",
     "common_namespace": "namespace of the tables that all countries share",
     "appearances_table": "name of the table of listing counts",
+    "audits_dir": "output folder of load_audit_reports, to read in place of the raw reports",
     "warehouse_dir": "folder of the stored tables",
     "output_dir": "folder for the job's files and progress",
     "model_dir": "folder of the stored model's versions",
@@ -41,7 +47,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         given = _read_config(arguments.config) | vars(arguments)
         parameters = {name: given[name] for name in _parameters(job) if name in given}
-        result = job(open_session(), arguments.folder, **parameters)
+        spark = open_session()
+        root = arguments.output_root or _output_root(spark, arguments.folder)
+        with session_settings(spark, {OUTPUT_DIR_SETTING: root}):
+            result = job(spark, arguments.folder, **parameters)
     except WebvaneError as error:
         print(f"webvane: {error}", file=sys.stderr)
         return 1
@@ -52,6 +61,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _output_root(spark: SparkSession, data_dir: str) -> str:
+    """The session's own or else, so that two data sets never mix, one for each in its warehouse."""
+    source = Files(spark).absolute(data_dir)
+    name = f"{safe_name(Path(source).name)}-{zlib.crc32(source.encode()):08x}"
+    default = f"{spark.conf.get('spark.sql.warehouse.dir')}/webvane/{name}"
+    return spark.conf.get(OUTPUT_DIR_SETTING, default)
+
+
 def _parser() -> argparse.ArgumentParser:
     keep_lines = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser(prog="webvane", epilog=_job_list(), formatter_class=keep_lines)
@@ -66,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job).values():
             _add_option(command, parameter)
         command.add_argument("--config", metavar="FILE", help="JSON file of values for the options")
+        command.add_argument("--output-root", metavar="FOLDER", help="holds the folders not given")
         command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
         command.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder")
         command.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")

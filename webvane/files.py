@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,8 +22,9 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         package = spark._jvm.org.apache.hadoop.fs
+        self._package = package
         self._path = package.Path
-        self._copy = package.FileUtil.copy
+        self._gateway = spark.sparkContext._gateway
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _resolve(self, path: str):
@@ -65,6 +67,23 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        system, resolved = self._resolve(path)
+        system.mkdirs(resolved)
+
     def copy(self, source: str, target: str) -> None:
-        """Create or replace the file `target` with the content of `source`, which stays."""
-        self._copy(*self._resolve(source), *self._resolve(target), False, self._configuration)
+        """Create or replace the file `target` with the content of `source`, which stays.
+
+        The copy gets its name only once it is whole, so no reader meets half of it.
+        """
+        system, final = self._resolve(target)
+        partial = self._path(final.getParent(), f".{uuid.uuid4().hex}.partial")
+        copy = self._package.FileUtil.copy
+        copy(*self._resolve(source), system, partial, False, self._configuration)
+        # A local file system renames over an existing file; most others must be asked to.
+        if not system.rename(partial, final):
+            rename = self._package.Options.Rename
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._package.FileContext.getFileContext(system.getUri(), self._configuration)
+            context.rename(partial, final, options)

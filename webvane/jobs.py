@@ -1,15 +1,16 @@
 """The jobs that can be run by name. Each takes a session and a folder, and returns a DataFrame."""
 
-from webvane.analysis.audits import passes, regressions, scores, shifts
+from webvane.analysis.audits import fixes, passes, regressions, scores, shifts
 from webvane.analysis.coverage import crawls, distinct_origins, quality
 from webvane.analysis.field import listings, paint
 from webvane.analysis.graphs import sites
 from webvane.analysis.responses import usage
-from webvane.analysis.technologies import adoption, combinations, moves
+from webvane.analysis.technologies import adoption, combinations, moves, significance
 from webvane.analysis.weights import distribution, trends
 from webvane.models import profiles, speed
 from webvane.plans import (
     country_reports,
+    extracts,
     history,
     layout,
     loads,
@@ -18,7 +19,7 @@ from webvane.plans import (
     scorecard,
     weight_report,
 )
-from webvane.reports import by_technology, country
+from webvane.reports import by_technology, country, stored_set
 from webvane.streaming import page_tests, reports
 
 JOBS_BY_AREA = {
@@ -28,6 +29,7 @@ JOBS_BY_AREA = {
         origin_sets.latest_snapshots,
         origin_sets.origin_appearances,
         origin_sets.local_origins,
+        origin_sets.shared_origins,
         origin_sets.technology_origins,
         history.merge_local_origins,
         history.backfill_local_spans,
@@ -35,6 +37,7 @@ JOBS_BY_AREA = {
     "Publishing and loading": (
         monthly.refresh_and_publish,
         monthly.publish_monthly_reports,
+        monthly.reports_as_of_month,
         monthly.publish_listed_countries,
         country_reports.publish_country_reports,
         weight_report.upsert_weight_report,
@@ -42,6 +45,7 @@ JOBS_BY_AREA = {
         loads.load_audit_reports,
         loads.load_page_summaries,
         layout.partition_sources,
+        extracts.extract_country_datasets,
     ),
     "Standard reports": (
         country.category_scores_monthly,
@@ -58,6 +62,7 @@ JOBS_BY_AREA = {
         by_technology.connection_types_by_technology,
         by_technology.page_weight_by_technology,
         by_technology.resource_weight_by_technology,
+        stored_set.report_on_stored_set,
     ),
     "Coverage": (
         crawls.snapshot_inventory,
@@ -83,6 +88,7 @@ JOBS_BY_AREA = {
         passes.audit_pass_trends,
         passes.audit_score_impact,
         passes.pwa_readiness_funnel,
+        fixes.audit_fix_times,
         regressions.score_regressions,
         shifts.explain_score_shifts,
     ),
@@ -102,6 +108,7 @@ JOBS_BY_AREA = {
         combinations.technology_stacks,
         moves.technology_switches,
         moves.technology_adoption_effect,
+        significance.technology_score_significance,
     ),
     "Responses and links": (
         usage.api_adoption_by_site,

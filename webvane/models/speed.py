@@ -23,7 +23,7 @@ from webvane.models.page_model import (
     predict,
     train,
 )
-from webvane.runtime import new_folder
+from webvane.runtime import output_folder
 from webvane.sources.tables import read_table
 
 SLOW_SHARE = 0.3
@@ -41,7 +41,7 @@ def performance_score_model(
 
     Pages without a usable audit get a prediction too; their `actual` score is null.
     """
-    model_dir = model_dir or new_folder(spark, "score-model")
+    model_dir = model_dir or output_folder(spark, "score-model")
 
     def period(is_later: bool) -> tuple[DataFrame, DataFrame]:
         suffix = F.col("table_suffix")
@@ -75,7 +75,7 @@ def slow_origin_classifier(
     An origin is slow in a month if at least 30% of its paints are. Field figures arrive weeks after
     the crawl; the result sets the model's `probability` beside them for the held-out months.
     """
-    model_dir = model_dir or new_folder(spark, "slow-origin-model")
+    model_dir = model_dir or output_folder(spark, "slow-origin-model")
 
     def period(is_later: bool) -> tuple[DataFrame, DataFrame]:
         in_crawls, in_field = (

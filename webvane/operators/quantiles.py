@@ -63,6 +63,26 @@ def exact_medians(
     )
 
 
+def with_count_below(tallies: DataFrame, groups: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add `below`: the `count` of all smaller values, to rows with one per never-null group and value.
+
+    The values are cut into ranges of one partition each. Each range is summed along by itself, and
+    starts from the total of the ranges before it.
+    """
+    in_range = [*groups, "_range"]
+    ranges = checkpoint(
+        tallies.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id())
+    )
+
+    def before(partition: Sequence[str], order: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*partition).orderBy(order)) - F.col(count)
+
+    totals = ranges.groupBy(*in_range).agg(F.sum(count).alias(count))
+    starts = totals.select(*in_range, before(groups, "_range").alias("_start"))
+    below = F.col("_start") + before(in_range, value)
+    return ranges.join(starts, in_range).select(*tallies.columns, below.alias("below"))
+
+
 def with_position(rows: DataFrame, group: str, count: str) -> DataFrame:
     """Add `position`: 1 plus the number of rows in the group with a greater `count`.
 

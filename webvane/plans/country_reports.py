@@ -12,6 +12,7 @@ from webvane.operators.lookup import Lookup
 from webvane.origins import origins_in_months
 from webvane.plans.origin_sets import listed_field_months
 from webvane.reports import measures
+from webvane.runtime import output_folder
 from webvane.sinks.publish import FORMATS, Publisher, Report
 from webvane.sources.tables import read_table
 
@@ -56,7 +57,8 @@ def publish_country_reports(
     """
     months = listed_field_months(spark, data_dir, country_file)
     names = {country: f"efconn_monthly_{country}" for country in months}
-    publisher = Publisher(spark, output_dir)
+    run = "-".join(["country-reports", *sorted(set(months.values()))])
+    publisher = Publisher(spark, output_dir or output_folder(spark, run))
     progress = _Progress(spark, publisher.output_dir)
 
     finished = progress.finished(months)

@@ -8,7 +8,7 @@ from webvane.functions.columns import mapped
 from webvane.functions.snapshots import checked_month, month_name, month_number
 from webvane.operators.grouping import window_by
 from webvane.origins import local_origin_history, origins_in_months
-from webvane.runtime import checkpoint_with, new_folder
+from webvane.runtime import checkpoint_with, output_folder
 from webvane.sinks.merge import MergeTable
 from webvane.sinks.warehouse import Warehouse, store_once
 from webvane.sources.latest import field_months, latest_field_months
@@ -27,7 +27,7 @@ def merge_local_origins(
     that merge's changes are returned again.
     """
     months = field_months(spark, data_dir)
-    folder = output_dir or new_folder(spark, "local-origins")
+    folder = output_dir or output_folder(spark, "local-origins")
     table = MergeTable(spark, folder, "country string, origin string, since string")
 
     def local_origins(months_back: int) -> DataFrame:

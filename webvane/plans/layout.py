@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from webvane.errors import WebvaneError
 from webvane.files import Files
 from webvane.operators.grouping import stacked
-from webvane.runtime import in_parallel, new_folder
+from webvane.runtime import in_parallel, output_folder
 from webvane.sources.arrivals import changed_snapshots
 from webvane.sources.schemas import PARTITION_COLUMNS, SCHEMAS, SNAPSHOT_COLUMNS
 from webvane.sources.tables import read_table, table_path
@@ -21,7 +21,7 @@ def partition_sources(
     arrival order nearly every file has a few rows of the snapshot that a report asks for. The
     histograms are also split by country. A folder gets as many files as its size calls for.
     """
-    folder = output_dir or new_folder(spark, "partitioned")
+    folder = output_dir or output_folder(spark, "partitioned")
     files = Files(spark)
     if files.absolute(folder) == files.absolute(data_dir):
         raise WebvaneError("The partitioned tables need another folder than their sources.")

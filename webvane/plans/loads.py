@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.functions import audit_json
-from webvane.runtime import checkpoint, distinct_values, in_parallel, new_folder
-from webvane.sinks.snapshots import replace_snapshots
+from webvane.operators.grouping import stacked
+from webvane.runtime import checkpoint, distinct_values, in_parallel, output_folder, stage
+from webvane.sinks.partitions import replace_partitions
 from webvane.sources.csv_files import read_page_summaries
 from webvane.sources.schemas import SIZE_COLUMNS
 from webvane.sources.tables import read_table
 
-_SCORE_COLUMNS = {key.replace("-", "_"): key for key in audit_json.CATEGORIES}
-
 
 def load_audit_reports(
     spark: SparkSession,
@@ -31,6 +30,9 @@ def load_audit_reports(
     Rows with status `ok` or `incomplete` (a score is missing) are loaded. Those with `no_url`,
     `no_report` or `malformed` go to the quarantine with their text. Returns both, one row for each
     row read. `snapshots` reloads just those.
+
+    The table also has the audits that each report `passed` and `failed`. Jobs that are given the
+    `output_dir` as their `audits_dir` read it in place of the raw reports, and parse nothing.
     """
     reports = read_table(spark, data_dir, "audit_reports")
     if snapshots is not None:
@@ -40,25 +42,28 @@ def load_audit_reports(
         .when(F.col("report").isNull() | (F.col("report") == ""), "no_report")
         .when(~F.col("well_formed"), "malformed")
     )
-    checked = checkpoint(
-        audit_json.with_sections(reports, "categories").select(
+    figures = audit_json.category_figures()
+    figures |= {"passed": audit_json.passed_audits(), "failed": audit_json.failed_audits()}
+    checked = stage(
+        audit_json.with_sections(reports, "categories", "audits").select(
             "url",
             "table_suffix",
             reason.alias("reason"),
             F.when(reason.isNotNull(), F.col("report")).alias("report"),
-            *(audit_json.score("categories", key).alias(to) for to, key in _SCORE_COLUMNS.items()),
+            *(figure.alias(name) for name, figure in figures.items()),
         )
     )
-    lacks_score = F.exists(F.array(*_SCORE_COLUMNS), F.isnull)
+    scores = audit_json.SCORE_COLUMNS.values()
+    lacks_score = F.exists(F.array(*scores), F.isnull)
     status = F.when(lacks_score, "incomplete").otherwise("ok").alias("status")
     loaded, quarantined = _store(
         checked,
         output_dir,
-        loaded_columns=["url", "table_suffix", status, *_SCORE_COLUMNS],
-        quarantine_columns=["url", "table_suffix", "reason", "report"],
+        loaded_columns=["url", "table_suffix", status, *figures],
+        quarantine_columns=["url", "table_suffix", "reason", "report", "passed", "failed"],
     )
     set_aside = quarantined.select("url", "table_suffix", F.col("reason").alias("status"))
-    return loaded.unionByName(set_aside, allowMissingColumns=True)
+    return stacked([loaded.select(*set_aside.columns, *scores), set_aside])
 
 
 def load_page_summaries(
@@ -99,12 +104,14 @@ def _store(
     checked: DataFrame, output_dir: str | None, loaded_columns: list, quarantine_columns: list
 ) -> list[DataFrame]:
     """Store the rows without a `reason` as loaded and the others in the quarantine."""
-    folder = output_dir or new_folder(checked.sparkSession, "load")
+    folder = output_dir or output_folder(checked.sparkSession, "load")
     snapshots = distinct_values(checked, "table_suffix")
     tables = {
         "loaded": checked.where(F.col("reason").isNull()).select(*loaded_columns),
         "quarantine": checked.where(F.col("reason").isNotNull()).select(*quarantine_columns),
     }
-    return in_parallel(
-        lambda name: replace_snapshots(tables[name], f"{folder}/{name}", snapshots), tables
-    )
+
+    def replace(name: str) -> DataFrame:
+        return replace_partitions(tables[name], f"{folder}/{name}", "table_suffix", snapshots)
+
+    return in_parallel(replace, tables)

@@ -9,22 +9,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY, REPORT_YEAR
+from webvane.defaults import (
+    APPEARANCES_TABLE,
+    COMMON_NAMESPACE,
+    HOME_COUNTRY,
+    ORIGINS_TABLE,
+    REPORT_YEAR,
+)
+from webvane.files import safe_name
 from webvane.functions.columns import mapped, text_array
 from webvane.operators.grouping import stacked
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_in_months, technology_list
-from webvane.plans.origin_sets import (
-    ORIGINS_TABLE,
-    build_origin_sets,
-    listed_field_months,
-    technology_tables,
-)
+from webvane.plans.origin_sets import build_origin_sets, listed_field_months, technology_tables
 from webvane.reports import measures
-from webvane.runtime import new_folder, text_rows
+from webvane.runtime import output_folder, text_rows
 from webvane.sinks.publish import Publisher, Report
 from webvane.sinks.warehouse import Warehouse
-from webvane.sources.latest import latest_mobile_rows
+from webvane.sources.audits import latest_mobile_audits, read_audits
+from webvane.sources.latest import require_field_month
 from webvane.sources.tables import read_table
 
 PAINT_FILE = "fcp_monthly"
@@ -39,6 +42,7 @@ def publish_monthly_reports(
     year: int = REPORT_YEAR,
     as_of: str | None = None,
     paint_by_technology: bool = False,
+    audits_dir: str | None = None,
     warehouse_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -54,12 +58,13 @@ def publish_monthly_reports(
     stored = {table: warehouse.read(country, table, "origin string") for table in endings}
     sets = stacked(rows.withColumn("origin_set", F.lit(table)) for table, rows in stored.items())
     all_sets = text_rows(spark, "origin_set", endings)
-    contents = _contents(spark, data_dir, Lookup.of(sets), all_sets, [country], year, as_of)
+    contents = _contents(data_dir, audits_dir, Lookup.of(sets), all_sets, [country], year, as_of)
     if not paint_by_technology:
         metrics = read_table(spark, data_dir, "metrics_summary", as_of)
         overall = measures.paint_shares(metrics, Lookup.of_stored(stored[ORIGINS_TABLE]))
         contents[PAINT_FILE] = overall.withColumn("origin_set", F.explode(text_array(endings)))
-    return _publish(Publisher(spark, output_dir), contents, "origin_set", endings)
+    folder = output_dir or output_folder(spark, f"published-{safe_name(country)}")
+    return _publish(Publisher(spark, folder), contents, "origin_set", endings)
 
 
 def refresh_and_publish(
@@ -73,6 +78,7 @@ def refresh_and_publish(
     year: int = REPORT_YEAR,
     as_of: str | None = None,
     paint_by_technology: bool = False,
+    audits_dir: str | None = None,
     warehouse_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -81,7 +87,7 @@ def refresh_and_publish(
         "country": country,
         "technologies": technology_list(spark, data_dir, technologies),
         "as_of": as_of,
-        "warehouse_dir": warehouse_dir or new_folder(spark, "tables"),
+        "warehouse_dir": warehouse_dir or output_folder(spark, "tables"),
     }
     build_origin_sets(
         spark,
@@ -95,34 +101,73 @@ def refresh_and_publish(
         data_dir,
         year=year,
         paint_by_technology=paint_by_technology,
+        audits_dir=audits_dir,
         output_dir=output_dir,
         **shared,
     )
 
 
+def reports_as_of_month(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: str = "201910",
+    country: str = HOME_COUNTRY,
+    technologies: Sequence[str] | None = None,
+    year: int = REPORT_YEAR,
+    audits_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Redo the monthly cycle for a past month, as if the sources held no later snapshot.
+
+    Tables go to `<output_dir>/tables` and files to `<output_dir>/published`, apart from those of the
+    current month, though the session's catalog then names these tables. Returns the published rows,
+    and for each table one with its name as `file`, the field month and its number of `rows`.
+    """
+    month = require_field_month(spark, data_dir, country, as_of)
+    folder = output_dir or output_folder(spark, f"as-of-{as_of}-{safe_name(country)}")
+    names = technology_list(spark, data_dir, technologies)
+    shared = {
+        "country": country,
+        "technologies": names,
+        "as_of": as_of,
+        "warehouse_dir": f"{folder}/tables",
+    }
+    written = build_origin_sets(spark, data_dir, **shared)
+    published = publish_monthly_reports(
+        spark, data_dir, year=year, audits_dir=audits_dir, output_dir=f"{folder}/published", **shared
+    )
+    tables = [f"{country}.{table}" for table in (ORIGINS_TABLE, *technology_tables(names))]
+    every_table = text_rows(spark, "table_name", [f"{COMMON_NAMESPACE}.{APPEARANCES_TABLE}", *tables])
+    sizes = stacked([written, every_table]).groupBy("table_name").agg(F.count("origin").alias("n"))
+    return published.union(sizes.select("table_name", F.lit(month), F.lit("rows"), "n"))
+
+
 def publish_listed_countries(
     spark: SparkSession,
     data_dir: str,
     *,
     country_file: str | None = None,
     year: int = REPORT_YEAR,
+    as_of: str | None = None,
+    audits_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the six monthly reports of every listed country, all from the same six scans.
 
     A country's files end in `_<code>`. Returns the published rows as (file, month, label, value).
     """
-    months = listed_field_months(spark, data_dir, country_file)
+    months = listed_field_months(spark, data_dir, country_file, as_of)
     endings = {country: f"_{country}" for country in months}
     sets = Lookup.of(origins_in_months(spark, data_dir, months).drop("month"))
     all_sets = text_rows(spark, "country", months)
-    contents = _contents(spark, data_dir, sets, all_sets, list(months), year, as_of=None)
+    contents = _contents(data_dir, audits_dir, sets, all_sets, list(months), year, as_of)
     return _publish(Publisher(spark, output_dir), contents, "country", endings)
 
 
 def _contents(
-    spark: SparkSession,
     data_dir: str,
+    audits_dir: str | None,
     sets: Lookup,
     all_sets: DataFrame,
     countries: Sequence[str],
@@ -130,12 +175,14 @@ def _contents(
     as_of: str | None,
 ) -> dict[str, DataFrame]:
     """The reports on all `sets`, under the file names that dashboards know them by."""
-    audits, visits, metrics, summaries = (
+    spark = all_sets.sparkSession
+    visits, metrics, summaries = (
         read_table(spark, data_dir, name, as_of)
-        for name in ("audit_reports", "country_histograms", "metrics_summary", "summary_pages")
+        for name in ("country_histograms", "metrics_summary", "summary_pages")
     )
     visits = visits.where(F.col("country").isin(*countries))
-    newest_audits = latest_mobile_rows(spark, data_dir, "audit_reports", as_of)
+    audits = read_audits(spark, data_dir, audits_dir, as_of)
+    newest_audits = latest_mobile_audits(spark, data_dir, audits_dir, as_of)
     return {
         "lighthouse_monthly": measures.category_scores(audits, sets),
         "efconn_monthly": measures.connection_types(visits, sets),

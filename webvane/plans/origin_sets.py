@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane import origins
-from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY
+from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY, ORIGINS_TABLE
 from webvane.errors import NoSnapshotError, WebvaneError
 from webvane.functions.columns import mapped
 from webvane.functions.snapshots import is_crawl
@@ -22,7 +22,7 @@ from webvane.sources.csv_files import listed_countries
 from webvane.sources.latest import latest_field_months, require_crawl_date, require_field_month
 from webvane.sources.tables import read_table
 
-ORIGINS_TABLE = "origins"
+SHARED_TABLE = "shared"
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +104,21 @@ def local_origins(
     return Warehouse(spark, warehouse_dir).replace(country, ORIGINS_TABLE, local)
 
 
+def shared_origins(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Store, as the table `shared`, the origins that `country` visits and that have more listings."""
+    month = require_field_month(spark, data_dir, country)
+    visits, _ = origins.field_rows_in_months(spark, data_dir, {country: month})
+    listed_again = _appearances(spark, data_dir, month).where(F.col("appearances") > 1)
+    shared = visits.select("origin").distinct().join(listed_again, "origin").select("origin")
+    return Warehouse(spark, warehouse_dir).replace(country, SHARED_TABLE, shared)
+
+
 def technology_origins(
     spark: SparkSession,
     data_dir: str,

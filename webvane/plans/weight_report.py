@@ -10,7 +10,7 @@ from webvane.functions.snapshots import checked_month
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.pages import local_home_page_tests
-from webvane.runtime import checkpoint, collect_small, new_folder
+from webvane.runtime import checkpoint, collect_small, output_folder
 from webvane.sinks.merge import ReportTable
 from webvane.sinks.warehouse import store_once
 from webvane.sources.tables import read_table
@@ -37,7 +37,7 @@ def upsert_weight_report(
     later runs for another call. The origin sets are those of the first call, so that all runs add
     up to one consistent report.
     """
-    folder = output_dir or new_folder(spark, "weight-report")
+    folder = output_dir or output_folder(spark, "weight-report")
     report = ReportTable(spark, folder, _SCHEMA)
     origins = store_once(spark, f"{folder}/origins", lambda: origins_by_country(spark, data_dir))
 

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import cycle
 from typing import TypeVar
 
@@ -23,6 +23,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 MAX_COLLECTED_ROWS = 100_000
 MAX_PARALLEL_ACTIONS = 8
+OUTPUT_DIR_SETTING = "spark.webvane.outputDir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -43,10 +44,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. Jobs write here when they get no output folder."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a job that was given no folder keeps a lasting output.
+
+    Below `spark.webvane.outputDir` it is the same in every run, so files are replaced and streams
+    resume. Without that setting the call is a trial run, and gets a new scratch folder.
+    """
+    root = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    return f"{root}/{name}" if root else new_folder(spark, name)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -78,14 +89,24 @@ def alternating_stage(spark: SparkSession) -> Keep:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free the shuffle files of each write as it ends, not at some later collection."""
+    return session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def checkpoint_with(rows: DataFrame, *aggregates: Column, keep: Keep = checkpoint) -> tuple:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from webvane.files import Files, safe_name
 from webvane.functions.columns import mapped
 from webvane.operators.grouping import stacked
-from webvane.runtime import in_parallel, new_folder, text_rows
+from webvane.runtime import in_parallel, new_folder, output_folder, text_rows
 
 FORMATS = ("csv", "json")
 
@@ -69,7 +69,7 @@ class Publisher:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self._spark = spark
         self._files = Files(spark)
-        self.output_dir = output_dir or new_folder(spark, "published")
+        self.output_dir = output_dir or output_folder(spark, "published")
 
     def publish(self, *reports: Report) -> None:
         """Compute the reports in one Spark action, then replace all of their files."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from webvane.errors import MissingTableError
 from webvane.files import Files, catalog_name, safe_name
-from webvane.runtime import checkpoint, in_parallel, new_folder
+from webvane.runtime import checkpoint, in_parallel, output_folder
 from webvane.sources.arrivals import changed_snapshots
 
 # Written after a table's data, because not every cluster lets Spark write its own success file.
@@ -22,14 +22,15 @@ class Warehouse:
     """Parquet tables at `<folder>/<namespace>/<table>`, also registered in the session's catalog.
 
     With a folder, a later session finds the tables again even if its catalog has forgotten them.
-    Without one, tables are written to the shared folder and found through the catalog.
+    Without one, tables are written to the session's `output_folder`, and also found through the
+    catalog. That knows a table by its own name, less any characters that `catalog_name` spells out.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self._spark = spark
         self._files = Files(spark)
         self._reads_from_catalog = folder is None
-        self._folder = self._files.absolute(folder) if folder else new_folder(spark, "tables")
+        self._folder = self._files.absolute(folder) if folder else output_folder(spark, "tables")
 
     def replace(self, namespace: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, creating its namespace if need be, and return what is now stored."""

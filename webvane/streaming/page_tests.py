@@ -8,7 +8,7 @@ from webvane.functions.columns import kilobytes
 from webvane.functions.snapshots import device
 from webvane.operators.grouping import aggregate_by, stacked
 from webvane.operators.lookup import Lookup
-from webvane.runtime import new_folder
+from webvane.runtime import output_folder
 from webvane.sinks.ledger import Ledger
 from webvane.sinks.merge import ReportTable, accumulate
 from webvane.sinks.segments import SegmentedTable
@@ -29,7 +29,7 @@ def stream_latest_page_weight(
 
     Newest goes by snapshot, then start time, then test id.
     """
-    folder = output_dir or new_folder(spark, "latest-tests")
+    folder = output_dir or output_folder(spark, "latest-tests")
     test = ["table_suffix", "started_at", "page_id", "bytes_total"]
 
     def newest(tests: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_crawl_progress(
 
     The tests counted so far are kept in a ledger, so each counts once however late it is resent.
     """
-    folder = output_dir or new_folder(spark, "crawl-progress")
+    folder = output_dir or output_folder(spark, "crawl-progress")
     schema = (
         "table_suffix string, day date, tests bigint, failed bigint, late bigint, total_kb double"
     )
@@ -99,7 +99,7 @@ def stream_score_weight_join(
 
     Tests and scores wait in a ledger. A pair is appended by the batch that brings its second half.
     """
-    folder = output_dir or new_folder(spark, "scored-tests")
+    folder = output_dir or output_folder(spark, "scored-tests")
     page = ["url", "table_suffix"]
     summaries, reports = (
         stream_table(spark, data_dir, name, files_per_batch).where(F.col("url").isNotNull())

@@ -15,7 +15,7 @@ from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country, origins_of_country
 from webvane.reports import measures
-from webvane.runtime import new_folder
+from webvane.runtime import output_folder
 from webvane.sinks.merge import ReportTable, accumulate
 from webvane.sinks.segments import SegmentedTable
 from webvane.sinks.warehouse import store_once
@@ -31,7 +31,7 @@ def stream_origin_appearances(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep each origin's monthly listing count, and its `only_country` until a second one lands."""
-    folder = output_dir or new_folder(spark, "appearances")
+    folder = output_dir or output_folder(spark, "appearances")
 
     def added_up(counts: DataFrame) -> DataFrame:
         return aggregate_by(
@@ -60,7 +60,7 @@ def stream_connection_counts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep every country's connection type report current as histogram rows arrive."""
-    folder = output_dir or new_folder(spark, "connection-counts")
+    folder = output_dir or output_folder(spark, "connection-counts")
     table = ReportTable(spark, folder, "country string, month string, name string, counts bigint")
     local = Lookup.of_stored(
         store_once(spark, f"{folder}/origins", lambda: origins_by_country(spark, data_dir))
@@ -89,7 +89,7 @@ def stream_audit_pass_counts(
 
     `reports` counts all of the local sites' reports so far; an unusable one passes nothing.
     """
-    folder = output_dir or new_folder(spark, "audit-passes")
+    folder = output_dir or output_folder(spark, "audit-passes")
     schema = "table_suffix string, audit string, reports bigint, passed bigint"
     table = ReportTable(spark, folder, schema)
     local = Lookup.of_stored(
