@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A run of ASCII letters and digits and of any characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Plain words are parted by all of ASCII but its letters and digits. Java's regular expressions test
+# a list of single characters much faster than a few ranges.
+_SEPARATORS = "".join(each for each in map(chr, range(128)) if not each.isalnum())
+PLAIN_WORD = "[^" + "".join(rf"\x{ord(each):02x}" for each in _SEPARATORS) + "]+"
 
 
 def whole_text() -> Column:
@@ -31,8 +33,9 @@ def doc_id() -> Column:
 
 def plain_words(text: Column) -> Column:
     """The words of a text without ASCII punctuation, and with A to Z alone in lower case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), 0)
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def record(**fields: Column) -> Column:

@@ -7,6 +7,7 @@ exact. A fingerprint carries the few words that this takes; no text is joined to
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,30 +75,42 @@ class _Scheme:
     longest: int
 
     def fingerprints(self, words: Column) -> Column:
-        """(fingerprint, place, before, onward): the words before it run backwards."""
+        """(fingerprint, place, before, onward). `before` runs backwards; past an end are nulls."""
         choices = self.shortest - self.seed + 1
 
         # With its place in the lowest bits, the least hash also tells where it is, leftmost first.
-        def placed_hash(at: Column) -> Column:
-            return F.xxhash64(F.slice(words, at + 1, self.seed)).bitwiseAND(~_PLACE_BITS) + at
+        def placed_hashes(hashes: Column) -> Column:
+            def placed(at: Column) -> Column:
+                seed_hash = F.xxhash64(*_around(hashes, at, range(self.seed)))
+                return seed_hash.bitwiseAND(~_PLACE_BITS) + at
 
-        def winnowed(hashes: Column) -> Column:
-            windows = indices(F.size(hashes) - choices + 1)
-            least = F.transform(windows, lambda at: F.array_min(F.slice(hashes, at + 1, choices)))
-            return F.array_distinct(least)
+            return F.transform(indices(F.size(hashes) - self.seed + 1), placed)
 
-        def described(chosen: Column) -> Column:
-            at = chosen.bitwiseAND(_PLACE_BITS).cast("int")
-            back = F.least(at, F.lit(choices - 1))
+        def winnowed(seeds: Column) -> Column:
+            def least(at: Column) -> Column:
+                return reduce(F.least, _around(seeds, at, range(choices)))
+
+            return F.array_distinct(F.transform(indices(F.size(seeds) - choices + 1), least))
+
+        def described(chosen: Column, at: Column) -> Column:
             return record(
                 fingerprint=F.shiftright(chosen, _PLACE_BITS.bit_length()),
                 place=at,
-                before=F.reverse(F.slice(words, at - back + 1, back)),
-                onward=F.slice(words, at + 1, self.longest),
+                before=F.array(*_around(words, at, range(-1, -choices, -1))).cast("array<string>"),
+                onward=F.array(*_around(words, at, range(self.longest))),
             )
 
-        hashes = F.transform(indices(F.size(words) - self.seed + 1), placed_hash)
-        return F.transform(let(hashes, winnowed), described)
+        def all_described(chosen: Column) -> Column:
+            places = F.transform(chosen, lambda each: each.bitwiseAND(_PLACE_BITS).cast("int"))
+            return F.zip_with(chosen, places, described)
+
+        word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+        return reduce(let, (placed_hashes, winnowed, all_described), word_hashes)
+
+
+def _around(values: Column, at: Column, steps: range) -> list[Column]:
+    """The elements so many steps from `at`. Within a lambda this is far cheaper than `slice`."""
+    return [F.get(values, at + step) for step in steps]
 
 
 def _schemes(windows: list[int], seed_words: int) -> list[_Scheme]:
@@ -140,7 +153,7 @@ def _matches(texts: DataFrame, items: DataFrame, schemes: list[_Scheme]) -> Data
 
 
 def _common_length(one: Column, other: Column) -> Column:
-    alike = F.array_append(F.zip_with(one, other, lambda a, b: a.eqNullSafe(b)), False)
+    alike = F.array_append(F.zip_with(one, other, lambda a, b: (a == b).eqNullSafe(True)), False)
     return (F.array_position(alike, False) - 1).cast("int")
 
 
