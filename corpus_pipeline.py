@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask each secret and count `n_chars` anew. Rows without one, null texts too, are unchanged."""
+    """Mask each secret and count `n_chars` anew. Other rows, null texts too, are unchanged."""
     masked = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         masked = masked.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
