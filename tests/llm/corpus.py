@@ -2,8 +2,10 @@
 
 import random
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.tables import frame
 
@@ -40,7 +42,8 @@ def odd_documents() -> list[tuple]:
     texts += [original] * 4 + [edited(rng, original, edits) for edits in (1, 1, 2, 3, 8, 30)]
     texts += [f"{prose(rng, 9)} {passage[rng.randrange(60) :]} {prose(rng, 5)}" for _ in range(20)]
     texts += [original.upper(), original.replace(" ", " \t\r\n"), f"{passage}\n{passage}"]
-    texts += [None, None, "", " \n\t\x0b\x0c\r", "one", "a\x00b \x1c\x85\xa0 É", "😀 " * 40, "😀" * 30]
+    texts += [None, None, "", " \n\t\x0b\x0c\r", "one", "a\x00b \x1c\x85\xa0 É"]
+    texts += ["😀 " * 40, "😀" * 30]
     texts += ["a" * 300, "a" * 70, "ab " * 90, "ab " * 14, "\x00" * 80, "\x00" * 60, "12 34 !?"]
     texts.append(f"{prose(rng, 12_000)} {original} {prose(rng, 12_000, 'cc')}")
     rng.shuffle(texts)
@@ -60,3 +63,15 @@ def numbered(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
 
 def in_order(result: DataFrame) -> list:
     return sorted(result.collect(), key=lambda row: row.doc_id)
+
+
+def write_corpus(
+    spark: SparkSession, folder: Path, rows: Sequence[tuple], items: Sequence[tuple] = ()
+) -> str:
+    """A data folder of (doc_id, text, lang) documents and (item_id, text) benchmark items."""
+    docs = frame(spark, rows, "doc_id long, text string, lang string, source string")
+    docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return str(folder)

@@ -22,9 +22,9 @@ def predicted(spark, model, texts) -> list[tuple]:
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    rows = [(prose(rng, rng.randint(5, 300), lang), lang) for lang in ["aa"] * 5 * 40 + ["bb"] * 40]
-    odd = [(None, "aa"), ("", "bb"), ("123", "digits"), (prose(rng, 99, "cc"), None), *rows[:1] * 99]
-    return fitted(spark, rows + odd, sample_size=50)
+    rows = [(prose(rng, rng.randint(5, 300), lang), lang) for lang in ["aa"] * 200 + ["bb"] * 40]
+    odd = [(None, "aa"), ("", "bb"), ("123", "digits"), (prose(rng, 99, "cc"), None)]
+    return fitted(spark, rows + odd + rows[:1] * 99, sample_size=50)
 
 
 def test_texts_of_any_length_get_their_language(spark, model):

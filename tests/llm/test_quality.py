@@ -23,7 +23,7 @@ def plain_counts(text: str) -> list:
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = {at + step for at, each in enumerate(windows) if times[each] > 1 for step in range(5)}
+    repeated = {at + i for at, each in enumerate(windows) if times[each] > 1 for i in range(5)}
     return [
         len(words),
         sum(map(len, words)),

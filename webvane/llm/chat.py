@@ -95,7 +95,7 @@ def rendered(turns: Column | str) -> Column:
 
 
 def _prior_counts() -> np.ndarray:
-    """Some dozens of imagined lines per state, in which speakers mostly have markers and alternate."""
+    """Some dozens of imagined lines per state, in which speakers alternate and are mostly named."""
     counts = np.ones((STATES, _SECTIONS[-1]))
     first, following, marker, blank_before, set_off, *_ = np.hsplit(counts, _SECTIONS[1:-1])
     opens, goes_on = np.hsplit(np.arange(STATES), 2)
@@ -103,7 +103,8 @@ def _prior_counts() -> np.ndarray:
 
     first[opens, 0], first[goes_on] = (2, 10, 1, 0.1), 0
     following[:, opens], following[:, goes_on] = 0.1, 0
-    for role, next_role in {system: user, user: assistant, assistant: user, tool: assistant}.items():
+    usual_order = {system: user, user: assistant, assistant: user, tool: assistant}
+    for role, next_role in usual_order.items():
         following[np.ix_([role, goes_on[role]], [next_role, goes_on[role]])] = 10
 
     marker[:] = 0.001

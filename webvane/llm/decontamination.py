@@ -27,6 +27,7 @@ from webvane.operators.lookup import Lookup
 from webvane.runtime import distinct_values
 
 _PLACE_BITS = 2**31 - 1
+_ITEM_LISTS = 16
 
 
 def find_contamination(
@@ -45,7 +46,7 @@ def find_contamination(
     """
     if min(window_words, seed_words) < 1:
         raise WebvaneError("window_words and seed_words must be positive.")
-    items = with_fields(benchmark.select("item_id", "text"), record(words=plain_words(whole_text())))
+    items = benchmark.select("item_id", F.inline(F.array(record(words=plain_words(whole_text())))))
     items = items.withColumn("window", F.least(F.size("words"), F.lit(window_words)))
     schemes = _schemes(distinct_values(items, "window"), seed_words)
     digest = F.sha2(whole_text(), 256)
@@ -129,10 +130,10 @@ def _matches(texts: DataFrame, items: DataFrame, schemes: list[_Scheme]) -> Data
         )
         for scheme in schemes
     )
-    # Items that share a phrase, such as a common instruction, meet each text as one row.
+    # Items that share a phrase, such as a common instruction, meet each text in a few rows.
     index = Lookup.of(
         items.select("item_id", "window", F.inline(F.coalesce(*by_own_scheme)))
-        .groupBy("fingerprint", "window", "before", "onward", F.xxhash64("item_id") % 16)
+        .groupBy("fingerprint", "window", "before", "onward", F.xxhash64("item_id") % _ITEM_LISTS)
         .agg(F.collect_set("item_id").alias("item_ids"))
         .select("fingerprint", F.struct("window", "before", "onward", "item_ids").alias("item"))
     )
@@ -172,13 +173,12 @@ def _per_text(matches: DataFrame) -> DataFrame:
         return record(n_hit=F.size(hit), hit_spans=spans, item_ids=F.sort_array("item_ids"))
 
     covered = F.transform("runs", lambda run: F.sequence(run["start"], run["end"] - 1))
+    hit_words = F.sort_array(F.array_distinct(F.flatten(covered)))
     return (
         matches.groupBy("digest")
         .agg(
             F.collect_set(F.struct("start", "end")).alias("runs"),
             F.collect_set("item_id").alias("item_ids"),
         )
-        .select(
-            "digest", let(F.sort_array(F.array_distinct(F.flatten(covered))), findings).alias("found")
-        )
+        .select("digest", let(hit_words, findings).alias("found"))
     )

@@ -72,7 +72,7 @@ class _Index:
                     "postings": len(rare),
                     "words": template.words,
                     "weights": [rarity[word] for word in template.words],
-                    "phrases": [{"place": at, "words": words} for at, words in template.key_phrases],
+                    "phrases": [{"place": at, "words": own} for at, own in template.key_phrases],
                 }
             )
         self._rare_words = list(postings)
@@ -132,7 +132,7 @@ class _Index:
 
 
 def _rarest_words(template: Template, rarity: dict[str, float]) -> list[tuple[int, str]]:
-    """(place, word) from the key phrases. Of two equally rare words the longer is rarer in prose."""
+    """(place, word) from the key phrases. Of two equals the longer is rarer in prose."""
     mandatory = [each for at, words in template.key_phrases for each in enumerate(words, at)]
     mandatory.sort(key=lambda each: (rarity[each[1]], len(each[1])), reverse=True)
     return mandatory[:POSTINGS_PER_TEMPLATE]

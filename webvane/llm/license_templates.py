@@ -83,7 +83,9 @@ NOTICES = (
     ),
     Template("mit", "{SPDX-License-Identifier: MIT}"),
     Template("mpl-2", "the terms of the {Mozilla Public License}, v. {2.0}"),
-    Template("unlicense", "This is {free and unencumbered software} released into the public domain"),
+    Template(
+        "unlicense", "This is {free and unencumbered software} released into the public domain"
+    ),
     Template(
         "zlib",
         "{The origin of this software must not be misrepresented}; you must not claim that you "

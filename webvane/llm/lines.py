@@ -43,6 +43,11 @@ class Lines:
         """One of the counts, by text."""
         return arrays.sums(self.counts[name], self.bounds)
 
+    def joined(self, chosen: np.ndarray) -> pa.Array:
+        """Each text with only its `chosen` lines."""
+        kept = self.values.filter(chosen).cast(pa.binary()).view(pa.string())
+        return pc.binary_join(arrays.lists(kept, arrays.bounds_of(chosen)[self.bounds]), "\n")
+
     def features(self) -> dict[str, np.ndarray]:
         """Numbers from 0 to 1 for each line, none of which depends on the language's words."""
         counts, words = self.counts, self.counts["words"]

@@ -32,7 +32,8 @@ class PerfectHash:
         members, bounds = keys[np.argsort(buckets)], bounds_of(sizes)
         free = np.ones(len(keys), bool)
         for bucket in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes > 1)]:
-            entries[bucket], slots = _displacement(members[bounds[bucket] : bounds[bucket + 1]], free)
+            own = members[bounds[bucket] : bounds[bucket + 1]]
+            entries[bucket], slots = _displacement(own, free)
             free[slots] = False
         entries[sizes == 1] = ~np.flatnonzero(free)
         return cls(entries, len(keys))

@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,7 +107,8 @@ def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             firsts = np.flatnonzero(arrays.ranges(0, counts) % LINES_PER_RUN == 0)
             bounds = np.append(firsts, lines.bounds[-1]) * len(_LEANINGS)
             runs = batch[part].select(["doc_id", "label"]).take(arrays.owners(counts)[firsts])
-            yield runs.append_column("features", arrays.lists(_feature_matrix(lines).ravel(), bounds))
+            features = arrays.lists(_feature_matrix(lines).ravel(), bounds)
+            yield runs.append_column("features", features)
 
 
 def _judged(labeller: ChainCrf, min_content_share: float, texts: pa.Array) -> dict:
@@ -118,7 +118,6 @@ def _judged(labeller: ChainCrf, min_content_share: float, texts: pa.Array) -> di
     in_content = arrays.sums(lines.counts["characters"] * is_content, lines.bounds)
     share = in_content / np.maximum(characters, 1)
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * words)
-    content = arrays.lists(lines.values.filter(is_content), arrays.bounds_of(is_content)[lines.bounds])
     return {
         "n_words": words,
         "word_chars": characters,
@@ -128,7 +127,5 @@ def _judged(labeller: ChainCrf, min_content_share: float, texts: pa.Array) -> di
         "base_failed": failed,
         "kept": ~failed & (share >= min_content_share),
         "content_share": share,
-        "content": pc.binary_join(content, pa.scalar(b"\n", texts.type))
-        .cast(pa.binary())
-        .view(pa.string()),
+        "content": lines.joined(is_content),
     }

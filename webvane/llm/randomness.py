@@ -78,7 +78,7 @@ def _encoding(token: Column) -> Column:
         shares = [len(set(alphabet) & set(kind)) / len(alphabet) for kind in _KINDS]
         return record(alphabet=F.lit(alphabet), shares=F.lit(shares))
 
-    fits = (F.when(token.rlike(f"^{each.pattern}$"), described(each.alphabet)) for each in ENCODINGS)
+    fits = (F.when(token.rlike(f"^{one.pattern}$"), described(one.alphabet)) for one in ENCODINGS)
     return F.coalesce(*fits)
 
 

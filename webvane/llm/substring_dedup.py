@@ -3,8 +3,8 @@
 Winnowing keeps the seed with the least hash in every window, so two copies of a long enough passage
 always have a seed in common. Documents are joined on their seeds, each of which brings along the
 words on either side. The matches of a seed are then extended to the left and to the right, a word
-at a time and all together, falling into smaller groups wherever their words differ. Those that reach
-the threshold are chained with the matches of the next seeds into maximal repeats.
+at a time and all together, falling into smaller groups wherever their words differ. Those that
+reach the threshold are chained with the matches of the next seeds into maximal repeats.
 
 Extending groups in place of pairs keeps the work linear when many documents share a passage.
 """

@@ -37,8 +37,8 @@ def remove_repeated_bytes(
 
     Adds `n_bytes`, `n_removed`, `removed_spans` (maximal runs of UTF-8 bytes, end exclusive) and
     `kept_bytes`, which is binary because a cut may fall within a character. Strings are judged on
-    the input, and never reach across documents. `bucket_size` and `passes` affect the cost only; see
-    `repeats.with_repeats`.
+    the input, and never reach across documents. `bucket_size` and `passes` affect the cost only;
+    see `repeats.with_repeats`.
 
     A null text is empty. Rows with the same `doc_id` take nothing from each other, and each is
     judged on its own text. A row without `doc_id` neither loses nor takes anything. Texts of any
