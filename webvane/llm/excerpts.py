@@ -26,7 +26,7 @@ PLACE = np.dtype(
         ("size", "<i4"),
     ]
 )
-BLOCK_SCHEMA = "bucket long, places binary, content binary"
+BLOCK_SCHEMA = "bucket int, places binary, content binary"
 _PLACE_BITS = np.uint64(2**32 - 1)
 
 
@@ -93,7 +93,7 @@ class Excerpts:
         order = np.argsort(buckets, kind="stable")
         used, starts = np.unique(buckets[order], return_index=True)
         places, content = zip(*self.take(order)._compressed([*starts, len(order)]))
-        return pa.record_batch({"bucket": used, "places": places, "content": content})
+        return pa.record_batch({"bucket": np.int32(used), "places": places, "content": content})
 
     def _compressed(self, cuts: Sequence[int]) -> Iterator[tuple[bytes, bytes]]:
         compress = zstandard.ZstdCompressor().compress

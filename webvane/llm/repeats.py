@@ -26,15 +26,16 @@ from webvane.llm.columns import doc_id, indices, text_bytes, text_hash, unused_n
 from webvane.llm.excerpts import BLOCK_SCHEMA, Excerpts
 from webvane.runtime import checkpoint_with, releasing_shuffles, stage
 
-BUCKET_SIZE = 250_000
+BUCKET_SIZE = 200_000
 PASSES = 2
 
 # Bounds the splitters, which every task gets. Past that many, the buckets grow instead.
 MAX_BUCKETS = 2**20
+MAX_TASKS = 2**15
 SAMPLES_PER_BUCKET = 64
 SAMPLED_PIECE_BYTES = 4096
 ANCHORS_PER_SAMPLE = 128
-BUFFER_BYTES = 32 * 2**20
+BUFFER_BYTES = 16 * 2**20
 REMEMBERED_ROWS = 100_000
 _FOUND_SCHEMA = "doc_id long, text_hash long, span long, unsettled binary"
 
@@ -54,7 +55,7 @@ class Matcher(Protocol):
         """Small numbers that compare as the `keys` do."""
 
     def equal_windows(self, excerpts: Excerpts) -> Iterator[np.ndarray]:
-        """For back = 0, 1, ...: numbers for the windows of `excerpts.reaching(back)`, by content."""
+        """For back = 0, 1, ...: the windows of `excerpts.reaching(back)`, numbered by content."""
 
     def windows(self, excerpts: Excerpts, rows: np.ndarray, shifts: np.ndarray) -> pa.Array:
         """The content of window number `shifts[i]` in excerpt number `rows[i]`."""
@@ -75,11 +76,13 @@ def with_repeats(
         doc_id().alias("doc_id"), text_hash().alias("text_hash"), text_bytes().alias("text")
     ).where(F.col("doc_id").isNotNull())
     splitters = draw_splitters(texts, matcher, bucket_size)
+    tasks = min(len(splitters) // passes + 1, MAX_TASKS)
 
     def judged(share: int) -> DataFrame:
         deal = partial(deal_out, matcher, splitters, share, passes)
-        buckets = texts.mapInArrow(deal, BLOCK_SCHEMA).groupBy("bucket")
-        return buckets.applyInArrow(
+        # The buckets are of a size, so dealing them out in turn balances better than hashing.
+        dealt = texts.mapInArrow(deal, BLOCK_SCHEMA).repartitionById(tasks, "bucket")
+        return dealt.groupBy("bucket").applyInArrow(
             lambda blocks: _judge_bucket(matcher, Excerpts.unpacked(blocks)), _FOUND_SCHEMA
         )
 
@@ -97,7 +100,7 @@ def draw_splitters(texts: DataFrame, matcher: Matcher, bucket_size: int) -> np.n
     piece_rate = min(1.0, rate * ANCHORS_PER_SAMPLE)
 
     def sample_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for excerpts in _buffered_excerpts(matcher, batches):
+        for excerpts in _excerpts(matcher, batches):
             lots = arrays.scrambled(_tie_breakers(excerpts)) / 2.0**64
             drawn = excerpts.take(np.flatnonzero(lots < rate / piece_rate))
             if len(drawn.places):
@@ -119,11 +122,19 @@ def deal_out(
     passes: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """A task's excerpts for the buckets of one pass, in blocks."""
-    for excerpts in _buffered_excerpts(matcher, batches):
-        buckets = np.searchsorted(splitters, _sort_keys(matcher, excerpts))
-        if len(rows := np.flatnonzero(buckets % passes == share)):
-            yield excerpts.take(rows).packed(buckets[rows])
+    """A task's excerpts for one pass, in blocks. The buckets of a pass are numbered from 0."""
+    parts, buckets, size = [], [], 0
+    for excerpts in _excerpts(matcher, batches):
+        numbers, shares = np.divmod(splitters.searchsorted(_sort_keys(matcher, excerpts)), passes)
+        if len(rows := np.flatnonzero(shares == share)):
+            parts.append(excerpts.take(rows))
+            buckets.append(numbers[rows])
+            size += parts[-1].places.nbytes + parts[-1].content.nbytes
+        if size >= BUFFER_BYTES:
+            yield Excerpts.concatenated(parts).packed(np.concatenate(buckets))
+            parts, buckets, size = [], [], 0
+    if parts:
+        yield Excerpts.concatenated(parts).packed(np.concatenate(buckets))
 
 
 def _sample_pieces(texts: DataFrame, rate: float) -> DataFrame:
@@ -142,22 +153,8 @@ def _sample_pieces(texts: DataFrame, rate: float) -> DataFrame:
     return texts.select("doc_id", F.inline(pieces))
 
 
-def _buffered_excerpts(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[Excerpts]:
-    parts, size = [], 0
-    for docs in _distinct_slices(batches):
-        for part in matcher.excerpts(docs):
-            if len(part.places):
-                parts.append(part)
-                size += part.places.nbytes + part.content.nbytes
-            if size >= BUFFER_BYTES:
-                full, parts, size = Excerpts.concatenated(parts), [], 0
-                yield full
-    if parts:
-        yield Excerpts.concatenated(parts)
-
-
-def _distinct_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Skip the repeats of recent rows, which add nothing and which no tie-breaker can spread."""
+def _excerpts(matcher: Matcher, batches: Iterable[pa.RecordBatch]) -> Iterator[Excerpts]:
+    """Skips the repeats of recent rows, which add nothing and which no tie-breaker can spread."""
     seen = set()
     for batch in batches:
         for rows in arrays.slices(arrays.lengths(batch["text"])):
@@ -168,7 +165,7 @@ def _distinct_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 seen.clear()
             seen.update(new)
             if new:
-                yield docs.take(list(new.values()))
+                yield from matcher.excerpts(docs.take(list(new.values())))
 
 
 def _tie_breakers(excerpts: Excerpts) -> np.ndarray:
