@@ -1,4 +1,4 @@
-"""Results worked out by hand, for ties, nulls and repeats that a job and its SQL could both misread."""
+"""Ties, nulls and repeats worked out by hand, since a job and its SQL could both misread them."""
 
 import math
 from decimal import Decimal
@@ -142,7 +142,11 @@ def test_audit_fix_times(run):
     ]
     assert_same_rows(
         run("audit_fix_times", audit_reports=rows, **local_to({"xa": list(scores)})),
-        [("xa", "k", 0, 4, 0, 1, 1.0), ("xa", "k", 1, 3, 1, 0, 2 / 3), ("xa", "k", 2, 2, 1, 1, 1 / 3)],
+        [
+            ("xa", "k", 0, 4, 0, 1, 1.0),
+            ("xa", "k", 1, 3, 1, 0, 2 / 3),
+            ("xa", "k", 2, 2, 1, 1, 1 / 3),
+        ],
     )
 
 
@@ -153,7 +157,9 @@ def test_technology_score_significance(run):
     apps = [("a", "Some"), ("a//", "Some"), ("b", "Some"), ("unscored", "Some"), ("d", None)]
     apps += [(url, "Everywhere") for url in "abcd"]
     detections = [(url, crawl(month), None, app) for url, app in apps for month in (1, 2)]
-    found = run("technology_score_significance", audit_reports=reports, page_technologies=detections)
+    found = run(
+        "technology_score_significance", audit_reports=reports, page_technologies=detections
+    )
     assert_same_rows(
         found.where("category = 'best-practices'").drop("category"),
         [(crawl(1), "Some", 2, 2, 0.875, math.sqrt(1.5)), (crawl(2), "Some", 1, 1, 0.5, None)],

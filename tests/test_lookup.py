@@ -13,7 +13,7 @@ PARTNERS = [("hot", "a"), ("hot", "b"), ("4", "c"), ("absent", "d"), (None, "e")
 
 @pytest.fixture
 def facts(spark):
-    """A third of the rows are copies with the key `hot`, and a tenth have no key. All in one split."""
+    """One split, where a third of the rows are copies with the key `hot` and a tenth have none."""
     is_hot = F.col("id") % 3 == 0
     key = F.when(is_hot, "hot").when(F.col("id") % 10 != 1, F.col("id").cast("string"))
     return spark.range(6000, numPartitions=1).select(key.alias("key"), F.lit("bulk").alias("text"))
@@ -55,7 +55,7 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, facts, partners, without_broa
 
 
 def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark, without_broadcasts):
-    ones, others = (spark.range(2000).select(F.lit(1).alias("key"), F.col("id").alias(n)) for n in "ab")
+    ones, others = (spark.range(2000).toDF(name).withColumn("key", F.lit(1)) for name in "ab")
     pairs = Lookup.of(ones).join(others, "key")
     assert tuple(pairs.agg(F.count("*"), F.count_distinct("a", "b")).first()) == (2000**2,) * 2
 

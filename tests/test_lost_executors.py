@@ -1,42 +1,12 @@
 """Jobs outlive the loss of all that executors hold, which is shuffle output and cached blocks."""
 
-import threading
-
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.losses import lose_executor_data, repeated_losses
 from webvane.jobs import JOBS
 from webvane.plain_sql import sql_for
 
-# Fewer than the attempts that the test session allows a stage.
-LOSSES = 20
-SECONDS_BETWEEN_LOSSES = 0.3
-
-
-def lose_executor_data(spark) -> None:
-    """Do what the scheduler does on losing an executor, here the only one of a local session."""
-    environment = spark._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().keys():
-        environment.blockManager().master().removeRdd(cached, False)
-
-
-@pytest.fixture
-def repeated_losses(spark):
-    done = threading.Event()
-
-    def keep_losing() -> None:
-        for _ in range(LOSSES):
-            if done.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            lose_executor_data(spark)
-
-    losses = threading.Thread(target=keep_losing)
-    losses.start()
-    yield
-    done.set()
-    losses.join()
-
 
 @pytest.mark.parametrize(
     "name",
@@ -49,7 +19,8 @@ def repeated_losses(spark):
         "stream_score_weight_join",
     ],
 )
-def test_results_stay_right(spark, odd_dir, without_broadcasts, repeated_losses, name):
-    result = JOBS[name](spark, odd_dir)
-    lose_executor_data(spark)
-    assert_matches_sql(result, odd_dir, sql_for(JOBS[name]))
+def test_results_stay_right(spark, odd_dir, without_broadcasts, name):
+    with repeated_losses(spark):
+        result = JOBS[name](spark, odd_dir)
+        lose_executor_data(spark)
+        assert_matches_sql(result, odd_dir, sql_for(JOBS[name]))

@@ -153,7 +153,9 @@ def test_without_examples_every_page_gets_one_half(spark, tmp_path, pages, job):
     assert [row[-1] for row in found] == pytest.approx([0.5] * 5)
 
 
-@pytest.mark.parametrize("job, slower", [(performance_score_model, -1), (slow_origin_classifier, 1)])
+@pytest.mark.parametrize(
+    "job, slower", [(performance_score_model, -1), (slow_origin_classifier, 1)]
+)
 def test_a_rare_technology_among_hundreds_is_learned(spark, tmp_path, pages, job, slower):
     rare = pages.assign(app="Plain", score=0.8, slow_fcp=0.1)
     rare.loc[:19, ["app", "score", "slow_fcp"]] = "Rare", 0.2, 0.9

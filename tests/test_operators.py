@@ -75,7 +75,8 @@ def test_common_pairs_whether_or_not_baskets_are_cut(spark, monkeypatch, block_s
 def test_crossed_pairs_whether_or_not_baskets_are_cut(spark, monkeypatch, block_size):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", block_size)
     draw = random.Random(3)
-    baskets = [[draw.sample(range(25), draw.choice([0, 1, 2, 20])) for _ in "ab"] for _ in range(30)]
+    sizes = [0, 1, 2, 20]
+    baskets = [[draw.sample(range(25), draw.choice(sizes)) for _ in "ab"] for _ in range(30)]
     rows = [
         ("s", number, item, bool(side))
         for number, sides in enumerate(baskets * 2)

@@ -26,7 +26,7 @@ def stored_files(folder: Path) -> set[Path]:
 
 
 @pytest.mark.parametrize("stop_before", ["_holds-0-0", "_holds-1-1", "_holds-0-1", "_holds-2-2"])
-def test_a_stop_before_any_commit_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, stop_before):
+def test_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, stop_before):
     table = SegmentedTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), summed)
     write = Files.write
 

@@ -1,4 +1,4 @@
-"""Jobs that start from what other jobs stored: loaded audits, origin sets, past months, extracts."""
+"""Loaded audits, stored origin sets, past months and extracts."""
 
 from pathlib import Path
 
@@ -94,7 +94,8 @@ def test_a_past_month_is_the_cycle_on_sources_that_end_there(spark, odd_dir, tmp
             table = table.where(month_of(SNAPSHOT_COLUMNS[name]) <= "201910")
         return table.toArrow().to_pylist()
 
-    cut = write_tables(tmp_path, **{name: by_then(name, rows) for name, rows in odd_tables().items()})
+    tables = {name: by_then(name, rows) for name, rows in odd_tables().items()}
+    cut = write_tables(tmp_path, **tables)
     found = reports_as_of_month(spark, odd_dir)
     is_size = F.col("label").eqNullSafe("rows")
     assert_matches_sql(found.where(~is_size), cut, sql_for(refresh_and_publish))

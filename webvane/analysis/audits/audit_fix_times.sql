@@ -17,7 +17,8 @@ spells AS (
 ),
 lengths AS (
     SELECT country, audit, months,
-           (sum(count(*)) OVER (PARTITION BY country, audit ORDER BY months DESC))::BIGINT AS at_risk,
+           (sum(count(*)) OVER (PARTITION BY country, audit ORDER BY months DESC))::BIGINT
+               AS at_risk,
            count(*) FILTER (is_fixed) AS fixed, count(*) FILTER (NOT is_fixed) AS unfixed
     FROM spells GROUP BY country, audit, months
 )

@@ -21,9 +21,9 @@ def technology_score_significance(
 ) -> DataFrame:
     """Test every technology's sites against all others, by snapshot and category (Mann-Whitney).
 
-    `win_rate` is the share of pairs of a user and another site in which the user scores higher, ties
-    counting half, and `z` its distance from chance in standard deviations. Only sites with a score
-    and some technology take part. No pairs are formed: the sites are ranked once for all
+    `win_rate` is the share of pairs of a user and another site in which the user scores higher,
+    ties counting half, and `z` its distance from chance in standard deviations. Only sites with a
+    score and some technology take part. No pairs are formed: the sites are ranked once for all
     technologies, and each technology sums the ranks of its users.
     """
     apps = checkpoint(site_detections(spark, data_dir).select(*_SITE, "app").distinct())

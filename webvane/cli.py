@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from types import UnionType
 from typing import get_args, get_origin
@@ -15,10 +15,13 @@ from pyspark.sql import SparkSession
 
 from webvane.errors import WebvaneError
 from webvane.files import Files, safe_name
-from webvane.jobs import JOBS, JOBS_BY_AREA
+from webvane.jobs import JOBS_BY_AREA
 from webvane.runtime import OUTPUT_DIR_SETTING, session_settings
 from webvane.session import open_session
 
+# Jobs, under the headings of the help text.
+Areas = Mapping[str, Sequence[Callable]]
+
 # Parameters mean the same in every job that has them. A job's docstring explains the rest.
 _HELP = {
     "country": "code of the country to report on",
@@ -38,14 +41,14 @@ _HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, areas: Areas = JOBS_BY_AREA) -> int:
     """Run one job, and print or save the rows that it returns."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(areas).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    job = JOBS[arguments.job]
+    job = _by_name(areas)[arguments.job]
     try:
-        given = _read_config(arguments.config) | vars(arguments)
+        given = _read_config(arguments.config, areas) | vars(arguments)
         parameters = {name: given[name] for name in _parameters(job) if name in given}
         spark = open_session()
         root = arguments.output_root or _output_root(spark, arguments.folder)
@@ -69,13 +72,17 @@ def _output_root(spark: SparkSession, data_dir: str) -> str:
     return spark.conf.get(OUTPUT_DIR_SETTING, default)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _by_name(areas: Areas) -> dict[str, Callable]:
+    return {job.__name__: job for jobs in areas.values() for job in jobs}
+
+
+def _parser(areas: Areas) -> argparse.ArgumentParser:
     keep_lines = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser(prog="webvane", epilog=_job_list(), formatter_class=keep_lines)
+    parser = argparse.ArgumentParser("webvane", epilog=_job_list(areas), formatter_class=keep_lines)
     commands = parser.add_subparsers(
         dest="job", metavar="JOB", required=True, help="one of those below; try JOB --help"
     )
-    for name, job in JOBS.items():
+    for name, job in _by_name(areas).items():
         command = commands.add_parser(
             name, description=inspect.getdoc(job), formatter_class=keep_lines
         )
@@ -90,9 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_list() -> str:
+def _job_list(areas: Areas) -> str:
     lines = []
-    for area, jobs in JOBS_BY_AREA.items():
+    for area, jobs in areas.items():
         lines += ["", f"{area}:"]
         lines += (f"  {job.__name__}\n      {inspect.getdoc(job).splitlines()[0]}" for job in jobs)
     return "\n".join(lines)
@@ -121,7 +128,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=argparse.SUPPRESS, help=text.strip() or None, **form)
 
 
-def _read_config(path: str | None) -> dict:
+def _read_config(path: str | None, areas: Areas) -> dict:
     """One file serves all jobs, each of which takes the values that it has a parameter for."""
     if path is None:
         return {}
@@ -129,7 +136,7 @@ def _read_config(path: str | None) -> dict:
         config = dict(json.loads(Path(path).read_text(encoding="utf-8")))
     except (OSError, TypeError, ValueError) as error:
         raise WebvaneError(f"Cannot read a JSON object from {path}: {error}") from error
-    known = {name for job in JOBS.values() for name in _parameters(job)}
+    known = {name for job in _by_name(areas).values() for name in _parameters(job)}
     if unknown := sorted(config.keys() - known):
         raise WebvaneError(f"No job has the parameters {', '.join(unknown)} given in {path}.")
     return config

@@ -53,7 +53,7 @@ class Files:
         return sorted(status.getPath().getName() for status in system.globStatus(pattern) or [])
 
     def nested_names(self, folder: str, outer: str, inner: str) -> list[tuple[str, str]]:
-        """Like `names`, for the names that start with `inner` in folders that start with `outer`."""
+        """The sorted (subfolder, name) pairs that start with `outer` and `inner`."""
         system, pattern = self._resolve(f"{folder}/{outer}*/{inner}*")
         paths = (status.getPath() for status in system.globStatus(pattern) or [])
         return sorted(tuple(path.toString().split("/")[-2:]) for path in paths)

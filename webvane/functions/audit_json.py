@@ -188,7 +188,8 @@ def with_performance(reports: DataFrame) -> DataFrame:
 def outcome_rows(reports: DataFrame) -> DataFrame:
     """A row per report and `audit` with a score, which tells whether it `passes`."""
     if _is_loaded(reports):
-        rows = reports.select("*", F.posexplode(F.concat("passed", "failed")).alias("place", "audit"))
+        scored = F.posexplode(F.concat("passed", "failed"))
+        rows = reports.select("*", scored.alias("place", "audit"))
         return rows.withColumn("passes", F.col("place") < F.size("passed")).drop("place")
     members = member_rows(with_sections(reports, "audits"), "audits", "audit")
     return with_costly_columns(members, passes=F.col("score") > 0).dropna(subset="passes")

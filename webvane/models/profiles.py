@@ -49,7 +49,7 @@ def page_weight_profiles(
         if len(clusters) == wanted:
             break
     else:
-        raise WebvaneError(f"{MAX_STARTS} starts gave fewer than {wanted} profiles; try another seed.")
+        raise WebvaneError(f"{MAX_STARTS} starts gave fewer than {wanted} profiles.")
 
     profile = F.array_position(F.lit(clusters), F.col("prediction")).cast("int") - 1
     assigned = model.transform(tests.withColumn("features", features))

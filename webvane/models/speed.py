@@ -2,7 +2,8 @@
 
 Both models learn from the time before `predict_from` and predict from then on, as they would in
 use. They are linear in the logarithms of the sizes, so their weights can be read as effects. The
-features are not standardised, so the penalty falls hardest on rare technologies, where it is needed.
+features are not standardised, so the penalty falls hardest on rare technologies, where it is
+needed.
 """
 
 from pyspark.ml.classification import LogisticRegression

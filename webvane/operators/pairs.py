@@ -74,7 +74,10 @@ def crossed_pairs(members: DataFrame, scope: Sequence[str]) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("item"), blocks))
         own_or_all = F.when(on_side, own).otherwise(F.sequence(F.lit(0), blocks - 1))
         placed = placed.withColumn(f"{side}_block", F.explode(own_or_all))
-    lists = {side: F.sort_array(F.collect_list(F.when(on, F.col("item")))) for side, on in sides.items()}
+    lists = {
+        side: F.sort_array(F.collect_list(F.when(on_side, F.col("item"))))
+        for side, on_side in sides.items()
+    }
     tiles = aggregate_by(placed, [*basket, "first_block", "second_block"], **lists)
     tasks = members.sparkSession.sparkContext.defaultParallelism
     return (

@@ -63,8 +63,10 @@ def exact_medians(
     )
 
 
-def with_count_below(tallies: DataFrame, groups: Sequence[str], value: str, count: str) -> DataFrame:
-    """Add `below`: the `count` of all smaller values, to rows with one per never-null group and value.
+def with_count_below(
+    tallies: DataFrame, groups: Sequence[str], value: str, count: str
+) -> DataFrame:
+    """To a row per group and value, none null, add `below`: the `count` of all smaller values.
 
     The values are cut into ranges of one partition each. Each range is summed along by itself, and
     starts from the total of the ranges before it.

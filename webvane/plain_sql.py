@@ -16,7 +16,12 @@ def has_sql(job: Callable) -> bool:
 
 def sql_for(job: Callable) -> str:
     """One self-contained statement that returns the same rows as `job` with its defaults."""
-    return with_terms(_statement(job).read_text(encoding="utf-8"))
+    return with_terms(own_sql(job))
+
+
+def own_sql(job: Callable) -> str:
+    """The statement as it is written, for one that needs none of the shared terms."""
+    return _statement(job).read_text(encoding="utf-8")
 
 
 def with_terms(statement: str) -> str:

@@ -1,6 +1,7 @@
 SELECT country, source, snapshot, count(*) AS row_count, count(DISTINCT origin) AS origins
 FROM (
-    SELECT country, 'country_histograms' AS source, yyyymm AS snapshot, origin FROM country_histograms
+    SELECT country, 'country_histograms' AS source, yyyymm AS snapshot, origin
+    FROM country_histograms
     UNION ALL
     SELECT country, source, snapshot, origin
     FROM (

@@ -40,13 +40,14 @@ def extract_country_datasets(
     folder = output_dir or output_folder(spark, "extracts")
     names = {country: safe_name(country) for country in months}
     local = Lookup.of(origins_in_months(spark, data_dir, months).select("country", "origin"))
+    local = local.named("country", "site")
 
     def extract(source: str) -> DataFrame:
         rows = read_table(spark, data_dir, source)
         if source == "country_histograms":
             own = rows.where(F.col("country").isin(*months))
         else:
-            own = local.named("country", "site").join(rows.withColumn("site", _site(source)), "site")
+            own = local.join(rows.withColumn("site", _site(source)), "site")
         placed = own.select(*rows.columns, mapped("country", names).alias("extract"))
         stored = replace_partitions(placed, table_path(folder, source), "extract", names.values())
         return stored.select(

@@ -22,8 +22,8 @@ def merge_local_origins(
     """Bring every country's stored local origins up to its newest month, and list the changes.
 
     `action` is `insert`, `delete` or `keep`, and `since` the month in which a remaining origin
-    entered the table. A new table starts from each country's month before the newest. A merge
-    is named by the origins that it brings. If they are those of the last one, nothing is written and
+    entered the table. A new table starts from each country's month before the newest. A merge is
+    named by the origins that it brings. If they are those of the last one, nothing is written and
     that merge's changes are returned again.
     """
     months = field_months(spark, data_dir)

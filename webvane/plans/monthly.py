@@ -120,9 +120,9 @@ def reports_as_of_month(
 ) -> DataFrame:
     """Redo the monthly cycle for a past month, as if the sources held no later snapshot.
 
-    Tables go to `<output_dir>/tables` and files to `<output_dir>/published`, apart from those of the
-    current month, though the session's catalog then names these tables. Returns the published rows,
-    and for each table one with its name as `file`, the field month and its number of `rows`.
+    Tables go to `<output_dir>/tables` and files to `<output_dir>/published`, apart from those of
+    the current month, though the session's catalog then names these tables. Returns the published
+    rows, and for each table one with its name as `file`, the field month and its number of `rows`.
     """
     month = require_field_month(spark, data_dir, country, as_of)
     folder = output_dir or output_folder(spark, f"as-of-{as_of}-{safe_name(country)}")
@@ -135,10 +135,16 @@ def reports_as_of_month(
     }
     written = build_origin_sets(spark, data_dir, **shared)
     published = publish_monthly_reports(
-        spark, data_dir, year=year, audits_dir=audits_dir, output_dir=f"{folder}/published", **shared
+        spark,
+        data_dir,
+        year=year,
+        audits_dir=audits_dir,
+        output_dir=f"{folder}/published",
+        **shared,
     )
     tables = [f"{country}.{table}" for table in (ORIGINS_TABLE, *technology_tables(names))]
-    every_table = text_rows(spark, "table_name", [f"{COMMON_NAMESPACE}.{APPEARANCES_TABLE}", *tables])
+    tables.append(f"{COMMON_NAMESPACE}.{APPEARANCES_TABLE}")
+    every_table = text_rows(spark, "table_name", tables)
     sizes = stacked([written, every_table]).groupBy("table_name").agg(F.count("origin").alias("n"))
     return published.union(sizes.select("table_name", F.lit(month), F.lit("rows"), "n"))
 

@@ -111,7 +111,7 @@ def shared_origins(
     country: str = HOME_COUNTRY,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store, as the table `shared`, the origins that `country` visits and that have more listings."""
+    """Store as the table `shared` the origins visited from `country` that have several listings."""
     month = require_field_month(spark, data_dir, country)
     visits, _ = origins.field_rows_in_months(spark, data_dir, {country: month})
     listed_again = _appearances(spark, data_dir, month).where(F.col("appearances") > 1)

@@ -26,7 +26,7 @@ def report_on_stored_set(
     audits_dir: str | None = None,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Run one standard report on the origins of a stored table, local or not, without rebuilding it.
+    """Run one standard report on any stored table of origins, without rebuilding the set.
 
     `report` names one of the eight reports on a country. `table` is `name`, in the namespace of
     `country`, or `namespace.name`; its null and repeated origins add nothing. The rows come as in
@@ -52,7 +52,9 @@ def report_on_stored_set(
             source("country_histograms").where(F.col("country") == country), sites
         ),
         "page_weight_monthly": lambda: measures.page_weights(source("summary_pages"), sites, year),
-        "resource_weight_monthly": lambda: measures.resource_weights(source("summary_pages"), sites),
+        "resource_weight_monthly": lambda: measures.resource_weights(
+            source("summary_pages"), sites
+        ),
         "technologies_used": lambda: measures.technology_counts(newest_detections(), sites),
         "api_adoption": lambda: measures.api_counts(
             latest_mobile_rows(spark, data_dir, "response_bodies", as_of), sites

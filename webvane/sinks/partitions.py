@@ -13,8 +13,8 @@ def replace_partitions(
 ) -> DataFrame:
     """Make `rows` the content of some partitions of a table, and return it as stored.
 
-    The `values` must be fit for folder names. Other partitions stay as they are. Spark replaces only
-    those that it has rows for, so one that now has none, such as the quarantine of a corrected
+    The `values` must be fit for folder names. Other partitions stay as they are. Spark replaces
+    only those that it has rows for, so one that now has none, such as the quarantine of a corrected
     delivery, is made empty.
     """
     spark = rows.sparkSession

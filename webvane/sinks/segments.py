@@ -27,11 +27,11 @@ class _Segment:
 class SegmentedTable:
     """Rows in segments, each of a run of batches, for a single writer.
 
-    A batch writes a segment of its own and commits it with an empty file that names the batch. Before
-    that, the newest segments are merged until each has over twice the rows of the next. So there are
-    logarithmically many, and a row is rewritten that many times at most. A merged segment goes to a
-    free slot and supersedes its parts by its mark, so a stop at any point leaves a whole table.
-    Later segments overwrite the superseded ones.
+    A batch writes a segment of its own and commits it with an empty file that names the batch.
+    Before that, the newest segments are merged until each has over twice the rows of the next. So
+    there are logarithmically many, and a row is rewritten that many times at most. A merged segment
+    goes to a free slot and supersedes its parts by its mark, so a stop at any point leaves a whole
+    table. Later segments overwrite the superseded ones.
 
     `combine` makes one row of several with the same key. It is applied to every batch, merge and
     read, and must give the same whichever rows it has combined before.

@@ -39,4 +39,5 @@ def _snapshots_in(files: DataFrame, rows: DataFrame, column: str) -> list[str]:
     files, oldest = checkpoint_with(files, F.min(F.unix_micros("file_modification_time")))
     since = F.timestamp_micros(F.lit(oldest).cast("long"))
     recent = rows.where(F.col("_metadata.file_modification_time") >= since)
-    return distinct_values(recent.select(column, *_FILE).distinct().join(files, "file_path"), column)
+    by_file = recent.select(column, "_metadata.file_path").distinct()
+    return distinct_values(by_file.join(files, "file_path"), column)

@@ -16,7 +16,8 @@ from webvane.sources.latest import latest_mobile_rows, newest_filled
 from webvane.sources.tables import read_table
 
 _LOADED = (
-    "url string, table_suffix string, all_rated boolean, passed array<string>, failed array<string>, "
+    "url string, table_suffix string, all_rated boolean, "
+    "passed array<string>, failed array<string>, "
     + ", ".join(f"{name} double" for name in SCORE_COLUMNS.values())
 )
 _PARTS = ("loaded", "quarantine")
