@@ -45,13 +45,14 @@ def test_assigned_characters_are_split_as_the_library_splits_them():
     # Whether an unassigned code point has since become a letter depends on each library's age.
     characters = (c for c in map(chr, range(0x20000)) if category(c) not in ("Cs", "Cn"))
     texts = [f"{c}'s  {c}" for c in characters]
-    found = bpe.Encoder(vocabulary).fields(pa.array(texts, pa.binary()))["token_ids"].to_pylist()
+    found = bpe.Encoder(vocabulary).encoded(pa.array(texts, pa.binary())).to_pylist()
     assert [text for text, ids in zip(texts, found) if ids != library.encode_ordinary(text)] == []
 
 
 def test_unknown_ids_decode_to_null(spark):
     vocabulary = bpe.vocabulary_of({bytes([byte]): byte for byte in range(256)} | {b"hi": 300})
-    rows = frame(spark, [([300, 33],), ([],), ([299],), ([-1],), ([301],), (None,)], "ids array<int>")
+    cases = [[300, 33], [], [299], [-1], [301], None]
+    rows = frame(spark, list(zip(cases)), "ids array<int>")
     decoded = [value for (value,) in rows.select(bpe.decoded("ids", vocabulary)).collect()]
     assert decoded == [b"hi!", b"", None, None, None, None]
 

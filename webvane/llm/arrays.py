@@ -15,28 +15,31 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
 SLICE_SIZE = 2**19
 SIZE_PER_ROW = 64
 
 
-def per_slice(compute: Callable[..., dict], schema: str, *columns: Column) -> Column:
-    """A struct column whose fields `compute` makes from Arrow arrays of `columns`.
+def per_slice(compute: Callable, schema: str, *columns: Column) -> Column:
+    """A column that `compute` makes from Arrow arrays of `columns`; for a struct, as a dict.
 
     It is called on slices of about SLICE_SIZE bytes or elements of the first column, which must not
     be null. So its working memory follows the longest single value, not Spark's batch size.
     """
-    spark_type = StructType.fromDDL(schema)
-    fields = list(to_arrow_type(spark_type))
+    spark_type = DataType.fromDDL(schema)
+    arrow_type = to_arrow_type(spark_type)
+
+    def typed(found: dict | pa.Array) -> pa.Array:
+        if not isinstance(found, dict):
+            return found.cast(arrow_type)
+        values = [pa.array(found[field.name], field.type) for field in arrow_type]
+        return pa.StructArray.from_arrays(values, type=arrow_type)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
-        parts = []
-        for rows in slices(lengths(arrays[0])):
-            found = compute(*(array[rows] for array in arrays))
-            values = [pa.array(found[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(values, fields=fields))
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+        inputs = ([array[rows] for array in arrays] for rows in slices(lengths(arrays[0])))
+        parts = [typed(compute(*each)) for each in inputs]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(in_slices, spark_type)(*columns)
 

@@ -8,8 +8,8 @@ merged from their bytes, lowest rank first, with a heap over a linked list.
 import base64
 import os
 from dataclasses import dataclass
-from functools import partial
 from heapq import heapify, heappop, heappush
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
 from webvane.llm import arrays
-from webvane.llm.columns import text_bytes, with_fields
+from webvane.llm.columns import record, with_fields
 from webvane.llm.perfect_hash import PerfectHash
 
 # The pre-tokens of the default vocabulary: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_BYTES = 2**21
+REMEMBERED_PIECES = 300_000
+LONGEST_REMEMBERED = 24
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,13 @@ class Vocabulary:
         ids = self.slot_ids[self.index.slots(arrays.hashes(pieces))]
         return np.where(pc.equal(self.tokens.take(ids), pieces), ids, -1)
 
+    def bytes_of(self, id_lists: pa.Array) -> pa.Array:
+        """What each list of ids stands for, or null if one of them is unknown."""
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        tokens = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
+        by_row = arrays.lists(tokens, arrays.bounds_of(arrays.lengths(id_lists)))
+        return pc.binary_join(by_row, pa.scalar(b"", tokens.type))
+
 
 def read_vocabulary(rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """From a local file of a base64 token and its rank per line, by default in TOKENIZER_DIR."""
@@ -66,43 +74,57 @@ def vocabulary_of(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Voca
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `token_ids`. Text that spells a special token is encoded as ordinary text.
+    """Add the `encoded` text as `token_ids`."""
+    return with_fields(docs, record(token_ids=encoded("text", vocabulary)))
+
+
+def encoded(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """The token ids of a text. One that spells a special token is encoded as ordinary text.
 
-    A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Each row is
-    encoded whole and on its own, so ids, repeated rows and empty tables need no care.
+    A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Each text is
+    encoded whole and on its own, so ids, repeated rows, other columns and empty tables need no
+    care.
     """
-    encoded = arrays.per_slice(Encoder(vocabulary).fields, "token_ids array<int>", text_bytes())
-    return with_fields(docs, encoded)
+    content = F.coalesce(text, F.lit("")).cast("binary")
+    return arrays.per_slice(Encoder(vocabulary).encoded, "array<int>", content)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
     ids = F.coalesce(token_ids, F.array(F.lit(None)))
-    return arrays.per_slice(partial(_decoded, vocabulary), "decoded binary", ids)["decoded"]
+    return arrays.per_slice(vocabulary.bytes_of, "binary", ids)
 
 
 def merged(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """The ids of a piece, in n log n time: join the neighbours of lowest rank, leftmost first.
 
-    A part is known by the place where it starts. The heap keeps pairs that later merges have
-    broken up; they are passed over when their turn comes.
+    A part is known by the place where it starts, and a heap entry is rank << bits | place. Entries
+    whose place has since got another rank in `joined` are passed over when their turn comes.
     """
     size, rank_of = len(piece), ranks.get
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pairs = ((rank_of(piece[at : at + 2]), at, at + 2) for at in range(size - 1))
-    heap = [pair for pair in pairs if pair[0] is not None]
+    bits = size.bit_length()
+    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+    joined = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
+    heap = [rank << bits | at for at, rank in enumerate(joined) if rank is not None]
     heapify(heap)
     while heap:
-        _, start, end = heappop(heap)
-        middle = following[start]
-        if middle is None or following[middle] != end:
+        rank, start = divmod(heappop(heap), 1 << bits)
+        if joined[start] != rank:
             continue
-        following[start], following[middle], preceding[end] = end, None, start
-        if start and (rank := rank_of(piece[preceding[start] : end])) is not None:
-            heappush(heap, (rank, preceding[start], end))
-        if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
-            heappush(heap, (rank, start, following[end]))
-    return tuple([ranks[piece[start:end]] for start, end in enumerate(following[:-1]) if end])
+        middle = following[start]
+        end = following[start] = following[middle]
+        joined[start] = joined[middle] = following[middle] = None
+        if end < size:
+            preceding[end] = start
+            rank = joined[start] = rank_of(piece[start : following[end]])
+            if rank is not None:
+                heappush(heap, rank << bits | start)
+        if start:
+            before = preceding[start]
+            rank = joined[before] = rank_of(piece[before:end])
+            if rank is not None:
+                heappush(heap, rank << bits | before)
+    return tuple([ranks[piece[start:end]] for start, end in enumerate(following) if end])
 
 
 class Encoder:
@@ -112,39 +134,34 @@ class Encoder:
         self._vocabulary = vocabulary
         self._ranks: dict[bytes, int] = {}
         self._remembered: dict[bytes, tuple[int, ...]] = {}
-        self._remembered_bytes = 0
 
-    def fields(self, texts: pa.Array) -> dict:
+    def encoded(self, texts: pa.Array) -> pa.Array:
         split = regex.compile(self._vocabulary.pattern).findall
         each_split = [split(text.decode(errors="replace")) for text in texts.to_pylist()]
         pieces = pa.array(each_split, pa.list_(pa.large_binary()))
         numbered = pc.dictionary_encode(pieces.flatten())
         ids = self._ids(numbered.dictionary).take(numbered.indices)
-        return {"token_ids": arrays.lists(ids.flatten(), ids.offsets.take(pieces.offsets))}
+        return arrays.lists(ids.flatten(), ids.offsets.take(pieces.offsets))
 
     def _ids(self, pieces: pa.Array) -> pa.Array:
         whole = self._vocabulary.whole_ids(pieces)
         hits, misses = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
         found = arrays.lists(whole[hits].astype(np.int32), np.arange(len(hits) + 1))
-        known = self._remembered.get
-        missed = pieces.take(misses).to_numpy(zero_copy_only=False)
-        built = pa.array([known(piece) or self._merged(piece) for piece in missed], found.type)
+        built = pa.array(self._merged(pieces.take(misses)), found.type)
         return pa.concat_arrays([found, built]).take(np.argsort(np.concatenate([hits, misses])))
 
-    def _merged(self, piece: bytes) -> tuple[int, ...]:
+    def _merged(self, pieces: pa.Array) -> list[tuple[int, ...]]:
         if not self._ranks:
             tokens = self._vocabulary.tokens.to_numpy(zero_copy_only=False)
             self._ranks = {token: rank for rank, token in enumerate(tokens)}
-        if self._remembered_bytes > REMEMBERED_BYTES:
-            self._remembered.clear()
-            self._remembered_bytes = 0
-        self._remembered_bytes += len(piece)
-        ids = self._remembered[piece] = merged(piece, self._ranks)
-        return ids
-
-
-def _decoded(vocabulary: Vocabulary, id_lists: pa.Array) -> dict:
-    ids = id_lists.flatten().fill_null(-1).to_numpy()
-    tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
-    by_row = arrays.lists(tokens, arrays.bounds_of(arrays.lengths(id_lists)))
-    return {"decoded": pc.binary_join(by_row, pa.scalar(b"", tokens.type))}
+        remembered, found = self._remembered, []
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            if (ids := remembered.get(piece)) is None:
+                ids = merged(piece, self._ranks)
+                if len(piece) <= LONGEST_REMEMBERED:
+                    remembered[piece] = ids
+            found.append(ids)
+        # Common pieces turn up early, so it is the later half that makes room.
+        if len(remembered) > REMEMBERED_PIECES:
+            self._remembered = dict(islice(remembered.items(), REMEMBERED_PIECES // 2))
+        return found

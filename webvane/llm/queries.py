@@ -5,13 +5,15 @@ compare two. Call the operators themselves for the full output.
 """
 
 import hashlib
-from itertools import pairwise
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.llm import arrays, bpe
+from webvane.llm.columns import with_fields
 from webvane.llm.decontamination import find_contamination
 from webvane.llm.language import fit_language_model, identify_language
 from webvane.llm.license_scan import scan_licenses
@@ -58,7 +60,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the patterns' own."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the PATTERNS'."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -101,14 +103,13 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.read_vocabulary(rank_file)
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary)
-    digest = arrays.per_slice(_id_digests, "sha256 string", F.col("token_ids"))["sha256"]
-    return encoded.select(
-        "doc_id",
-        _count(F.col("token_ids")).alias("n_tokens"),
-        digest.alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    digests = arrays.per_slice(
+        partial(_token_digests, vocabulary),
+        "n_tokens long, ids_sha256 string, decoded_sha256 string",
+        bpe.encoded("text", vocabulary),
     )
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fields(docs, digests).drop("text")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +135,16 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _id_digests(id_lists: pa.Array) -> dict:
-    """Of the ids as little-endian unsigned 32-bit integers, the form of a token file."""
-    ids = id_lists.flatten().to_numpy().astype("<u4")
-    extents = pairwise(arrays.bounds_of(arrays.lengths(id_lists)))
-    return {"sha256": [hashlib.sha256(ids[start:end]).hexdigest() for start, end in extents]}
+def _token_digests(vocabulary: bpe.Vocabulary, id_lists: pa.Array) -> dict:
+    """Ids are taken as little-endian unsigned 32-bit integers, the form of a token file."""
+    counts = arrays.lengths(id_lists)
+    ids = np.split(id_lists.flatten().to_numpy().astype("<u4"), np.cumsum(counts)[:-1])
+    texts = vocabulary.bytes_of(id_lists).to_pylist()
+    return {
+        "n_tokens": counts,
+        "ids_sha256": [hashlib.sha256(each).hexdigest() for each in ids],
+        "decoded_sha256": [hashlib.sha256(each).hexdigest() for each in texts],
+    }
 
 
 def _count(values: Column) -> Column:
