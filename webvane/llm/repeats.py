@@ -24,6 +24,7 @@ from webvane.errors import WebvaneError
 from webvane.llm import arrays
 from webvane.llm.columns import doc_id, indices, text_bytes, text_hash, unused_name
 from webvane.llm.excerpts import BLOCK_SCHEMA, Excerpts
+from webvane.operators.salting import salted_join
 from webvane.runtime import checkpoint_with, releasing_shuffles, stage
 
 BUCKET_SIZE = 200_000
@@ -33,7 +34,8 @@ PASSES = 2
 MAX_BUCKETS = 2**20
 MAX_TASKS = 2**15
 SAMPLES_PER_BUCKET = 64
-SAMPLED_PIECE_BYTES = 4096
+# A sampled piece of text must hold many windows, be they of bytes or of words.
+PIECE_BYTES_PER_UNIT = 100
 ANCHORS_PER_SAMPLE = 128
 BUFFER_BYTES = 16 * 2**20
 REMEMBERED_ROWS = 100_000
@@ -91,7 +93,8 @@ def with_repeats(
 
     keys = {unused_name(): doc_id(), unused_name(): text_hash()}
     spans = _across_boundaries(found).groupBy("doc_id", "text_hash").agg(F.collect_set("span"))
-    return docs.withColumns(keys).join(spans.toDF(*keys, name), list(keys), "left").drop(*keys)
+    keyed = docs.withColumns(keys)
+    return salted_join(keyed, spans.toDF(*keys, name), list(keys), "left", keyed).drop(*keys)
 
 
 def draw_splitters(texts: DataFrame, matcher: Matcher, bucket_size: int) -> np.ndarray:
@@ -106,7 +109,8 @@ def draw_splitters(texts: DataFrame, matcher: Matcher, bucket_size: int) -> np.n
             if len(drawn.places):
                 yield pa.record_batch({"key": _sort_keys(matcher, drawn).tolist()})
 
-    keys = _sample_pieces(texts, piece_rate).mapInArrow(sample_keys, "key binary")
+    pieces = _sample_pieces(texts, PIECE_BYTES_PER_UNIT * matcher.length, piece_rate)
+    keys = pieces.mapInArrow(sample_keys, "key binary")
     sample, count = checkpoint_with(keys, F.count("*"), keep=stage)
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     step = math.ceil(max(min(bucket_size * rate, count / tasks), count / MAX_BUCKETS, 1))
@@ -137,9 +141,9 @@ def deal_out(
         yield Excerpts.concatenated(parts).packed(np.concatenate(buckets))
 
 
-def _sample_pieces(texts: DataFrame, rate: float) -> DataFrame:
+def _sample_pieces(texts: DataFrame, size: int, rate: float) -> DataFrame:
     """Pieces in place of whole texts, so that a few long documents cannot sway the sample."""
-    numbers = indices(F.ceil(F.length("text") / SAMPLED_PIECE_BYTES).cast("int"))
+    numbers = indices(F.ceil(F.length("text") / size).cast("int"))
     drawn = F.filter(
         numbers, lambda n: F.pmod(F.xxhash64("doc_id", "text_hash", n), 2**20) < rate * 2**20
     )
@@ -147,7 +151,7 @@ def _sample_pieces(texts: DataFrame, rate: float) -> DataFrame:
         drawn,
         lambda n: F.struct(
             F.xxhash64("text_hash", n).alias("text_hash"),
-            F.substring("text", n * SAMPLED_PIECE_BYTES + 1, SAMPLED_PIECE_BYTES).alias("text"),
+            F.substring("text", n * size + 1, size).alias("text"),
         ),
     )
     return texts.select("doc_id", F.inline(pieces))
