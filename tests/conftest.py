@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.settings import WITHOUT_BROADCASTS, session_settings
+from tests.settings import WITHOUT_BROADCASTS
 from tests.tables import write_tables
+from webvane.runtime import session_settings
 from webvane.session import open_session
 
 

@@ -1,8 +1,5 @@
-"""Changing the shared session's settings for the length of a test."""
+"""Session settings that several tests use."""
 
 from webvane.operators.lookup import BROADCAST_BYTES_SETTING
-from webvane.runtime import session_settings
-
-__all__ = ["WITHOUT_BROADCASTS", "session_settings"]
 
 WITHOUT_BROADCASTS = {BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}

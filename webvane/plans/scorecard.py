@@ -8,7 +8,7 @@ from webvane.functions.audit_json import with_performance
 from webvane.functions.columns import kilobytes
 from webvane.functions.snapshots import is_mobile
 from webvane.functions.urls import site_of
-from webvane.operators.grouping import aggregate_by, stacked
+from webvane.operators.grouping import aggregate_by, stacked, window_by
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.sinks.warehouse import Warehouse
@@ -52,7 +52,7 @@ def origin_scorecard(
         "fast_fcp": (paint, "yyyymm"),
         "performance": (with_performance(reports), "table_suffix"),
         "weight_kb": (weights, "table_suffix"),
-        "apps": (_apps_by_last_sighting(detections), "last_seen"),
+        "apps": (_newest_apps(detections), "last_seen"),
     }
     dated = stacked(
         rows.select("origin", F.struct(time, figure).alias(figure))
@@ -63,9 +63,11 @@ def origin_scorecard(
     return Warehouse(spark, warehouse_dir).replace(common_namespace, SCORECARD_TABLE, scorecard)
 
 
-def _apps_by_last_sighting(detections: DataFrame) -> DataFrame:
+def _newest_apps(detections: DataFrame) -> DataFrame:
     """(origin, last_seen, apps). A site's newest snapshot has just the apps last seen in it."""
     named = detections.where(F.col("app").isNotNull())
     sightings = aggregate_by(named, ["origin", "app"], last_seen=F.max("table_suffix"))
     apps = F.array_join(F.sort_array(F.collect_list("app")), "|")
-    return aggregate_by(sightings, ["origin", "last_seen"], apps=apps)
+    recency = F.rank().over(window_by("origin").orderBy(F.desc("last_seen")))
+    newest = sightings.withColumn("recency", recency).where(F.col("recency") == 1)
+    return aggregate_by(newest, ["origin", "last_seen"], apps=apps)
