@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 from tests.tables import frame
 from webvane.operators import pairs
 from webvane.operators.changes import presence_changes
-from webvane.operators.quantiles import exact_medians, with_position
+from webvane.operators.quantiles import exact_medians, with_count_below, with_position
 from webvane.runtime import session_settings
 
 
@@ -45,6 +45,14 @@ def test_tied_counts_share_a_position(spark):
     assert_same_rows(found, [(*row, place) for row, place in zip(rows, [1, 1, 3, 4, 4, 1])])
 
 
+def test_counts_below_carry_across_partitions(spark):
+    rows = [(group, value, value % 3 + 1) for group in "ab" for value in range(200)]
+    tallies = frame(spark, rows, "group string, value int, n bigint")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = with_count_below(tallies, ["group"], "value", "n").collect()
+    assert_same_rows(found, [(*row, sum(n for *_, n in rows[: row[1]])) for row in rows])
+
+
 @pytest.mark.parametrize("block_size", [4, pairs.BLOCK_SIZE])
 def test_common_pairs_whether_or_not_baskets_are_cut(spark, monkeypatch, block_size):
     monkeypatch.setattr(pairs, "BLOCK_SIZE", block_size)
