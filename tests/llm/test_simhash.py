@@ -68,15 +68,14 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
-def test_crowded_keys_are_tiled_without_losing_a_link(spark, monkeypatch):
+def test_crowded_keys_are_cut_into_blocks_without_losing_a_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK_SIZE", 8)
     rng = random.Random(3)
     centre = rng.getrandbits(64)
     prints = {flipped(centre, rng.sample(range(64), rng.randint(1, 6))) for _ in range(500)}
     rows = frame(spark, [(value,) for value in prints], "fingerprint long")
-    links = simhash.close_links(rows, 4).collect()
-    assert components(prints, links) == close_components(prints)
-    assert len(links) < 10 * len(prints)
+    groups = simhash.close_components(rows, 4).collect()
+    assert components(prints, groups) == close_components(prints)
 
 
 def test_the_code_corrects_three_errors():

@@ -1,8 +1,11 @@
 """Near-duplicate detection by SimHash fingerprints, joined on Golay codeword indices.
 
 Copies are folded into their one fingerprint before anything is compared. Fingerprints that share a
-key (see `golay`) are verified by their bit distance. A crowded key is cut into tiles of bounded
-size, and a task reports a spanning forest of the links it found, never the pairs themselves.
+key (see `golay`) are verified by their bit distance, in blocks of bounded size. A task reports a
+spanning forest of the links it found, never the pairs themselves.
+
+A large group of near copies crowds some keys into many blocks. The links within blocks already
+connect most of such a group, so only the fingerprints outside it are then compared across blocks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +23,7 @@ from webvane.llm.columns import doc_id, text_bytes, text_hash
 from webvane.llm.golay import WORD_BITS, FuzzyKeys
 from webvane.operators.graphs import connected_components
 from webvane.operators.lookup import Lookup
-from webvane.runtime import stage
+from webvane.runtime import checkpoint_with, stage
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -39,16 +42,12 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    key_bits: int = WORD_BITS,
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """(doc_id, text_hash, fingerprint, group, component_id) for every row, and no other columns.
 
     Fingerprints link at up to `max_distance` differing bits. All rows that links connect have the
-    same `group`, and their least `doc_id` as `component_id`. `key_bits` affects the cost only:
-    longer keys are more, but meet by chance less often, which pays for billions of documents.
+    same `group`, and their least `doc_id` as `component_id`.
 
     Texts without words, null among them, share the fingerprint zero. Rows with the same `doc_id`
     are grouped by their own texts. Rows without one link like any other; `component_id` is null
@@ -66,9 +65,9 @@ def near_duplicate_groups(
     distinct = stage(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     )
-    linked = connected_components(close_links(distinct, max_distance, key_bits))
+    linked = close_components(distinct, max_distance)
     grouped = stage(
-        distinct.join(linked.toDF("fingerprint", "group"), "fingerprint", "left")
+        distinct.join(linked, "fingerprint", "left")
         .where(F.col("group").isNotNull() | (F.col("n") > 1))
         .select("fingerprint", "least", F.coalesce("group", "fingerprint").alias("group"))
     )
@@ -103,27 +102,65 @@ def drop_near_duplicates(
     return once.join(staying.select("identity.*"), keys, "left_semi").select("row.*")
 
 
-def close_links(prints: DataFrame, max_distance: int, key_bits: int = WORD_BITS) -> DataFrame:
-    """(one, other) edges that connect distinct `fingerprint` values just as all close pairs do."""
+def close_components(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, group) for those of the stored, distinct fingerprints that have a link."""
+
+    def links(blocked: DataFrame) -> DataFrame:
+        blocks = blocked.groupBy("key", "block").agg(F.collect_list("fingerprint").alias("members"))
+        verify = partial(_verified, max_distance)
+        return blocks.select("members").mapInArrow(verify, "one long, other long").distinct()
+
+    members, most = checkpoint_with(_sharing_keys(prints, max_distance), F.max("count"), keep=stage)
+    within_blocks = links(members.withColumn("block", _block(F.col("count"))))
+    groups = connected_components(within_blocks).toDF("fingerprint", "group")
+    if (most or 0) <= BLOCK_SIZE:
+        return groups
+    across_blocks = links(_block_pairs(members.where(F.col("count") > BLOCK_SIZE), groups))
+    return connected_components(across_blocks.union(groups)).toDF(*groups.columns)
+
+
+def _sharing_keys(prints: DataFrame, max_distance: int) -> DataFrame:
+    """(key, fingerprint, count) for the keys that several fingerprints have."""
+    # Longer keys are more in number, but keep the chance meetings of a fingerprint few.
+    key_bits = max(WORD_BITS, prints.count().bit_length() - 4)
     scheme = FuzzyKeys.within(max_distance, key_bits)
     # Each fingerprint turns into dozens of rows, so a split of the usual size would be too much.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = prints.select("fingerprint").repartition(tasks, "fingerprint")
     keyed = spread.mapInArrow(partial(_keyed, scheme), "key long, fingerprint long")
-    shared = keyed.groupBy("key").count().where(F.col("count") > 1)
-
-    # A tile holds two blocks of a key's fingerprints, or all of them if they are few.
-    blocks = F.greatest(F.ceil(F.col("count") / BLOCK_SIZE), F.lit(2))
-    own = F.pmod(F.xxhash64("fingerprint"), blocks)
-    others = F.array_remove(F.sequence(F.lit(0), blocks - 1), own)
-    tiles = (
-        keyed.join(shared, "key")
-        .select("key", "fingerprint", own.alias("own"), F.explode(others).alias("other"))
-        .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+    return keyed.join(keyed.groupBy("key").count().where(F.col("count") > 1), "key")
+
+
+def _block(members: Column) -> Column:
+    return F.pmod(F.xxhash64("key", "fingerprint"), F.ceil(members / BLOCK_SIZE))
+
+
+def _block_pairs(crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Unite every two blocks of a key, unless both lie wholly in the key's largest known group."""
+    known = stage(
+        crowded.join(groups, "fingerprint", "left").withColumn(
+            "group", F.coalesce("group", "fingerprint")
+        )
+    )
+    largest = (
+        known.groupBy("key", "group")
+        .agg(F.count("*").alias("inside"))
+        .groupBy("key")
+        .agg(F.max(F.struct("inside", "group")).alias("largest"))
+    )
+    inside, is_inside = F.col("largest.inside"), F.col("group") == F.col("largest.group")
+    outside = F.col("count") - inside
+    outer_blocks, inner_blocks = F.ceil(outside / BLOCK_SIZE), F.ceil(inside / BLOCK_SIZE)
+    own = F.when(is_inside, outer_blocks + _block(inside)).otherwise(_block(outside))
+    partners = F.sequence(F.lit(0), outer_blocks + F.when(is_inside, 0).otherwise(inner_blocks) - 1)
+    return (
+        Lookup.of(largest)
+        .join(known, "key")
+        .where(outside > 0)
+        .select("key", "fingerprint", own.alias("own"), F.explode(partners).alias("other"))
+        .where(F.col("own") != F.col("other"))
+        .withColumn("block", F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other"))
     )
-    verify = partial(_verified, max_distance)
-    return tiles.select("members").mapInArrow(verify, "one long, other long").distinct()
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict:
