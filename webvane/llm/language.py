@@ -13,10 +13,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
+from webvane.functions.columns import mapped
 from webvane.llm import arrays
 from webvane.llm.columns import text_bytes, text_hash, with_fields
 
@@ -29,7 +30,9 @@ CLUSTERING_STEPS = 5
 # The rejection radius is fitted at these numbers of distinct grams, and interpolated between them.
 LENGTH_KNOTS = 2.0 ** np.arange(GRAM_BITS + 1)
 # The cosines of short texts scatter widely. With so many grams, half as much is asked of one.
-SHORT_TEXT_GRAMS = 100
+SHORT_TEXT_GRAMS = 200
+# Weights are summed as whole numbers, which come out the same in any order.
+_UNITS_PER_WEIGHT = 1024
 _FIELDS = "lang_pred string, score double, rejected boolean"
 _FITTED = "lang string, centroids array<array<float>>, typical array<double>"
 
@@ -55,19 +58,24 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of the rows that have a language and a letter.
 
-    Document frequencies are counted over all of them. Each language's centroids and rejection
-    radius are fitted on at most `sample_size` of its distinct texts, drawn by hash, in one task.
+    Document frequencies are counted over all of them, weighted so that the grams of the commonest
+    language do not pass for common ones. Each language's centroids and rejection radius are fitted
+    on at most `sample_size` of its distinct texts, drawn by hash, in one task.
     """
     rows = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), text_hash().alias("lot"), text_bytes().alias("text")
     )
-    sample = _sample(rows, sample_size, MAX_CENTROIDS // centroids_per_language)
-    idf = _inverse_document_frequencies(rows)
-    fitted = sample.groupBy("lang").applyInArrow(
-        lambda texts: _fit_language(texts.sort_by("lot")[:sample_size], idf, centroids_per_language),
-        _FITTED,
-    )
-    found = fitted.toArrow().sort_by("lang")
+    counts = _text_counts(rows, MAX_CENTROIDS // centroids_per_language)
+    own_count = mapped("lang", counts).cast("long")
+    mean_count = sum(counts.values()) / max(len(counts), 1)
+    idf = _inverse_document_frequencies(rows, weight=mean_count / own_count)
+    is_drawn = F.pmod("lot", own_count) < sample_size
+    sample = rows.where(is_drawn).dropDuplicates(["lang", "lot"])
+
+    def fit(texts: pa.Table) -> pa.Table:
+        return _fit_language(texts.sort_by("lot")[:sample_size], idf, centroids_per_language)
+
+    found = sample.groupBy("lang").applyInArrow(fit, _FITTED).toArrow().sort_by("lang")
     centroids = found["centroids"].combine_chunks()
     each = found.select(["lang", "typical"]).take(centroids.value_parent_indices())
     return LanguageModel(
@@ -90,31 +98,28 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_share: float =
     return with_fields(docs, arrays.per_slice(predict, _FIELDS, text_bytes()))
 
 
-def _sample(rows: DataFrame, size: int, max_languages: int) -> DataFrame:
+def _text_counts(rows: DataFrame, max_languages: int) -> dict[str, int]:
+    """About how many distinct texts each language has."""
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1)
     if len(counts) > max_languages:
         raise WebvaneError(f"More than {max_languages} languages; give each fewer centroids.")
-    rates = F.map_from_arrays(
-        F.lit([lang for lang, _ in counts]).cast("array<string>"),
-        F.lit([size / max(count, 1) for _, count in counts]).cast("array<double>"),
-    )
-    drawn = rows.where(F.pmod("lot", F.lit(2**53)) / 2**53 < rates[F.col("lang")])
-    return drawn.dropDuplicates(["lang", "lot"])
+    return dict(counts)
 
 
-def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
+def _inverse_document_frequencies(rows: DataFrame, weight: Column) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The texts that hold each gram. One more entry counts the texts themselves."""
+        """The weight of the texts that hold each gram. One more entry has that of all texts."""
         holders = np.zeros(DIMENSIONS + 1, np.int64)
         for batch in batches:
-            for grams, _ in _gram_counts(batch["text"]):
-                holders[grams] += 1
-                holders[DIMENSIONS] += len(grams) > 0
+            for (grams, _), units in zip(_gram_counts(batch["text"]), batch["units"].to_numpy()):
+                holders[grams] += units
+                holders[DIMENSIONS] += units * (len(grams) > 0)
         yield pa.record_batch({"gram": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    counted = rows.select("text").mapInArrow(count, "gram long, holders long")
+    weighed = rows.select("text", F.ceil(weight * _UNITS_PER_WEIGHT).alias("units"))
+    counted = weighed.mapInArrow(count, "gram long, holders long")
     grams, sums = counted.groupBy("gram").sum("holders").toArrow().columns
-    holders = np.bincount(grams.to_numpy(), sums.to_numpy(), DIMENSIONS + 1)
+    holders = np.bincount(grams.to_numpy(), sums.to_numpy(), DIMENSIONS + 1) / _UNITS_PER_WEIGHT
     return (1 + np.log((1 + holders[DIMENSIONS]) / (1 + holders[:DIMENSIONS]))).astype(np.float32)
 
 
@@ -168,7 +173,7 @@ def _fit_language(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
         best = np.array([_cosines(vector, centroids).max() for vector in vectors])
         typical = _typical_cosines(np.array([len(grams) for grams, _ in vectors]), best)
     listed = pa.array([list(centroids.T)], pa.list_(pa.list_(pa.float32())))
-    return pa.table({"lang": sample["lang"][:1], "centroids": listed, "typical": [typical]})
+    return pa.table({"lang": [sample["lang"][0].as_py()], "centroids": listed, "typical": [typical]})
 
 
 def _clustered(vectors: list[Vector], clusters: int) -> np.ndarray:
