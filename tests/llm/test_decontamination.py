@@ -10,6 +10,7 @@ from tests.llm.corpus import documents, in_order, numbered, odd_documents
 from tests.settings import WITHOUT_BROADCASTS
 from tests.tables import frame
 from webvane.llm.decontamination import find_contamination
+from webvane.operators.lookup import BROADCAST_BYTES_SETTING
 from webvane.runtime import session_settings
 
 
@@ -40,7 +41,11 @@ def check(spark, rows, items) -> None:
         assert row.contaminated == bool(hit) and all(span.end not in hit for span in row.hit_spans)
 
 
-@pytest.mark.parametrize("settings", [{}, WITHOUT_BROADCASTS], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {BROADCAST_BYTES_SETTING: "6000"}, WITHOUT_BROADCASTS],
+    ids=["broadcast", "screened", "shuffled"],
+)
 def test_odd_rows(spark, settings):
     rows = odd_documents()
     items = [(n % 7, text[15:160].swapcase()) for n, (_, text) in enumerate(rows[::3]) if text]

@@ -24,7 +24,7 @@ from webvane.llm.columns import (
     with_fields,
 )
 from webvane.operators.lookup import Lookup
-from webvane.runtime import distinct_values
+from webvane.runtime import distinct_values, stage
 
 _PLACE_BITS = 2**31 - 1
 _ITEM_LISTS = 16
@@ -141,7 +141,8 @@ def _matches(texts: DataFrame, items: DataFrame, schemes: list[_Scheme]) -> Data
         plain_words(whole_text()),
         lambda words: F.concat(*(scheme.fingerprints(words) for scheme in schemes)),
     )
-    hits = index.join(texts.select("digest", F.inline(by_every_scheme)), "fingerprint")
+    prints = texts.select("digest", F.inline(by_every_scheme))
+    hits = index.join(prints if index.fits_broadcast else _screened(prints, index), "fingerprint")
     extent = record(
         start=F.col("place") - _common_length(F.col("before"), F.col("item.before")),
         end=F.col("place") + _common_length(F.col("onward"), F.col("item.onward")),
@@ -153,6 +154,12 @@ def _matches(texts: DataFrame, items: DataFrame, schemes: list[_Scheme]) -> Data
     )
 
 
+def _screened(prints: DataFrame, index: Lookup) -> DataFrame:
+    """Without their words, the fingerprints of a far larger benchmark can still be broadcast."""
+    bare = Lookup.of(index.rows.select("fingerprint").distinct())
+    return stage(bare.prefilter(prints, "fingerprint")) if bare.fits_broadcast else prints
+
+
 def _common_length(one: Column, other: Column) -> Column:
     alike = F.array_append(F.zip_with(one, other, lambda a, b: (a == b).eqNullSafe(True)), False)
     return (F.array_position(alike, False) - 1).cast("int")
