@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.tables import MONTH, SNAPSHOT, local_to, report, visit, write_tables
+from tests.tables import MONTH, SNAPSHOT, local_to, page_test, report, visit, write_tables
 from webvane.jobs import JOBS
 
 
@@ -164,3 +164,143 @@ def test_technology_score_significance(run):
         found.where("category = 'best-practices'").drop("category"),
         [(crawl(1), "Some", 2, 2, 0.875, math.sqrt(1.5)), (crawl(2), "Some", 1, 1, 0.5, None)],
     )
+
+
+def test_origin_retention_cohorts(run):
+    rows = [("a", "201811", "xa"), ("a", "201811", "xa"), ("a", "201902", "xa")]
+    rows += [("b", "201811", "xa"), ("c", "201811", None), ("c", "201812", "xa")]
+    assert_same_rows(
+        run("origin_retention_cohorts", country_summary=rows),
+        [("xa", "201811", 0, 2, 1.0), ("xa", "201811", 3, 1, 0.5), ("xa", "201812", 0, 1, 1.0)],
+    )
+
+
+def test_country_origin_overlap(run):
+    listed = {"two": ["xb", "xa", "xa", None], "three": ["xa", "xb", "XC"], "one": ["xa"]}
+    rows = [(origin, MONTH, code) for origin, codes in listed.items() for code in codes]
+    assert_same_rows(
+        run("country_origin_overlap", country_summary=rows).drop("month"),
+        [("XC", "xa", 1, 0, 1 / 3), ("XC", "xb", 1, 0, 0.5), ("xa", "xb", 2, 1, 2 / 3)],
+    )
+
+
+def test_local_vs_shared_fcp(run):
+    listed = {"a": ["xa", None], "b": ["xa"], "unmeasured": ["xa"], "repeated": ["xa", "xa"]}
+    rows = [(origin, MONTH, code) for origin, codes in listed.items() for code in codes]
+    slow = [("a", 0.1), ("a", 0.1), ("a", 0.4), ("b", 0.6), ("unmeasured", None)]
+    shares = [(origin, MONTH, None, None, share) for origin, share in slow]
+    assert_same_rows(
+        run("local_vs_shared_fcp", country_summary=rows, metrics_summary=shares),
+        [("xa", MONTH, "local", 3, 0.75, 2, 0.4), ("xa", MONTH, "shared", 1, 0.25, 0, None)],
+    )
+
+
+def test_pwa_readiness_funnel(run):
+    rows = [
+        ("split//", SNAPSHOT, report(audits={"is-on-https": 1})),
+        ("split", SNAPSHOT, report(audits={"is-on-https": True, "viewport": 1})),
+        *[("far/", SNAPSHOT, report(audits={"is-on-https": 0.1, "viewport": 1}))] * 2,
+        ("unreadable/", SNAPSHOT, None),
+    ]
+    field = local_to({"xa": ["split", "far", "unreadable", "unaudited"]})
+    funnel = run("pwa_readiness_funnel", audit_reports=rows, **field)
+    assert_same_rows(funnel.select("step", "origins"), enumerate([3, 2, 1, 0, 0, 0]))
+
+
+def test_audit_pass_trends(run):
+    scores = [(crawl(1), 1), (crawl(1), 1), (crawl(1), 0), (crawl(1), None), (crawl(2), "1")]
+    scores += [(crawl(2, "desktop"), 1), (crawl(3), 0)]
+    rows = [(None, snapshot, report(audits={"k": score})) for snapshot, score in scores]
+    assert_same_rows(
+        run("audit_pass_trends", audit_reports=rows).drop("audit"),
+        [
+            (crawl(1), 3, 2, 2 / 3, None),
+            (crawl(2, "desktop"), 1, 1, 1.0, None),
+            (crawl(3), 1, 0, 0.0, 2 / 3),
+        ],
+    )
+
+
+def test_audit_score_impact(run):
+    texts = [report(0.5, {"a": 1, "b": 0})] * 2 + [report(0.8, {"a": 0.1, "b": "0"})]
+    texts += [report(0.2, {"a": 0}), report(None, {"a": 1, "c": 1})]
+    impact = run("audit_score_impact", audit_reports=[(None, SNAPSHOT, text) for text in texts])
+    assert_same_rows(
+        impact.where("category = 'seo'").drop("table_suffix", "category"),
+        [("a", 3, 1, 60.0, 20.0), ("b", 0, 2, None, 50.0)],
+    )
+
+
+def test_technology_adoption_trend(run):
+    uses = [(1, "a", "X"), (1, "a/", "X"), (1, "b", "X"), (1, "a", "Y"), (1, "b", "x")]
+    uses += [(1, "c", None), (1, None, "Y"), (2, "a", "X"), (3, "a", "Y")]
+    rows = [(url, crawl(month), None, app) for month, url, app in uses]
+    assert_same_rows(
+        run("technology_adoption_trend", page_technologies=rows),
+        [
+            (crawl(1), "X", 2, 1.0, 1, None),
+            (crawl(1), "Y", 1, 0.5, 2, None),
+            (crawl(1), "x", 1, 0.5, 2, None),
+            (crawl(2), "X", 1, 1.0, 1, 1.0),
+            (crawl(3), "Y", 1, 1.0, 1, 0.0),
+        ],
+    )
+
+
+def test_technology_switches(run):
+    uses = [(1, "a", "cms", "Old"), (1, "a", "cms", "Older"), (1, "a", "cms", "Kept")]
+    uses += [(2, "a", None, "New"), (4, "a/", "cms", "New"), (4, "a", "cms", "New")]
+    uses += [(4, "a", "cms", "Kept"), (4, "a", "ads", "Added")]
+    uses += [(3, "b", "cms", "Old"), (4, "b", "cms", "New")]
+    uses += [(1, "gap", "cms", "Old"), (2, "gap", "ads", "Added"), (4, "gap", "cms", "New")]
+    rows = [(url, crawl(month), category, app) for month, url, category, app in uses]
+    assert_same_rows(
+        run("technology_switches", page_technologies=rows),
+        [(crawl(4), "cms", "Old", "New", 2), (crawl(4), "cms", "Older", "New", 1)],
+    )
+
+
+def test_mobile_desktop_weight_gap(run):
+    sizes = [("a", "mobile", 9), ("a", "mobile", 1), ("a", "mobile", 0), ("a", "desktop", 1)]
+    sizes += [("b", "mobile", 6), ("b", "desktop", 2), ("unpaired", "mobile", 5)]
+    sizes += [(None, "mobile", 1), (None, "desktop", 1)]
+    tests = [
+        page_test(page_id, url, 1024 * kb, table_suffix=crawl(1, device))
+        for page_id, (url, device, kb) in enumerate(sizes)
+    ]
+    assert_same_rows(
+        run("mobile_desktop_weight_gap", summary_pages=tests * 2),
+        [("2019_01_01", 2, 3.5, 1.5, 1, 1.0)],
+    )
+
+
+def test_heaviest_local_pages(run):
+    origins = list("lkjihgfedcba")
+    tests = [page_test(page_id, f"{origin}/", 100) for page_id, origin in enumerate(origins)]
+    tests += [page_test(20, "l/", 500), page_test(20, "l/", 500), page_test(21, "k", 900)]
+    heaviest = run("heaviest_local_pages", summary_pages=tests, **local_to({"xa": origins}))
+    assert_same_rows(
+        heaviest.drop("country", "table_suffix"),
+        [(1, "l", 500), *((place, origin, 100) for place, origin in enumerate("abcdefghi", 2))],
+    )
+
+
+def test_page_weight_rollup(run):
+    tests = [page_test(1, "a/", 1024), page_test(1, "a/", 1024), page_test(2, "b/", None)]
+    tests.append(page_test(3, "a/", 3072, table_suffix=crawl(12, "desktop")))
+    rollup = run("page_weight_rollup", summary_pages=tests, **local_to({"xa": ["a", "b"]}))
+    by_device = [("mobile", 1, 1, 1.0, 1.0), ("desktop", 1, 1, 3.0, 3.0), ("all", 2, 1, 2.0, 3.0)]
+    groups = [(code, date) for code in ("xa", "all") for date in ("2019_12_01", "all")]
+    assert_same_rows(rollup, [group + figures for group in groups for figures in by_device])
+
+
+def test_third_party_hosts(run):
+    loads = [("https://www.a.example/", "https://CDN.example:8443/x", "é")] * 2
+    loads += [("http://a.example", "https://cdn.example?y", None)]
+    loads += [("https://www.a.example/", url, "x") for url in ("https://img.a.example/", "data:,")]
+    loads += [("https://a.example/", "https://nota.example/", ""), (None, "http://b.example", "x")]
+    rows = [(page, SNAPSHOT, url, body) for page, url, body in loads]
+    assert_same_rows(
+        run("third_party_hosts", response_bodies=rows).drop("table_suffix"),
+        [("cdn.example", 3, 1, 4), ("nota.example", 1, 1, 0)],
+    )
