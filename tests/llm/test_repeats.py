@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, numbered, odd_documents, prose
+from tests.losses import repeated_losses
 from webvane.llm import repeats
 from webvane.llm.excerpts import Excerpts
 from webvane.llm.multikey import sorted_ranks
@@ -82,6 +83,13 @@ def test_anchors_whose_first_document_goes_on_differently(spark):
     assert by_bytes(spark, rows, 24, 40) == brute_force(rows, as_bytes, 24)
 
 
+def test_a_row_repeated_thousands_of_times_while_executors_are_lost(spark):
+    rows = odd_documents()
+    rows += [(1000, rows[-2][1])] * 3000
+    with repeated_losses(spark):
+        assert by_words(spark, rows, 13, 5, 500) == brute_force(rows, as_words, 13)
+
+
 def test_the_threshold_is_exact_and_matches_stay_within_a_document(spark):
     letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
     texts = [letters[:26], letters[26:], letters, f"({letters[:49]})", f"<{letters[:50]}>"]
