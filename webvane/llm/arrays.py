@@ -12,13 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_SIZE = 2**19
 SIZE_PER_ROW = 64
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**22
 
 
 def per_slice(compute: Callable, schema: str, *columns: Column) -> Column:
@@ -41,9 +43,22 @@ def per_slice(compute: Callable, schema: str, *columns: Column) -> Column:
         parts = [typed(compute(*each)) for each in inputs]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(in_slices, spark_type)(*columns)
 
 
+def per_task(compute: Callable, schema: str, texts: DataFrame) -> DataFrame:
+    """The rows that `compute` makes from all Arrow batches of a task."""
+    _prefer_small_batches(texts.sparkSession)
+    return texts.mapInArrow(compute, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen. A batch of text lies in several copies outside the heap."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray) -> Iterator[slice]:
     """Cut rows of the given sizes into stretches of about SLICE_SIZE, none of them empty."""
     stretch = np.cumsum(sizes + SIZE_PER_ROW) // SLICE_SIZE

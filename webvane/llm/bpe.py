@@ -27,7 +27,7 @@ from webvane.llm.perfect_hash import PerfectHash
 # The pre-tokens of the default vocabulary: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 LONGEST_REMEMBERED = 24
 
 

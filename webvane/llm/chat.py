@@ -66,7 +66,7 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     is not one of ROLES, or if text precedes its first turn.
     """
     rows = labelled.select(text_bytes().alias("text"), "turn_starts")
-    counted = rows.mapInArrow(_counts, "cell long, count long")
+    counted = arrays.per_task(_counts, "cell long, count long", rows)
     cells, sums = counted.groupBy("cell").sum("count").toArrow().columns
     table = np.bincount(cells.to_numpy(), sums.to_numpy(), STATES * _SECTIONS[-1])
     return TranscriptModel.of(table.reshape(STATES, -1))

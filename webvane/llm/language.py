@@ -117,7 +117,7 @@ def _inverse_document_frequencies(rows: DataFrame, weight: Column) -> np.ndarray
         yield pa.record_batch({"gram": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     weighed = rows.select("text", F.ceil(weight * _UNITS_PER_WEIGHT).alias("units"))
-    counted = weighed.mapInArrow(count, "gram long, holders long")
+    counted = arrays.per_task(count, "gram long, holders long", weighed)
     grams, sums = counted.groupBy("gram").sum("holders").toArrow().columns
     holders = np.bincount(grams.to_numpy(), sums.to_numpy(), DIMENSIONS + 1) / _UNITS_PER_WEIGHT
     return (1 + np.log((1 + holders[DIMENSIONS]) / (1 + holders[:DIMENSIONS]))).astype(np.float32)
@@ -173,7 +173,8 @@ def _fit_language(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
         best = np.array([_cosines(vector, centroids).max() for vector in vectors])
         typical = _typical_cosines(np.array([len(grams) for grams, _ in vectors]), best)
     listed = pa.array([list(centroids.T)], pa.list_(pa.list_(pa.float32())))
-    return pa.table({"lang": [sample["lang"][0].as_py()], "centroids": listed, "typical": [typical]})
+    language = sample["lang"][0].as_py()
+    return pa.table({"lang": [language], "centroids": listed, "typical": [typical]})
 
 
 def _clustered(vectors: list[Vector], clusters: int) -> np.ndarray:

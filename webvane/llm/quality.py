@@ -38,6 +38,7 @@ _LEANINGS = {
     "repeat_words": 2.0,
 }
 UNTRAINED = ChainCrf(np.outer(list(_LEANINGS.values()), [0, 1]), np.eye(2) / 2)
+_RUNS = "doc_id long, label int, features array<double>"
 _FIELDS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, content_share double, content string"""
 
@@ -58,15 +59,10 @@ def fit_line_labeller(docs: DataFrame, labels: DataFrame, sample_size: int = 400
         .orderBy(F.xxhash64("doc_id"))
         .limit(sample_size)
     )
-    runs = (
-        docs.select(doc_id().alias("doc_id"), text_bytes().alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
-        .mapInArrow(_runs_of_lines, "doc_id long, label int, features array<double>")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id", "features"))
-        .limit(sample_size)
-        .toArrow()
-    )
+    texts = docs.select(doc_id().alias("doc_id"), text_bytes().alias("text"))
+    all_runs = arrays.per_task(_runs_of_lines, _RUNS, texts.join(F.broadcast(drawn), "doc_id"))
+    in_order = all_runs.distinct().orderBy(F.xxhash64("doc_id", "features"))
+    runs = in_order.limit(sample_size).toArrow()
     if len(runs["label"].unique()) < 2:
         return UNTRAINED
     values = runs["features"].combine_chunks()

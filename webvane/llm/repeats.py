@@ -83,7 +83,7 @@ def with_repeats(
     def judged(share: int) -> DataFrame:
         deal = partial(deal_out, matcher, splitters, share, passes)
         # The buckets are of a size, so dealing them out in turn balances better than hashing.
-        dealt = texts.mapInArrow(deal, BLOCK_SCHEMA).repartitionById(tasks, "bucket")
+        dealt = arrays.per_task(deal, BLOCK_SCHEMA, texts).repartitionById(tasks, "bucket")
         return dealt.groupBy("bucket").applyInArrow(
             lambda blocks: _judge_bucket(matcher, Excerpts.unpacked(blocks)), _FOUND_SCHEMA
         )
@@ -110,7 +110,7 @@ def draw_splitters(texts: DataFrame, matcher: Matcher, bucket_size: int) -> np.n
                 yield pa.record_batch({"key": _sort_keys(matcher, drawn).tolist()})
 
     pieces = _sample_pieces(texts, PIECE_BYTES_PER_UNIT * matcher.length, piece_rate)
-    keys = pieces.mapInArrow(sample_keys, "key binary")
+    keys = arrays.per_task(sample_keys, "key binary", pieces)
     sample, count = checkpoint_with(keys, F.count("*"), keep=stage)
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     step = math.ceil(max(min(bucket_size * rate, count / tasks), count / MAX_BUCKETS, 1))
