@@ -12,6 +12,7 @@ from webvane.operators.lookup import Lookup
 from webvane.runtime import alternating_stage, checkpoint, checkpoint_with
 
 LINKS_PER_CHUNK = 1000
+ORDERED_CONTRACTIONS = 3
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -55,13 +56,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes. This is randomised contraction (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020): the graph shrinks by a constant factor
-    per iteration whatever its diameter, and the names are then handed back down.
+    per iteration whatever its diameter, and the names are then handed back down. The first
+    iterations go by the nodes' own order, which folds a star around its least node in one step.
     """
     levels = []
     stage = alternating_stage(edges.sparkSession)
     while True:
         edges = stage(edges)
-        leaders = _leaders(edges, seed=len(levels))
+        leaders = _leaders(edges, level=len(levels))
         if not leaders.row_count:
             break
         levels.append(leaders)
@@ -77,10 +79,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.rows
 
 
-def _leaders(edges: DataFrame, seed: int) -> Lookup:
-    """(node, leader): the one with the lowest hash among each node and its neighbours."""
+def _leaders(edges: DataFrame, level: int) -> Lookup:
+    """(node, leader): the one with the lowest lot among each node and its neighbours."""
     ends = ("one", "other")
-    drawn = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("leader")) for end in ends)
+    is_random = level >= ORDERED_CONTRACTIONS
+    lots = (F.xxhash64(F.lit(level), end) if is_random else F.lit(0) for end in ends)
+    drawn = (F.struct(lot, F.col(end).alias("leader")) for lot, end in zip(lots, ends))
     offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*drawn).alias("lowest"))
     return Lookup.of(aggregate_by(offers, ["node"], leader=F.min("lowest")["leader"]))
 
