@@ -1,9 +1,7 @@
 """Estimating how fast a page is from its weights and technologies.
 
 Both models learn from the time before `predict_from` and predict from then on, as they would in
-use. They are linear in the logarithms of the sizes, so their weights can be read as effects. The
-features are not standardised, so the penalty falls hardest on rare technologies, where it is
-needed.
+use. They are linear in the logarithms of the sizes, so their weights can be read as effects.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -55,7 +53,8 @@ def performance_score_model(
         examples = last_tests(summaries).join(labels, PAGE_KEYS, "left" if is_later else "inner")
         return examples, detections
 
-    ridge = LinearRegression(solver="l-bfgs", regParam=2e-4, standardization=False, tol=1e-5)
+    # Without standardisation the penalty falls hardest on rare technologies, where it is needed.
+    ridge = LinearRegression(solver="l-bfgs", regParam=2e-4, standardization=False, tol=1e-3)
     stored = train(ridge, *period(is_later=False), technology_features, model_dir)
     within_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
     return predict(*period(is_later=True), stored).select(
@@ -98,7 +97,7 @@ def slow_origin_classifier(
         )
         return tests.join(labels, ["origin", "month"]), detections
 
-    logistic = LogisticRegression(family="binomial", regParam=1e-3, standardization=False, tol=1e-5)
+    logistic = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
     stored = train(logistic, *period(is_later=False), technology_features, model_dir)
     return predict(*period(is_later=True), stored).select(
         "origin",
