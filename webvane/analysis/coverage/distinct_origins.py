@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from webvane.defaults import COMMON_NAMESPACE
 from webvane.functions.columns import subtotal_label
 from webvane.sinks.warehouse import Warehouse
-from webvane.sources.tables import read_table
 
 SKETCHES_TABLE = "origin_sketches"
 
@@ -27,14 +26,13 @@ def approx_distinct_origins(
     Distinct counts don't add up, but HyperLogLog sketches do. One is stored per country and month,
     and every figure comes from those. An `incremental` run redoes only months with new files.
     """
-    sketches = (
-        read_table(spark, data_dir, "country_histograms")
-        .groupBy("country", F.col("yyyymm").alias("month"))
-        .agg(
+
+    def sketches(histograms: DataFrame) -> DataFrame:
+        return histograms.groupBy("country", F.col("yyyymm").alias("month")).agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("origin", LOG2_REGISTERS).alias("sketch"),
         )
-    )
+
     stored = Warehouse(spark, warehouse_dir).refresh(
         common_namespace,
         SKETCHES_TABLE,

@@ -124,17 +124,18 @@ def mergeable_weight_percentiles(
     One KLL sketch is stored per country and snapshot, and the quarters are merged from those. An
     `incremental` run redoes only snapshots with new files; the rest keep their earlier origin sets.
     """
-    tests = (
-        weighed_tests(spark, data_dir)
-        .where(is_mobile())
-        .select(home_page_origin("url").alias("origin"), "table_suffix", "bytes_total")
-    )
-    sketches = (
-        Lookup.of(origins_by_country(spark, data_dir))
-        .join(tests, "origin")
-        .groupBy("country", "table_suffix")
-        .agg(F.kll_sketch_agg_bigint("bytes_total", SKETCH_K).alias("sketch"))
-    )
+    local = Lookup.of(origins_by_country(spark, data_dir))
+
+    def sketches(summaries: DataFrame) -> DataFrame:
+        tests = summaries.where(is_mobile() & (F.col("bytes_total") > 0)).select(
+            home_page_origin("url").alias("origin"), "table_suffix", "bytes_total"
+        )
+        return (
+            local.join(tests, "origin")
+            .groupBy("country", "table_suffix")
+            .agg(F.kll_sketch_agg_bigint("bytes_total", SKETCH_K).alias("sketch"))
+        )
+
     stored = Warehouse(spark, warehouse_dir).refresh(
         common_namespace,
         SKETCHES_TABLE,

@@ -27,12 +27,13 @@ def partition_sources(
         raise WebvaneError("The partitioned tables need another folder than their sources.")
 
     def copy(name: str) -> None:
-        rows, target = read_table(spark, data_dir, name), table_path(folder, name)
+        target = table_path(folder, name)
         if name not in SNAPSHOT_COLUMNS:
-            rows.write.parquet(target, mode="overwrite")
+            read_table(spark, data_dir, name).write.parquet(target, mode="overwrite")
             return
         record, columns = f"{folder}/arrivals/{name}", PARTITION_COLUMNS[name]
         with changed_snapshots(spark, data_dir, name, record, incremental) as changed:
+            rows = read_table(spark, data_dir, name)
             if changed is not None:
                 rows = rows.where(F.col(SNAPSHOT_COLUMNS[name]).isin(changed))
             writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)

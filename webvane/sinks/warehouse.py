@@ -11,6 +11,7 @@ from webvane.errors import MissingTableError
 from webvane.files import Files, catalog_name, safe_name
 from webvane.runtime import checkpoint, in_parallel, output_folder
 from webvane.sources.arrivals import changed_snapshots
+from webvane.sources.tables import read_table
 
 # Written after a table's data, because not every cluster lets Spark write its own success file.
 _COMPLETE = "_COMPLETE"
@@ -52,7 +53,7 @@ class Warehouse:
         self,
         namespace: str,
         table: str,
-        rows: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
         snapshot_column: str,
         source: tuple[str, str],
         incremental: bool,
@@ -60,11 +61,12 @@ class Warehouse:
         """`replace` a small table that summarises the snapshots of `source`, a folder and a table.
 
         If `incremental`, the stored rows are kept but for the snapshots that have got new files.
-        That filter reaches the scan behind `rows`, so the other snapshots aren't read.
+        That filter reaches the scan of the source, so the other snapshots aren't read.
         """
         path = self._path(namespace, table)
         can_resume = incremental and self._files.exists(f"{path}/{_COMPLETE}")
         with changed_snapshots(self._spark, *source, f"{path}.arrivals", can_resume) as changed:
+            rows = summarise(read_table(self._spark, *source))
             if changed is not None:
                 is_changed = F.col(snapshot_column).isin(changed)
                 kept = self.read(namespace, table, rows.schema).where(~is_changed)

@@ -21,8 +21,8 @@ def changed_snapshots(
     """The snapshots, however old, with rows in new or rewritten files; None stands for all.
 
     The files are noted in the folder `record` once the block has ended without an error. They are
-    listed before it begins, so one that arrives meanwhile counts as new the next time. Unless the
-    run is `incremental` and finds such a record, it gets None.
+    listed before it begins and the table must be read within it, so a file that arrives meanwhile
+    counts as new the next time. Unless the run is `incremental` and finds a record, it gets None.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = checkpoint(listing.load(table_path(data_dir, table)).select(*_FILE))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webvane.defaults import HOME_COUNTRY
+from webvane.files import safe_name
 from webvane.functions import audit_json
 from webvane.functions.columns import text_array
 from webvane.functions.urls import site_of
@@ -89,7 +90,7 @@ def stream_audit_pass_counts(
 
     `reports` counts all of the local sites' reports so far; an unusable one passes nothing.
     """
-    folder = output_dir or output_folder(spark, "audit-passes")
+    folder = output_dir or output_folder(spark, f"audit-passes-{safe_name(country)}")
     schema = "table_suffix string, audit string, reports bigint, passed bigint"
     table = ReportTable(spark, folder, schema)
     local = Lookup.of_stored(
