@@ -128,7 +128,8 @@ def _sharing_keys(prints: DataFrame, max_distance: int) -> DataFrame:
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = prints.select("fingerprint").repartition(tasks, "fingerprint")
     keyed = spread.mapInArrow(partial(_keyed, scheme), "key long, fingerprint long")
-    return keyed.join(keyed.groupBy("key").count().where(F.col("count") > 1), "key")
+    shared = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > 1), keep=stage)
+    return shared.join(keyed, "key")
 
 
 def _block(members: Column) -> Column:
