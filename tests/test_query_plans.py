@@ -40,11 +40,11 @@ def test_one_scan_of_the_needed_snapshots_and_columns(spark, odd_dir, name):
 def test_reports_on_a_small_origin_set_shuffle_only_aggregates(spark, odd_dir, job):
     if job is JOBS["report_on_stored_set"]:
         JOBS["local_origins"](spark, odd_dir)
-    plan = plan_of(job(spark, odd_dir))
+    plan = plan_of(result := job(spark, odd_dir))
     assert set(re.findall(r"\w+Join|CartesianProduct|\w*Python\w*", plan)) == {"BroadcastHashJoin"}
     below_shuffles = re.findall(r" Exchange .*\n\W*(\w+)", plan)
-    if job is JOBS["report_on_stored_set"]:
-        # Its topmost shuffle brings the finished report together to sort it.
+    if "month" in result.columns:
+        # A trend's topmost shuffle brings the finished report together to sort it.
         assert re.search(r" Exchange (\w+)", plan)[1] == "SinglePartition"
         del below_shuffles[0]
     assert below_shuffles and all(step.endswith("Aggregate") for step in below_shuffles)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.odd_rows import odd_tables
 from tests.tables import MONTH, SNAPSHOT, frame, local_to, page_test, write_tables
+from webvane import origins
 from webvane.errors import MissingTableError, NoSnapshotError, WebvaneError
 from webvane.functions import audit_json
 from webvane.functions.snapshots import month_of
@@ -16,12 +17,13 @@ from webvane.plain_sql import sql_for
 from webvane.plans.extracts import extract_country_datasets, read_extract
 from webvane.plans.loads import load_audit_reports
 from webvane.plans.monthly import refresh_and_publish, reports_as_of_month
-from webvane.plans.origin_sets import build_origin_sets, local_origins
-from webvane.reports import country
+from webvane.plans.origin_sets import build_origin_sets
+from webvane.reports import by_technology, country
 from webvane.reports.stored_set import report_on_stored_set
 from webvane.sources.schemas import SCHEMAS, SNAPSHOT_COLUMNS
 
 COUNTRY_REPORTS = [name for name, job in JOBS.items() if job.__module__ == country.__name__]
+BY_TECHNOLOGY = [name for name, job in JOBS.items() if job.__module__ == by_technology.__name__]
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +36,30 @@ def audits_dir(spark, odd_dir, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def warehouse_dir(spark, odd_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("tables"))
-    local_origins(spark, odd_dir, warehouse_dir=folder)
+    build_origin_sets(spark, odd_dir, warehouse_dir=folder)
     return folder
 
 
+@pytest.fixture(scope="module")
+def october_dir(spark, tmp_path_factory) -> str:
+    """The odd rows without the snapshots after October 2019."""
+
+    def by_then(name: str, rows: list) -> list:
+        table = frame(spark, rows, SCHEMAS[name])
+        if name in SNAPSHOT_COLUMNS:
+            table = table.where(month_of(SNAPSHOT_COLUMNS[name]) <= "201910")
+        return table.toArrow().to_pylist()
+
+    tables = {name: by_then(name, rows) for name, rows in odd_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("october"), **tables)
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "refresh_and_publish",
+        "category_scores_monthly",
+        "audit_passes_by_technology",
         "origin_scorecard",
         "audit_pass_trends",
         "audit_fix_times",
@@ -61,6 +79,33 @@ def test_each_report_on_the_stored_local_origins(spark, odd_dir, warehouse_dir,
     assert_matches_sql(result, odd_dir, sql_for(JOBS[name]))
 
 
+@pytest.mark.parametrize("name", COUNTRY_REPORTS + BY_TECHNOLOGY)
+def test_a_report_reads_its_stored_sets_and_a_trend_is_in_order(
+    spark, odd_dir, warehouse_dir, monkeypatch, name
+):
+    monkeypatch.delattr(origins, "find_local_origins")
+    result = JOBS[name](spark, odd_dir, warehouse_dir=warehouse_dir)
+    assert_matches_sql(result, odd_dir, sql_for(JOBS[name]))
+    if "month" in result.columns:
+        keys = [
+            (*segment, label is not None, label, month)
+            for *segment, month, label, _ in result.collect()
+        ]
+        assert keys == sorted(keys) != []
+
+
+def test_a_report_does_not_make_up_for_a_missing_stored_set(spark, odd_dir, warehouse_dir):
+    with pytest.raises(MissingTableError, match="xa.absent"):
+        by_technology.fcp_by_technology(
+            spark, odd_dir, technologies=["Absent"], warehouse_dir=warehouse_dir
+        )
+
+
+@pytest.mark.parametrize("name", COUNTRY_REPORTS + BY_TECHNOLOGY)
+def test_a_report_as_of_a_month_ignores_later_snapshots(spark, odd_dir, october_dir, name):
+    assert_matches_sql(JOBS[name](spark, odd_dir, as_of="201910"), october_dir, sql_for(JOBS[name]))
+
+
 def test_a_report_on_a_technology_s_set_is_its_published_file(spark, odd_dir, tmp_path):
     options = {"as_of": "201911", "warehouse_dir": str(tmp_path / "tables")}
     refresh_and_publish(spark, odd_dir, technologies=["Beta"], output_dir=str(tmp_path), **options)
@@ -87,20 +132,12 @@ def test_a_table_of_the_user_s_own(spark, tmp_path):
         run("no_such_report")
 
 
-def test_a_past_month_is_the_cycle_on_sources_that_end_there(spark, odd_dir, tmp_path):
-    def by_then(name: str, rows: list) -> list:
-        table = frame(spark, rows, SCHEMAS[name])
-        if name in SNAPSHOT_COLUMNS:
-            table = table.where(month_of(SNAPSHOT_COLUMNS[name]) <= "201910")
-        return table.toArrow().to_pylist()
-
-    tables = {name: by_then(name, rows) for name, rows in odd_tables().items()}
-    cut = write_tables(tmp_path, **tables)
+def test_a_past_month_is_the_cycle_on_sources_that_end_there(spark, odd_dir, october_dir):
     found = reports_as_of_month(spark, odd_dir)
     is_size = F.col("label").eqNullSafe("rows")
-    assert_matches_sql(found.where(~is_size), cut, sql_for(refresh_and_publish))
+    assert_matches_sql(found.where(~is_size), october_dir, sql_for(refresh_and_publish))
     sizes = {row.file: row.value for row in found.where(is_size).collect()}
-    filled = dict(build_origin_sets(spark, cut).groupBy("table_name").count().collect())
+    filled = dict(build_origin_sets(spark, october_dir).groupBy("table_name").count().collect())
     assert sizes == dict.fromkeys(sizes, 0) | filled and 0 in sizes.values()
     with pytest.raises(NoSnapshotError):
         reports_as_of_month(spark, odd_dir, as_of="200001")

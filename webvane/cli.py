@@ -34,7 +34,7 @@ _HELP = {
     "common_namespace": "namespace of the tables that all countries share",
     "appearances_table": "name of the table of listing counts",
     "audits_dir": "output folder of load_audit_reports, to read in place of the raw reports",
-    "warehouse_dir": "folder of the stored tables",
+    "warehouse_dir": "folder of the stored tables; given one, a report reads its origins there",
     "output_dir": "folder for the job's files and progress",
     "model_dir": "folder of the stored model's versions",
     "files_per_batch": "most files to take in one batch",

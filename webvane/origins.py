@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webvane.functions.snapshots import is_crawl
+from webvane.defaults import ORIGINS_TABLE
+from webvane.errors import WebvaneError
 from webvane.functions.urls import site_of
 from webvane.runtime import collect_small
-from webvane.sources.latest import latest_crawl_date, latest_field_month, latest_field_months
+from webvane.sources.latest import latest_field_month, latest_field_months
 from webvane.sources.tables import read_table
 
 
@@ -84,23 +85,14 @@ def origins_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins_in_months(spark, data_dir, months).drop("month")
 
 
-def origins_of_country(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
+def origins_of_country(
+    spark: SparkSession, data_dir: str, country: str, as_of: str | None = None
+) -> DataFrame:
     """(origin): one country's local origins in its newest month; none if it has no data."""
-    month = latest_field_month(spark, data_dir, country)
+    month = latest_field_month(spark, data_dir, country, as_of)
     return origins_in_months(spark, data_dir, {country: month} if month else {}).select("origin")
 
 
-def origins_by_technology(
-    spark: SparkSession, data_dir: str, country: str, technologies: Sequence[str]
-) -> DataFrame:
-    """(technology, origin): a country's local origins by what the newest audited crawl detected."""
-    crawl = latest_crawl_date(spark, data_dir)
-    detections = read_table(spark, data_dir, "page_technologies").where(is_crawl(crawl))
-    return find_technology_users(
-        origins_of_country(spark, data_dir, country), detections, technologies
-    )
-
-
 def technology_list(
     spark: SparkSession, data_dir: str, technologies: Sequence[str] | None = None
 ) -> list[str]:
@@ -114,3 +106,13 @@ def technology_list(
 def table_id(technology: str) -> str:
     """The name under which a technology's origins are stored and its reports published."""
     return technology.lower().translate(str.maketrans(". ", "__"))
+
+
+def technology_tables(technologies: Sequence[str]) -> dict[str, str]:
+    """The technology behind each table. Of names that share a table, the last one listed wins."""
+    tables = {table_id(name): name for name in technologies}
+    if ORIGINS_TABLE in tables:
+        raise WebvaneError(
+            f"Technology {tables[ORIGINS_TABLE]!r} would replace the table of all local origins."
+        )
+    return tables

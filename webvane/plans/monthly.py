@@ -20,8 +20,8 @@ from webvane.files import safe_name
 from webvane.functions.columns import mapped, text_array
 from webvane.operators.grouping import stacked
 from webvane.operators.lookup import Lookup
-from webvane.origins import origins_in_months, technology_list
-from webvane.plans.origin_sets import build_origin_sets, listed_field_months, technology_tables
+from webvane.origins import origins_in_months, technology_list, technology_tables
+from webvane.plans.origin_sets import build_origin_sets, listed_field_months
 from webvane.reports import measures
 from webvane.runtime import output_folder, text_rows
 from webvane.sinks.publish import Publisher, Report

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from webvane import origins
 from webvane.defaults import APPEARANCES_TABLE, COMMON_NAMESPACE, HOME_COUNTRY, ORIGINS_TABLE
-from webvane.errors import NoSnapshotError, WebvaneError
+from webvane.errors import NoSnapshotError
 from webvane.functions.columns import mapped
 from webvane.functions.snapshots import is_crawl
 from webvane.operators.grouping import stacked
@@ -44,7 +44,7 @@ def build_origin_sets(
     the field month and the crawl to start from exist. These are the newest, or the newest up to
     the month `as_of`.
     """
-    tables = technology_tables(origins.technology_list(spark, data_dir, technologies))
+    tables = origins.technology_tables(origins.technology_list(spark, data_dir, technologies))
     month = require_field_month(spark, data_dir, country, as_of)
     crawl = require_crawl_date(spark, data_dir, as_of)
     warehouse = Warehouse(spark, warehouse_dir)
@@ -129,7 +129,7 @@ def technology_origins(
 ) -> DataFrame:
     """Store, per technology, the local origins on which the newest audited crawl detected it."""
     names = origins.technology_list(spark, data_dir, technologies)
-    tables = technology_tables(names)
+    tables = origins.technology_tables(names)
     month = require_field_month(spark, data_dir, country)
     crawl = require_crawl_date(spark, data_dir)
     local = _local(spark, data_dir, country, month, _appearances(spark, data_dir, month))
@@ -173,16 +173,6 @@ def listed_field_months(
     return {code: months[code] for code in codes if code in months}
 
 
-def technology_tables(technologies: Sequence[str]) -> dict[str, str]:
-    """The technology behind each table. Of names that share a table, the last one listed wins."""
-    tables = {origins.table_id(name): name for name in technologies}
-    if ORIGINS_TABLE in tables:
-        raise WebvaneError(
-            f"Technology {tables[ORIGINS_TABLE]!r} would replace the table of all local origins."
-        )
-    return tables
-
-
 def _appearances(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
     listings = read_table(spark, data_dir, "country_summary").where(F.col("yyyymm") == month)
     return origins.count_appearances(listings).drop("yyyymm")

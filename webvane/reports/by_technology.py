@@ -1,27 +1,17 @@
 """The standard reports for the local sites that use each technology, side by side.
 
-Without a list of `technologies`, the reports cover the tracked ones.
+Without a list of `technologies`, the reports cover the tracked ones. Given a `warehouse_dir`, they
+read each technology's stored origins instead of deriving them again.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webvane.defaults import HOME_COUNTRY, REPORT_YEAR
-from webvane.operators.lookup import Lookup
-from webvane.origins import origins_by_technology, technology_list
-from webvane.reports import measures
+from webvane.origins import technology_list
+from webvane.reports.standard import StandardReports
 from webvane.runtime import text_rows
-from webvane.sources.latest import latest_mobile_rows
-from webvane.sources.tables import read_table
-
-
-def _users(
-    spark: SparkSession, data_dir: str, country: str, technologies: Sequence[str] | None
-) -> Lookup:
-    names = technology_list(spark, data_dir, technologies)
-    return Lookup.of(origins_by_technology(spark, data_dir, country, names))
 
 
 def category_scores_by_technology(
@@ -30,10 +20,13 @@ def category_scores_by_technology(
     *,
     country: str = HOME_COUNTRY,
     technologies: Sequence[str] | None = None,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
+    audits_dir: str | None = None,
 ) -> DataFrame:
     """Monthly median audit category scores of each technology's local sites."""
-    reports = read_table(spark, data_dir, "audit_reports")
-    return measures.category_scores(reports, _users(spark, data_dir, country, technologies))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir, audits_dir)
+    return reports.category_scores(reports.users_of(technologies))
 
 
 def audit_passes_by_technology(
@@ -42,12 +35,14 @@ def audit_passes_by_technology(
     *,
     country: str = HOME_COUNTRY,
     technologies: Sequence[str] | None = None,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
+    audits_dir: str | None = None,
 ) -> DataFrame:
     """Audit passes of each technology's local sites in the newest mobile crawl, zeros included."""
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir, audits_dir)
     names = technology_list(spark, data_dir, technologies)
-    reports = latest_mobile_rows(spark, data_dir, "audit_reports")
-    users = _users(spark, data_dir, country, names)
-    return measures.audit_passes(reports, users, text_rows(spark, "technology", names))
+    return reports.audit_passes(reports.users_of(names), text_rows(spark, "technology", names))
 
 
 def fcp_by_technology(
@@ -56,10 +51,12 @@ def fcp_by_technology(
     *,
     country: str = HOME_COUNTRY,
     technologies: Sequence[str] | None = None,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Monthly shares of fast, average and slow paints on each technology's local sites."""
-    metrics = read_table(spark, data_dir, "metrics_summary")
-    return measures.paint_shares(metrics, _users(spark, data_dir, country, technologies))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.paint_shares(reports.users_of(technologies))
 
 
 def connection_types_by_technology(
@@ -68,10 +65,12 @@ def connection_types_by_technology(
     *,
     country: str = HOME_COUNTRY,
     technologies: Sequence[str] | None = None,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Monthly connection type counts of each technology's local sites."""
-    visits = read_table(spark, data_dir, "country_histograms").where(F.col("country") == country)
-    return measures.connection_types(visits, _users(spark, data_dir, country, technologies))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.connection_types(reports.users_of(technologies))
 
 
 def page_weight_by_technology(
@@ -81,10 +80,12 @@ def page_weight_by_technology(
     country: str = HOME_COUNTRY,
     technologies: Sequence[str] | None = None,
     year: int = REPORT_YEAR,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Page weight percentiles of each technology's local sites, for each month of a year."""
-    summaries = read_table(spark, data_dir, "summary_pages")
-    return measures.page_weights(summaries, _users(spark, data_dir, country, technologies), year)
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.page_weights(reports.users_of(technologies), year)
 
 
 def resource_weight_by_technology(
@@ -93,7 +94,9 @@ def resource_weight_by_technology(
     *,
     country: str = HOME_COUNTRY,
     technologies: Sequence[str] | None = None,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Monthly median weight of six kinds of resource on each technology's local sites."""
-    summaries = read_table(spark, data_dir, "summary_pages")
-    return measures.resource_weights(summaries, _users(spark, data_dir, country, technologies))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.resource_weights(reports.users_of(technologies))

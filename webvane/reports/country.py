@@ -1,77 +1,117 @@
-"""The standard reports on all local sites of one country, straight from the source tables."""
+"""The standard reports on all local sites of one country.
+
+Given a `warehouse_dir`, they read the stored local origins instead of deriving them again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webvane.defaults import HOME_COUNTRY, REPORT_YEAR
-from webvane.functions.snapshots import is_snapshot
-from webvane.operators.lookup import Lookup
-from webvane.origins import origins_of_country
-from webvane.reports import measures
-from webvane.sources.latest import latest_crawl_date, latest_mobile_rows
-from webvane.sources.tables import read_table
-
-
-def _local(spark: SparkSession, data_dir: str, country: str) -> Lookup:
-    return Lookup.of(origins_of_country(spark, data_dir, country))
+from webvane.reports.standard import StandardReports
 
 
 def category_scores_monthly(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
+    audits_dir: str | None = None,
 ) -> DataFrame:
     """Monthly trend of the five median audit category scores of a country's local sites."""
-    reports = read_table(spark, data_dir, "audit_reports")
-    return measures.category_scores(reports, _local(spark, data_dir, country))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir, audits_dir)
+    return reports.category_scores(reports.local_sites())
 
 
 def audit_pass_counts(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
+    audits_dir: str | None = None,
 ) -> DataFrame:
     """How many local pages pass each standard audit in the newest mobile crawl."""
-    reports = latest_mobile_rows(spark, data_dir, "audit_reports")
-    return measures.audit_passes(reports, _local(spark, data_dir, country))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir, audits_dir)
+    return reports.audit_passes(reports.local_sites())
 
 
-def fcp_monthly(spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY) -> DataFrame:
+def fcp_monthly(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """Monthly mean shares of fast, average and slow first contentful paints on local sites."""
-    metrics = read_table(spark, data_dir, "metrics_summary")
-    return measures.paint_shares(metrics, _local(spark, data_dir, country))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.paint_shares(reports.local_sites())
 
 
 def connection_types_monthly(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Monthly counts of the connection types over which a country visits its local sites."""
-    visits = read_table(spark, data_dir, "country_histograms").where(F.col("country") == country)
-    return measures.connection_types(visits, _local(spark, data_dir, country))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.connection_types(reports.local_sites())
 
 
 def page_weight_monthly(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY, year: int = REPORT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    year: int = REPORT_YEAR,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Five percentiles of the total weight of local home pages, for each month of a year."""
-    summaries = read_table(spark, data_dir, "summary_pages")
-    return measures.page_weights(summaries, _local(spark, data_dir, country), year)
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.page_weights(reports.local_sites(), year)
 
 
 def resource_weight_monthly(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Monthly median weight of six kinds of resource on local home pages."""
-    summaries = read_table(spark, data_dir, "summary_pages")
-    return measures.resource_weights(summaries, _local(spark, data_dir, country))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.resource_weights(reports.local_sites())
 
 
 def technologies_used(
-    spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY, device: str = "mobile"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    device: str = "mobile",
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """How often the newest audited crawl detected each technology on local sites, on a device."""
-    crawl = latest_crawl_date(spark, data_dir)
-    detections = read_table(spark, data_dir, "page_technologies").where(is_snapshot(crawl, device))
-    return measures.technology_counts(detections, _local(spark, data_dir, country))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.technology_counts(reports.local_sites(), device)
 
 
-def api_adoption(spark: SparkSession, data_dir: str, *, country: str = HOME_COUNTRY) -> DataFrame:
+def api_adoption(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    country: str = HOME_COUNTRY,
+    as_of: str | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """How many of the local sites' newest mobile responses show each markup or API feature."""
-    responses = latest_mobile_rows(spark, data_dir, "response_bodies")
-    return measures.api_counts(responses, _local(spark, data_dir, country))
+    reports = StandardReports(spark, data_dir, country, as_of, warehouse_dir)
+    return reports.api_counts(reports.local_sites())

@@ -1,17 +1,14 @@
 """Any one standard report, on a stored table of origins."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from webvane.defaults import HOME_COUNTRY, ORIGINS_TABLE, REPORT_YEAR
 from webvane.errors import WebvaneError
-from webvane.functions.snapshots import is_snapshot
 from webvane.operators.lookup import Lookup
-from webvane.reports import measures
+from webvane.reports.standard import StandardReports, in_published_order
 from webvane.sinks.warehouse import Warehouse
-from webvane.sources.audits import latest_mobile_audits, read_audits
-from webvane.sources.latest import latest_crawl_date, latest_mobile_rows
-from webvane.sources.tables import read_table
 
 
 def report_on_stored_set(
@@ -32,37 +29,21 @@ def report_on_stored_set(
     `country`, or `namespace.name`; its null and repeated origins add nothing. The rows come as in
     the published files: by label, and in month order within each.
     """
-
-    def source(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name, as_of)
-
-    def newest_detections() -> DataFrame:
-        crawl = latest_crawl_date(spark, data_dir, as_of)
-        return source("page_technologies").where(is_snapshot(crawl, "mobile"))
-
-    namespace, _, name = table.rpartition(".")
-    stored = Warehouse(spark, warehouse_dir).read(namespace or country, name, "origin string")
-    sites = Lookup.of(stored.select("origin").dropna().distinct())
-    audits = (spark, data_dir, audits_dir, as_of)
+    standard = StandardReports(spark, data_dir, country, as_of, audits_dir=audits_dir)
     reports = {
-        "category_scores_monthly": lambda: measures.category_scores(read_audits(*audits), sites),
-        "audit_pass_counts": lambda: measures.audit_passes(latest_mobile_audits(*audits), sites),
-        "fcp_monthly": lambda: measures.paint_shares(source("metrics_summary"), sites),
-        "connection_types_monthly": lambda: measures.connection_types(
-            source("country_histograms").where(F.col("country") == country), sites
-        ),
-        "page_weight_monthly": lambda: measures.page_weights(source("summary_pages"), sites, year),
-        "resource_weight_monthly": lambda: measures.resource_weights(
-            source("summary_pages"), sites
-        ),
-        "technologies_used": lambda: measures.technology_counts(newest_detections(), sites),
-        "api_adoption": lambda: measures.api_counts(
-            latest_mobile_rows(spark, data_dir, "response_bodies", as_of), sites
-        ),
+        "category_scores_monthly": standard.category_scores,
+        "audit_pass_counts": standard.audit_passes,
+        "fcp_monthly": standard.paint_shares,
+        "connection_types_monthly": standard.connection_types,
+        "page_weight_monthly": partial(standard.page_weights, year=year),
+        "resource_weight_monthly": standard.resource_weights,
+        "technologies_used": standard.technology_counts,
+        "api_adoption": standard.api_counts,
     }
     if report not in reports:
         raise WebvaneError(f"There is no report {report!r}. Choose from {', '.join(reports)}.")
-    rows = reports[report]()
-    *month, label, _ = rows.columns
-    # A report is small, and a sort across partitions would compute it twice to draw their ranges.
-    return rows.repartition(1).sortWithinPartitions(label, *month)
+    namespace, _, name = table.rpartition(".")
+    stored = Warehouse(spark, warehouse_dir).read(namespace or country, name, "origin string")
+    rows = reports[report](Lookup.of(stored.select("origin").dropna().distinct()))
+    is_sorted_trend = "month" in rows.columns
+    return rows if is_sorted_trend else in_published_order(rows)
