@@ -61,6 +61,16 @@ def test_texts_of_two_words_where_near_misses_abound(spark, item_lengths):
     check(spark, rows, [(n, " ".join(rng.choices("ab", k=n))) for n in item_lengths])
 
 
+@pytest.mark.parametrize("item_lengths", [(2, 7, 30), ()])
+def test_a_text_with_very_many_copies_where_nothing_is_broadcast(
+    spark, without_broadcasts, item_lengths
+):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices("abcdefgh", k=40)) for _ in range(300)]
+    items = [(n, " ".join(texts[0].split()[n : 2 * n])) for n in item_lengths]
+    check(spark, list(enumerate(texts + texts[:1] * 3000)), items)
+
+
 def test_ten_words_hit_and_nine_do_not(spark):
     docs = numbered(spark, ["x B, c-d e f g h i j K x", "b c d e f g h i j x k l"])
     found = in_order(find_contamination(docs, benchmark(spark, [(4, "a b c d e f g h i j k l")])))

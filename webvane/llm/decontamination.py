@@ -3,7 +3,8 @@
 Both sides keep the least hash of a few words within each sliding window (Schleimer, Wilkerson and
 Aiken, 2003). Any window that they share thus has the same fingerprint at the same spot in both. The
 fingerprints are joined, and each hit is extended word by word to either side, so the result is
-exact. A fingerprint carries the few words that this takes; no text is joined to anything.
+exact. A fingerprint carries the few words that this takes, and is shuffled with them only once it
+is known to be a hit.
 """
 
 from dataclasses import dataclass
@@ -141,8 +142,7 @@ def _matches(texts: DataFrame, items: DataFrame, schemes: list[_Scheme]) -> Data
         plain_words(whole_text()),
         lambda words: F.concat(*(scheme.fingerprints(words) for scheme in schemes)),
     )
-    prints = texts.select("digest", F.inline(by_every_scheme))
-    hits = index.join(prints if index.fits_broadcast else _screened(prints, index), "fingerprint")
+    hits = index.join(_candidates(texts, by_every_scheme, index), "fingerprint")
     extent = record(
         start=F.col("place") - _common_length(F.col("before"), F.col("item.before")),
         end=F.col("place") + _common_length(F.col("onward"), F.col("item.onward")),
@@ -154,10 +154,32 @@ def _matches(texts: DataFrame, items: DataFrame, schemes: list[_Scheme]) -> Data
     )
 
 
-def _screened(prints: DataFrame, index: Lookup) -> DataFrame:
-    """Without their words, the fingerprints of a far larger benchmark can still be broadcast."""
+def _candidates(texts: DataFrame, fingerprints: Column, index: Lookup) -> DataFrame:
+    """A row per fingerprint; where the join to `index` must shuffle, only for those that it has."""
+    prints = texts.select("digest", F.inline(fingerprints))
+    if index.fits_broadcast:
+        return prints
+    # Without their words, the fingerprints of a far larger benchmark can still be broadcast.
     bare = Lookup.of(index.rows.select("fingerprint").distinct())
-    return stage(bare.prefilter(prints, "fingerprint")) if bare.fits_broadcast else prints
+    if bare.fits_broadcast:
+        return stage(bare.prefilter(prints, "fingerprint"))
+    return stage(_screened_by_shuffle(texts, fingerprints, bare))
+
+
+def _screened_by_shuffle(texts: DataFrame, fingerprints: Column, bare: Lookup) -> DataFrame:
+    """Shuffle three numbers per fingerprint, then go back to the texts for the words of the hits.
+
+    Copies have the same `text_key`. Other texts that happen to share one only get more candidates.
+    """
+    keyed = texts.withColumn("text_key", F.xxhash64("digest"))
+    numbered = F.posexplode(fingerprints["fingerprint"]).alias("number", "fingerprint")
+    shared = Lookup.of(
+        bare.join(stage(keyed.select("text_key", numbered)), "fingerprint")
+        .groupBy("text_key")
+        .agg(F.collect_set("number").alias("numbers"))
+    )
+    hit = let(fingerprints, lambda own: F.transform("numbers", lambda number: F.get(own, number)))
+    return shared.join(keyed, "text_key").select("digest", F.inline(hit))
 
 
 def _common_length(one: Column, other: Column) -> Column:
