@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.odd_rows import odd_tables
 from tests.tables import MONTH, SNAPSHOT, frame, local_to, page_test, write_tables
 from webvane import origins
+from webvane.analysis.audits.shifts import explain_score_shifts
 from webvane.errors import MissingTableError, NoSnapshotError, WebvaneError
 from webvane.functions import audit_json
 from webvane.functions.snapshots import month_of
@@ -61,6 +62,8 @@ def october_dir(spark, tmp_path_factory) -> str:
         "category_scores_monthly",
         "audit_passes_by_technology",
         "origin_scorecard",
+        "country_category_scores",
+        "pwa_readiness_funnel",
         "audit_pass_trends",
         "audit_fix_times",
         "technology_score_significance",
@@ -73,6 +76,13 @@ def test_loaded_audits_give_the_same_without_parsing(spark, odd_dir, audits_dir,
     assert_matches_sql(result, odd_dir, sql_for(JOBS[name]))
 
 
+def test_loaded_audits_explain_score_shifts_alike(spark, odd_dir, audits_dir, monkeypatch):
+    expected = explain_score_shifts(spark, odd_dir).collect()
+    assert expected
+    monkeypatch.delattr(audit_json, "with_sections")
+    assert_same_rows(explain_score_shifts(spark, odd_dir, audits_dir=audits_dir), expected)
+
+
 @pytest.mark.parametrize("name", COUNTRY_REPORTS)
 def test_each_report_on_the_stored_local_origins(spark, odd_dir, warehouse_dir, name):
     result = report_on_stored_set(spark, odd_dir, report=name, warehouse_dir=warehouse_dir)

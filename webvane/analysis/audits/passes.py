@@ -71,20 +71,21 @@ def audit_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pwa_readiness_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def pwa_readiness_funnel(
+    spark: SparkSession, data_dir: str, *, audits_dir: str | None = None
+) -> DataFrame:
     """How many local sites get to each step towards an installable web app, by country and month.
 
     Step 0 is being audited at all. A site is at a later step if one of its reports passes the
     audits of all steps up to it.
     """
-    reports = read_table(spark, data_dir, "audit_reports").where(is_monthly_mobile())
+    reports = read_audits(spark, data_dir, audits_dir).where(is_monthly_mobile())
     local = Lookup.of(origins_by_country(spark, data_dir))
     pages = local.prefilter(reports.withColumn("origin", site_of("url")), "origin")
-    passes = (F.coalesce(audit_json.score("audits", key) > 0, F.lit(False)) for key in PWA_STEPS)
-    reached = F.array_position(F.array(*passes, F.lit(False)), False) - 1
+    reached = F.array_position(F.array_append("verdicts", False), False) - 1
     steps = range(len(PWA_STEPS) + 1)
     return (
-        audit_json.with_sections(pages, "audits")
+        audit_json.with_verdicts(pages, PWA_STEPS)
         .groupBy("origin", crawl_date().alias("month"))
         .agg(F.max(reached).alias("reached"))
         .join(local.hinted, "origin")

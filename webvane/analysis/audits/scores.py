@@ -11,21 +11,24 @@ from webvane.functions.urls import home_page_origin
 from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import exact_medians
 from webvane.origins import origins_by_country
+from webvane.sources.audits import read_audits
 from webvane.sources.tables import read_table, row_position
 
 POOR_BELOW = 0.5
 GOOD_FROM = 0.9
 
 
-def country_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_category_scores(
+    spark: SparkSession, data_dir: str, *, audits_dir: str | None = None
+) -> DataFrame:
     """Compare the countries' local home pages by month and category: exact median, poor and good.
 
     Each category uses all reports that score it, whether or not they score the others.
     """
     pages = (
-        read_table(spark, data_dir, "audit_reports")
+        read_audits(spark, data_dir, audits_dir)
         .where(is_monthly_mobile())
-        .select(home_page_origin("url").alias("origin"), crawl_date().alias("month"), "report")
+        .withColumns({"origin": home_page_origin("url"), "month": crawl_date()})
     )
     local = Lookup.of(origins_by_country(spark, data_dir))
     scores = local.join(pages, "origin", narrow=audit_json.category_score_rows)

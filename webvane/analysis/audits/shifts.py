@@ -12,6 +12,7 @@ from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import exact_medians
 from webvane.origins import origins_by_country
 from webvane.runtime import checkpoint, distinct_values
+from webvane.sources.audits import read_audits
 from webvane.sources.tables import read_table
 
 # A site belongs to the first of these segments that applies to it.
@@ -21,7 +22,7 @@ _SERIES = ["country", "month", "category"]
 
 
 def explain_score_shifts(
-    spark: SparkSession, data_dir: str, *, weight_change: float = 0.2
+    spark: SparkSession, data_dir: str, *, weight_change: float = 0.2, audits_dir: str | None = None
 ) -> DataFrame:
     """Split each monthly change of a country's median scores among the segments of its local sites.
 
@@ -36,12 +37,9 @@ def explain_score_shifts(
     page counts and mean scores, which depend on no order, stand beside it.
     """
     local = Lookup.of(origins_by_country(spark, data_dir))
-    reports, summaries, detections = (
-        read_table(spark, data_dir, name)
-        .where(is_monthly_mobile())
-        .withColumns({"origin": home_page_origin("url"), "month": crawl_date()})
-        for name in ("audit_reports", "summary_pages", "page_technologies")
-    )
+    reports = _monthly_pages(read_audits(spark, data_dir, audits_dir))
+    summaries = _monthly_pages(read_table(spark, data_dir, "summary_pages"))
+    detections = _monthly_pages(read_table(spark, data_dir, "page_technologies"))
     months = distinct_values(reports, "month")
     next_month = mapped("month", dict(zip(months, months[1:])))
 
@@ -54,12 +52,17 @@ def explain_score_shifts(
     return _bridge(checkpoint(_tally_scores(audits_with_steps, next_month)))
 
 
+def _monthly_pages(crawl_table: DataFrame) -> DataFrame:
+    monthly = crawl_table.where(is_monthly_mobile())
+    return monthly.withColumns({"origin": home_page_origin("url"), "month": crawl_date()})
+
+
 def _audits(reports: DataFrame) -> DataFrame:
     """(origin, month, scores, passes): a report's category scores and a hash of its passes."""
-    scores = F.array(*(audit_json.score("categories", key) for key in audit_json.CATEGORIES))
-    passes = F.when(F.isnotnull("audits"), F.xxhash64(F.sort_array(audit_json.passed_audits())))
-    parsed = audit_json.with_sections(reports, "categories", "audits")
-    return parsed.select("origin", "month", scores.alias("scores"), passes.alias("passes"))
+    scores = F.array(*audit_json.SCORE_COLUMNS.values())
+    passes = F.when(F.isnotnull("passed"), F.xxhash64(F.sort_array("passed")))
+    typed = audit_json.with_scores_and_passes(reports)
+    return typed.select("origin", "month", scores.alias("scores"), passes.alias("passes"))
 
 
 def _site_months(audits: DataFrame, summaries: DataFrame, detections: DataFrame) -> DataFrame:

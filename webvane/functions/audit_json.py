@@ -10,13 +10,13 @@ The functions that add figures take the typed rows of a load as well, which have
 
 import operator
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webvane.functions.columns import with_costly_columns
+from webvane.functions.columns import text_array, with_costly_columns
 
 # Category keys, with their labels in the published reports.
 CATEGORY_LABELS = {
@@ -176,6 +176,25 @@ def with_passed_audits(reports: DataFrame) -> DataFrame:
     return parsed.drop("report", "well_formed", "audits")
 
 
+def with_scores_and_passes(reports: DataFrame) -> DataFrame:
+    """Both the `category_figures` and `passed` in place of the text, from one parse."""
+    if _is_loaded(reports):
+        return reports
+    figures = {**category_figures(), "passed": passed_audits()}
+    parsed = with_sections(reports, "categories", "audits").withColumns(figures)
+    return parsed.drop("report", "well_formed", "categories", "audits")
+
+
+def with_verdicts(reports: DataFrame, audits: Sequence[str]) -> DataFrame:
+    """Add `verdicts`: for each of a few `audits`, whether the report passes it."""
+    if _is_loaded(reports):
+        passes = (F.array_contains("passed", key) for key in audits)
+    else:
+        reports = with_sections(reports, "audits")
+        passes = (score("audits", key) > 0 for key in audits)
+    return reports.withColumn("verdicts", F.array(*(each.eqNullSafe(True) for each in passes)))
+
+
 def with_performance(reports: DataFrame) -> DataFrame:
     """The reports that have a performance score, with `performance` in place of their text."""
     if not _is_loaded(reports):
@@ -197,5 +216,9 @@ def outcome_rows(reports: DataFrame) -> DataFrame:
 
 def category_score_rows(reports: DataFrame) -> DataFrame:
     """A row per report and standard category in it: `category` and `score` replace the text."""
+    if _is_loaded(reports):
+        by_category = F.map_from_arrays(text_array(CATEGORIES), F.array(*SCORE_COLUMNS.values()))
+        rows = reports.select("*", F.explode(by_category).alias("category", "score"))
+        return rows.dropna(subset="score")
     parsed = with_sections(reports, "categories").drop("report", "well_formed")
     return member_rows(parsed, "categories", "category").where(F.col("category").isin(*CATEGORIES))
