@@ -9,6 +9,7 @@ import pytest
 from tests.compare import plan_of
 from webvane import runtime
 from webvane.errors import WebvaneError
+from webvane.files import Files
 
 
 def session_without_folder(master: str) -> Mock:
@@ -41,6 +42,25 @@ def test_staging_keeps_size_estimates_from_compounding(spark):
     assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", plan_of(rows, "cost"))
 
 
+def test_a_loop_keeps_only_its_last_two_results(spark):
+    keep, rows, folders = runtime.alternating_stage(spark), spark.range(3), set()
+    for _ in range(5):
+        rows = keep(rows.selectExpr("id + 1 AS id"))
+        folders |= {Path(file).parent for file in rows.inputFiles()}
+    assert sorted(rows.collect()) == [(5,), (6,), (7,)]
+    assert len(folders) == 2
+
+
+def test_a_file_that_is_being_read_stays_whole_while_it_is_replaced(spark, tmp_path):
+    live, fresh = tmp_path / "report.csv", tmp_path / "fresh.csv"
+    live.write_text("old figures")
+    fresh.write_text("new")
+    with live.open() as reader:
+        Files(spark).copy(str(fresh), str(live))
+        assert reader.read() == "old figures"
+    assert live.read_text() == "new"
+
+
 def test_a_long_list_is_refused_and_not_cut_short(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_COLLECTED_ROWS", 5)
     assert runtime.distinct_values(spark.range(5), "id") == [0, 1, 2, 3, 4]
