@@ -29,7 +29,7 @@ _HELP = {
     "technologies": "names as detected, in place of the table tracked_technologies",
     "year": "year of the page weight report",
     "as_of": "month, YYYYMM, after which snapshots are ignored",
-    "incremental": "read only the snapshots that have got new files since the last run",
+    "incremental": "read only the snapshots whose files have changed since the last run",
     "paint_by_technology": "give each technology's paint file its own figures",
     "common_namespace": "namespace of the tables that all countries share",
     "appearances_table": "name of the table of listing counts",

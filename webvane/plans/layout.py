@@ -19,7 +19,8 @@ def partition_sources(
 
     `output_dir` can then be the input folder of any job. Rows arrive months late, so in a table in
     arrival order nearly every file has a few rows of the snapshot that a report asks for. The
-    histograms are also split by country. A folder gets as many files as its size calls for.
+    histograms are also split by country. A folder gets as many files as its size calls for. One
+    whose rows have all left the source is kept as it was.
     """
     folder = output_dir or output_folder(spark, "partitioned")
     files = Files(spark)

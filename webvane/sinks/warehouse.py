@@ -60,7 +60,7 @@ class Warehouse:
     ) -> DataFrame:
         """`replace` a small table that summarises the snapshots of `source`, a folder and a table.
 
-        If `incremental`, the stored rows are kept but for the snapshots that have got new files.
+        If `incremental`, the stored rows are kept but for the snapshots whose files have changed.
         That filter reaches the scan of the source, so the other snapshots aren't read.
         """
         path = self._path(namespace, table)

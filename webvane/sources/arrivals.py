@@ -1,4 +1,4 @@
-"""Which snapshots of a source table have got new files since a job last read it."""
+"""Which snapshots of a source table have gained or lost files since a job last read it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,22 +18,31 @@ _FILE = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modificat
 def changed_snapshots(
     spark: SparkSession, data_dir: str, table: str, record: str, incremental: bool
 ) -> Iterator[list[str] | None]:
-    """The snapshots, however old, with rows in new or rewritten files; None stands for all.
+    """The snapshots, however old, with new, rewritten or removed files; None stands for all.
 
     The files are noted in the folder `record` once the block has ended without an error. They are
     listed before it begins and the table must be read within it, so a file that arrives meanwhile
     counts as new the next time. Unless the run is `incremental` and finds a record, it gets None.
+    So it does if a file outside any snapshot's folder is gone, since nothing tells what that held.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = checkpoint(listing.load(table_path(data_dir, table)).select(*_FILE))
     if incremental and Files(spark).exists(record):
-        new_files = files.subtract(spark.read.schema(files.schema).parquet(record))
-        yield _snapshots_in(new_files, read_table(spark, data_dir, table), SNAPSHOT_COLUMNS[table])
+        known, column = spark.read.schema(files.schema).parquet(record), SNAPSHOT_COLUMNS[table]
+        lost = _folders_of(known.subtract(files), column)
+        gained = _snapshots_in(files.subtract(known), read_table(spark, data_dir, table), column)
+        yield None if "" in lost else sorted({*lost, *gained})
     else:
         yield None
     files.write.parquet(record, mode="overwrite")
 
 
+def _folders_of(files: DataFrame, column: str) -> list[str]:
+    """The snapshots that the files' paths name, with the empty text for a path that names none."""
+    folder = F.regexp_extract("file_path", f".*/{column}=([^/]+)/", 1)
+    return distinct_values(files.select(folder.alias(column)), column)
+
+
 def _snapshots_in(files: DataFrame, rows: DataFrame, column: str) -> list[str]:
     """Spark does not open the files that were written before the oldest of `files`."""
     files, oldest = checkpoint_with(files, F.min(F.unix_micros("file_modification_time")))
