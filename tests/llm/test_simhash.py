@@ -7,10 +7,12 @@ from itertools import combinations, combinations_with_replacement
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_documents
 from tests.tables import frame
 from webvane.llm import golay, simhash
+from webvane.runtime import session_settings
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -78,6 +80,16 @@ def test_crowded_keys_are_cut_into_blocks_without_losing_a_link(spark, monkeypat
     assert components(prints, groups) == close_components(prints)
 
 
+def test_no_task_gets_all_members_of_a_crowded_key(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "BLOCK_SIZE", 8)
+    # These differ in their highest bits only, so all have the keys of the lowest.
+    prints = spark.range(1000).select(F.shiftleft("id", 54).alias("fingerprint"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        members = simhash._sharing_keys(prints, 4).where(F.col("count") == 1000)
+        per_task = members.groupBy("key", F.spark_partition_id()).count().collect()
+    assert per_task and max(row["count"] for row in per_task) < 1000 / 3
+
+
 def test_the_code_corrects_three_errors():
     rng = random.Random(4)
     codeword = golay.GENERATOR << 5 ^ golay.GENERATOR

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webvane.errors import WebvaneError
@@ -128,8 +128,11 @@ def _sharing_keys(prints: DataFrame, max_distance: int) -> DataFrame:
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = prints.select("fingerprint").repartition(tasks, "fingerprint")
     keyed = spread.mapInArrow(partial(_keyed, scheme), "key long, fingerprint long")
-    shared = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > 1), keep=stage)
-    return shared.join(keyed, "key")
+    # Crowded keys are counted beforehand, so that their members never meet in one task.
+    crowded = Lookup.of(keyed.groupBy("key").count().where(F.col("count") > BLOCK_SIZE))
+    in_block = F.count("*").over(Window.partitionBy("key", _block(F.col("count"))))
+    counted = crowded.join(keyed, "key", "left").withColumn("count", F.coalesce("count", in_block))
+    return counted.where(F.col("count") > 1)
 
 
 def _block(members: Column) -> Column:
