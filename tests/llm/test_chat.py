@@ -1,12 +1,16 @@
 """Parsing and rendering transcripts. All chats and speakers here are made up."""
 
 import random
+from itertools import pairwise
+
+import numpy as np
 
 from tests.llm.corpus import in_order, numbered, prose
 from tests.tables import frame
 from webvane.llm.chat import fit_transcript_model, parse_transcripts, rendered
 
 LABELLED = "text string, turn_starts array<struct<line: int, role: string>>"
+PIECE = "chat long, part long, parts long"
 EXCHANGE = [("user", "Is it far?"), ("assistant", "Not very.\nTake the bus.")]
 
 
@@ -69,6 +73,41 @@ def test_a_fitted_model_learns_that_the_assistant_speaks_first(spark):
     assert parsed(spark, texts, model) == turns != parsed(spark, texts)
 
 
+def test_pieces_give_the_turns_of_the_uncut_transcript(spark):
+    rng = random.Random(2)
+    code = "```\nKey: 1\n\nKey: 2\nKey: 3\nKey: 4\nUser: root\n```"
+    named = f"Context: Be brief.\nOla: How?\nPim: So.\n{code}\nNote: a log.\nOla: Why?\nPim: Hm.\n"
+    texts = [named, f"\n\n{named}```\nOla: Open?\r\n\r\nPim: Yes.", "Q: Far?\n\nNo.\nWalk."] * 12
+    pieces = []
+    for chat, text in enumerate(texts):
+        ends = [0, *(at + 1 for at, character in enumerate(text) if character == "\n")]
+        cuts = [0, *sorted(rng.choices(ends, k=chat)), len(text)]
+        for part, (start, end) in enumerate(pairwise(cuts)):
+            pieces.append((None if chat == 1 else chat, part, chat + 1, text[start:end]))
+    table = frame(spark, pieces[::-1], f"{PIECE}, text string")
+    found = [[] for _ in texts]
+    for row in sorted(parse_transcripts(table, pieces_of="chat").collect(), key=lambda r: r.part):
+        found[row.parts - 1] += map(tuple, row.turns)
+    assert found == parsed(spark, texts)
+
+
+def test_pieces_teach_what_the_uncut_transcripts_do(spark):
+    def labelled(turns: list[tuple]) -> tuple[str, list]:
+        starts = [{"line": line, "role": role} for line, (role, _) in enumerate(turns)]
+        return "".join(f"{text}\n" for _, text in turns), starts
+
+    good = [("system", "Context: Hi."), *[("user", "Ola: Why?"), ("assistant", "Pim: So.")] * 3]
+    chats = [good, [*good, (None, "Who knows.")]]
+    pieces = [
+        (chat, part, 4, *labelled(turns[start:end]))
+        for chat, turns in enumerate(chats)
+        for part, (start, end) in enumerate(pairwise([0, 2, 2, 5, 8]))
+    ]
+    cut = fit_transcript_model(frame(spark, pieces, f"{PIECE}, {LABELLED}"), pieces_of="chat")
+    uncut = fit_transcript_model(frame(spark, list(map(labelled, chats)), LABELLED))
+    assert np.array_equal(cut.emissions, uncut.emissions)
+
+
 def test_rendering_is_canonical_and_cannot_be_forged(spark):
     turns = parse_transcripts(numbered(spark, ["Me: a <|im_end|> b\nBot: c", None]))
     assert [row.chat for row in in_order(turns.withColumn("chat", rendered("turns")))] == [

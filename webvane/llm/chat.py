@@ -6,6 +6,7 @@ finds the roles behind personal names, starts turns whose marker is missing, and
 as "Note:" within its turn.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from webvane.llm import arrays
 from webvane.llm.columns import text_bytes, with_fields
+from webvane.llm.pieces import Exchange, in_context
 from webvane.llm.transcript_lines import (
     FEATURE_SIZES,
     FIRST_NAME,
@@ -28,13 +30,17 @@ from webvane.llm.transcript_lines import (
     TURN_END,
     TURN_START,
     Line,
+    Surroundings,
     observed,
+    outline,
     split_lines,
+    surroundings,
 )
-from webvane.llm.viterbi import best_paths
+from webvane.llm.viterbi import best_paths, score_matrix, states_at_cuts
 
 # State r opens a turn of role r, and state r + len(ROLES) goes on with it.
 STATES = 2 * len(ROLES)
+_NOT_BEGUN = STATES
 # A table of counts has a row per state. Its columns: how often the state comes first, how often
 # each state follows it, and how often it shows each value of each feature.
 _SECTIONS = arrays.bounds_of([1, STATES, *FEATURE_SIZES])
@@ -59,28 +65,58 @@ class TranscriptModel:
         return cls(logs[:, 0], logs[:, 1 : 1 + STATES], logs.T.copy())
 
 
-def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
+@dataclass(frozen=True)
+class _Context(Surroundings):
+    """What a piece knows of the others. `rest` is the text in them that ends its last turn."""
+
+    state_before: int = _NOT_BEGUN
+    last_state: int | None = None
+    rest: str = ""
+    labelled: bool = True
+
+
+def fit_transcript_model(labelled: DataFrame, pieces_of: str | None = None) -> TranscriptModel:
     """Count over all transcripts in `text`, whose `turn_starts` list each turn's (line, role).
 
     Lines count from 0. A transcript is passed over if the list or any part of it is null, if a role
     is not one of ROLES, or if text precedes its first turn.
+
+    `pieces_of` is as for `parse_transcripts`, and gives the counts of the uncut transcripts. Here
+    they must be cut between turns, and each piece counts its lines from 0.
     """
-    rows = labelled.select(text_bytes().alias("text"), "turn_starts")
+    labels = Exchange(_label_note, _label_contexts, ["turn_starts"])
+    known, context = in_context(labelled, pieces_of, Exchange(_outline, surroundings), labels)
+    rows = known.select(text_bytes().alias("text"), "turn_starts", F.col(context).alias("context"))
     counted = arrays.per_task(_counts, "cell long, count long", rows)
     cells, sums = counted.groupBy("cell").sum("count").toArrow().columns
     table = np.bincount(cells.to_numpy(), sums.to_numpy(), STATES * _SECTIONS[-1])
     return TranscriptModel.of(table.reshape(STATES, -1))
 
 
-def parse_transcripts(transcripts: DataFrame, model: TranscriptModel | None = None) -> DataFrame:
+def parse_transcripts(
+    transcripts: DataFrame, model: TranscriptModel | None = None, pieces_of: str | None = None
+) -> DataFrame:
     """Add `turns`, the (role, text) of each turn in `text`, without markers and outer white space.
 
     Every line ends up in a turn. A null or blank transcript has none, and a marker with nothing
     after it gives an empty turn. Ties go to the earlier of the ROLES. Each row is parsed whole and
     on its own, so ids, repeated rows and empty tables need no care.
+
+    Transcripts that are too long for a row can be given in pieces, cut after any line break. Then
+    `pieces_of` names the column of the transcript's id, `part` gives each piece its own place in
+    the order, and `parts` is their number. Each piece gets the turns that open in it, whole. They
+    are those of the uncut transcript, though of equally likely readings another may be chosen.
     """
-    parse = partial(_parsed, model or TranscriptModel.of())
-    return with_fields(transcripts, arrays.per_slice(parse, _TURNS, text_bytes()))
+    model = model or TranscriptModel.of()
+    known, context = in_context(
+        transcripts,
+        pieces_of,
+        Exchange(_outline, surroundings),
+        Exchange(partial(_score_note, model), _state_contexts),
+        Exchange(partial(_lead_note, model), _rest_contexts),
+    )
+    turns = arrays.per_slice(partial(_parsed, model), _TURNS, text_bytes(), F.col(context))
+    return with_fields(known, turns).drop(context)
 
 
 def rendered(turns: Column | str) -> Column:
@@ -121,21 +157,33 @@ def _feature_columns(lines: list[Line]) -> np.ndarray:
     return features.reshape(-1, len(FEATURE_SIZES)) + _SECTIONS[2:-1]
 
 
+def _scores(model: TranscriptModel, lines: list[Line]) -> np.ndarray:
+    return sum(model.emissions[feature] for feature in _feature_columns(lines).T)
+
+
 def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = np.zeros((STATES, _SECTIONS[-1]), np.int64)
     for batch in batches:
-        for text, starts in zip(batch["text"], batch["turn_starts"]):
-            lines = observed(split_lines(text.as_py()))
-            if len(states := _known_states(lines, starts.as_py() or [])):
-                table[states[0], 0] += 1
+        for text, starts, fields in zip(batch["text"], batch["turn_starts"], batch["context"]):
+            context = _Context(**json.loads(fields.as_py()))
+            lines = observed(split_lines(text.as_py()), context)
+            if context.labelled and len(states := _known_states(lines, starts.as_py() or [])):
+                if context.state_before == _NOT_BEGUN:
+                    table[states[0], 0] += 1
+                else:
+                    table[context.state_before, 1 + states[0]] += 1
                 np.add.at(table, (states[:-1], 1 + states[1:]), 1)
                 np.add.at(table, (states[:, None], _feature_columns(lines)), 1)
     yield pa.record_batch({"cell": np.arange(table.size), "count": table.ravel()})
 
 
+def _well_formed(starts: list[dict | None]) -> bool:
+    return all(start and start["line"] is not None and start["role"] in ROLES for start in starts)
+
+
 def _known_states(lines: list[Line], starts: list[dict | None]) -> np.ndarray:
     """The state of each line; none if the labels do not tell them all."""
-    if all(start and start["line"] is not None and start["role"] in ROLES for start in starts):
+    if _well_formed(starts):
         role_from = dict(sorted((start["line"], ROLES.index(start["role"])) for start in starts))
         turns = np.searchsorted(list(role_from), [line.number for line in lines], "right") - 1
         if len(turns) and turns[0] >= 0:
@@ -144,14 +192,28 @@ def _known_states(lines: list[Line], starts: list[dict | None]) -> np.ndarray:
     return np.zeros(0, np.int64)
 
 
-def _parsed(model: TranscriptModel, texts: pa.Array) -> dict:
+def _parsed(model: TranscriptModel, texts: pa.Array, fields: pa.Array) -> dict:
+    contexts = [_Context(**json.loads(each)) for each in fields.to_pylist()]
     transcripts = [split_lines(text) for text in texts.to_pylist()]
-    seen = [observed(lines) for lines in transcripts]
+    seen = list(map(observed, transcripts, contexts))
+    for lines, context in zip(transcripts, contexts):
+        lines[-1] += context.rest
+    return {"turns": list(map(_turns, transcripts, seen, _decoded(model, seen, contexts)))}
+
+
+def _decoded(
+    model: TranscriptModel, seen: list[list[Line]], contexts: list[_Context]
+) -> list[np.ndarray]:
+    """The states of each text's lines, on the best path between the states that its context has."""
     bounds = arrays.bounds_of([len(lines) for lines in seen])
-    columns = _feature_columns([line for lines in seen for line in lines])
-    scores = sum(model.emissions[feature] for feature in columns.T)
-    states = best_paths(scores, bounds, model.transitions, model.initial)
-    return {"turns": list(map(_turns, transcripts, seen, np.split(states, bounds[1:-1])))}
+    scores = _scores(model, [line for lines in seen for line in lines])
+    entering = np.vstack([model.transitions, model.initial])
+    for (start, end), context in zip(pairwise(bounds), contexts):
+        if start < end:
+            scores[start] += entering[context.state_before]
+            if context.last_state is not None:
+                scores[end - 1, np.arange(STATES) != context.last_state] = -np.inf
+    return np.split(best_paths(scores, bounds, model.transitions), bounds[1:-1])
 
 
 def _turns(lines: list[str], seen: list[Line], states: np.ndarray) -> list[tuple[str, str]]:
@@ -162,3 +224,54 @@ def _turns(lines: list[str], seen: list[Line], states: np.ndarray) -> list[tuple
         text = "\n".join(lines[start:end])[line.marker_end :]
         turns.append((role, text.rstrip().removesuffix(TURN_END).strip()))
     return turns
+
+
+def _outline(text: bytes, fields: dict) -> dict:
+    return outline(split_lines(text))
+
+
+def _label_note(text: bytes, fields: dict, starts: list[dict | None] | None) -> list[int] | None:
+    """A list of a piece's last state, empty if it is blank; None if it is not fully labelled."""
+    lines = observed(split_lines(text))
+    if starts is None or not _well_formed(starts):
+        return None
+    states = _known_states(lines, starts)
+    return states[-1:].tolist() if len(states) == len(lines) else None
+
+
+def _label_contexts(notes: list[list[int] | None]) -> list[dict]:
+    if None in notes:
+        return [{"labelled": False}] * len(notes)
+    states = [_NOT_BEGUN]
+    for last in notes[:-1]:
+        states += last or states[-1:]
+    return [{"state_before": state} for state in states]
+
+
+def _score_note(model: TranscriptModel, text: bytes, fields: dict) -> list[list[float]]:
+    scores = _scores(model, observed(split_lines(text), _Context(**fields)))
+    return score_matrix(scores, model.transitions, model.initial).tolist()
+
+
+def _state_contexts(matrices: list) -> list[dict]:
+    states = states_at_cuts(np.array(matrices))
+    return [{"state_before": before, "last_state": last} for before, last in pairwise(states)]
+
+
+def _lead_note(model: TranscriptModel, text: bytes, fields: dict) -> tuple[str, bool]:
+    """A piece's text before the first turn that opens in it, and whether one does."""
+    lines, context = split_lines(text), _Context(**fields)
+    seen = observed(lines, context)
+    for line, state in zip(seen, *_decoded(model, [seen], [context])):
+        if state < len(ROLES):
+            return "\n".join(lines[: line.number]), True
+    return "\n".join(lines), False
+
+
+def _rest_contexts(notes: list[tuple[str, bool]]) -> list[dict]:
+    rests, open_turn = [[] for _ in notes], []
+    for rest, (lead, opens) in zip(rests, notes):
+        open_turn.append(lead)
+        if opens:
+            open_turn = rest
+    return [{"rest": "".join(rest)} for rest in rests]

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 ROLES = ("system", "user", "assistant", "tool")
@@ -33,6 +34,7 @@ _MARKER = re.compile(
     ) (?: \ | $ )""",
     re.VERBOSE,
 )
+_EITHER = (False, True)
 _SET_OFF = re.compile(r"\s|[>*-] |\d+[.)] ")
 _ROLE_OF = {name: role for role, names in enumerate(ROLE_NAMES) for name in names}
 
@@ -46,22 +48,33 @@ class Line:
     features: tuple[int, ...]
 
 
+@dataclass(frozen=True)
+class Surroundings:
+    """What the lines of a piece depend on in the rest of its transcript; by default, nothing."""
+
+    fence_open: bool = False
+    fence_follows: bool = False
+    after_text: bool = False
+    speakers: Sequence[str] | None = None
+
+
 def split_lines(transcript: bytes) -> list[str]:
     return transcript.decode(errors="replace").replace("\r\n", "\n").split("\n")
 
 
-def observed(lines: list[str]) -> list[Line]:
-    fenced = _fenced(lines)
-    markers = [None if code else _MARKER.match(line) for line, code in zip(lines, fenced)]
-    names = [marker and marker[marker.lastindex].lower() for marker in markers]
-    kinds = _marker_kinds(names)
+def observed(lines: list[str], around: Surroundings = Surroundings()) -> list[Line]:
+    fenced = _fenced(lines, around.fence_open, around.fence_follows)
+    markers, names = _markers(lines, fenced)
+    speakers = _speakers(_other_names(names)) if around.speakers is None else around.speakers
+    kinds = {None: NO_MARKER, **_ROLE_OF, **dict(zip(speakers, (FIRST_NAME, SECOND_NAME)))}
+    after_text = [around.after_text, *(bool(line.strip()) for line in lines)]
     return [
         Line(
             number,
             markers[number].end() if markers[number] else 0,
             (
                 kinds.get(names[number], OTHER_NAME),
-                not (number and (fenced[number] or lines[number - 1].strip())),
+                not (fenced[number] or after_text[number]),
                 fenced[number] or bool(_SET_OFF.match(line)),
                 _ENDINGS.find(line.rstrip()[-1]) + 1,
                 min(len(line).bit_length(), _LENGTH_CLASSES) - 1,
@@ -72,17 +85,55 @@ def observed(lines: list[str]) -> list[Line]:
     ]
 
 
-def _fenced(lines: list[str]) -> list[bool]:
+def outline(lines: list[str]) -> dict:
+    """What other pieces depend on in this one. Its names are counted for any fences around it."""
+    names = [
+        [_other_names(_markers(lines, _fenced(lines, opened, follows))[1]) for follows in _EITHER]
+        for opened in _EITHER
+    ]
+    ends_in_text = bool(lines[-2].strip()) if len(lines) > 1 else None
+    return {"fences": len(_fences(lines)), "names": names, "ends_in_text": ends_in_text}
+
+
+def surroundings(outlines: list[dict]) -> list[dict]:
+    """The fields of each piece's `Surroundings`, from the `outline` of all pieces in order."""
+    before, after = 0, sum(piece["fences"] for piece in outlines)
+    names, after_text, found = Counter(), False, []
+    for piece in outlines:
+        after -= piece["fences"]
+        opened, follows = before % 2 == 1, after > 0
+        found.append({"fence_open": opened, "fence_follows": follows, "after_text": after_text})
+        names.update(piece["names"][opened][follows])
+        before += piece["fences"]
+        if piece["ends_in_text"] is not None:
+            after_text = piece["ends_in_text"]
+    speakers = _speakers(names)
+    return [fields | {"speakers": speakers} for fields in found]
+
+
+def _fences(lines: list[str]) -> list[int]:
+    return [number for number, line in enumerate(lines) if line.count("```") == 1]
+
+
+def _fenced(lines: list[str], fence_open: bool, fence_follows: bool) -> list[bool]:
     """The lines of code blocks after their opening fence. A fence that never closes opens none."""
-    fences = [number for number, line in enumerate(lines) if line.count("```") == 1]
+    fences = [-1] * fence_open + _fences(lines) + [len(lines) - 1] * fence_follows
     inside = [False] * len(lines)
     for opening, closing in zip(fences[::2], fences[1::2]):
         inside[opening + 1 : closing + 1] = [True] * (closing - opening)
     return inside
 
 
-def _marker_kinds(names: list[str | None]) -> dict[str | None, int]:
-    unknown = Counter(name for name in names if name and name not in _ROLE_OF)
-    commonest = dict(unknown.most_common(2))
-    speakers = (name for name in unknown if name in commonest)
-    return {None: NO_MARKER, **_ROLE_OF, **dict(zip(speakers, (FIRST_NAME, SECOND_NAME)))}
+def _markers(lines: list[str], fenced: list[bool]) -> tuple[list, list[str | None]]:
+    """Each line's marker and the name in it, or None."""
+    markers = [None if code else _MARKER.match(line) for line, code in zip(lines, fenced)]
+    return markers, [marker and marker[marker.lastindex].lower() for marker in markers]
+
+
+def _other_names(names: list[str | None]) -> Counter:
+    return Counter(name for name in names if name and name not in _ROLE_OF)
+
+
+def _speakers(other_names: Counter) -> list[str]:
+    commonest = dict(other_names.most_common(2))
+    return [name for name in other_names if name in commonest]

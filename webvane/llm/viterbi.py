@@ -31,3 +31,30 @@ def best_paths(
         rows = firsts[: reaching[step]] + step
         states[rows - 1] = came_from[rows, states[rows]]
     return states
+
+
+def score_matrix(scores: np.ndarray, transitions: np.ndarray, initial: np.ndarray) -> np.ndarray:
+    """The best score through a piece of a sequence, from each state before it to each at its end.
+
+    One more state, the last, stands for a sequence that has not begun.
+    """
+    steps = np.pad(np.vstack([transitions, initial]), ((0, 0), (0, 1)), constant_values=-np.inf)
+    best = np.where(np.eye(len(steps), dtype=bool), 0, -np.inf)
+    for row in np.pad(scores, ((0, 0), (0, 1))):
+        best = (best[:, :, None] + steps).max(axis=1) + row
+    return best
+
+
+def states_at_cuts(matrices: np.ndarray) -> list[int]:
+    """The best path's state before each piece and after the last, by each one's `score_matrix`."""
+    best = np.append(np.full(matrices.shape[1] - 1, -np.inf), 0)
+    came_from = []
+    for matrix in matrices:
+        ways = best[:, None] + matrix
+        came_from.append(ways.argmax(axis=0))
+        best = ways.max(axis=0)
+
+    states = [int(best.argmax())]
+    for origins in reversed(came_from):
+        states.append(int(origins[states[-1]]))
+    return states[::-1]
