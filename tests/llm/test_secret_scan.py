@@ -57,6 +57,26 @@ def test_generated_keys_are_found_in_prose(spark, encoding):
     assert sum(("random", 2, 2 + len(key)) in spans for key, spans in zip(keys, found)) >= 190
 
 
+def test_short_keys_are_found_and_words_of_their_length_are_not(spark):
+    # The keys are made up for the test.
+    rng, alphabet = random.Random(4), string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in [16, 17, 18, 19] * 100]
+    words = "responsibilities addEventListener MAX_BUFFER_LENGTH x86_64-linux-gnu".split()
+    found = scanned(spark, [f"é {token} {prose(rng, 30)}" for token in keys + words])
+    hits = Counter(len(k) for k, spans in zip(keys, found) if ("random", 2, 2 + len(k)) in spans)
+    assert min(hits[length] for length in range(16, 20)) >= 65
+    assert found[len(keys) :] == [[]] * len(words)
+
+
+def test_shorter_words_do_not_hide_a_long_key(spark):
+    # The keys are made up for the test.
+    rng, alphabet = random.Random(5), string.ascii_letters + string.digits
+    keys = ["".join(rng.choices(alphabet, k=20)) for _ in range(50)]
+    found = scanned(spark, keys + [key + " responsibilities" * 30 for key in keys])
+    assert any(found)
+    assert found[len(keys) :] == found[: len(keys)]
+
+
 def test_ordinary_long_tokens_are_left_alone(spark):
     assert [token for token, spans in zip(ORDINARY, scanned(spark, ORDINARY)) if spans] == []
 

@@ -39,8 +39,12 @@ PATTERNS = (
     SecretPattern("access", "AKIA[A-Z0-9]{14,}"),
     SecretPattern("hex", "[0-9a-f]{16,}"),
 )
-# The tokens that are tested for randomness. In shorter ones the tests could find nothing.
-CANDIDATES = SecretPattern("random", "[A-Za-z0-9+/_-]{20,}")
+# The tokens that are tested for randomness. Shorter keys are found by the patterns alone: the tests
+# would miss most of them among the many words of their length.
+CANDIDATES = SecretPattern("random", "[A-Za-z0-9+/_-]{16,}")
+# Every token tested raises the bar for the others. So that words cannot hide a long key, tokens
+# from this length on are also judged among themselves.
+LONG_TOKEN = 20
 
 
 def scan_secrets(
@@ -52,7 +56,8 @@ def scan_secrets(
 
     Matches are leftmost and do not overlap within a kind, but those of different kinds may. They
     are ordered by start and then as the patterns are. Last comes the kind `random`: the long tokens
-    that pass as generated (see `randomness`), with the given rate of false ones in each text.
+    that pass as generated (see `randomness`), among all of a text's or among those from LONG_TOKEN
+    on. Each of the two has the given rate of false ones, so together they have twice that at most.
 
     A null or empty text has no secrets. Each row is judged on its own whole text, so ids, repeated
     rows and empty tables need no care.
@@ -107,9 +112,18 @@ def _matches(text: Column, pattern: SecretPattern) -> Column:
 
 
 def _random_ones(candidates: Column, rate: float) -> Column:
+    def is_long(one: Column) -> Column:
+        return one["span"]["end"] - one["span"]["start"] >= LONG_TOKEN
+
+    def cutoff(tested: Column) -> Column:
+        return let(tested["chance"], lambda chances: discovery_cutoff(chances, rate))
+
+    def passes(one: Column, most: Column) -> Column:
+        return one["chance"] <= F.greatest(most["all"], F.when(is_long(one), most["long"]))
+
     def discoveries(tested: Column) -> Column:
-        cutoff = let(tested["chance"], lambda chances: discovery_cutoff(chances, rate))
-        return let(cutoff, lambda most: F.filter(tested, lambda one: one["chance"] <= most))["span"]
+        cutoffs = record(all=cutoff(tested), long=cutoff(F.filter(tested, is_long)))
+        return let(cutoffs, lambda most: F.filter(tested, lambda one: passes(one, most)))["span"]
 
     def test(span: Column) -> Column:
         return record(span=span, chance=chance_if_ordinary(span["value"]))
