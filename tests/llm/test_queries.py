@@ -64,7 +64,7 @@ def test_digests_worked_out_by_hand(spark, tmp_path):
     def row(job, number: int) -> tuple:
         return in_order(job(spark, data_dir))[number][1:]
 
-    spans = "assign:10:26,hex:10:26"
+    spans = "assign:2:26,hex:10:26"
     assert row(queries.simhash_components, 5) == ("0" * 16, 5)
     assert row(queries.repeated_bytes, 1) == (52, 50, 1, sha256("ab"))
     assert row(queries.secret_spans, 2) == (1, 0, 1, sha256(spans), spans)
@@ -75,6 +75,21 @@ def test_digests_worked_out_by_hand(spark, tmp_path):
     assert row(queries.token_round_trip, 4) == (2, sha256(ids), sha256("Hello world"))
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = {
+        "token=" + "x" * 12: (1, 0, 0, "assign:0:18"),
+        "password = " + "x" * 11: (0, 0, 0, ""),
+        "token=x 😀 'PassWd' : 'xxxxxxxxxxxx'": (1, 0, 0, "assign:11:34"),
+        "secret=AKIA" + "0" * 16: (1, 1, 1, "assign:0:27,access:7:27,hex:11:27"),
+        "0" * 15 + "apikey:" + "x" * 12: (1, 0, 1, "hex:0:16,assign:15:34"),
+        None: (0, 0, 0, ""),
+    }
+    data_dir = write_corpus(spark, tmp_path, [(n, text, "en") for n, text in enumerate(cases)])
+    found = [row[1:] for row in in_order(queries.secret_spans(spark, data_dir))]
+    assert found == [(*counts, sha256(spans), spans) for *counts, spans in cases.values()]
+
+
 def test_executors_need_no_copy_of_the_package(sample_dir, tmp_path):
     script = f"""if True:
         import sys

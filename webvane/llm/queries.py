@@ -60,7 +60,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the PATTERNS'."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the PATTERNS'.
+
+    A pattern's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -71,7 +74,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     kinds = [pattern.kind for pattern in PATTERNS]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_secrets(docs, whole_matches=True).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -51,6 +51,8 @@ def scan_secrets(
     docs: DataFrame,
     patterns: Sequence[SecretPattern] = PATTERNS,
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    *,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`, the (kind, start, end) of each find, in code points and end exclusive.
 
@@ -59,13 +61,16 @@ def scan_secrets(
     that pass as generated (see `randomness`), among all of a text's or among those from LONG_TOKEN
     on. Each of the two has the given rate of false ones, so together they have twice that at most.
 
+    A span covers the secret alone, which is what needs masking. With `whole_matches` it covers all
+    that its pattern matched, such as the name that a value is assigned to. The finds are the same.
+
     A null or empty text has no secrets. Each row is judged on its own whole text, so ids, repeated
     rows and empty tables need no care.
     """
     kinds = F.lit([pattern.kind for pattern in (*patterns, CANDIDATES)])
 
     def secrets(text: Column) -> Column:
-        finds = [_matches(text, pattern) for pattern in patterns]
+        finds = [_matches(text, pattern, whole_matches) for pattern in patterns]
         finds.append(_random_ones(_matches(text, CANDIDATES), false_discovery_rate))
         ranked = F.transform(
             F.array(*finds),
@@ -92,9 +97,12 @@ def redact_secrets(scanned: DataFrame, mask: str = MASK) -> DataFrame:
     return with_fields(scanned, record(text=masked))
 
 
-def _matches(text: Column, pattern: SecretPattern) -> Column:
+def _matches(text: Column, pattern: SecretPattern, whole_matches: bool = False) -> Column:
     """(start, end, value) of each secret. The lengths of gaps and matches add up to its place."""
 
+    def widened(span: Column, match: Column) -> Column:
+        return record(start=span["end"] - F.length(match), end=span["end"], value=span["value"])
+
     def placed(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
@@ -104,11 +112,13 @@ def _matches(text: Column, pattern: SecretPattern) -> Column:
             values,
             lambda end, value: record(start=end - F.length(value), end=end, value=value),
         )
+        if whole_matches and pattern.group:
+            spans = F.zip_with(spans, matches, widened)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     regex = F.lit(pattern.regex)
     found = let(F.regexp_extract_all(text, regex, 0), placed)
-    return F.filter(found, lambda span: span["end"] - span["start"] >= pattern.min_length)
+    return F.filter(found, lambda span: F.length(span["value"]) >= pattern.min_length)
 
 
 def _random_ones(candidates: Column, rate: float) -> Column:
