@@ -77,6 +77,11 @@ def test_visits_are_reduced_to_origins_before_they_are_joined(spark, odd_dir):
     assert plan.index("Join") < plan.index("Aggregate")
 
 
+def test_histograms_are_shuffled_once_and_before_their_bins_become_rows(spark, odd_dir):
+    plan = plan_of(JOBS["origin_fcp_p75"](spark, odd_dir))
+    assert re.findall(r"Window|Generate|Exchange", plan) == ["Window", "Generate", "Exchange"]
+
+
 def test_the_heaviest_pages_are_picked_within_each_task_first(spark, odd_dir):
     plan = plan_of(JOBS["heaviest_local_pages"](spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

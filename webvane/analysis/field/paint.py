origin_fcp_p75: shuffle each histogram once

Symptom: origin_fcp_p75 wrote and read 260 MB of shuffle for 0.02 GB of histograms.
Evidence: Bins became rows before any shuffle, so 4.0 million rows, each with its origin, moved to be merged (114 MB) and again for the running mass (146 MB).
Fix: Shuffle whole histograms by origin, country and month, then merge and rank their bins in place. The task count follows the number of bins, and hot keys are still combined within each split. Finding both adds a scan of the keys and bin counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 416 -> 342 s, shuffle 3.09 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 1719 -> 1249 s, shuffle 17.26 -> 4.07 GB, spill 4.33 -> 4.06 GB, read 1.16 -> 1.45 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 705 -> 906 MB; with hot keys, at 1 GB of input CPU 365 -> 345 s, shuffle 3.09 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.24 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from webvane.functions.columns import mapped
 from webvane.functions.snapshots import month_number
+from webvane.operators.gathering import gather_and_reduce
 from webvane.operators.grouping import aggregate_by, stacked, window_by
 from webvane.operators.lookup import Lookup
 from webvane.origins import local_origin_history, origins_by_country
@@ -16,6 +17,9 @@ from webvane.sources.tables import read_table
 FAST_BELOW_MS = 1000
 SLOW_FROM_MS = 2500
 MASS_PER_DENSITY = 10_000
+BINS_PER_TASK = 200_000
+
+_HISTOGRAM = ["origin", "country", "month"]
 
 
 def _fast_per_origin(metrics: DataFrame) -> DataFrame:
@@ -108,16 +112,26 @@ def origin_fcp_p75(spark: SparkSession, data_dir: str) -> DataFrame:
     open last bin it is that bin's start. Densities become whole-number masses, so that the choice
     of bin does not hang on the order in which they are added.
     """
-    keys = ["origin", "country", "month"]
+    visits = read_table(spark, data_dir, "country_histograms").select(
+        "origin", "country", F.col("yyyymm").alias("month"), "fcp_bins"
+    )
+    masses = F.transform("fcp_bins.density", lambda share: F.floor(share * MASS_PER_DENSITY + 0.5))
+    # Lists of whole numbers take much less room in a shuffle than a struct for every bin.
+    histograms = visits.select(
+        *_HISTOGRAM, "fcp_bins.start_ms", "fcp_bins.end_ms", masses.alias("bin_mass")
+    )
+    bin_count = F.array_size("start_ms")
+    return gather_and_reduce(histograms, _HISTOGRAM, _pooled_p75, BINS_PER_TASK, weight=bin_count)
+
+
+def _pooled_p75(histograms: DataFrame) -> DataFrame:
     bins = (
-        read_table(spark, data_dir, "country_histograms")
-        .select("origin", "country", F.col("yyyymm").alias("month"), F.inline("fcp_bins"))
-        .withColumn("bin_mass", F.floor(F.col("density") * MASS_PER_DENSITY + 0.5))
+        histograms.select(*_HISTOGRAM, F.inline(F.arrays_zip("start_ms", "end_ms", "bin_mass")))
         .where(F.col("start_ms").isNotNull() & (F.col("bin_mass") > 0))
-        .groupBy(*keys, "start_ms")
+        .groupBy(*_HISTOGRAM, "start_ms")
         .agg(F.sum("bin_mass").alias("bin_mass"), F.max("end_ms").alias("end_ms"))
     )
-    histogram = window_by(*keys).orderBy("start_ms")
+    histogram = window_by(*_HISTOGRAM).orderBy("start_ms")
     whole = histogram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     mass, bin_mass = F.sum("bin_mass").over(whole), F.col("bin_mass")
     mass_before = F.sum("bin_mass").over(histogram) - bin_mass
@@ -126,7 +140,7 @@ def origin_fcp_p75(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         bins.withColumns({"mass": mass, "missing": 0.75 * mass - mass_before})
         .where((F.col("missing") > 0) & (F.col("missing") <= bin_mass))
-        .select(*keys, "mass", p75.alias("p75_ms"))
+        .select(*_HISTOGRAM, "mass", p75.alias("p75_ms"))
     )
 
 
