@@ -1,11 +1,13 @@
 """Aggregates that shuffle by their key first, and the jobs that are built on them."""
 
+import math
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.tables import MONTH, visit, write_tables
+from tests.tables import MONTH, SNAPSHOT, report, visit, write_tables
 from webvane.jobs import JOBS
 from webvane.operators import gathering
 from webvane.operators.gathering import gather_and_reduce
@@ -61,3 +63,20 @@ def test_paint_percentiles_of_null_keys_repeats_and_odd_bins(run):
             ("", "xa", MONTH, 10_000, 150.0),
         ],
     )
+
+
+def test_significance_of_null_keys_repeats_and_odd_reports(run):
+    scores = [("a", 0.9), ("a/", 0.1), ("b", 0.5), ("c", 0.5), ("/", 0.2), ("undetected", 1.0)]
+    scores += [(None, 1.0), ("quoted", "1")]
+    apps = [("a", "Some"), ("a//", "Some"), ("b", "Some"), ("c", None)]
+    apps += [(url, "Some") for url in ("unscored", "quoted", "broken", None)]
+    apps += [(url, "Everywhere") for url in ("a", "b", "c", "")]
+    reports = [(url, name, report(score)) for url, score in scores for name in (SNAPSHOT, None)]
+    # The text that breaks off is made up for the test.
+    reports += [("broken", SNAPSHOT, report()[:-1]), ("a", SNAPSHOT, None)]
+    snapshots = (SNAPSHOT, "2019_12_01_desktop", None)
+    detections = [(url, name, None, app) for url, app in apps for name in snapshots]
+    found = run(
+        "technology_score_significance", audit_reports=reports * 2, page_technologies=detections * 2
+    )
+    assert_same_rows(found.drop("category"), [(SNAPSHOT, "Some", 2, 2, 0.875, math.sqrt(1.5))] * 5)

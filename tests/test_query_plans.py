@@ -82,6 +82,23 @@ def test_histograms_are_shuffled_once_and_before_their_bins_become_rows(spark, o
     assert re.findall(r"Window|Generate|Exchange", plan) == ["Window", "Generate", "Exchange"]
 
 
+def test_ranking_technologies_shuffles_sites_once_and_reads_audited_snapshots_only(
+    spark, odd_dir, without_broadcasts, monkeypatch
+):
+    frame_class = type(spark.range(0))
+    kept, keep = [], frame_class.checkpoint
+
+    def noting_plan(rows):
+        kept.append(plan_of(rows))
+        return keep(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", noting_plan)
+    result = JOBS["technology_score_significance"](spark, odd_dir)
+    plans = "".join([*kept, plan_of(result)])
+    assert len(re.findall(r"Exchange .*site#", plans)) == 1
+    assert re.search(r"PartitionFilters: \[[^]]*table_suffix#\d+ IN.*app:string", plans)
+
+
 def test_the_heaviest_pages_are_picked_within_each_task_first(spark, odd_dir):
     plan = plan_of(JOBS["heaviest_local_pages"](spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

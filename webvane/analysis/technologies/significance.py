technology_score_significance: shuffle each site's rows once

Symptom: technology_score_significance wrote 216 MB of shuffle and read 217 MB for 0.04 GB of input.
Evidence: Detections moved three times with their addresses, 56 MB the first time, and ranks once per site and category; the last join alone read 106 MB in 3.4 million rows.
Fix: Bring the scores and apps of audited snapshots together in one shuffle by site, then drop the address and sum ranks by app without joining back. Rows per site are no longer broadcast. Listing the snapshots and finding hot sites add scans of the key columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 493 s, shuffle 2.41 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.52 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 337 -> 268 MB; at 6 GB of input CPU 2416 -> 1393 s, shuffle 14.34 -> 2.96 GB, spill 1.66 -> 0.00 GB, read 2.47 -> 3.12 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 707 -> 432 s, shuffle 2.33 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 370 -> 268 MB.

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from webvane.functions.audit_json import SCORE_COLUMNS, with_category_scores
 from webvane.functions.columns import mapped
 from webvane.functions.urls import site_of
+from webvane.operators.gathering import gather_and_reduce
+from webvane.operators.grouping import aggregate_by, stacked
 from webvane.operators.lookup import Lookup
 from webvane.operators.quantiles import with_count_below
 from webvane.pages import site_detections
-from webvane.runtime import checkpoint
+from webvane.runtime import checkpoint, distinct_values
 from webvane.sources.audits import read_audits
 
+ROWS_PER_TASK = 60_000
+
 _SITE = ["table_suffix", "site"]
 _SAMPLE = ["table_suffix", "category"]
 
@@ -26,15 +30,13 @@ def technology_score_significance(
     score and some technology take part. No pairs are formed: the sites are ranked once for all
     technologies, and each technology sums the ranks of its users.
     """
-    apps = checkpoint(site_detections(spark, data_dir).select(*_SITE, "app").distinct())
+    detections = site_detections(spark, data_dir).select(*_SITE, "app")
+    sites = checkpoint(_scored_sites(read_audits(spark, data_dir, audits_dir), detections))
+    # Every task sends a tally per score and per app, so these are best summed in fewer tasks.
+    sites = sites.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
     columns = list(SCORE_COLUMNS.values())
-    scores = checkpoint(
-        with_category_scores(read_audits(spark, data_dir, audits_dir))
-        .groupBy("table_suffix", site_of("url").alias("site"))
-        .agg(*(F.max(name).alias(name) for name in columns))
-        .join(apps.select(*_SITE).distinct(), _SITE)
-    )
-    scores = scores.unpivot(_SITE, columns, "category", "score").dropna()
+    scores = sites.unpivot(["table_suffix", "apps"], columns, "category", "score")
+    scores = scores.dropna(subset="score")
     tallies = with_count_below(scores.groupBy(*_SAMPLE, "score").count(), _SAMPLE, "score", "count")
     ranks, tied = Lookup.of(tallies), F.col("count")
     samples = Lookup.of(
@@ -47,16 +49,39 @@ def technology_score_significance(
 
     # Twice a mean rank is a whole number, so sums of them are exact.
     doubled_rank = (2 * F.col("below") + tied + 1).cast("decimal(20,0)").alias("doubled_rank")
-    ranked = ranks.join(scores, [*_SAMPLE, "score"]).select(*_SITE, "category", doubled_rank)
     by_app = (
-        Lookup.of(ranked)
-        .join(apps, _SITE)
+        ranks.join(scores, [*_SAMPLE, "score"])
+        .select(*_SAMPLE, doubled_rank, F.explode("apps").alias("app"))
         .groupBy(*_SAMPLE, "app")
         .agg(F.count("*").alias("users"), F.sum("doubled_rank").alias("doubled_ranks"))
     )
     return _tested(samples.join(by_app, _SAMPLE, keys_from=scores))
 
 
+def _scored_sites(reports: DataFrame, detections: DataFrame) -> DataFrame:
+    """A row per snapshot and site with both `apps` and a score, which has its greatest scores.
+
+    This is the only step that needs the sites' addresses, so its result leaves them out.
+    """
+    columns = list(SCORE_COLUMNS.values())
+
+    def per_site(rows: DataFrame) -> DataFrame:
+        greatest = {name: F.max(f"scores.{name}") for name in columns}
+        return aggregate_by(rows, _SITE, apps=F.collect_set("app"), **greatest)
+
+    audited = distinct_values(reports.dropna(subset="table_suffix"), "table_suffix")
+    detections = detections.where(F.col("table_suffix").isin(audited))
+    reports = reports.withColumn("site", site_of("url"))
+    scores = with_category_scores(reports).select(*_SITE, F.struct(*columns).alias("scores"))
+    rows, unparsed = stacked([scores, detections]), stacked([reports, detections])
+    return (
+        gather_and_reduce(rows, _SITE, per_site, ROWS_PER_TASK, keys_from=unparsed)
+        .where(F.size("apps") > 0)
+        .dropna(how="all", subset=columns)
+        .drop("site")
+    )
+
+
 def _tested(sums: DataFrame) -> DataFrame:
     users, sites = (F.col(name).cast("decimal(15,0)") for name in ("users", "sites"))
     pairs = (users * (sites - users)).cast("double")

@@ -23,6 +23,7 @@ def gather_and_reduce(
     reduce: Callable[[DataFrame], DataFrame],
     rows_per_task: int,
     weight: Column | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """`reduce(rows)`, for aggregates and windows that all have `keys` among their own.
 
@@ -31,9 +32,10 @@ def gather_and_reduce(
     and reach `reduce` where they lie, so that each split combines them ahead of any shuffle.
 
     Sizes are estimated in a pass over the key columns. They decide which way a row takes, never
-    whether it counts.
+    whether it counts. Where `rows` are costly to make, give the scan behind them as `keys_from`.
     """
-    total, hot = _total_and_hot_keys(rows, keys, weight, rows_per_task * HOT_SHARE_OF_TASK)
+    probed = rows if keys_from is None else keys_from
+    total, hot = _total_and_hot_keys(probed, keys, weight, rows_per_task * HOT_SHARE_OF_TASK)
     least_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(least_tasks, math.ceil(total / rows_per_task))
     if not hot:
