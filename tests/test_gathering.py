@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.tables import MONTH, SNAPSHOT, report, visit, write_tables
+from tests.tables import MONTH, SNAPSHOT, local_to, report, visit, write_tables
 from webvane.jobs import JOBS
 from webvane.operators import gathering
 from webvane.operators.gathering import gather_and_reduce
@@ -80,3 +80,31 @@ def test_significance_of_null_keys_repeats_and_odd_reports(run):
         "technology_score_significance", audit_reports=reports * 2, page_technologies=detections * 2
     )
     assert_same_rows(found.drop("category"), [(SNAPSHOT, "Some", 2, 2, 0.875, math.sqrt(1.5))] * 5)
+
+
+def test_fix_times_of_null_keys_repeats_and_odd_reports(run):
+    scores = {
+        "fixed twice/": [(1, 0), (2, None), (3, 1), (3, 0), (4, -1), (5, 0.5)],
+        "open/": [(1, 1), (2, 0), (4, 0), (6, "1"), (7, True)],
+        "/": [(7, 0)],
+        "open": [(5, 1)],
+        "elsewhere/": [(1, 0)],
+        None: [(1, 0)],
+    }
+    rows = [
+        (url, f"2019_{month:02d}_01_mobile", report(audits={"k": score}))
+        for url, history in scores.items()
+        for month, score in history
+    ]
+    # These empty, broken and misshapen reports are made up for the test.
+    odd = [None, "", report(), report(audits={"k": 1})[:-1], '{"audits":{"k":1}}', '{"audits":[]}']
+    rows += [("open/", SNAPSHOT, text) for text in odd] + [("open/", None, report(audits={"k": 1}))]
+    local = local_to({"xa": ["fixed twice", "open", ""]})
+    assert_same_rows(
+        run("audit_fix_times", audit_reports=rows * 2, **local),
+        [
+            ("xa", "k", 0, 4, 0, 1, 1.0),
+            ("xa", "k", 1, 3, 1, 0, 2 / 3),
+            ("xa", "k", 2, 2, 1, 1, 1 / 3),
+        ],
+    )

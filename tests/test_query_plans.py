@@ -99,6 +99,15 @@ def test_ranking_technologies_shuffles_sites_once_and_reads_audited_snapshots_on
     assert re.search(r"PartitionFilters: \[[^]]*table_suffix#\d+ IN.*app:string", plans)
 
 
+def test_fix_times_shuffle_parsed_reports_before_any_history_is_built(spark, odd_dir):
+    result = JOBS["audit_fix_times"](spark, odd_dir)
+    top_down = re.findall(r"ObjectHashAggregate|explode|Exchange|from_json", plan_of(result))
+    histories = top_down[top_down.index("ObjectHashAggregate") : top_down.index("from_json")]
+    assert histories == ["ObjectHashAggregate", "ObjectHashAggregate", "explode", "Exchange"]
+    steps = plan_of(result, "formatted").split("\n\n")
+    assert not any(re.search(r"\b(report|audits)#", step) for step in steps if ") Exchange" in step)
+
+
 def test_the_heaviest_pages_are_picked_within_each_task_first(spark, odd_dir):
     plan = plan_of(JOBS["heaviest_local_pages"](spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

audit_fix_times: build audit histories after the shuffle

Symptom: audit_fix_times spilled 891 MB on 0.52 GB, the 0.06 GB tables repeated ten times with shifted keys.
Evidence: All of the spill was in the scan, where each task made a row per report and audit and sorted its whole split to collect the months.
Fix: Cut each report down to its audit scores, shuffle that one row by origin, and build the histories in tasks whose count follows the number of reports. Hot origins are still combined within each split; finding them adds a scan of the addresses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 416 s, shuffle 1.37 -> 0.29 GB, spill 1.36 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 1813 -> 1444 s, shuffle 9.35 -> 1.71 GB, spill 11.46 -> 0.00 GB, read 2.25 -> 2.42 GB, longest task 58 -> 20 s, peak JVM execution memory of a task 202 -> 646 MB; with hot keys, at 1 GB of input CPU 423 -> 395 s, shuffle 1.37 -> 0.29 GB, spill 1.36 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from webvane.functions import audit_json
 from webvane.functions.snapshots import crawl_month, is_monthly_mobile, month_number
 from webvane.functions.urls import home_page_origin
+from webvane.operators.gathering import gather_and_reduce
 from webvane.operators.grouping import aggregate_by
 from webvane.operators.lookup import Lookup
 from webvane.origins import origins_by_country
 from webvane.sources.audits import read_audits
 
+REPORTS_PER_TASK = 10_000
+
 
 def audit_fix_times(
     spark: SparkSession, data_dir: str, *, audits_dir: str | None = None
@@ -24,14 +27,9 @@ def audit_fix_times(
     local = Lookup.of(origins_by_country(spark, data_dir))
     reports = read_audits(spark, data_dir, audits_dir).where(is_monthly_mobile())
     pages = local.prefilter(reports.withColumn("origin", home_page_origin("url")), "origin")
-    outcomes = audit_json.outcome_rows(pages.withColumn("month", month_number(crawl_month())))
-    histories = aggregate_by(
-        outcomes,
-        ["origin", "audit"],
-        seen=F.sort_array(F.collect_set("month")),
-        passed_in=F.collect_set(F.when(F.col("passes"), F.col("month"))),
-    ).where(F.size("passed_in") < F.size("seen"))
-    spells = histories.select("origin", "audit", F.inline(_spells()))
+    pages = pages.where(F.col("origin").isNotNull())
+    scored = audit_json.with_audit_scores(pages.withColumn("month", month_number(crawl_month())))
+    spells = gather_and_reduce(scored, ["origin"], _spell_rows, REPORTS_PER_TASK, keys_from=pages)
 
     curve = Window.partitionBy("country", "audit")
     at_risk = F.sum(F.col("fixed") + F.col("unfixed")).over(curve.orderBy(F.desc("months")))
@@ -45,6 +43,17 @@ def audit_fix_times(
     )
 
 
+def _spell_rows(reports: DataFrame) -> DataFrame:
+    """(origin, audit, months, is_fixed): a row per spell of failing."""
+    histories = aggregate_by(
+        audit_json.outcome_rows(reports),
+        ["origin", "audit"],
+        seen=F.sort_array(F.collect_set("month")),
+        passed_in=F.collect_set(F.when(F.col("passes"), F.col("month"))),
+    ).where(F.size("passed_in") < F.size("seen"))
+    return histories.select("origin", "audit", F.inline(_spells()))
+
+
 def _spells() -> Column:
     """(months, is_fixed) for each spell, from the sorted months `seen` and those `passed_in`."""
 

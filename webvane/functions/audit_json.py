@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from webvane.functions.columns import text_array, with_costly_columns
 
@@ -130,7 +131,12 @@ def scores(section: str) -> Column:
 
 
 def member_rows(parsed: DataFrame, section: str, key: str) -> DataFrame:
-    """A row per member of a section, which gives way to `key` and a `score` that may be null."""
+    """A row per member of a section, which gives way to `key` and a `score` that may be null.
+
+    The section may have been cut down to its `scores` already.
+    """
+    if isinstance(parsed.schema[section].dataType, MapType):
+        return parsed.select("*", F.explode(section).alias(key, "score")).drop(section)
     members = parsed.select("*", F.explode(_members(section)).alias(key, "member"))
     return members.withColumn("score", _number(F.col("member.score"))).drop(section, "member")
 
@@ -204,13 +210,24 @@ def with_performance(reports: DataFrame) -> DataFrame:
     return reports.where(F.col("performance").isNotNull())
 
 
+def with_audit_scores(reports: DataFrame) -> DataFrame:
+    """`audit_scores` in place of the text: a short row that is enough for `outcome_rows`."""
+    if _is_loaded(reports):
+        return reports
+    scored = with_costly_columns(with_sections(reports, "audits"), audit_scores=scores("audits"))
+    return scored.drop("report", "well_formed", "audits")
+
+
 def outcome_rows(reports: DataFrame) -> DataFrame:
     """A row per report and `audit` with a score, which tells whether it `passes`."""
-    if _is_loaded(reports):
+    if "audit_scores" in reports.columns:
+        members = member_rows(reports, "audit_scores", "audit")
+    elif _is_loaded(reports):
         scored = F.posexplode(F.concat("passed", "failed"))
         rows = reports.select("*", scored.alias("place", "audit"))
         return rows.withColumn("passes", F.col("place") < F.size("passed")).drop("place")
-    members = member_rows(with_sections(reports, "audits"), "audits", "audit")
+    else:
+        members = member_rows(with_sections(reports, "audits"), "audits", "audit")
     return with_costly_columns(members, passes=F.col("score") > 0).dropna(subset="passes")
 
 
